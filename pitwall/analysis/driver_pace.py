@@ -1,16 +1,16 @@
 """Each driver's pace, measured in ways that plain means blur."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.labels import QUALIFYING, RACE
 from pitwall.operators.ranking import medians, with_rank
 from pitwall.operators.relational import attach
 from pitwall.runtime.scratch import stage
-from pitwall.warehouse.lookups import typed_sessions
+from pitwall.warehouse.lookups import with_name
 from pitwall.warehouse.maintenance import first_copies
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import LAP_TIMES, RACE_RESULTS
+from pitwall.warehouse.tables import LAP_TIMES, RACE_RESULTS, RACE_SESSIONS
 
 # The slowest representative lap, as a percentage of the session's median.
 REPRESENTATIVE_PERCENT = 107
@@ -21,17 +21,15 @@ _SECTORS = ("sector1_ms", "sector2_ms", "sector3_ms")
 def qualifying_vs_race(warehouse: Warehouse) -> DataFrame:
     """Rank each race's drivers by best qualifying lap and by median race lap, beside the result."""
     entry = ["race_id", "driver_id"]
-    laps = (
-        first_copies(warehouse.read(LAP_TIMES))
-        .join(typed_sessions(warehouse), "session_id")
-        .where(F.col("session_type").isin(QUALIFYING, RACE))
-    )
+    laps = first_copies(warehouse.read(LAP_TIMES)).join(warehouse.read(RACE_SESSIONS), "session_id")
+    # Spark's median counts distinct values per partition, and one driver's race has few of them.
     paces = stage(
-        medians(laps, [*entry, "session_type"], "lap_time_ms", F.min("lap_time_ms").alias("best"))
+        with_name(laps, warehouse, "session_type")
+        .where(F.col("session_type").isin(QUALIFYING, RACE) & F.col("lap_time_ms").isNotNull())
         .groupBy(*entry)
         .agg(
-            F.expr(f"min(if(session_type = '{QUALIFYING}', best, NULL)) AS best_qualifying_ms"),
-            F.expr(f"min(if(session_type = '{RACE}', median, NULL)) AS median_race_ms"),
+            F.min(_time_in(QUALIFYING)).alias("best_qualifying_ms"),
+            F.median(_time_in(RACE)).alias("median_race_ms"),
         )
     )
     ranked = with_rank(paces, "qualifying_rank", ["race_id"], ["best_qualifying_ms"])
@@ -80,3 +78,7 @@ def representative_pace(laps: DataFrame, percent: int = REPRESENTATIVE_PERCENT)
             F.stddev_samp(kept).alias("stddev_ms"),
         )
     )
+
+
+def _time_in(session_type: str) -> Column:
+    return F.when(F.col("session_type") == session_type, F.col("lap_time_ms"))

@@ -67,14 +67,20 @@ def backfilled_circuits(stored: DataFrame, races: DataFrame, coordinates: DataFr
 
 
 def store_circuits(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
-    """Write the inserted and updated rows of `merged_circuits`, and return those rows."""
-    changes, counts = stage_measured(
-        merged.where("action != 'unchanged'"),
+    """Write the inserted and updated rows of `merged_circuits`, and return all its rows staged."""
+    merged, counts = stage_measured(
+        merged,
         F.expr("count_if(action = 'inserted') AS inserted"),
         F.expr("count_if(action = 'updated') AS updated"),
     )
     if counts["inserted"]:
-        warehouse.insert(CIRCUITS, changes.where("action = 'inserted'"))
+        warehouse.insert(CIRCUITS, merged.where("action = 'inserted'"))
     if counts["updated"]:
-        warehouse.upsert(CIRCUITS, changes.where("action = 'updated'"))
-    return changes
+        warehouse.upsert(CIRCUITS, merged.where("action = 'updated'"))
+    return merged
+
+
+def add_circuits(warehouse: Warehouse, candidates: DataFrame) -> int:
+    """Store the unseen circuits of race candidates, revising none, and return their number."""
+    merged = merged_circuits(warehouse.read(CIRCUITS), candidates)
+    return warehouse.insert(CIRCUITS, merged.where("action = 'inserted'"))

@@ -1,151 +1,63 @@
-"""Finding the dimension rows that the feeds add, and storing them.
+"""Storing the dimension members that candidates describe.
 
-The first description of a member wins whole, nulls included, and a stored member never changes.
-The `new_*` functions give the missing members with names and natural keys in place of ids.
-`add_names` and then `add_members` store them, so running the same input again adds nothing.
+The first description of a member wins whole, nulls included, and a stored member is left as it is.
+So merging the same candidates again adds nothing.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitwall.operators.relational import first_per_key, union_all
-from pitwall.sources import results_feed
-from pitwall.sources.timing_feed import SESSION
-from pitwall.warehouse.lookups import placed_sessions, with_id, with_name_id
+from pitwall.warehouse.lookups import with_id, with_name_id
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import (
-    CONSTRUCTORS,
-    DICTIONARIES,
-    DRIVERS,
-    LOOKUP_NAMES,
-    RACES,
-    ROUND,
-    Table,
-)
-
-_RESULT_ARRIVAL = "struct(season, round, pos, response_id) AS arrival"
-
-
-def new_result_drivers(warehouse: Warehouse, results: DataFrame) -> DataFrame:
-    """Give the drivers that only the results know. Their codes play no part in that."""
-    candidates = results_feed.keyed(results).selectExpr(
-        "series_id",
-        "api_driver_id",
-        "driver_code AS code",
-        "forename",
-        "surname",
-        "driver_nationality AS nationality",
-        _RESULT_ARRIVAL,
-    )
-    return _first_absent(warehouse, DRIVERS, candidates)
-
-
-def new_roster_drivers(warehouse: Warehouse, cars: DataFrame) -> DataFrame:
-    """Give the drivers that only resolved cars know, with the country code as nationality."""
-    candidates = cars.where("matched_by = 'new'").selectExpr(
-        "series_id",
-        "api_driver_id",
-        "driver_code AS code",
-        "forename",
-        "surname",
-        "country_code AS nationality",
-        "struct(session_key, pos) AS arrival",
-    )
-    return _first_absent(warehouse, DRIVERS, candidates)
-
-
-def new_constructors(warehouse: Warehouse, results: DataFrame) -> DataFrame:
-    """Give the teams that only the results know."""
-    candidates = results_feed.keyed(results).selectExpr(
-        "series_id",
-        "api_constructor_id",
-        "constructor_name AS name",
-        "constructor_nationality AS nationality",
-        _RESULT_ARRIVAL,
-    )
-    return _first_absent(warehouse, CONSTRUCTORS, candidates)
-
-
-def calendar_races(calendar: DataFrame) -> DataFrame:
-    """Describe calendar rows as race candidates."""
-    return calendar.dropna(subset=list(ROUND)).selectExpr(
-        *ROUND,
-        "race_name",
-        "race_date",
-        "circuit_name",
-        "latitude",
-        "longitude",
-        "'calendar' AS origin",
-        "struct(0 AS feed, season, round, series_id, response_id, pos) AS arrival",
-    )
-
-
-def meeting_races(meetings: DataFrame) -> DataFrame:
-    """Describe meetings as race candidates, which have no date and rank behind the calendar's."""
-    return meetings.selectExpr(
-        *ROUND,
-        "meeting_name AS race_name",
-        "CAST(NULL AS bigint) AS race_date",
-        "circuit_short_name AS circuit_name",
-        "CAST(NULL AS double) AS latitude",
-        "CAST(NULL AS double) AS longitude",
-        "'timing' AS origin",
-        "struct(1 AS feed, season, round, series_id) AS arrival",
-    )
-
-
-def new_races(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
-    """Give the race candidates that are the first for a round which is not stored."""
-    return _first_absent(warehouse, RACES, candidates)
-
-
-def new_sessions(warehouse: Warehouse, scheduled: DataFrame, weather: DataFrame) -> DataFrame:
-    """Give the scheduled sessions that are not stored, with the weather of their lowest key."""
-    key = [*ROUND, "session_type"]
-    candidates = scheduled.select(*key, "session_key").join(weather, list(SESSION), "left")
-    first = first_per_key(candidates, key, ["session_key", "response_id"])
-    return first.join(placed_sessions(warehouse).select(*key), key, "left_anti")
+from pitwall.warehouse.tables import DICTIONARIES, DRIVERS, LOOKUP_NAMES, Table
 
 
 def labels(*tables: DataFrame) -> DataFrame:
     """List every use (kind, name) of a name in the columns that are called after a kind."""
     uses = (
-        rows.unpivot([], [kind for kind in DICTIONARIES if kind in rows.columns], "kind", "name")
+        rows.unpivot([], [name for name in rows.columns if name in DICTIONARIES], "kind", "name")
         for rows in tables
     )
     return union_all(uses).where("name IS NOT NULL")
 
 
-def add_names(warehouse: Warehouse, names: DataFrame) -> int:
-    """Store the pairs (kind, name) that the dictionaries lack, and return their number."""
-    distinct = names.select("kind", "name").distinct()
-    return warehouse.insert(LOOKUP_NAMES, warehouse.absent(LOOKUP_NAMES, distinct))
+def add_names(warehouse: Warehouse, *tables: DataFrame) -> int:
+    """Store the `labels` of these tables that the dictionaries lack, and return their number."""
+    unseen_names = warehouse.absent(LOOKUP_NAMES, labels(*tables).distinct())
+    return warehouse.insert(LOOKUP_NAMES, unseen_names)
+
+
+def unseen(warehouse: Warehouse, table: Table, candidates: DataFrame) -> DataFrame:
+    """Give the first description of each member that is not stored."""
+    return _first_descriptions(table, warehouse.absent(table, candidates))
 
 
-def add_members(warehouse: Warehouse, table: Table, members: DataFrame) -> int:
-    """Store new members, whose names and parents must be stored, and return their number."""
+def add_members(warehouse: Warehouse, table: Table, candidates: DataFrame) -> int:
+    """Store the unseen members, whose names and parents must be stored, and return their number."""
+    added = unseen(warehouse, table, _with_parent_ids(warehouse, table, candidates))
     # A code that several drivers share means the one with the lowest id, so their order matters.
-    order = ["arrival"] if table is DRIVERS else []
-    return warehouse.insert(table, _with_parent_ids(warehouse, table, members), order)
+    return warehouse.insert(table, added, order=["arrival"] if table is DRIVERS else [])
 
 
-def revise_members(warehouse: Warehouse, table: Table, members: DataFrame) -> int:
-    """Bring stored members in line with a better description, and return how many changed.
+def revise_members(warehouse: Warehouse, table: Table, candidates: DataFrame, after: int) -> None:
+    """Bring the members that were stored `after` an id in line with the present candidates.
 
     This is for a stream, which has to store a member before all that describes it has landed.
     """
-    described = with_id(_with_parent_ids(warehouse, table, members), warehouse, table)
-    return warehouse.upsert(table, described.select(*table.columns).subtract(warehouse.read(table)))
+    described = _first_descriptions(table, _with_parent_ids(warehouse, table, candidates))
+    revisable = with_id(described, warehouse, table).where(f"{table.id} > {after}")
+    warehouse.upsert(table, revisable.selectExpr(*table.columns).subtract(warehouse.read(table)))
 
 
-def _with_parent_ids(warehouse: Warehouse, table: Table, members: DataFrame) -> DataFrame:
+def _with_parent_ids(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     for column, parent in table.parents.items():
         if parent is LOOKUP_NAMES:
-            members = with_name_id(members, warehouse, column.removesuffix("_id"))
+            rows = with_name_id(rows, warehouse, column.removesuffix("_id"))
         else:
-            members = with_id(members, warehouse, parent)
-    return members
+            rows = with_id(rows, warehouse, parent)
+    return rows
 
 
-def _first_absent(warehouse: Warehouse, table: Table, candidates: DataFrame) -> DataFrame:
-    return first_per_key(warehouse.absent(table, candidates), table.natural_key, ["arrival"])
+def _first_descriptions(table: Table, candidates: DataFrame) -> DataFrame:
+    parent_ids = [name for name in candidates.columns if name in table.parents]
+    return first_per_key(candidates, table.natural_key, ["arrival", *parent_ids])

@@ -1,10 +1,12 @@
 """Each dimension merged with everything the feeds hold, on a working copy of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.dimensions import members
-from pitwall.dimensions.circuits import merged_circuits, store_circuits
+from pitwall.dimensions import candidates, members
+from pitwall.dimensions.circuits import add_circuits, merged_circuits, store_circuits
 from pitwall.operators.relational import union_all
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import stage
@@ -26,45 +28,41 @@ from pitwall.warehouse.tables import (
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feeds' unseen names to the five dictionaries, and count how often each is used."""
-    warehouse = Warehouse.open(spark, data_dir).working_copy([LOOKUP_NAMES])
     endpoints = ("calendar", "results", "meetings", "sessions", "drivers", "stints")
     current = Feeds.open(spark, data_dir).racing.at(*endpoints).current_by_endpoint()
-    nationalities = F.explode(F.array("driver_nationality", "constructor_nationality"))
     uses = members.labels(
-        results_feed.results(current),
-        results_feed.results(current).select(nationalities.alias("nationality")),
+        results_feed.results(current).selectExpr(
+            "stack(2, driver_nationality, status, constructor_nationality) AS (nationality, status)"
+        ),
         results_feed.calendar(current),
         timing_feed.meetings(current).selectExpr("meeting_name AS race_name"),
         timing_feed.sessions(current).where("wanted"),
         timing_feed.rosters(current).selectExpr("country_code AS nationality"),
         timing_feed.stints(current),
     )
-    counts = stage(uses.groupBy("kind", "name").agg(F.count("*").alias("use_count")))
-    unseen = warehouse.absent(LOOKUP_NAMES, counts)
-    warehouse.insert(LOOKUP_NAMES, unseen)
+    counts = uses.groupBy("kind", "name").agg(F.count("*").alias("uses"))
+    warehouse, counts = _copy_and_stage(Warehouse.open(spark, data_dir), [LOOKUP_NAMES], counts)
+    is_new = _flag_later_rows(warehouse, LOOKUP_NAMES)
+    warehouse.insert(LOOKUP_NAMES, warehouse.absent(LOOKUP_NAMES, counts))
     return (
-        _flag_new(warehouse.read(LOOKUP_NAMES), unseen, LOOKUP_NAMES.natural_key)
+        warehouse.read(LOOKUP_NAMES)
         .join(counts, ["kind", "name"], "left")
-        .fillna(0, "use_count")
+        .selectExpr("kind", "name", "name_id", is_new, "coalesce(uses, 0) AS use_count")
     )
 
 
 def build_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the results feed's unseen drivers, and return the whole driver table."""
-    warehouse = Warehouse.open(spark, data_dir).working_copy([LOOKUP_NAMES, DRIVERS])
-    results = results_feed.results(Feeds.open(spark, data_dir).racing.current())
-    drivers = _add_with_nationality(warehouse, DRIVERS, members.new_result_drivers(warehouse, results))
-    return drivers.select(
+    described = candidates.result_drivers(results_feed.results(_current(spark, data_dir)))
+    return _merge_with_nationality(Warehouse.open(spark, data_dir), DRIVERS, described).select(
         *DRIVERS.natural_key, "driver_id", "code", "forename", "surname", "nationality", "is_new"
     )
 
 
 def build_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the results feed's unseen teams, and return the whole constructor table."""
-    warehouse = Warehouse.open(spark, data_dir).working_copy([LOOKUP_NAMES, CONSTRUCTORS])
-    results = results_feed.results(Feeds.open(spark, data_dir).racing.current())
-    teams = _add_with_nationality(warehouse, CONSTRUCTORS, members.new_constructors(warehouse, results))
-    return teams.select(
+    described = candidates.result_constructors(results_feed.results(_current(spark, data_dir)))
+    return _merge_with_nationality(Warehouse.open(spark, data_dir), CONSTRUCTORS, described).select(
         *CONSTRUCTORS.natural_key, "constructor_id", "name", "nationality", "is_new"
     )
 
@@ -72,25 +70,22 @@ def build_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add both feeds' circuits and revise stored coordinates, saying what happened to each row."""
     warehouse = Warehouse.open(spark, data_dir).working_copy([CIRCUITS])
-    candidates = _race_candidates(Feeds.open(spark, data_dir).racing.current())
-    changes = store_circuits(warehouse, merged_circuits(warehouse.read(CIRCUITS), candidates))
-    same_row = F.expr(
-        "stored.circuit_name = change.circuit_name"
-        " AND (action = 'inserted' OR stored.circuit_id = change.circuit_id)"
-    )
+    merged = merged_circuits(warehouse.read(CIRCUITS), _races(_current(spark, data_dir)))
+    actions = store_circuits(warehouse, merged).select("circuit_id", "action")
     return (
         warehouse.read(CIRCUITS)
-        .select("circuit_name", "circuit_id", "latitude", "longitude")
-        .alias("stored")
-        .join(changes.alias("change"), same_row, "left")
-        .selectExpr("stored.*", "coalesce(action, 'unchanged') AS action")
+        .join(actions, "circuit_id", "left")
+        .fillna("inserted", "action")
+        .select(*merged.columns)
     )
 
 
 def build_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the races of the calendar and the timing feed, and say where each race came from."""
-    warehouse = Warehouse.open(spark, data_dir).working_copy([LOOKUP_NAMES, CIRCUITS, RACES])
-    added = _add_races(warehouse, _race_candidates(Feeds.open(spark, data_dir).racing.current()))
+    stored = Warehouse.open(spark, data_dir)
+    added = members.unseen(stored, RACES, _races(_current(spark, data_dir)))
+    warehouse, added = _copy_and_stage(stored, [LOOKUP_NAMES, CIRCUITS, RACES], added)
+    _add_races(warehouse, added)
     return (
         with_name(warehouse.read(RACES), warehouse, "race_name")
         .join(warehouse.read(CIRCUITS), "circuit_id", "left")
@@ -102,47 +97,56 @@ def build_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every race and qualifying session with its track weather, and return all sessions."""
-    tables = [LOOKUP_NAMES, CIRCUITS, RACES, RACE_SESSIONS]
-    warehouse = Warehouse.open(spark, data_dir).working_copy(tables)
-    responses = Feeds.open(spark, data_dir).racing.at("meetings", "sessions", "track_weather")
-    current = responses.current_by_endpoint()
+    current = _current(spark, data_dir)
     wanted = timing_feed.sessions(current).where("wanted")
-    scheduled = stage(timing_feed.meetings(current).join(wanted, list(timing_feed.MEETING)))
-    added = stage(members.new_sessions(warehouse, scheduled, timing_feed.track_weather(current)))
-    _add_races(warehouse, members.meeting_races(scheduled), added)
-    members.add_members(warehouse, RACE_SESSIONS, added)
-    key = (*ROUND, "session_type")
-    return _flag_new(placed_sessions(warehouse), added, key).select(
-        *key, "session_id", "track_temp", "humidity", "wind_speed", "is_new"
+    warehouse, scheduled = _copy_and_stage(
+        Warehouse.open(spark, data_dir),
+        [LOOKUP_NAMES, CIRCUITS, RACES, RACE_SESSIONS],
+        timing_feed.meetings(current).join(wanted, list(timing_feed.MEETING)),
     )
+    is_new = _flag_later_rows(warehouse, RACE_SESSIONS)
+    races = members.unseen(warehouse, RACES, candidates.meeting_races(scheduled))
+    _add_races(warehouse, races, scheduled)
+    sessions = candidates.scheduled_sessions(scheduled, timing_feed.track_weather(current))
+    members.add_members(warehouse, RACE_SESSIONS, sessions)
+    return placed_sessions(warehouse).selectExpr(
+        *ROUND, "session_type", "session_id", "track_temp", "humidity", "wind_speed", is_new
+    )
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Feeds.open(spark, data_dir).racing.current()
+
+
+def _races(current: DataFrame) -> DataFrame:
+    listed = candidates.calendar_races(results_feed.calendar(current))
+    return union_all([listed, candidates.meeting_races(timing_feed.meetings(current))])
 
 
-def _race_candidates(current: DataFrame) -> DataFrame:
-    listed = members.calendar_races(results_feed.calendar(current))
-    return union_all([listed, members.meeting_races(timing_feed.meetings(current))])
+def _copy_and_stage(
+    stored: Warehouse, tables: Sequence[Table], rows: DataFrame
+) -> tuple[Warehouse, DataFrame]:
+    return tuple(run_together(stored.spark, lambda: stored.working_copy(tables), lambda: stage(rows)))
 
 
-def _add_races(warehouse: Warehouse, candidates: DataFrame, *also_named: DataFrame) -> DataFrame:
-    """Store the new races after the names and circuits they need, and return them."""
-    added = stage(members.new_races(warehouse, candidates))
-    circuits = merged_circuits(warehouse.read(CIRCUITS), added).where("action = 'inserted'")
+def _add_races(warehouse: Warehouse, races: DataFrame, *also_named: DataFrame) -> None:
+    """Store new races after the names and circuits that they need."""
     run_together(
         warehouse.spark,
-        lambda: members.add_names(warehouse, members.labels(added, *also_named)),
-        lambda: warehouse.insert(CIRCUITS, circuits),
+        lambda: members.add_names(warehouse, races, *also_named),
+        lambda: add_circuits(warehouse, races),
     )
-    members.add_members(warehouse, RACES, added)
-    return added
+    members.add_members(warehouse, RACES, races)
 
 
-def _add_with_nationality(warehouse: Warehouse, table: Table, unseen: DataFrame) -> DataFrame:
-    added = stage(unseen)
-    members.add_names(warehouse, members.labels(added))
+def _merge_with_nationality(stored: Warehouse, table: Table, described: DataFrame) -> DataFrame:
+    added = members.unseen(stored, table, described)
+    warehouse, added = _copy_and_stage(stored, [LOOKUP_NAMES, table], added)
+    is_new = _flag_later_rows(warehouse, table)
+    members.add_names(warehouse, added)
     members.add_members(warehouse, table, added)
-    merged = with_name(warehouse.read(table), warehouse, "nationality")
-    return _flag_new(merged, added, table.natural_key)
+    return with_name(warehouse.read(table), warehouse, "nationality").selectExpr("*", is_new)
 
 
-def _flag_new(rows: DataFrame, added: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    flags = added.select(*key, F.lit(True).alias("is_new"))
-    return rows.join(flags, list(key), "left").fillna(False, "is_new")
+def _flag_later_rows(warehouse: Warehouse, table: Table) -> str:
+    return f"{table.id} > {warehouse.highest_id(table)} AS is_new"

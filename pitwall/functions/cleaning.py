@@ -1,35 +1,38 @@
-"""Turning the feeds' raw text into typed values. Junk becomes null and never fails a job."""
+"""Turning the feeds' raw text into typed values. Junk becomes null and never fails a job.
+
+Each function takes a column's name or a SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every Unicode white space character, plus the separators U+001C to U+001F.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_CONTENT = rf"(?s)[^{_SPACE}](?:.*[^{_SPACE}])?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDED_DECIMAL = rf"\A[{_SPACE}]*+({_DECIMAL})[{_SPACE}]*+\z"
 _YEAR_FIRST = r"\A((?!0000)[0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})\z"
 _DAY_FIRST = r"\A([0-9]{1,2})([-/])([0-9]{1,2})\2((?!0000)[0-9]{4})\z"
-_LARGEST_INTEGER = 2**63 - 1
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: str) -> Column:
     """Strip white space from both ends; nothing left is null."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.expr(f"nullif(regexp_extract({text}, r'{_CONTENT}', 0), '')")
 
 
-def clean_number(text: Column | str) -> Column:
+def clean_number(text: str) -> Column:
     """Read a finite number in ASCII decimal or exponent form."""
-    number = _read_double(text)
-    return F.when(F.abs(number) < float("inf"), number)
+    number = _as_double(text)
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
-def clean_integer(text: Column | str) -> Column:
-    """Read a number and cut it toward zero, so that '-2.9' is -2."""
-    return truncate(_read_double(text))
+def clean_integer(text: str) -> Column:
+    """Read a number and cut it toward zero, so that '-2.9' is -2. Beyond 64 bits it is null."""
+    return _truncate(_as_double(text))
 
 
-def clean_date(text: Column | str) -> Column:
+def clean_date(text: str) -> Column:
     """Read a real date written as year-month-day or day-month-year, with '-' or '/'."""
     stripped = clean_text(text)
     return (
@@ -39,20 +42,18 @@ def clean_date(text: Column | str) -> Column:
     )
 
 
-def truncate(number: Column) -> Column:
-    """Cut a double toward zero; beyond 64 bits it is null."""
-    # The cast lets 2**63 through as the largest integer, which no other double truncates to.
-    return F.nullif(number.try_cast("bigint"), F.lit(_LARGEST_INTEGER))
-
-
 def milliseconds(seconds: str) -> Column:
     """Convert seconds to whole milliseconds, cutting the binary product: 64.002 is 64001."""
-    return truncate(F.col(seconds) * 1000)
+    return _truncate(f"({seconds}) * 1000")
 
 
-def _read_double(text: Column | str) -> Column:
+def _as_double(text: str) -> str:
     """Cast only what looks like a number, since the cast alone also takes '1d' and '0x1p3'."""
-    raw = F.col(text) if isinstance(text, str) else text
+    checked = f"regexp_extract({text}, r'{_PADDED_DECIMAL}', 1)"
     # Nearly every value is bare digits and a point, which can skip the full pattern.
-    checked = F.regexp_extract(raw, rf"\A{_PADDING}({_NUMBER}){_PADDING}\z", 1)
-    return F.when(raw.rlike("[^0-9.]"), checked).otherwise(raw).try_cast("double")
+    return f"try_cast(if(regexp_like({text}, '[^0-9.]'), {checked}, {text}) AS double)"
+
+
+def _truncate(number: str) -> Column:
+    # The cast lets 2**63 through as the largest integer, which no other double truncates to.
+    return F.expr(f"nullif(try_cast({number} AS bigint), {2**63 - 1})")

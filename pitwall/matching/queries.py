@@ -17,7 +17,8 @@ def lap_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable lap its tyre compound, and say whether the set was fresh."""
     current = Feeds.open(spark, data_dir).racing.current()
     stints = stints_by_car(timing_feed.stints(current))
-    return with_tyres(timing_feed.usable_laps(current).join(stints, list(CAR), "left")).select(
+    laps = timing_feed.with_cars(timing_feed.usable_laps(current), stints, "left")
+    return with_tyres(laps).select(
         "response_id",
         "pos",
         *CAR,
@@ -35,6 +36,14 @@ def resolve_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars.select(*CAR, "driver_code", "api_driver_id", "driver_id", "matched_by")
 
 
+def attach_lap_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every usable lap the driver of its car, and drop the laps of cars off the roster."""
+    laps = timing_feed.usable_laps(Feeds.open(spark, data_dir).racing.current())
+    return timing_feed.with_cars(laps, resolve_drivers(spark, data_dir)).select(
+        "response_id", "pos", *CAR, "lap_number", "lap_time_ms", "api_driver_id", "driver_id"
+    )
+
+
 def driver_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the driver rows that are the same person, across feeds and series."""
     return identities(Warehouse.open(spark, data_dir).read(DRIVERS))

@@ -15,15 +15,14 @@ def stints_by_car(stints: DataFrame) -> DataFrame:
 
 
 def with_tyres(laps: DataFrame) -> DataFrame:
-    """Pick from each lap's `stints` the first `stint` that covers it, and say if it is fresh.
+    """Pick from the `stints` of each lap's car the first `stint` that covers the lap.
 
     Searching a list, instead of joining on the lap range, gives exactly one row per lap however the
-    stints overlap.
+    stints overlap. Every lap of a stint that began on a new set has a `fresh_tyre`.
     """
-    lap = F.col("lap_number")
-    covering = F.filter("stints", lambda stint: lap.between(stint["lap_start"], stint["lap_end"]))
+    covering = "filter(stints, stint -> lap_number BETWEEN stint.lap_start AND stint.lap_end)"
     return (
-        laps.withColumn("stint", F.get(covering, 0))
+        laps.withColumn("stint", F.expr(f"get({covering}, 0)"))
         .withColumn("fresh_tyre", F.expr("CAST(stint.tyre_age <=> 0 AS bigint)"))
         .drop("stints")
     )

@@ -1,6 +1,6 @@
 """Scoring how unusual each lap is, to find incidents and timing faults."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import attach
@@ -9,7 +9,7 @@ from pitwall.runtime.scratch import stage
 from pitwall.warehouse.lookups import placed_sessions
 from pitwall.warehouse.store import Warehouse
 
-# A lap is flagged from this many robust standard deviations.
+# A lap is flagged from this many standard deviations.
 FLAG_FROM = 5.0
 # A session with fewer timed laps is measured against the others of its kind at the circuit.
 ENOUGH_LAPS = 12
@@ -23,24 +23,25 @@ _MEASURES = {
     "sector2": ("try_divide(sector2_ms, lap_time_ms)", 0.008),
     "sector3": ("try_divide(sector3_ms, lap_time_ms)", 0.008),
 }
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
+# A session's laps are counted in bands of pace that are this wide, 2%.
+_BAND_WIDTH = 0.02
 
 
 def score_laps(warehouse: Warehouse, flag_from: float = FLAG_FROM) -> DataFrame:
     """Give every timed lap an `anomaly_score`, and the `finding` behind a high one.
 
-    Normal is learned per session from the quartiles of the pace and of each sector's share of the
-    lap, which outliers do not move. The score is the largest deviation from it. The findings are
-    'slow_lap', 'fast_lap', 'sector_pattern' for time lost in one place, and 'timing_fault' for
-    sectors that do not add up.
+    The normal pace, and each sector's normal share of a lap, are learned from the middle half of a
+    session's laps, which outliers do not reach. The score is the largest deviation from these. The
+    findings are 'slow_lap', 'fast_lap', 'sector_pattern' for time lost in one place, and
+    'timing_fault' for sectors that do not add up.
     """
     laps = timed_laps(warehouse).withColumns(
         {name: F.expr(measure) for name, (measure, _) in _MEASURES.items()}
     )
     sectors = F.greatest(*(F.abs(_deviation(name)) for name in _MEASURES if name != "pace"))
     mismatch = F.expr("abs(double(lap_time_ms) - sector1_ms - sector2_ms - sector3_ms)")
-    scored = laps.join(_norms(warehouse, laps), "session_id").withColumns(
+    norms = stage(_borrow_for_short_sessions(warehouse, stage(_session_norms(laps))))
+    scored = laps.join(norms, "session_id").withColumns(
         {
             "pace_score": _deviation("pace"),
             "sector_score": sectors,
@@ -69,27 +70,39 @@ def score_laps(warehouse: Warehouse, flag_from: float = FLAG_FROM) -> DataFrame:
     )
 
 
-def _norms(warehouse: Warehouse, laps: DataFrame) -> DataFrame:
-    """Give each session the centre and spread of every measure, its own or its circuit's."""
-    sketches = laps.groupBy("session_id").agg(
-        F.count("*").alias("laps"),
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in _MEASURES),
-    )
-    norms = {}
+def _session_norms(laps: DataFrame) -> DataFrame:
+    """Give the centre and spread of every measure over the bands between a session's quartiles."""
+    moments, norms = [], []
     for name in _MEASURES:
-        norms[f"{name}_centre"] = F.expr(f"{name}[1]")
-        norms[f"{name}_spread"] = F.expr(f"({name}[2] - {name}[0]) / {_NORMAL_QUARTILE_RANGE}")
+        moments += [f"sum({name} * {name}) AS {name}_squares", f"sum({name}) AS {name}_total"]
+        moments += [f"nullif(count({name}), 0) AS {name}_count"]
+        variance = f"sum({name}_squares) / sum({name}_count) - {name}_centre * {name}_centre"
+        norms += [f"sum({name}_total) / sum({name}_count) AS {name}_centre"]
+        norms += [f"sqrt(greatest({variance}, 0)) AS {name}_spread"]
+    band = F.floor(F.col("pace") / _BAND_WIDTH).alias("band")
+    session = Window.partitionBy("session_id")
+    return (
+        laps.groupBy("session_id", band)
+        .agg(F.count("*").alias("in_band"), *map(F.expr, moments))
+        .withColumn("up_to_band", F.sum("in_band").over(session.orderBy("band")))
+        .withColumn("laps", F.sum("in_band").over(session))
+        .where("4 * up_to_band > laps AND 4 * (up_to_band - in_band) < 3 * laps")
+        .groupBy("session_id", "laps")
+        .agg(*map(F.expr, norms))
+    )
+
+
+def _borrow_for_short_sessions(warehouse: Warehouse, norms: DataFrame) -> DataFrame:
+    names = [f"{name}_{figure}" for name in _MEASURES for figure in ("centre", "spread")]
     kind = ["circuit_id", "session_type"]
-    sessions = placed_sessions(warehouse).select("session_id", *kind)
-    own = stage(sketches.withColumns(norms).drop(*_MEASURES).join(sessions, "session_id", "left"))
+    own = norms.join(placed_sessions(warehouse).select("session_id", *kind), "session_id", "left")
     usual = (
         own.where(F.col("laps") >= ENOUGH_LAPS)
         .groupBy(*kind)
-        .agg(F.struct(*(F.avg(name).alias(name) for name in norms)).alias("usual"))
+        .agg(F.struct(*(F.avg(name).alias(name) for name in names)).alias("usual"))
     )
-    norm = F.coalesce(F.when(F.col("laps") < ENOUGH_LAPS, F.col("usual")), F.struct(*norms))
-    chosen = attach(own, usual, kind, "left").withColumn("norm", norm)
-    return stage(chosen.select("session_id", "norm.*"))
+    norm = F.coalesce(F.when(F.col("laps") < ENOUGH_LAPS, F.col("usual")), F.struct(*names))
+    return attach(own, usual, kind, "left").withColumn("norm", norm).select("session_id", "norm.*")
 
 
 def _deviation(name: str) -> Column:

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ NORMAL_RANGE = 0.25
 _COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
 _FEATURES = (
     "lap_number = 1",
-    "ln(lap_number)",
+    "ln(lap_number) / 3",
     "fresh_tyre = 1",
     *(f"compound = '{name}'" for name in _COMPOUNDS),
     *(f"qualifying_compound = '{name}'" for name in _COMPOUNDS),
@@ -60,9 +59,10 @@ def predict_lap_times(
     training = laps.withColumn("label", F.expr("ln(lap_time_ms) - benchmark")).where(
         f"NOT held_out AND abs(label) < {NORMAL_RANGE}"
     )
-    offset = F.lit(0.0)
-    if not training.isEmpty():
-        score = fit_score(LinearRegression(solver="normal", regParam=1e-4), training, _FEATURES)
+    score = fit_score(training, _FEATURES, "gaussian", ridge=1e-3)
+    if score is None:
+        offset = F.lit(0.0)
+    else:
         offset = F.greatest(F.least(score, F.lit(NORMAL_RANGE)), F.lit(-NORMAL_RANGE))
     predicted = F.exp(F.col("benchmark") + offset).alias("predicted_ms")
     return laps.where("held_out").select("lap_id", "lap_time_ms", predicted)

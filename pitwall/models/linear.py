@@ -2,26 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.runtime.scratch import stage_measured
+
 # Models learn from the seasons before this one and are applied to the others.
 FIRST_HELD_OUT_SEASON = 2023
 
+# Rows whose features agree to within this much are trained on as one.
+_CELL_WIDTH = 0.5
+
 
 def fit_score(
-    estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[str]
-) -> Column:
-    """Fit the `label` of `training` and return the linear score as a column expression.
+    training: DataFrame, features: Sequence[str], family: str, ridge: float
+) -> Column | None:
+    """Fit the `label` of `training` and return the linear score, or None if no label differs.
+
+    `family` is 'gaussian' for least squares or 'binomial' for log odds. Features should vary on a
+    scale of about 1, and a missing one counts as 0.
 
-    A missing feature counts as 0. Scoring needs no vectors and stays inside generated code.
+    One pass shrinks the rows to cells of alike features, each weighted by its rows, so the fit
+    itself costs the same for any amount of data. Scoring stays inside generated code.
     """
     values = [f"coalesce(CAST({feature} AS double), 0)" for feature in features]
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    model = estimator.fit(training.select("label", vector.alias("features")))
+    cells = training.groupBy(*(F.expr(f"floor({value} / {_CELL_WIDTH})") for value in values)).agg(
+        F.expr(f"array({', '.join(f'avg({value})' for value in values)}) AS features"),
+        F.expr("avg(label) AS label"),
+        F.expr("double(count(*)) AS weight"),
+    )
+    cells, labels = stage_measured(
+        cells.select("features", "label", "weight"), F.expr("min(label) < max(label) AS differ")
+    )
+    if not labels["differ"]:
+        return None
+    estimator = GeneralizedLinearRegression(family=family, regParam=ridge, weightCol="weight")
+    model = estimator.fit(cells.withColumn("features", array_to_vector("features")))
     weights = model.coefficients.toArray().tolist()
     terms = (f"{weight}D * {value}" for weight, value in zip(weights, values, strict=True))
     return F.expr(" + ".join(terms)) + model.intercept

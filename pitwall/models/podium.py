@@ -1,13 +1,12 @@
 """Each starter's chance of a podium, from what is known when the grid forms."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.models.linear import FIRST_HELD_OUT_SEASON, fit_score
 from pitwall.operators.relational import attach
 from pitwall.reports.standings import PODIUM_PLACES
-from pitwall.runtime.scratch import stage_measured
+from pitwall.runtime.scratch import stage
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import RACE_RESULTS, RACES, ROUND
 
@@ -33,16 +32,13 @@ def predict_podiums(warehouse: Warehouse, first_held_out: int = FIRST_HELD_OUT_S
     described = starts
     for entrant, name in (("driver_id", "driver_form"), ("constructor_id", "team_form")):
         described = attach(described, _form(starts, entrant, name), [*ROUND, entrant])
-    is_training = F.col("season") < first_held_out
-    described, seen = stage_measured(
-        described.select("result_id", "season", "on_podium", "grid", "driver_form", "team_form"),
-        F.count_if(is_training & F.col("on_podium")).alias("podiums"),
-        F.count_if(is_training & ~F.col("on_podium")).alias("others"),
+    described = stage(
+        described.select("result_id", "season", "on_podium", "grid", "driver_form", "team_form")
     )
-    if seen["podiums"] and seen["others"]:
-        training = described.where(is_training).withColumn("label", F.expr("double(on_podium)"))
-        log_odds = fit_score(LogisticRegression(regParam=0.01), training, _FEATURES)
-    else:
+    is_training = F.col("season") < first_held_out
+    training = described.where(is_training).withColumn("label", F.expr("double(on_podium)"))
+    log_odds = fit_score(training, _FEATURES, "binomial", ridge=0.02)
+    if log_odds is None:
         # With nothing to learn from, the odds are even just behind the last podium place.
         log_odds = F.expr(f"3 * ln(({PODIUM_PLACES} + 0.5D) / grid)")
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.reports.pace import timed_laps
+from pitwall.runtime.scratch import stage
 from pitwall.warehouse.lookups import placed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import RACE_SESSIONS, RACES
@@ -20,9 +21,10 @@ def lap_time_percentiles(warehouse: Warehouse) -> DataFrame:
     """Give approximate percentiles of the lap times per season, session type and compound."""
     group = ["season", "session_type", "compound"]
     shares = [percent / 100 for percent in PERCENTILES]
+    sessions = stage(placed_sessions(warehouse).select("session_id", "season", "session_type"))
     return (
         with_name(timed_laps(warehouse), warehouse, "compound", "inner")
-        .join(placed_sessions(warehouse), "session_id")
+        .join(sessions, "session_id")
         .groupBy(*group)
         .agg(
             F.count("*").alias("lap_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.runtime.scratch import stage_measured
 
 # How many past corrections are mixed into the next guess.
-_MEMORY = 12
+_MEMORY = 8
 # A correction this many times longer than the shortest remembered one means the mix went astray.
 _SETBACK = 3.0
 
@@ -74,5 +74,7 @@ def _cancelling_weights(products: np.ndarray) -> list[float]:
 
 
 def _mix(values: str, weights: list[float]) -> Column:
-    weighted = F.transform(F.lit(weights), lambda weight, age: weight * F.col(values)[age])
-    return F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
+    # As an array the weights stay out of the generated code, which each pass can then reuse.
+    listed = ", ".join(f"{weight}D" for weight in weights)
+    terms = f"transform(array({listed}), (weight, age) -> weight * {values}[age])"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")

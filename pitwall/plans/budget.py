@@ -25,9 +25,7 @@ def spread_over_runs(backlog: DataFrame, row_cap: int) -> DataFrame:
     )
 
 
-def admit(
-    backlog: DataFrame, runs: DataFrame, arrival: Sequence[str], row_cap: int
-) -> DataFrame:
+def admit(backlog: DataFrame, runs: DataFrame, arrival: Sequence[str], row_cap: int) -> DataFrame:
     """Take from each round, in order of `arrival`, the rows that `spread_over_runs` admitted."""
     quotas = runs.where("admitted_rows > 0").select(*ROUND, "admitted_rows")
     place = F.row_number().over(Window.partitionBy(*ROUND).orderBy(*arrival))

@@ -1,11 +1,11 @@
 """The load cursors: for each series and feed, the last round that is completely loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import attach
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import PROGRESS_LOG
+from pitwall.warehouse.tables import PROGRESS_LOG, ROUND
 
 CURSOR = ("series_id", "source")
 
@@ -36,23 +36,24 @@ def passed(rows: DataFrame, log: DataFrame, source: str) -> DataFrame:
 
 
 def plan_moves(states: DataFrame) -> DataFrame:
-    """Find each cursor's `first_blocked` round, and the furthest round `reached` before it.
+    """Find each series' `first_blocked` round in one feed, and the furthest `reached` before it.
 
     `states` says of pending rounds, in any number of rows each, whether they are `blocked` and
     whether they `took_place`. A cursor never rests on a round that did not, so that a race yet to
-    be run is asked for again.
+    be run is asked for again. The window sees one row per round of a series' calendar.
     """
-    rounds = states.groupBy(*CURSOR, F.struct("season", "round").alias("place")).agg(
-        F.bool_or("blocked").alias("blocked"),
-        F.bool_or("took_place").alias("took_place"),
-        F.max("event").alias("event"),
+    rounds = states.groupBy(*ROUND).agg(
+        F.expr("struct(season, round) AS place"),
+        F.expr("any(blocked) AS blocked"),
+        F.expr("any(took_place) AS took_place"),
+        F.expr("max(event) AS event"),
     )
-    first_blocked = F.min(F.when(F.col("blocked"), F.col("place"))).over(Window.partitionBy(*CURSOR))
-    reachable = F.expr("took_place AND (first_blocked IS NULL OR place < first_blocked)")
+    first_blocked = F.expr("min(if(blocked, place, NULL)) OVER (PARTITION BY series_id)")
+    reachable = "took_place AND (first_blocked IS NULL OR place < first_blocked)"
     return (
         rounds.withColumn("first_blocked", first_blocked)
-        .groupBy(*CURSOR, "first_blocked")
-        .agg(F.max(F.when(reachable, F.struct("place.*", "event"))).alias("reached"))
+        .groupBy("series_id", "first_blocked")
+        .agg(F.expr(f"max(if({reachable}, struct(season, round, event), NULL)) AS reached"))
     )
 
 

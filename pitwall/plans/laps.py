@@ -1,22 +1,20 @@
 """Loading sessions and laps."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.dimensions import members
-from pitwall.dimensions.circuits import merged_circuits
+from pitwall.dimensions import candidates
+from pitwall.dimensions.circuits import add_circuits
+from pitwall.dimensions.members import add_names
 from pitwall.matching.drivers import resolve_cars
 from pitwall.matching.tyres import stints_by_car, with_tyres
 from pitwall.operators.relational import first_per_key
 from pitwall.plans.load import FeedLoad
-from pitwall.runtime.concurrency import map_together, run_together
+from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import timing_feed
 from pitwall.sources.timing_feed import CAR, MEETING, SESSION
-from pitwall.warehouse.lookups import placed_sessions, with_id, with_name_id
-from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_id, with_name_id
 from pitwall.warehouse.tables import (
     CIRCUITS,
     DRIVERS,
@@ -36,8 +34,8 @@ _NEEDED = ("drivers", "laps", "stints")
 class LapLoad(FeedLoad):
     """Loads the race and qualifying sessions of pending meetings, and their usable laps.
 
-    Each lap gets its driver from the session's roster and its tyres from the stints, so it waits
-    until both have landed. Until then its round is blocked. Laps of cars off the roster are dropped.
+    A lap gets its driver from the session's roster and its tyres from the stints, so it waits until
+    both have landed. Until then its round is blocked. Laps of cars off the roster are dropped.
     """
 
     source = "timing"
@@ -47,32 +45,16 @@ class LapLoad(FeedLoad):
     arrival = ("session_key", "pos", "response_id")
 
     def write_dimensions(self) -> None:
-        warehouse, races = self.warehouse, self._races
-        circuits = merged_circuits(warehouse.read(CIRCUITS), races).where("action = 'inserted'")
-        unseen = {
-            **self.round_members(warehouse),
-            DRIVERS: members.new_roster_drivers(warehouse, self._cars),
-        }
-        stints = timing_feed.stints(self._details)
-        names = members.labels(self._sessions, stints, unseen[RACES], unseen[DRIVERS])
+        spark, warehouse = self.warehouse.spark, self.warehouse
         run_together(
-            warehouse.spark,
-            lambda: members.add_names(warehouse, names),
-            lambda: warehouse.insert(CIRCUITS, circuits),
+            spark,
+            lambda: add_circuits(warehouse, candidates.meeting_races(self._rounds)),
+            lambda: self._resolved,
+            lambda: self._complete,
         )
-        map_together(
-            warehouse.spark,
-            lambda table: members.add_members(warehouse, table, unseen[table]),
-            [RACES, DRIVERS],
-        )
-        members.add_members(warehouse, RACE_SESSIONS, unseen[RACE_SESSIONS])
-
-    def round_members(self, known: Warehouse) -> dict[Table, DataFrame]:
-        weather = timing_feed.track_weather(self._details)
-        return {
-            RACES: members.new_races(known, self._races),
-            RACE_SESSIONS: members.new_sessions(known, self._sessions, weather),
-        }
+        add_names(warehouse, timing_feed.stints(self._details), *self.members.values())
+        self._add_members(RACES, DRIVERS)
+        self._add_members(RACE_SESSIONS)
 
     def offered(self) -> DataFrame:
         # Everything is looked up per car, so that the far more numerous laps are joined only once.
@@ -83,19 +65,23 @@ class LapLoad(FeedLoad):
             cars = with_id(cars, warehouse, dimension)
         stints = with_name_id(timing_feed.stints(self._details), warehouse, "compound")
         cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
-        laps = with_tyres(timing_feed.usable_laps(self._details).join(cars, list(CAR)))
+        laps = with_tyres(timing_feed.with_cars(timing_feed.usable_laps(self._details), cars))
         laps = laps.select("*", "stint.compound_id").drop("stint")
-        return first_per_key(laps, self.row_key, self.arrival)
-
-    def stored(self) -> DataFrame:
-        rounds = self._schedule.where(self._in_season())
-        sessions = (
-            placed_sessions(self.warehouse)
-            .join(rounds, list(ROUND), "left_semi")
-            .select("session_id", *ROUND, "session_type")
-        )
-        keys = self.warehouse.read(DRIVERS).select("driver_id", "api_driver_id")
-        return self._facts_of(sessions, "session_id").join(keys, "driver_id")
+        return first_per_key(laps, self.row_key, [*self.arrival, *self.table.parents])
+
+    @shared_property
+    def members(self) -> dict[Table, DataFrame]:
+        track_weather = timing_feed.track_weather(self._details)
+        return {
+            RACES: candidates.meeting_races(self._rounds),
+            DRIVERS: candidates.roster_drivers(self._cars),
+            RACE_SESSIONS: candidates.scheduled_sessions(self._sessions, track_weather),
+        }
+
+    def _stored_in(self, rounds: DataFrame) -> DataFrame:
+        sessions = placed_sessions(self.warehouse).join(rounds, list(ROUND), "left_semi")
+        laps = self._facts_of(sessions.select("session_id", *ROUND, "session_type"), "session_id")
+        return with_driver_key(laps, self.warehouse)
 
     def _round_states(self) -> DataFrame:
         return self._schedule.join(self._complete, list(SESSION), "left").selectExpr(
@@ -105,7 +91,7 @@ class LapLoad(FeedLoad):
             "meeting_name AS event",
         )
 
-    @cached_property
+    @shared_property
     def _listings(self) -> DataFrame:
         """The small responses that say what there is to load.
 
@@ -113,7 +99,7 @@ class LapLoad(FeedLoad):
         """
         return self.feeds.racing.at("meetings", "sessions", "drivers").current_by_endpoint()
 
-    @cached_property
+    @shared_property
     def _schedule(self) -> DataFrame:
         """The pending meetings and their sessions; `wanted` is null until these are listed."""
         sessions = timing_feed.sessions(self._listings, keep_empty=True).select(
@@ -123,29 +109,32 @@ class LapLoad(FeedLoad):
         return stage(meetings.join(sessions.distinct(), list(MEETING), "left"))
 
     @property
-    def _races(self) -> DataFrame:
-        return members.meeting_races(self._schedule.where(self._in_season()))
+    def _rounds(self) -> DataFrame:
+        return self._schedule.where(self._in_season())
 
     @property
     def _sessions(self) -> DataFrame:
-        wanted = self._schedule.where("wanted").where(self._in_season())
-        return wanted.select(*ROUND, "session_key", "session_type")
+        return self._rounds.where("wanted").select(*ROUND, "session_key", "session_type")
 
-    @cached_property
+    @shared_property
     def _details(self) -> DataFrame:
         """The large responses, of the sessions to load only."""
         responses = self.feeds.racing.at("laps", "stints", "track_weather")
         return responses.only(self._sessions.select(*SESSION)).current_by_endpoint()
 
-    @property
+    @shared_property
     def _complete(self) -> DataFrame:
         answers = self._listings.unionByName(self._details).where(F.col("endpoint").isin(*_NEEDED))
         complete = F.size(F.collect_set("endpoint")) == len(_NEEDED)
-        return answers.groupBy(*SESSION).agg(complete.alias("complete")).where("complete")
+        return stage(answers.groupBy(*SESSION).agg(complete.alias("complete")).where("complete"))
+
+    @shared_property
+    def _resolved(self) -> DataFrame:
+        rosters = timing_feed.rosters(self._listings)
+        return stage(resolve_cars(rosters, self._at_start.read(DRIVERS)))
 
-    @cached_property
+    @property
     def _cars(self) -> DataFrame:
         """The cars of the complete sessions, each with its driver and its place in the calendar."""
-        cars = resolve_cars(timing_feed.rosters(self._listings), self._at_start.read(DRIVERS))
         sessions = self._sessions.join(self._complete, list(SESSION), "left_semi")
-        return stage(cars.join(sessions, list(SESSION)))
+        return self._resolved.join(sessions, list(SESSION))

@@ -8,8 +8,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.dimensions.members import add_members
 from pitwall.operators.relational import union_all
 from pitwall.plans import budget, cursors
+from pitwall.runtime.concurrency import map_together, run_together, shared_property
 from pitwall.runtime.scratch import stage, stage_measured
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.store import Warehouse
@@ -18,7 +20,7 @@ from pitwall.warehouse.tables import PROGRESS_LOG, ROUND, Table
 
 @dataclass
 class FeedLoad(ABC):
-    """One run of one feed's load.
+    """One run of one feed's load. Make a new one for each run.
 
     A run writes dimensions, then facts, then the cursor, and each step adds only what is missing.
     So wherever a run stops, the next one completes it without losing or repeating a row.
@@ -52,52 +54,61 @@ class FeedLoad(ABC):
     def offered(self) -> DataFrame:
         """Give the feed's one row per `row_key`. Ids are null until the dimensions are written."""
 
+    @property
     @abstractmethod
-    def stored(self) -> DataFrame:
-        """Give the stored facts of the rounds being loaded, with their `row_key`."""
+    def _rounds(self) -> DataFrame:
+        """The pending rounds of the chosen seasons, in any number of rows each."""
+
+    @abstractmethod
+    def _stored_in(self, rounds: DataFrame) -> DataFrame:
+        """Give the stored facts of some rounds, with their `row_key`."""
 
     @abstractmethod
     def _round_states(self) -> DataFrame:
         """Say which pending rounds are `blocked` and which `took_place`, and name their `event`."""
 
-    def round_members(self, known: Warehouse) -> dict[Table, DataFrame]:
-        """Describe the pending rounds' own races and sessions, as far as `known` lacks them."""
+    @property
+    def members(self) -> dict[Table, DataFrame]:
+        """The pending rows' descriptions of dimension members."""
         return {}
 
+    @shared_property
+    def stored(self) -> DataFrame:
+        """The facts that the rounds being loaded had before this run."""
+        # A round that the caller names may have left the calendar and still hold rows.
+        return self._stored_in(self._rounds if self.only_rounds is None else self.only_rounds)
+
     def run(self, row_cap: int | None = None) -> int:
         """Load what is pending, up to `row_cap` new rows per series; return how many were added."""
-        self.write_dimensions()
-        if row_cap is None:
-            added = self.write_facts()
-            self.write_cursor()
-            return added
-        backlog = stage(self.backlog())
-        runs = budget.spread_over_runs(backlog, row_cap)
-        added = self.warehouse.insert(self.table, budget.admit(backlog, runs, self.arrival, row_cap))
-        self.write_cursor(unfinished=runs.where("admitted_rows < waiting_rows"))
+        spark = self.warehouse.spark
+        run_together(spark, self.write_dimensions, lambda: self.stored)
+        rows, unfinished = (self.backlog(), None) if row_cap is None else self._cap(row_cap)
+        added, moves = run_together(
+            spark,
+            lambda: self.warehouse.insert(self.table, rows),
+            lambda: stage(self.cursor_moves(unfinished)),
+        )
+        cursors.record_moves(self.warehouse, moves)
         return added
 
     def backlog(self) -> DataFrame:
         """Give the offered rows that are not stored."""
         key = list(self.row_key)
-        return self.offered().join(self.stored().select(*key).distinct(), key, "left_anti")
-
-    def write_facts(self) -> int:
-        """Append the whole backlog and return its size."""
-        return self.warehouse.insert(self.table, self.backlog())
+        return self.offered().join(self.stored.selectExpr(*key).distinct(), key, "left_anti")
 
-    def write_cursor(self, unfinished: DataFrame | None = None) -> None:
-        """Move each series' cursor up to its first round that is blocked or `unfinished`."""
-        states = self.round_states()
+    def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
+        """Plan each cursor's move up to the first round that is blocked or `unfinished`."""
+        states = self._round_states().withColumn("blocked", F.col("blocked") | ~self._in_season())
         if unfinished is not None:
-            held = unfinished.selectExpr(*ROUND, f"'{self.source}' AS source", "true AS blocked")
-            states = union_all([states, held])
-        cursors.record_moves(self.warehouse, cursors.plan_moves(states))
+            states = union_all([states, unfinished.selectExpr(*ROUND, "true AS blocked")])
+        return cursors.plan_moves(states).withColumn("source", F.lit(self.source))
 
-    def round_states(self) -> DataFrame:
-        """Describe the pending rounds as `cursors.plan_moves` needs them."""
-        blocked = F.col("blocked") | ~self._in_season()
-        return self._round_states().withColumns({"source": F.lit(self.source), "blocked": blocked})
+    def _cap(self, row_cap: int) -> tuple[DataFrame, DataFrame]:
+        """Split the backlog into the rows to load now and the rounds that this leaves unfinished."""
+        backlog = stage(self.backlog())
+        runs = budget.spread_over_runs(backlog, row_cap)
+        admitted = budget.admit(backlog, runs, self.arrival, row_cap)
+        return admitted, runs.where("admitted_rows < waiting_rows")
 
     @property
     def _at_start(self) -> Warehouse:
@@ -111,6 +122,11 @@ class FeedLoad(ABC):
     def _in_season(self) -> Column:
         return F.lit(True) if self.seasons is None else F.col("season").isin(list(self.seasons))
 
+    def _add_members(self, *tables: Table) -> None:
+        """Store the members of dimensions that do not point to each other."""
+        warehouse, members = self.warehouse, self.members
+        map_together(warehouse.spark, lambda one: add_members(warehouse, one, members[one]), tables)
+
     def _facts_of(self, parents: DataFrame, parent_id: str) -> DataFrame:
         """Read the facts of a few races or sessions out of the whole fact table.
 

@@ -18,16 +18,9 @@ from pitwall.runtime.scratch import new_folder, scratch_scope, stage
 from pitwall.sources import results_feed, timing_feed
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_since, session_totals
+from pitwall.warehouse.lookups import with_driver_key
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import (
-    CIRCUITS,
-    DRIVERS,
-    LAP_REPORT,
-    LAP_TIMES,
-    PROGRESS_LOG,
-    RACES,
-    ROUND,
-)
+from pitwall.warehouse.tables import CIRCUITS, LAP_REPORT, LAP_TIMES, PROGRESS_LOG, RACES, ROUND
 
 
 def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +50,9 @@ def pending_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every cursor as far as the landed responses allow, and show the round that stops it."""
     stored, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
-    states = map_together(spark, lambda load: load(stored, feeds).round_states(), LOADS)
-    moves = stage(cursors.plan_moves(union_all(states)))
+    moves = union_all(
+        map_together(spark, lambda load: stage(load(stored, feeds).cursor_moves()), LOADS)
+    )
     warehouse = stored.working_copy([PROGRESS_LOG])
     cursors.record_moves(warehouse, moves)
     positions = cursors.latest(warehouse.read(PROGRESS_LOG))
@@ -78,7 +72,7 @@ def budgeted_batch(spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_RO
 
     def forecast(load: type[FeedLoad]) -> DataFrame:
         runs = spread_over_runs(load(warehouse, feeds).backlog(), row_cap)
-        return stage(runs.select("series_id", F.lit(load.source).alias("source"), *runs.columns[1:]))
+        return stage(runs.selectExpr("series_id", f"'{load.source}' AS source", *runs.columns[1:]))
 
     return union_all(map_together(spark, forecast, LOADS))
 
@@ -139,7 +133,7 @@ def resume_lap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         second_start = LapLoad(warehouse, feeds)
         second_start.write_dimensions()
-        second_start.write_facts()
+        warehouse.insert(LAP_TIMES, second_start.backlog())
     with scratch_scope(spark):
         LapLoad(warehouse, feeds).run()
     return session_totals(warehouse)
@@ -164,11 +158,10 @@ def update_lap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         LapLoad(warehouse, feeds).run()
         lap_report.merge_laps_after(warehouse, last_lap_id)
     return (
-        warehouse.read(LAP_REPORT)
+        with_driver_key(warehouse.read(LAP_REPORT), warehouse)
         .join(before, LAP_REPORT.key, "left")
         .withColumn("added_laps", F.expr("lap_count - coalesce(laps_before, 0)"))
         .where("added_laps > 0")
-        .join(warehouse.read(DRIVERS).select("driver_id", "api_driver_id"), "driver_id")
         .selectExpr(
             *ROUND,
             "api_driver_id",

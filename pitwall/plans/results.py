@@ -1,19 +1,17 @@
 """Loading races and their results."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.dimensions import members
+from pitwall.dimensions import candidates
 from pitwall.dimensions.circuits import merged_circuits, store_circuits
+from pitwall.dimensions.members import add_names
 from pitwall.operators.relational import first_per_key
 from pitwall.plans.load import FeedLoad
-from pitwall.runtime.concurrency import map_together, run_together
+from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import rejects, results_feed
-from pitwall.warehouse.lookups import with_id, with_name_id
-from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.lookups import with_driver_key, with_id, with_name_id
 from pitwall.warehouse.tables import (
     CIRCUITS,
     CONSTRUCTORS,
@@ -42,36 +40,40 @@ class ResultsLoad(FeedLoad):
     arrival = ("pos", "response_id")
 
     def write_dimensions(self) -> None:
-        warehouse, races, results = self.warehouse, self._races, self._results
-        unseen = {
-            **self.round_members(warehouse),
-            DRIVERS: members.new_result_drivers(warehouse, results),
-            CONSTRUCTORS: members.new_constructors(warehouse, results),
-        }
-        names = members.labels(results_feed.keyed(results), *unseen.values())
         run_together(
-            warehouse.spark,
-            lambda: members.add_names(warehouse, names),
-            lambda: store_circuits(warehouse, merged_circuits(warehouse.read(CIRCUITS), races)),
-            lambda: warehouse.append_absent(REJECTED_RECORDS, rejects.keyless_results(results)),
-        )
-        map_together(
-            warehouse.spark, lambda table: members.add_members(warehouse, table, unseen[table]), unseen
+            self.warehouse.spark,
+            lambda: add_names(self.warehouse, self._results, *self.members.values()),
+            self._merge_circuits,
+            self._quarantine_keyless,
         )
-
-    def round_members(self, known: Warehouse) -> dict[Table, DataFrame]:
-        return {RACES: members.new_races(known, self._races)}
+        self._add_members(RACES, DRIVERS, CONSTRUCTORS)
 
     def offered(self) -> DataFrame:
         rows = with_name_id(results_feed.keyed(self._results), self.warehouse, "status")
         for dimension in (RACES, DRIVERS, CONSTRUCTORS):
             rows = with_id(rows, self.warehouse, dimension)
-        return first_per_key(rows, self.row_key, self.arrival)
+        return first_per_key(rows, self.row_key, [*self.arrival, *self.table.parents])
+
+    @shared_property
+    def members(self) -> dict[Table, DataFrame]:
+        return {
+            RACES: candidates.calendar_races(self._rounds),
+            DRIVERS: candidates.result_drivers(self._results),
+            CONSTRUCTORS: candidates.result_constructors(self._results),
+        }
 
-    def stored(self) -> DataFrame:
-        races = self.warehouse.read(RACES).join(self._rounds, list(ROUND), "left_semi")
-        keys = self.warehouse.read(DRIVERS).select("driver_id", "api_driver_id")
-        return self._facts_of(races.select("race_id", *ROUND), "race_id").join(keys, "driver_id")
+    def _merge_circuits(self) -> None:
+        races = candidates.calendar_races(self._rounds)
+        merged = merged_circuits(self.warehouse.read(CIRCUITS), races)
+        store_circuits(self.warehouse, merged.where("action != 'unchanged'"))
+
+    def _quarantine_keyless(self) -> None:
+        self.warehouse.append_absent(REJECTED_RECORDS, rejects.keyless_results(self._results))
+
+    def _stored_in(self, rounds: DataFrame) -> DataFrame:
+        races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
+        results = self._facts_of(races.select("race_id", *ROUND), "race_id")
+        return with_driver_key(results, self.warehouse)
 
     def _round_states(self) -> DataFrame:
         answers = self._answers.groupBy(*ROUND).agg(F.count("pos").alias("records"))
@@ -82,22 +84,18 @@ class ResultsLoad(FeedLoad):
             "CAST(NULL AS string) AS event",
         )
 
-    @cached_property
+    @shared_property
     def _calendar(self) -> DataFrame:
         return stage(self._pending(results_feed.calendar(self.feeds.racing.current())))
 
-    @property
-    def _races(self) -> DataFrame:
-        return members.calendar_races(self._calendar.where(self._in_season()))
-
     @property
     def _rounds(self) -> DataFrame:
-        return self._calendar.where(self._in_season()).select(*ROUND)
+        return self._calendar.where(self._in_season())
 
-    @cached_property
+    @shared_property
     def _answers(self) -> DataFrame:
         """The results of the rounds to load, and a row without `pos` for each empty answer."""
-        current = self.feeds.racing.at("results").only(self._rounds).current()
+        current = self.feeds.racing.at("results").only(self._rounds.select(*ROUND)).current()
         return stage(results_feed.results(current, keep_empty=True))
 
     @property

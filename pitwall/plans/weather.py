@@ -1,6 +1,6 @@
 """Loading the hourly weather of race weekends."""
 
-from functools import cached_property
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pitwall.dimensions.circuits import backfilled_circuits
 from pitwall.functions.dates import weekend_window
 from pitwall.operators.relational import attach, first_per_key
 from pitwall.plans.load import FeedLoad
-from pitwall.runtime.concurrency import run_together
+from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import results_feed, weather_feed
 from pitwall.sources.responses import WEATHER_REQUEST
@@ -22,6 +22,8 @@ from pitwall.warehouse.tables import (
     SKIPPED_RACES,
 )
 
+log = logging.getLogger(__name__)
+
 
 class WeatherLoad(FeedLoad):
     """Loads the weather at each pending stored race's circuit, over the days around the race.
@@ -36,14 +38,14 @@ class WeatherLoad(FeedLoad):
     row_key = ("race_id", "obs_time")
     arrival = ("race_id", "pos")
 
-    @cached_property
+    @shared_property
     def circuits(self) -> DataFrame:
         """The stored circuits, with missing coordinates taken from the results feed."""
         races = self._pending(self.warehouse.read(RACES)).where(self._in_season())
         offers = results_feed.circuit_coordinates(self.feeds.racing.current())
         return stage(backfilled_circuits(self.warehouse.read(CIRCUITS), races, offers))
 
-    @cached_property
+    @shared_property
     def targets(self) -> DataFrame:
         """Each pending race's weather request, or the `skip_reason` why it has none."""
         skip_reason = (
@@ -58,23 +60,24 @@ class WeatherLoad(FeedLoad):
             .select("race_id", *ROUND, *WEATHER_REQUEST, skip_reason.alias("skip_reason"))
         )
 
-    def write_coordinates(self) -> int:
-        """Store the coordinates that were filled in, and return the number of circuits."""
-        return self.warehouse.upsert(CIRCUITS, self.circuits.where("action = 'filled'"))
+    def write_coordinates(self) -> None:
+        """Store the coordinates that were filled in."""
+        self.warehouse.upsert(CIRCUITS, self.circuits.where("action = 'filled'"))
 
     def write_dimensions(self) -> None:
-        skipped = self.targets.where("skip_reason IS NOT NULL").where(self._in_season())
-        run_together(
-            self.warehouse.spark,
-            self.write_coordinates,
-            lambda: self.warehouse.append_absent(SKIPPED_RACES, skipped),
-        )
+        run_together(self.warehouse.spark, self.write_coordinates, self._record_skipped)
 
     def offered(self) -> DataFrame:
         return race_hours(self._requests, self._answers)
 
-    def stored(self) -> DataFrame:
-        return self._facts_of(self._requests.select("race_id"), "race_id")
+    def _record_skipped(self) -> None:
+        skipped = self._rounds.where("skip_reason IS NOT NULL")
+        if count := self.warehouse.append_absent(SKIPPED_RACES, skipped):
+            log.info("%d races get no weather; %s has the reasons.", count, SKIPPED_RACES.name)
+
+    def _stored_in(self, rounds: DataFrame) -> DataFrame:
+        races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
+        return self._facts_of(races.select("race_id"), "race_id")
 
     def _round_states(self) -> DataFrame:
         answers = self._answers.select(*WEATHER_REQUEST, "response_id")
@@ -85,11 +88,15 @@ class WeatherLoad(FeedLoad):
             "CAST(NULL AS string) AS event",
         )
 
+    @property
+    def _rounds(self) -> DataFrame:
+        return self.targets.where(self._in_season())
+
     @property
     def _requests(self) -> DataFrame:
-        return self.targets.where("skip_reason IS NULL").where(self._in_season())
+        return self._rounds.where("skip_reason IS NULL")
 
-    @cached_property
+    @shared_property
     def _answers(self) -> DataFrame:
         return stage(self.feeds.weather.only(self._requests.select(*WEATHER_REQUEST)).current())
 
@@ -101,4 +108,5 @@ def race_hours(targets: DataFrame, current: DataFrame) -> DataFrame:
     """
     hours = weather_feed.hours(current).where("obs_time IS NOT NULL")
     distinct = first_per_key(hours, ["response_id", "obs_time"], ["pos"])
-    return attach(targets, distinct, WEATHER_REQUEST).withColumn("source", F.lit(WeatherLoad.source))
+    served = attach(targets, distinct, WEATHER_REQUEST)
+    return served.withColumn("source", F.lit(WeatherLoad.source))

@@ -72,7 +72,7 @@ def round_alignment(meetings: DataFrame, calendar: DataFrame) -> DataFrame:
     day = ["series_id", "season", "race_date"]
     races = calendar.where("round IS NOT NULL").groupBy(*day).agg(F.min("round").alias("listed"))
     weekend = (
-        meetings.withColumn("start", clean_date(F.substring("date_start", 1, 10)))
+        meetings.withColumn("start", clean_date("left(date_start, 10)"))
         .withColumn("days_later", F.expr(f"explode(sequence(0, {DAYS_TO_RACE}))"))
         .withColumn("race_date", date_key(F.date_add("start", "days_later")))
     )

@@ -30,7 +30,7 @@ def current_responses(
         return landed[name].outcomes().withColumns(labels)
 
     outcomes = union_all(map_together(spark, judge, landed))
-    unreadable = outcomes.where("outcome NOT IN ('current', 'superseded')")
+    unreadable = outcomes.where("failure IS NOT NULL")
     _quarantine(spark, quarantine_dir).append_absent(UNREADABLE_RESPONSES, unreadable)
     return outcomes.select("table_name", "response_id", "outcome")
 

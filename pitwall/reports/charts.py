@@ -9,6 +9,7 @@ from pitwall.functions.labels import RACE, axis_label, movement_band, value_labe
 from pitwall.operators.ranking import with_row_number
 from pitwall.operators.relational import attach, first_per_key
 from pitwall.reports.pace import timed_laps
+from pitwall.runtime.scratch import stage
 from pitwall.warehouse.lookups import placed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DRIVERS, RACES, ROUND
@@ -133,7 +134,7 @@ def lap_progression(warehouse: Warehouse, selection: DataFrame) -> DataFrame:
     codes = selection.groupBy(*ROUND).agg(F.collect_set("driver_code").alias("codes"))
     return (
         timed_laps(warehouse)
-        .join(sessions.join(codes, list(ROUND)), "session_id")
+        .join(stage(sessions.select("session_id", *ROUND).join(codes, list(ROUND))), "session_id")
         .join(warehouse.read(DRIVERS).select("driver_id", "code"), "driver_id")
         .where("array_contains(codes, code)")
         .selectExpr(

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitwall.operators.relational import attach
 from pitwall.reports import charts, pace, standings, temperature
 from pitwall.runtime.concurrency import map_together, run_together
 from pitwall.runtime.scratch import stage
@@ -81,23 +80,21 @@ def write_charts(
     warehouse: Warehouse, reports: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Write everything that the five charts show, and return the tables as they read back."""
-    lap_report, movements, points = (reports[name] for name in CHARTED_REPORTS)
-    fits = temperature.temp_lap_trend(points).join(
-        temperature.temp_lap_correlation(warehouse, points).drop("race_count"), "series_id"
-    )
-    tables = {
-        "pace_ranking": charts.pace_ranking(lap_report),
-        "temp_vs_lap": attach(points, fits, ["series_id"]),
-        "compound_share": charts.compound_share(warehouse),
-        "top_movers": charts.with_movement_texts(charts.top_movers(movements)),
-        "lap_progression": charts.lap_progression(warehouse, charts.fastest_pair(lap_report)),
+    lap_times, movements, points = (reports[name] for name in CHARTED_REPORTS)
+    builders = {
+        "pace_ranking": lambda: charts.pace_ranking(lap_times),
+        "temp_vs_lap": lambda: temperature.with_fits(warehouse, points),
+        "compound_share": lambda: charts.compound_share(warehouse),
+        "top_movers": lambda: charts.with_movement_texts(charts.top_movers(movements)),
+        "lap_progression": lambda: charts.lap_progression(warehouse, charts.fastest_pair(lap_times)),
     }
 
     def export(name: str) -> tuple[str, DataFrame]:
-        tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-        return name, warehouse.spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+        rows = builders[name]()
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return name, warehouse.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    return dict(map_together(warehouse.spark, export, tables))
+    return dict(map_together(warehouse.spark, export, builders))
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:

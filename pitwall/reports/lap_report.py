@@ -14,8 +14,8 @@ def create(warehouse: Warehouse) -> None:
         warehouse.append(LAP_REPORT, avg_lap_times(warehouse))
 
 
-def merge_laps_after(warehouse: Warehouse, last_lap_id: int) -> int:
-    """Upsert the rows of the drivers and races that have later laps, and return their number.
+def merge_laps_after(warehouse: Warehouse, last_lap_id: int) -> None:
+    """Upsert the rows of the drivers and races that have laps after `last_lap_id`.
 
     These rows are worked out afresh from their own sessions instead of being added to, so merging
     the same laps twice changes nothing.
@@ -25,4 +25,4 @@ def merge_laps_after(warehouse: Warehouse, last_lap_id: int) -> int:
     entries = gained.select("session_id", "driver_id").distinct().join(sessions, "session_id")
     affected = stage(entries.select("race_id", "driver_id").distinct().join(sessions, "race_id"))
     laps = timed_laps(warehouse).join(affected, ["session_id", "driver_id"], "left_semi")
-    return warehouse.upsert(LAP_REPORT, avg_lap_times(warehouse, laps))
+    warehouse.upsert(LAP_REPORT, avg_lap_times(warehouse, laps))

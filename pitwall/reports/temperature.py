@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.labels import QUALIFYING, RACE
 from pitwall.functions.statistics import correlation, fitted_line, steady_mean
+from pitwall.operators.relational import attach
 from pitwall.reports.pace import timed_laps
 from pitwall.warehouse.lookups import typed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
@@ -71,6 +72,12 @@ def temp_lap_trend(points: DataFrame) -> DataFrame:
     )
 
 
+def with_fits(warehouse: Warehouse, points: DataFrame) -> DataFrame:
+    """Add its series' line and correlation to each row of `temp_vs_lap`."""
+    correlations = temp_lap_correlation(warehouse, points).drop("race_count")
+    return attach(points, temp_lap_trend(points).join(correlations, "series_id"), ["series_id"])
+
+
 def track_temp_trend(warehouse: Warehouse) -> DataFrame:
     """Fit each circuit's line of mean lap time on track temperature, one point per session."""
     return (

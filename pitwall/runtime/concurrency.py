@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import partial, wraps
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,3 +28,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list[Any]:
     """Apply `action` to a handful of items at once and return the results in order."""
     return run_together(spark, *(partial(action, item) for item in items))
+
+
+def shared_property(compute: Callable[[Any], Any]) -> property:
+    """Cache a property so that of the actions that need it, one computes it and the others wait."""
+    name = compute.__name__
+
+    @wraps(compute)
+    def get(instance: Any) -> Any:
+        cached = vars(instance)
+        with cached.setdefault(f"{name} lock", Lock()):
+            if name not in cached:
+                cached[name] = compute(instance)
+            return cached[name]
+
+    return property(get)

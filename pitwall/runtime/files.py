@@ -15,9 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """List the names directly inside `folder`; a missing folder has none."""
-    file_system, location = locate(spark, folder)
+def count_entries(spark: SparkSession, path: str) -> int:
+    """Count what a folder holds, apart from markers and unfinished writes. A file counts itself."""
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+        return 0
+    visible = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")
+    return len(file_system.listStatus(location, visible))

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One session or circuit can dominate a join, so split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh has more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

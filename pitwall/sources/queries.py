@@ -31,6 +31,11 @@ def scan_circuit_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_feed.circuit_coordinates(_current(spark, data_dir))
 
 
+def scan_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every reported race weekend in date order, also those that get no round."""
+    return timing_feed.listed_meetings(_current(spark, data_dir))
+
+
 def meeting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the timing feed's race weekends into rounds."""
     return timing_feed.meetings(_current(spark, data_dir))
@@ -61,6 +66,11 @@ def scan_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_feed.stints(_current(spark, data_dir))
 
 
+def scan_track_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every weather sample taken beside the track."""
+    return timing_feed.track_samples(_current(spark, data_dir))
+
+
 def session_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each session's mean track temperature, humidity and wind speed."""
     return timing_feed.track_weather(_current(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import is_json, opening_character
-from pitwall.operators.relational import attach, first_per_key
+from pitwall.operators.relational import first_per_key
 from pitwall.runtime.scratch import stage
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES
@@ -66,14 +66,17 @@ class Responses:
 
         Only the unreadable responses keep their body, so the others are never shuffled.
         """
-        checked = stage(self.rows.withColumn("body", F.expr("if(failure IS NULL, NULL, body)")))
-        latest = checked.groupBy(self._request_key()).agg(
-            of_current("response_id").alias("current_id")
+        slim = self.rows.withColumn("body", F.expr("if(failure IS NULL, NULL, body)"))
+        checked = stage(
+            first_per_key(slim, ["response_id"], ["fetched_at"]).select(
+                "response_id", "fetched_at", self._request_key(), "failure", "body"
+            )
         )
-        distinct = first_per_key(checked, ["response_id"], ["fetched_at"])
-        verdict = F.expr("coalesce(failure, if(response_id = current_id, 'current', 'superseded'))")
-        return attach(distinct.select("*", self._request_key()), latest, ["request"]).select(
-            "response_id", "fetched_at", "request", verdict.alias("outcome"), "body"
+        winners = checked.groupBy("request").agg(
+            of_current("response_id").alias("response_id"), F.lit("current").alias("verdict")
+        )
+        return checked.join(winners.drop("request"), "response_id", "left").withColumn(
+            "outcome", F.expr("coalesce(failure, verdict, 'superseded')")
         )
 
     def _request_key(self) -> Column:

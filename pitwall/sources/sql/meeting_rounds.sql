@@ -1,15 +1,6 @@
-SELECT series_id, season, meeting_key, max(number) OVER meeting AS round,
-       e ->> 'date_start' AS date_start,
-       {stripped: e ->> 'meeting_name'} AS meeting_name,
-       {stripped: e ->> 'circuit_short_name'} AS circuit_short_name
-FROM (
-    SELECT series_id, season, e, (e ->> 'meeting_key')::BIGINT AS meeting_key,
-           row_number() OVER (
-               PARTITION BY response_id ORDER BY coalesce(e ->> 'date_start', ''), pos
-           ) AS number
-    FROM {current_records}
-    WHERE endpoint = 'meetings' AND season IS NOT NULL
-)
-WHERE meeting_key IS NOT NULL
+SELECT series_id, season, meeting_key, max(place) OVER meeting AS round,
+       date_start, meeting_name, circuit_short_name
+FROM {scan_meetings}
+WHERE season IS NOT NULL AND meeting_key IS NOT NULL
 WINDOW meeting AS (PARTITION BY series_id, season, meeting_key)
-QUALIFY number = min(number) OVER meeting
+QUALIFY place = min(place) OVER meeting

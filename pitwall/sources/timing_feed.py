@@ -41,31 +41,37 @@ STINT_SCHEMA = """struct<
 SAMPLE_SCHEMA = "struct<track_temperature: double, humidity: double, wind_speed: double>"
 
 
+def listed_meetings(current: DataFrame) -> DataFrame:
+    """List each season's race weekends with their `place` by start date; undated ones are first."""
+    by_date = Window.partitionBy("response_id").orderBy(
+        F.expr("coalesce(element.date_start, '')"), "pos"
+    )
+    return elements(current, "meetings", json_records("body", MEETING_SCHEMA)).select(
+        "response_id",
+        "pos",
+        "series_id",
+        "season",
+        F.row_number().over(by_date).cast("bigint").alias("place"),
+        "element.meeting_key",
+        "element.date_start",
+        clean_text("element.meeting_name").alias("meeting_name"),
+        clean_text("element.circuit_short_name").alias("circuit_short_name"),
+    )
+
+
 def meetings(current: DataFrame) -> DataFrame:
-    """Number each season's race weekends into rounds by their start date.
+    """Take each meeting's place in its season as its round, without consulting the calendar.
 
     A meeting without a key uses up a number. A repeated key takes its last number but its first
-    description. The numbering is never checked against the calendar.
+    description.
     """
-    by_date = Window.partitionBy("response_id").orderBy(
-        F.expr("coalesce(element.date_start, '')"), "pos"
-    )
+    description = F.struct("date_start", "meeting_name", "circuit_short_name")
     return (
-        elements(current, "meetings", json_records("body", MEETING_SCHEMA))
-        .where("season IS NOT NULL")
-        .withColumn("round", F.row_number().over(by_date).cast("bigint"))
-        .where("element.meeting_key IS NOT NULL")
-        .groupBy("response_id", "series_id", "season", "element.meeting_key")
-        .agg(F.max("round").alias("round"), F.min_by("element", "round").alias("first"))
-        .select(
-            "series_id",
-            "season",
-            "meeting_key",
-            "round",
-            "first.date_start",
-            clean_text("first.meeting_name").alias("meeting_name"),
-            clean_text("first.circuit_short_name").alias("circuit_short_name"),
-        )
+        listed_meetings(current)
+        .where("season IS NOT NULL AND meeting_key IS NOT NULL")
+        .groupBy("response_id", "series_id", "season", "meeting_key")
+        .agg(F.max("place").alias("round"), F.min_by(description, "place").alias("first"))
+        .select("series_id", "season", "meeting_key", "round", "first.*")
     )
 
 
@@ -132,6 +138,12 @@ def usable_laps(current: DataFrame) -> DataFrame:
     )
 
 
+def with_cars(laps: DataFrame, cars: DataFrame, how: str = "inner") -> DataFrame:
+    """Join flattened laps to what is known about their cars."""
+    # Spark sizes flattened rows by the compressed bodies they came from, and would broadcast them.
+    return laps.join(cars.hint("merge"), list(CAR), how)
+
+
 def stints(current: DataFrame) -> DataFrame:
     """Give one row per run on a set of tyres. An absent tyre age means a new set, so it is 0."""
     age = F.col("element.tyre_age_at_start")
@@ -149,17 +161,26 @@ def stints(current: DataFrame) -> DataFrame:
     )
 
 
+def track_samples(current: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Give one row per weather sample taken beside the track."""
+    samples = elements(current, "track_weather", json_records("body", SAMPLE_SCHEMA), keep_empty)
+    return samples.selectExpr(
+        "response_id",
+        "pos",
+        *SESSION,
+        "element.track_temperature AS track_temp",
+        "element.humidity",
+        "element.wind_speed",
+    )
+
+
 def track_weather(current: DataFrame) -> DataFrame:
     """Average each session's trackside samples; every mean skips its own nulls."""
+    means = (F.avg(name).alias(name) for name in ("track_temp", "humidity", "wind_speed"))
     return (
-        elements(current, "track_weather", json_records("body", SAMPLE_SCHEMA), keep_empty=True)
+        track_samples(current, keep_empty=True)
         .groupBy("response_id", *SESSION)
-        .agg(
-            F.count("pos").alias("sample_count"),
-            F.avg("element.track_temperature").alias("track_temp"),
-            F.avg("element.humidity").alias("humidity"),
-            F.avg("element.wind_speed").alias("wind_speed"),
-        )
+        .agg(F.count("pos").alias("sample_count"), *means)
     )
 
 
@@ -168,13 +189,9 @@ def car_records(current: DataFrame) -> DataFrame:
 
     A list is part of one response, so it is never larger than a body.
     """
-    lap_fields, stint_fields = ("lap_number", "lap_sec"), ("lap_start", "lap_end", "compound")
-    parts = [
-        laps(current).select(*CAR, F.struct("pos", F.struct(*lap_fields).alias("row")).alias("lap")),
-        stints(current).select(
-            *CAR, F.struct("pos", F.struct(*stint_fields).alias("row")).alias("stint")
-        ),
-    ]
+    lap = "struct(pos, struct(lap_number, lap_sec) AS row) AS lap"
+    stint = "struct(pos, struct(lap_start, lap_end, compound) AS row) AS stint"
+    parts = [laps(current).selectExpr(*CAR, lap), stints(current).selectExpr(*CAR, stint)]
     return (
         union_all(parts)
         .dropna(subset=list(CAR))

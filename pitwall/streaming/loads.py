@@ -24,7 +24,7 @@ from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
-from pitwall.runtime.concurrency import map_together, run_together
+from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import scratch_scope, stage, stage_measured
 from pitwall.sources import results_feed, timing_feed
 from pitwall.sources.responses import WEATHER_REQUEST, Feeds, Responses
@@ -32,7 +32,10 @@ from pitwall.sources.timing_feed import CAR, MEETING, SESSION
 from pitwall.streaming import streams
 from pitwall.warehouse.facts import facts_since
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import DRIVERS, ROUND, Table
+from pitwall.warehouse.tables import DRIVERS, RACE_SESSIONS, RACES, ROUND, Table
+
+# The dimensions that a stream corrects. Drivers and teams keep the description that arrived first.
+_DESCRIBED_BY_ONE_ROUND = (RACES, RACE_SESSIONS)
 
 _START_IDS = Table(
     "start_ids",
@@ -69,7 +72,7 @@ class ContinuousLoad(ABC):
     def added(self) -> DataFrame:
         """Read the facts that were stored since the stream first started."""
         table = self.load.table
-        return facts_since(self.warehouse, table, self._baseline.id_limits[table.name])
+        return facts_since(self.warehouse, table, self._start_id(table))
 
     @abstractmethod
     def _inputs(self, feeds: Feeds) -> DataFrame:
@@ -77,11 +80,11 @@ class ContinuousLoad(ABC):
 
     def _prepare(self) -> None:
         """Note where the stored tables end, unless an earlier start did."""
-        ends = (
-            self.warehouse.id_ceiling(table).selectExpr(f"'{table.name}' AS table_name", "last_id")
-            for table in self.load.tables
-        )
-        self._state.append_absent(_START_IDS, union_all(ends))
+        if not self._state.has(_START_IDS):
+            ends = self.warehouse.highest_ids(self.load.tables).items()
+            rows = ", ".join(f"('{name}', {last_id}L)" for name, last_id in ends)
+            listed = self.warehouse.spark.sql(f"SELECT inline(array({rows}))")
+            self._state.append(_START_IDS, listed.toDF(*_START_IDS.columns))
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the warehouse up to date with one more batch. Repeating a batch changes nothing."""
@@ -123,24 +126,28 @@ class ContinuousLoad(ABC):
     def _reload(self, load: FeedLoad) -> None:
         load.write_dimensions()
         revisions = (
-            partial(revise_members, self.warehouse, table, members)
-            for table, members in load.round_members(self._baseline).items()
+            partial(revise_members, self.warehouse, table, described, self._start_id(table))
+            for table, described in load.members.items()
+            if table in _DESCRIBED_BY_ONE_ROUND
         )
         run_together(self.warehouse.spark, partial(self._correct_facts, load), *revisions)
 
     def _correct_facts(self, load: FeedLoad) -> None:
         """Withdraw the stream's rows that are no longer offered, then add what is missing."""
         table, key = load.table, list(load.row_key)
-        offered, stored = map_together(
-            self.warehouse.spark, lambda rows: stage(rows()), [load.offered, load.stored]
+        offered, stored = run_together(
+            self.warehouse.spark, lambda: stage(load.offered()), lambda: stage(load.stored)
         )
         content = F.struct(*(name for name in table.columns if name != table.id)).alias("content")
-        is_own = F.col(table.id) > self._baseline.id_limits[table.name]
+        is_own = F.col(table.id) > self._start_id(table)
         own = stored.where(is_own).select("*", content)
         wanted = offered.join(stored.where(~is_own), key, "left_anti").select("*", content)
         self.warehouse.delete(table, own.join(wanted, "content", "left_anti"))
         self.warehouse.insert(table, wanted.join(own, "content", "left_anti"))
 
+    def _start_id(self, table: Table) -> int:
+        return self._baseline.id_limits[table.name]
+
     @property
     def _state(self) -> Warehouse:
         return Warehouse(self.warehouse.spark, self.state_dir)

@@ -1,9 +1,7 @@
 """Translating between the warehouse's ids and the names and natural keys they stand for."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitwall.operators.relational import attach
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DRIVERS, LOOKUP_NAMES, RACE_SESSIONS, RACES, Table
 
@@ -16,22 +14,17 @@ def with_name(rows: DataFrame, warehouse: Warehouse, kind: str, how: str = "left
 
 def with_name_id(rows: DataFrame, warehouse: Warehouse, kind: str) -> DataFrame:
     """Encode the column `<kind>` as the column `<kind>_id`, null for a name that is not stored."""
-    ids = (
-        warehouse.read(LOOKUP_NAMES)
-        .where(F.col("kind") == kind)
-        .groupBy(F.col("name").alias(kind))
-        .agg(F.min("name_id").alias(f"{kind}_id"))
-    )
-    return attach(rows, ids, [kind], "left")
+    entries = warehouse.read(LOOKUP_NAMES).where(f"kind = '{kind}'")
+    return rows.join(entries.selectExpr(f"name AS {kind}", f"name_id AS {kind}_id"), kind, "left")
 
 
 def with_id(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """Add the id that `table` stores for each row's natural key, null if there is none.
 
-    Files do not enforce keys, so of several stored rows with one key the first counts.
+    Files do not enforce keys, so whoever stores these rows picks one per key afterwards.
     """
-    ids = warehouse.read(table).groupBy(*table.natural_key).agg(F.min(table.id).alias(table.id))
-    return attach(rows, ids, table.natural_key, "left")
+    key = list(table.natural_key)
+    return rows.join(warehouse.read(table).selectExpr(*key, table.id), key, "left")
 
 
 def with_driver_key(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -29,6 +29,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     id_limits: Mapping[str, int] = field(default_factory=dict)
+    # By table and number of files, so that a load does not scan again for an id that it wrote.
+    _highest_ids: dict[tuple[Table, int], int] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -42,32 +44,36 @@ class Warehouse:
         return f"{self.root}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
-        """Say whether a table was ever written."""
-        return files.exists(self.spark, self.location(table))
+        """Say whether a table was ever written, if only empty."""
+        return self._count_files(table) > 0
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema. One that was never written is empty."""
         rows = self._appended(table)
-        if self._last_revision(table):
-            reader = self.spark.read.schema(f"{table.schema}, deleted boolean, revision bigint")
-            log = reader.parquet(self._log_location(table))
+        if revisions := self._count_revisions(table):
+            log_schema = f"{table.schema}, deleted boolean, revision bigint"
+            log = self._snapshot(self._log_location(table), log_schema, revisions)
             revised = first_per_key(log, table.key, [F.desc("revision")]).where("NOT deleted")
             untouched = rows.join(log.select(*table.key), table.key, "left_anti")
-            rows = revised.select(*table.columns).unionByName(untouched)
+            rows = revised.selectExpr(*table.columns).unionByName(untouched)
         if table.name in self.id_limits:
-            rows = rows.where(F.col(table.id) <= self.id_limits[table.name])
+            rows = rows.where(f"{table.id} <= {self.id_limits[table.name]}")
         return rows
 
     def highest_id(self, table: Table) -> int:
-        """Give the id that all stored rows are at or below, and all later ones will be above."""
-        return self.id_ceiling(table).first().last_id
+        """Give an id that every row so far, even a deleted one, is at or below, and no later one."""
+        version = (table, self._count_files(table))
+        if version not in self._highest_ids:
+            highest = self._appended(table).selectExpr(f"greatest(max({table.id}), 0)")
+            self._highest_ids[version] = highest.first()[0] if self.has(table) else 0
+        return self._highest_ids[version]
 
-    def id_ceiling(self, table: Table) -> DataFrame:
-        """Give `highest_id` lazily, as one row's `last_id`. Ids of deleted rows stay taken."""
-        return self._appended(table).selectExpr(f"greatest(max({table.id}), 0) AS last_id")
+    def highest_ids(self, tables: Iterable[Table] = STORED_TABLES) -> dict[str, int]:
+        """Give the `highest_id` of several tables, by name."""
+        return dict(map_together(self.spark, lambda one: (one.name, self.highest_id(one)), tables))
 
     def as_of(self, id_limits: Mapping[str, int]) -> "Warehouse":
-        """View the warehouse without the rows inserted after `highest_id` gave these values."""
+        """View the warehouse without the rows inserted after `highest_ids` gave these values."""
         return replace(self, id_limits=id_limits)
 
     def create(self, tables: Iterable[Table] = STORED_TABLES) -> None:
@@ -75,26 +81,33 @@ class Warehouse:
         missing = [table for table in tables if not self.has(table)]
         map_together(self.spark, lambda table: self.append(table, self._appended(table)), missing)
 
-    def copy_to(self, root: str, tables: Iterable[Table] = STORED_TABLES) -> "Warehouse":
+    def copy_to(self, root: str, tables: Sequence[Table] = STORED_TABLES) -> "Warehouse":
         """Write the tables, with their revisions applied, to a folder that does not have them."""
         copy = Warehouse(self.spark, root)
-        map_together(
-            self.spark, lambda table: self.read(table).write.parquet(copy.location(table)), tables
-        )
+        if any(map(copy.has, tables)):
+            raise FileExistsError(root)
+        map_together(self.spark, lambda table: copy.append(table, self.read(table)), tables)
         return copy
 
-    def working_copy(self, tables: Iterable[Table] = STORED_TABLES) -> "Warehouse":
+    def working_copy(self, tables: Sequence[Table] = STORED_TABLES) -> "Warehouse":
         """Copy the tables to scratch space, for a job that must leave these ones unchanged."""
         return self.copy_to(new_folder(self.spark, "warehouse"), tables)
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Keep the rows whose natural key the table does not hold."""
         key = list(table.natural_key)
-        return rows.join(self.read(table).select(*key), key, "left_anti")
+        return rows.join(self.read(table).selectExpr(*key), key, "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows and return how many there were."""
-        return _append_counted(rows.select(*table.columns), self.location(table))
+        highest = f"greatest(max({table.id}), {self.highest_id(table)})" if table.numbered else "0"
+        written = Observation()
+        measured = rows.selectExpr(*table.columns).observe(
+            written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest")
+        )
+        measured.write.mode("append").parquet(self.location(table))
+        self._highest_ids[table, self._count_files(table)] = written.get["highest"]
+        return written.get["rows"]
 
     def append_absent(self, table: Table, rows: DataFrame) -> int:
         """Add the complete rows that are not stored yet, so that a retry repeats none."""
@@ -107,43 +120,40 @@ class Warehouse:
         and a dangling id just past the stored ones is not revived. Ids are therefore not
         consecutive. They are fixed only by the write: read them back from the table.
         """
-        highest = self.id_ceiling(table).scalar()
-        first_id = highest - highest % _ID_BLOCK + _ID_BLOCK
+        first_id = (self.highest_id(table) // _ID_BLOCK + 1) * _ID_BLOCK
         ordered = rows.orderBy(*order) if order else rows
-        numbered = ordered.withColumn(table.id, first_id + F.monotonically_increasing_id())
-        return self.append(table, numbered)
+        new_id = F.expr(f"{first_id}L + monotonically_increasing_id()")
+        return self.append(table, ordered.withColumn(table.id, new_id))
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Store complete rows in place of any with the same key, and return their number."""
-        return self._revise(table, rows, deleted=False)
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Store complete rows in place of any with the same key."""
+        self._revise(table, rows, deleted=False)
 
-    def delete(self, table: Table, rows: DataFrame) -> int:
-        """Withdraw stored rows, and return their number."""
-        return self._revise(table, rows, deleted=True)
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Withdraw stored rows."""
+        self._revise(table, rows, deleted=True)
 
     def _appended(self, table: Table) -> DataFrame:
-        if self.has(table):
-            return self.spark.read.schema(table.schema).parquet(self.location(table))
+        if file_count := self._count_files(table):
+            return self._snapshot(self.location(table), table.schema, file_count)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _log_location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.revisions"
+    def _snapshot(self, path: str, schema: str, version: int) -> DataFrame:
+        # Spark takes two scans of one path for the same unless their options differ, and would
+        # answer a plan that compares a table with its earlier self from only one of them.
+        return self.spark.read.schema(schema).option("snapshot", version).parquet(path)
 
-    def _last_revision(self, table: Table) -> int:
-        names = files.children(self.spark, self._log_location(table))
-        numbers = (name.removeprefix("revision=") for name in names)
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+    def _count_files(self, table: Table) -> int:
+        return files.count_entries(self.spark, self.location(table))
 
-    def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> int:
-        entries = rows.select(*table.columns).withColumns(
-            {"deleted": F.lit(deleted), "revision": F.lit(self._last_revision(table) + 1)}
-        )
-        return _append_counted(entries, self._log_location(table), ["revision"])
+    def _log_location(self, table: Table) -> str:
+        return f"{self.root}/{table.name}.revisions"
 
+    def _count_revisions(self, table: Table) -> int:
+        return files.count_entries(self.spark, self._log_location(table))
 
-def _append_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return written.get["rows"]
+    def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
+        revision = self._count_revisions(table) + 1
+        entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{revision} AS revision")
+        entries.write.mode("append").partitionBy("revision").parquet(self._log_location(table))
