@@ -67,7 +67,7 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
 def representative_pace(laps: DataFrame, percent: int = REPRESENTATIVE_PERCENT) -> DataFrame:
     """Give each driver's mean and spread over the laps within `percent` of the session's median."""
     timed = first_copies(laps).where("lap_time_ms IS NOT NULL")
-    kept = F.expr(f"if(100 * lap_time_ms <= {percent} * lower_median, lap_time_ms, NULL)")
+    kept = F.expr(f"if(100D * lap_time_ms <= {percent}D * lower_median, lap_time_ms, NULL)")
     return (
         attach(timed, medians(timed, ["session_id"], "lap_time_ms"), ["session_id"])
         .groupBy("session_id", "driver_id", F.col("lower_median").alias("session_median_ms"))

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, (lag(lap_number) OVER car = lap_number - 1 AND lag(compound_id) OVER car = compound_id)
+    SELECT *, (lag(lap_number) OVER car = lap_number - 1
+           AND lag(compound_id) OVER car = compound_id)
                   IS NOT TRUE AS starts_stint
     FROM {first_copies}
     WHERE lap_number IS NOT NULL AND compound_id IS NOT NULL

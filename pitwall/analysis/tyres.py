@@ -20,7 +20,8 @@ WET_FROM_MM = 0.5
 def stint_degradation(laps: DataFrame) -> DataFrame:
     """Rebuild stints as unbroken runs of laps on one compound, and fit each one's `ms_per_lap`.
 
-    Laps that leave the pits are not stored, so a gap in the lap numbers marks a tyre change.
+    Laps that leave the pits are not stored, so a gap in the lap numbers marks a tyre change. The
+    window sees one row per lap number of one car, since copies are removed first.
     """
     same_tyres = ["session_id", "driver_id", "compound_id"]
     # Along an unbroken run, the lap number stays the same distance ahead of the row number.

@@ -126,7 +126,8 @@ def _races(current: DataFrame) -> DataFrame:
 def _copy_and_stage(
     stored: Warehouse, tables: Sequence[Table], rows: DataFrame
 ) -> tuple[Warehouse, DataFrame]:
-    return tuple(run_together(stored.spark, lambda: stored.working_copy(tables), lambda: stage(rows)))
+    both = run_together(stored.spark, lambda: stored.working_copy(tables), lambda: stage(rows))
+    return tuple(both)
 
 
 def _add_races(warehouse: Warehouse, races: DataFrame, *also_named: DataFrame) -> None:

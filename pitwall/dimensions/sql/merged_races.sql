@@ -2,7 +2,8 @@
 SELECT series_id, season, round, race_id, race_name, race_date, circuit_name, origin
 FROM (
     SELECT *, name AS race_name, 'stored' AS origin, 1 AS priority
-    FROM races LEFT JOIN circuits USING (circuit_id) LEFT JOIN lookup_names ON name_id = race_name_id
+    FROM races LEFT JOIN circuits USING (circuit_id)
+    LEFT JOIN lookup_names ON name_id = race_name_id
     UNION ALL BY NAME
     SELECT *, 'calendar' AS origin, 2 AS priority FROM {scan_race_calendar}
     UNION ALL BY NAME

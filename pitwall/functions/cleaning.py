@@ -23,8 +23,17 @@ def clean_text(text: str) -> Column:
 
 def clean_number(text: str) -> Column:
     """Read a finite number in ASCII decimal or exponent form."""
-    number = _as_double(text)
-    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+    return finite(_as_double(text))
+
+
+def clean_number_list(texts: str) -> Column:
+    """Apply `clean_number` to every element of an array."""
+    return F.expr(f"transform({texts}, text -> {_if_finite(_as_double('text'))})")
+
+
+def finite(number: str) -> Column:
+    """Turn an infinite double, or one that is not a number, into null."""
+    return F.expr(_if_finite(number))
 
 
 def clean_integer(text: str) -> Column:
@@ -54,6 +63,10 @@ def _as_double(text: str) -> str:
     return f"try_cast(if(regexp_like({text}, '[^0-9.]'), {checked}, {text}) AS double)"
 
 
+def _if_finite(number: str) -> str:
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
 def _truncate(number: str) -> Column:
     # The cast lets 2**63 through as the largest integer, which no other double truncates to.
     return F.expr(f"nullif(try_cast({number} AS bigint), {2**63 - 1})")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Reader options that turn off Spark's extensions to JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json(text: str) -> Column:
@@ -15,7 +16,7 @@ def is_json(text: str) -> Column:
     """
     as_member = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     as_element = F.concat(F.lit("["), text, F.lit("]"))
-    closed = F.from_json(as_member, "closed boolean", _STRICT)["closed"]
+    closed = F.from_json(as_member, "closed boolean", STRICT)["closed"]
     return F.coalesce(closed & (F.json_array_length(as_element) == 1), F.lit(False))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.components import link_by_key, with_component
+from pitwall.operators.components import with_component
 from pitwall.operators.proximity import nearby_links
 from pitwall.operators.relational import attach
 from pitwall.runtime.scratch import stage
@@ -34,13 +34,19 @@ def sites(circuits: DataFrame, within_km: float = 1.0) -> DataFrame:
 
 def _short_name_links(circuits: DataFrame) -> DataFrame:
     """Match short names to longer ones by an equi-join on every run of opening words."""
-    short = circuits.where(f"NOT ({_LOCATED})").selectExpr("circuit_name AS words", "circuit_id")
+    named = circuits.withColumnRenamed("circuit_id", "node")
+    short = named.where(f"NOT ({_LOCATED})").selectExpr(
+        "circuit_name AS words", "node", "true AS whole"
+    )
     longer = (
-        circuits.where("contains(circuit_name, ' ')")
+        named.where("contains(circuit_name, ' ')")
         .withColumn("count", F.expr("explode(sequence(1, regexp_count(circuit_name, ' ')))"))
-        .selectExpr("substring_index(circuit_name, ' ', count) AS words", "circuit_id")
+        .selectExpr("substring_index(circuit_name, ' ', count) AS words", "node", "false AS whole")
     )
-    matched = short.join(longer, "words", "left_semi").unionByName(
-        longer.join(short, "words", "left_semi")
+    both = short.unionByName(longer)
+    hubs = (
+        both.groupBy("words")
+        .agg(F.expr("min(node) AS other"), F.expr("any(whole) AND any(NOT whole) AS matched"))
+        .where("matched")
     )
-    return link_by_key(matched, ["words"], "circuit_id")
+    return attach(both, hubs, ["words"]).select("node", "other")

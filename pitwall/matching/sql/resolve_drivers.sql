@@ -4,7 +4,8 @@ WITH cars AS (
            )) AS fallback_number
     FROM {scan_session_drivers}
     WHERE session_key IS NOT NULL AND driver_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY series_id, session_key, driver_number ORDER BY pos DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY series_id, session_key, driver_number ORDER BY pos DESC) = 1
 )
 SELECT c.series_id, session_key, driver_number, driver_code,
        coalesce(by_code.api_driver_id, 'timing_' || fallback_number) AS api_driver_id,

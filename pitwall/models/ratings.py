@@ -14,6 +14,9 @@ from pitwall.operators.ranking import cumulative_counts
 from pitwall.operators.relational import attach
 from pitwall.runtime.scratch import stage, stage_measured
 
+# A race with at most this many rivals is small enough to hold as one list.
+SMALL_FIELD = 64
+
 
 def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Fit Bradley-Terry strengths to who finished ahead of whom, to a relative `tolerance`.
@@ -23,16 +26,23 @@ def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     strength 1 keep the unbeaten finite and put all series on one scale.
     """
     entries = stage(_shares_won(results))
+    is_crowded = F.col("rivals") > SMALL_FIELD
     drivers, most = stage_measured(
-        entries.groupBy("driver_id").agg(F.count("*").alias("race_count")),
-        F.expr("coalesce(max(race_count), 1) AS races"),
+        entries.groupBy("driver_id").agg(
+            F.count("*").alias("race_count"), F.count_if(is_crowded).alias("crowds")
+        ),
+        F.max("crowds").alias("crowds"),
     )
-    # An error of e**-precision in every duel stays far below the tolerance over a whole career.
-    precision = math.log(100 * most["races"] / tolerance)
 
     def correct(log_strengths: DataFrame, extent: float) -> DataFrame:
-        rated = _with_expected_share(entries.join(log_strengths, "driver_id"), extent, precision)
-        careers = rated.groupBy("driver_id").agg(
+        rated = entries.join(log_strengths, "driver_id")
+        expected = _expect_in_small_fields(rated.where(~is_crowded))
+        if most["crowds"]:
+            # An error of e**-precision per duel stays far below the tolerance over a whole career.
+            precision = math.log(100 * most["crowds"] / tolerance)
+            crowds = _expect_in_crowds(rated.where(is_crowded), extent, precision)
+            expected = expected.unionByName(crowds)
+        careers = expected.groupBy("driver_id").agg(
             F.expr("1 / (1 + exp(-max(value))) AS against_rival"),
             F.expr("sum(share_won) + 1 AS won"),
             F.expr("sum(1 - share_won) + 1 AS lost"),
@@ -94,8 +104,18 @@ def _shares_won(results: DataFrame) -> DataFrame:
     )
 
 
-def _with_expected_share(entries: DataFrame, extent: float, precision: float) -> DataFrame:
-    """Add the share of their duels that entrants of log strength `value` should win.
+def _expect_in_small_fields(entries: DataFrame) -> DataFrame:
+    """Add the share of their duels that entrants of log strength `value` should win."""
+    field = F.collect_list(F.exp("value")).over(Window.partitionBy("race_id"))
+    # The field includes the entrant, who draws with themselves.
+    winnings = "aggregate(field, -0.5D, (won, rival) -> won + strength / (strength + rival))"
+    return entries.withColumns({"field": field, "strength": F.exp("value")}).selectExpr(
+        *entries.columns, f"{winnings} / rivals AS expected_share"
+    )
+
+
+def _expect_in_crowds(entries: DataFrame, extent: float, precision: float) -> DataFrame:
+    """Add the same share in fields of any size, whose log strengths lie within `extent` of 0.
 
     The share against one rival is the logistic function of the difference d in log strength. To
     within e**-precision that equals its Fourier series 1/2 + d/P + sum(c sin(w d)), whose period P
@@ -103,14 +123,14 @@ def _with_expected_share(entries: DataFrame, extent: float, precision: float) ->
     summarized by a few dozen sums, and no pair of entrants is ever formed.
     """
     period = 8 * math.ceil((2 * extent + precision + 2) / 8)
-    terms = range(1, math.ceil(precision * period / (2 * math.pi**2)) + 1)
-    sums, edges = ["sum(value) AS total"], [f"((rivals + 1) * value - total) / {period}"]
-    for k in terms:
+    sums, edges = ["sum(value) AS total"], [f"((rivals + 1) * value - field.total) / {period}"]
+    for k in range(1, math.ceil(precision * period / (2 * math.pi**2)) + 1):
         frequency = 2 * math.pi * k / period
         weight = 2 * math.pi / period / math.sinh(math.pi * frequency)
         angle = f"{frequency}D * value"
         sums += [f"sum(sin({angle})) AS sin_{k}", f"sum(cos({angle})) AS cos_{k}"]
-        edges.append(f"{weight}D * (sin({angle}) * cos_{k} - cos({angle}) * sin_{k})")
-    fields = entries.groupBy("race_id").agg(*map(F.expr, sums))
-    expected = F.expr(f"0.5 + ({' + '.join(edges)}) / rivals")
-    return attach(entries, fields, ["race_id"]).withColumn("expected_share", expected)
+        edges.append(f"{weight}D * (sin({angle}) * field.cos_{k} - cos({angle}) * field.sin_{k})")
+    fields = entries.groupBy("race_id").agg(F.expr(f"struct({', '.join(sums)}) AS field"))
+    return attach(entries, fields, ["race_id"]).selectExpr(
+        *entries.columns, f"0.5 + ({' + '.join(edges)}) / rivals AS expected_share"
+    )

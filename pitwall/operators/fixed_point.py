@@ -50,7 +50,8 @@ def solve(
             return state.select(*key, "value")
         extent = measured["extent"]
         products = _with_latest(products, [measured[f"product_{age}"] for age in range(_MEMORY)])
-        state = state.drop("error").withColumn("value", _mix("targets", _cancelling_weights(products)))
+        next_guess = _mix("targets", _cancelling_weights(products))
+        state = state.drop("error").withColumn("value", next_guess)
     raise ArithmeticError(f"No solution within {tolerance} after {max_passes} passes.")
 
 

@@ -3,7 +3,7 @@
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.components import link_by_key
@@ -29,7 +29,7 @@ def nearby_links(places: DataFrame, node: str, within_km: float) -> DataFrame:
     """
     reach = 2 * math.sin(within_km / (2 * EARTH_RADIUS_KM))
     points = stage(_points(places, node, reach))
-    links = [link_by_key(points.withColumn("cube", _cube("point", 0)), ["cube"], "node")]
+    links = [link_by_key(points.withColumn("cube", F.expr(_cube(0))), ["cube"], "node")]
     pairs, level = _neighbouring_boxes(_boxes(points, 0)), 0
     while True:
         tested, measures = stage_measured(_test(pairs), F.count_if(~F.col("near")).alias("open"))
@@ -43,42 +43,45 @@ def nearby_links(places: DataFrame, node: str, within_km: float) -> DataFrame:
 
 def _points(places: DataFrame, node: str, reach: float) -> DataFrame:
     """Place every node in space, on a scale where the reach is 1."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    point = F.struct(
-        (F.cos(latitude) * F.cos(longitude) / reach).alias("x"),
-        (F.cos(latitude) * F.sin(longitude) / reach).alias("y"),
-        (F.sin(latitude) / reach).alias("z"),
-    )
-    return places.select(F.col(node).alias("node"), point.alias("point"))
+    point = f"""struct(
+        cos(radians(latitude)) * cos(radians(longitude)) / {reach}D AS x,
+        cos(radians(latitude)) * sin(radians(longitude)) / {reach}D AS y,
+        sin(radians(latitude)) / {reach}D AS z
+    )"""
+    return places.selectExpr(f"{node} AS node", f"{point} AS point")
 
 
-def _cube(point: str, level: int) -> Column:
-    """Number the cube that holds a point. Each level halves the side, and level -1 is a block."""
-    return F.struct(
-        *(F.floor(F.col(point)[axis] / _SIDE * 2.0**level).alias(axis) for axis in _AXES)
-    )
+def _vector(component: str) -> str:
+    """Repeat a SQL expression for the three axes, each in place of the `#`."""
+    return f"struct({', '.join(component.replace('#', axis) + ' AS ' + axis for axis in _AXES)})"
+
+
+def _squared_length(component: str) -> str:
+    return " + ".join(f"pow({component.replace('#', axis)}, 2)" for axis in _AXES)
+
+
+def _cube(level: int) -> str:
+    """Number the cube that holds `point`. Each level halves the side, and level -1 is a block."""
+    return _vector(f"floor(point.# / {_SIDE}D * {2.0**level}D)")
 
 
 def _boxes(points: DataFrame, level: int) -> DataFrame:
     """Summarize each occupied cube as a `box`, beside the cube one level up that holds it."""
-    boxes = points.groupBy(_cube("point", level).alias("cube")).agg(
-        F.min("node").alias("node"),
-        F.struct(*(F.min_by(f"point.{axis}", "node").alias(axis) for axis in _AXES)).alias("point"),
-        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+    boxes = points.groupBy(F.expr(f"{_cube(level)} AS cube")).agg(
+        F.expr("min(node) AS node"),
+        F.expr(f"{_vector('min_by(point.#, node)')} AS point"),
+        F.expr(f"{_vector('min(point.#)')} AS low"),
+        F.expr(f"{_vector('max(point.#)')} AS high"),
     )
-    return boxes.select(_cube("point", level - 1).alias("parent"), F.struct("*").alias("box"))
+    return boxes.selectExpr(f"{_cube(level - 1)} AS parent", "struct(*) AS box")
 
 
 def _neighbouring_boxes(boxes: DataFrame) -> DataFrame:
     """Pair each box with those in the 27 blocks around it, which hold at most 8 boxes each."""
-    steps = ", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=3))
-    block = F.struct(
-        *((F.col("parent")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(_AXES))
-    )
-    around = boxes.withColumn("step", F.explode(F.expr(f"array({steps})")))
+    steps = ", ".join(map(str, product((-1, 0, 1), repeat=3)))
     return (
-        around.select(block.alias("parent"), F.col("box").alias("a"))
+        boxes.selectExpr("*", f"inline(array({steps})) AS (x, y, z)")
+        .selectExpr(f"{_vector('parent.# + #')} AS parent", "box AS a")
         .join(boxes.toDF("parent", "b"), "parent")
         .where("a.node < b.node")
         .selectExpr("a.node AS node", "b.node AS other", "a", "b")
@@ -87,11 +90,8 @@ def _neighbouring_boxes(boxes: DataFrame) -> DataFrame:
 
 def _test(pairs: DataFrame) -> DataFrame:
     """Drop the pairs of boxes that are out of reach, and mark those proven `near`."""
-    gap = " + ".join(
-        f"pow(greatest(0, a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}), 2)"
-        for axis in _AXES
-    )
-    distance = " + ".join(f"pow(a.point.{axis} - b.point.{axis}, 2)" for axis in _AXES)
+    gap = _squared_length("greatest(0, a.low.# - b.high.#, b.low.# - a.high.#)")
+    distance = _squared_length("a.point.# - b.point.#")
     return pairs.where(f"{gap} <= 1").selectExpr(
         "node", "other", "a.cube AS cube_a", "b.cube AS cube_b", f"{distance} <= 1 AS near"
     )

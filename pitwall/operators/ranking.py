@@ -44,10 +44,10 @@ def with_rank(
 
 
 def with_row_number(
-    rows: DataFrame, name: str, group: Sequence[str], by: Sequence[str], tie_break: str
+    rows: DataFrame, name: str, group: Sequence[str], by: Sequence[str], then_by: Sequence[str]
 ) -> DataFrame:
-    """Number each group's rows from 1 by `by`, then by `tie_break`. Reads `rows` twice."""
-    among_ties = F.row_number().over(Window.partitionBy(*group, *by).orderBy(tie_break))
+    """Number each group's rows from 1 by the coarse order `by`, and within that by `then_by`."""
+    among_ties = F.row_number().over(Window.partitionBy(*group, *by).orderBy(*then_by))
     return with_rank(rows, name, group, by).withColumn(name, F.col(name) + among_ties - 1)
 
 

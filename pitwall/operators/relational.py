@@ -18,7 +18,7 @@ def first_per_key(
     reaches its task already cut down.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= keep).drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {keep}").drop("_place")
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from pitwall.dimensions.circuits import add_circuits
 from pitwall.dimensions.members import add_names
 from pitwall.matching.drivers import resolve_cars
 from pitwall.matching.tyres import stints_by_car, with_tyres
-from pitwall.operators.relational import first_per_key
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
@@ -45,14 +45,13 @@ class LapLoad(FeedLoad):
     arrival = ("session_key", "pos", "response_id")
 
     def write_dimensions(self) -> None:
-        spark, warehouse = self.warehouse.spark, self.warehouse
         run_together(
-            spark,
-            lambda: add_circuits(warehouse, candidates.meeting_races(self._rounds)),
-            lambda: self._resolved,
-            lambda: self._complete,
+            self.warehouse.spark,
+            lambda: add_circuits(self.warehouse, candidates.meeting_races(self._rounds)),
+            lambda: add_names(self.warehouse, self._stints, *self.members.values()),
+            lambda: self._entries,
+            lambda: self._gaps,
         )
-        add_names(warehouse, timing_feed.stints(self._details), *self.members.values())
         self._add_members(RACES, DRIVERS)
         self._add_members(RACE_SESSIONS)
 
@@ -63,12 +62,17 @@ class LapLoad(FeedLoad):
         cars = with_name_id(cars, warehouse, "session_type")
         for dimension in (DRIVERS, RACES, RACE_SESSIONS):
             cars = with_id(cars, warehouse, dimension)
-        stints = with_name_id(timing_feed.stints(self._details), warehouse, "compound")
+        stints = with_name_id(self._stints, warehouse, "compound")
         cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
         laps = with_tyres(timing_feed.with_cars(timing_feed.usable_laps(self._details), cars))
         laps = laps.select("*", "stint.compound_id").drop("stint")
         return first_per_key(laps, self.row_key, [*self.arrival, *self.table.parents])
 
+    def unanswered(self) -> DataFrame:
+        unlisted = self._rounds.where("wanted IS NULL")
+        lists = unlisted.selectExpr(*ROUND, "'sessions' AS endpoint", "meeting_key")
+        return union_all([lists, self._gaps])
+
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
         track_weather = timing_feed.track_weather(self._details)
@@ -84,12 +88,7 @@ class LapLoad(FeedLoad):
         return with_driver_key(laps, self.warehouse)
 
     def _round_states(self) -> DataFrame:
-        return self._schedule.join(self._complete, list(SESSION), "left").selectExpr(
-            *ROUND,
-            "wanted IS NULL OR (wanted AND complete IS NULL) AS blocked",
-            "true AS took_place",
-            "meeting_name AS event",
-        )
+        return self._schedule.selectExpr(*ROUND, "true AS took_place", "meeting_name AS event")
 
     @shared_property
     def _listings(self) -> DataFrame:
@@ -123,18 +122,23 @@ class LapLoad(FeedLoad):
         return responses.only(self._sessions.select(*SESSION)).current_by_endpoint()
 
     @shared_property
-    def _complete(self) -> DataFrame:
-        answers = self._listings.unionByName(self._details).where(F.col("endpoint").isin(*_NEEDED))
-        complete = F.size(F.collect_set("endpoint")) == len(_NEEDED)
-        return stage(answers.groupBy(*SESSION).agg(complete.alias("complete")).where("complete"))
+    def _stints(self) -> DataFrame:
+        return stage(timing_feed.stints(self._details))
+
+    @shared_property
+    def _gaps(self) -> DataFrame:
+        """Each answer that the laps of a session still wait for."""
+        request = [*SESSION, "endpoint"]
+        needed = self._sessions.withColumn("endpoint", F.explode(F.lit(list(_NEEDED))))
+        answered = self._listings.unionByName(self._details).select(*request)
+        return stage(needed.join(answered, request, "left_anti").drop("session_type"))
 
     @shared_property
-    def _resolved(self) -> DataFrame:
-        rosters = timing_feed.rosters(self._listings)
-        return stage(resolve_cars(rosters, self._at_start.read(DRIVERS)))
+    def _entries(self) -> DataFrame:
+        """The cars of the sessions to load, each with its driver and its place in the calendar."""
+        cars = resolve_cars(timing_feed.rosters(self._listings), self._at_start.read(DRIVERS))
+        return stage(cars.join(self._sessions, list(SESSION)))
 
     @property
     def _cars(self) -> DataFrame:
-        """The cars of the complete sessions, each with its driver and its place in the calendar."""
-        sessions = self._sessions.join(self._complete, list(SESSION), "left_semi")
-        return self._resolved.join(sessions, list(SESSION))
+        return self._entries.join(self._gaps, list(SESSION), "left_anti")

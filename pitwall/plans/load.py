@@ -54,6 +54,10 @@ class FeedLoad(ABC):
     def offered(self) -> DataFrame:
         """Give the feed's one row per `row_key`. Ids are null until the dimensions are written."""
 
+    @abstractmethod
+    def unanswered(self) -> DataFrame:
+        """Give the requests without a current response, each beside the round that waits for it."""
+
     @property
     @abstractmethod
     def _rounds(self) -> DataFrame:
@@ -65,7 +69,7 @@ class FeedLoad(ABC):
 
     @abstractmethod
     def _round_states(self) -> DataFrame:
-        """Say which pending rounds are `blocked` and which `took_place`, and name their `event`."""
+        """Say which pending rounds of any season `took_place`, and name their `event`."""
 
     @property
     def members(self) -> dict[Table, DataFrame]:
@@ -97,14 +101,16 @@ class FeedLoad(ABC):
         return self.offered().join(self.stored.selectExpr(*key).distinct(), key, "left_anti")
 
     def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
-        """Plan each cursor's move up to the first round that is blocked or `unfinished`."""
-        states = self._round_states().withColumn("blocked", F.col("blocked") | ~self._in_season())
-        if unfinished is not None:
-            states = union_all([states, unfinished.selectExpr(*ROUND, "true AS blocked")])
-        return cursors.plan_moves(states).withColumn("source", F.lit(self.source))
+        """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""
+        waiting = [self.unanswered()] if unfinished is None else [self.unanswered(), unfinished]
+        states = [
+            self._round_states().withColumn("blocked", ~self._in_season()),
+            *(rounds.selectExpr(*ROUND, "true AS blocked") for rounds in waiting),
+        ]
+        return cursors.plan_moves(union_all(states)).withColumn("source", F.lit(self.source))
 
     def _cap(self, row_cap: int) -> tuple[DataFrame, DataFrame]:
-        """Split the backlog into the rows to load now and the rounds that this leaves unfinished."""
+        """Split the backlog into the rows to load now and the rounds left unfinished."""
         backlog = stage(self.backlog())
         runs = budget.spread_over_runs(backlog, row_cap)
         admitted = budget.admit(backlog, runs, self.arrival, row_cap)

@@ -1,5 +1,7 @@
 """The loads and their planning steps. Those that write work on a copy of the data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def pending_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.distinct().withColumn("load_order", F.row_number().over(in_order).cast("bigint"))
 
 
+def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that must be fetched, or fetched again, before a cursor can move on.
+
+    Each row names the round that waits, the endpoint, and the request's keys; the others are null.
+    """
+    warehouse, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
+    unanswered = map_together(spark, lambda load: load(warehouse, feeds).unanswered(), LOADS)
+    return union_all(unanswered).distinct()
+
+
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every cursor as far as the landed responses allow, and show the round that stops it."""
     stored, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
@@ -175,10 +187,12 @@ def update_lap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, data_dir: str, seasons: Collection[int] | None = None
+) -> DataFrame:
     """Run the whole refresh, and return the rows added and stored per series."""
     warehouse = Warehouse.open(spark, data_dir).working_copy()
-    return refresh(spark, data_dir, warehouse.root, new_folder(spark, "published")).summary
+    return refresh(spark, data_dir, warehouse.root, new_folder(spark, "published"), seasons).summary
 
 
 def refresh_capped_runs(

@@ -1,12 +1,11 @@
 """Loading races and their results."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitwall.dimensions import candidates
 from pitwall.dimensions.circuits import merged_circuits, store_circuits
 from pitwall.dimensions.members import add_names
-from pitwall.operators.relational import first_per_key
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
@@ -54,6 +53,11 @@ class ResultsLoad(FeedLoad):
             rows = with_id(rows, self.warehouse, dimension)
         return first_per_key(rows, self.row_key, [*self.arrival, *self.table.parents])
 
+    def unanswered(self) -> DataFrame:
+        answered = self._answers.where("pos IS NULL OR pos = 0")
+        rounds = self._rounds.join(answered, list(ROUND), "left_anti")
+        return rounds.selectExpr(*ROUND, "'results' AS endpoint")
+
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
         return {
@@ -76,13 +80,8 @@ class ResultsLoad(FeedLoad):
         return with_driver_key(results, self.warehouse)
 
     def _round_states(self) -> DataFrame:
-        answers = self._answers.groupBy(*ROUND).agg(F.count("pos").alias("records"))
-        return self._calendar.join(answers, list(ROUND), "left").selectExpr(
-            *ROUND,
-            "records IS NULL AS blocked",
-            "records > 0 AS took_place",
-            "CAST(NULL AS string) AS event",
-        )
+        run = self._results.selectExpr(*ROUND, "true AS took_place", "string(NULL) AS event")
+        return union_all([run, self._calendar.select(*ROUND)])
 
     @shared_property
     def _calendar(self) -> DataFrame:

@@ -1,26 +1,8 @@
 WITH pending AS {pending_rounds},
-unanswered AS (
-    SELECT series_id, 'results' AS source, season, round
-    FROM pending
-    ANTI JOIN (FROM {current_lists} WHERE endpoint = 'results') USING (series_id, season, round)
-    UNION
-    SELECT series_id, 'timing', season, round
-    FROM {meeting_rounds}
-    ANTI JOIN (FROM {current_lists} WHERE endpoint = 'sessions') USING (series_id, meeting_key)
-    UNION
-    SELECT series_id, 'timing', season, round
-    FROM {meeting_rounds} JOIN {scan_sessions} USING (series_id, meeting_key)
-    ANTI JOIN {complete_sessions} USING (series_id, session_key)
-    WHERE wanted
-    UNION
-    SELECT series_id, 'weather', season, round
-    FROM {weather_targets}
-    ANTI JOIN (FROM {weather_outcomes} WHERE outcome = 'current')
-    USING (latitude, longitude, start_date, end_date)
-    WHERE skip_reason IS NULL
-), blocks AS (
-    SELECT series_id, source, min([season, round]) AS blocked
-    FROM pending JOIN unanswered USING (series_id, source, season, round)
+blocks AS (
+    SELECT series_id, if(endpoint IN ('results', 'weather'), endpoint, 'timing') AS source,
+           min([season, round]) AS blocked
+    FROM {missing_requests}
     GROUP BY ALL
 ), moves AS (
     SELECT series_id, source, blocked,

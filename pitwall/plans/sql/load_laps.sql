@@ -5,7 +5,8 @@ WITH sessions AS (
     JOIN {complete_sessions} USING (series_id, session_key)
     WHERE source = 'timing' AND wanted
 ), laps AS (
-    SELECT l.*, compound, fresh_tyre FROM {valid_laps} l JOIN {lap_compounds} USING (response_id, pos)
+    SELECT l.*, compound, fresh_tyre
+    FROM {valid_laps} l JOIN {lap_compounds} USING (response_id, pos)
 )
 SELECT series_id, season, round, session_type, api_driver_id, lap_number, lap_time_ms,
        sector1_ms, sector2_ms, sector3_ms, compound, fresh_tyre

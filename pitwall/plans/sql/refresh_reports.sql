@@ -20,7 +20,8 @@ WITH listed AS (
         PARTITION BY series_id, season, round ORDER BY source, response_id, pos
     ) = 1
 ), circuits_after AS (
-    SELECT coalesce(circuit_id, -row_number() OVER (ORDER BY circuit_name)) AS circuit_id, circuit_name,
+    SELECT coalesce(circuit_id, -row_number() OVER (ORDER BY circuit_name)) AS circuit_id,
+           circuit_name,
            coalesce(pair[1], latitude) AS latitude, coalesce(pair[2], longitude) AS longitude
     FROM circuits FULL JOIN (SELECT DISTINCT circuit_name FROM added_races) USING (circuit_name)
     LEFT JOIN pairs USING (circuit_name)

@@ -9,7 +9,8 @@ WITH results AS (
     SELECT series_id, api_driver_id, code, NULL FROM {added_result_drivers}
 ), earlier AS (
     SELECT driver_id, total_points AS points_before,
-           rank() OVER (PARTITION BY series_id ORDER BY coalesce(total_points, 0) DESC) AS rank_before
+           rank() OVER (PARTITION BY series_id ORDER BY coalesce(total_points, 0) DESC)
+               AS rank_before
     FROM {driver_statistics}
 )
 SELECT series_id, api_driver_id, code AS driver_code, count(DISTINCT race) AS races_entered,

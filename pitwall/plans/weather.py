@@ -41,8 +41,9 @@ class WeatherLoad(FeedLoad):
     @shared_property
     def circuits(self) -> DataFrame:
         """The stored circuits, with missing coordinates taken from the results feed."""
-        races = self._pending(self.warehouse.read(RACES)).where(self._in_season())
-        offers = results_feed.circuit_coordinates(self.feeds.racing.current())
+        races = self._races.where(self._in_season())
+        answers = self.feeds.racing.at("race").only(races.select(*ROUND))
+        offers = results_feed.circuit_coordinates(answers.current())
         return stage(backfilled_circuits(self.warehouse.read(CIRCUITS), races, offers))
 
     @shared_property
@@ -54,8 +55,7 @@ class WeatherLoad(FeedLoad):
             .when(F.col("start_date").isNull(), "no_date")
         )
         return stage(
-            self._pending(self.warehouse.read(RACES))
-            .join(self.circuits, "circuit_id", "left")
+            self._races.join(self.circuits, "circuit_id", "left")
             .withColumns(weekend_window("race_date"))
             .select("race_id", *ROUND, *WEATHER_REQUEST, skip_reason.alias("skip_reason"))
         )
@@ -70,6 +70,10 @@ class WeatherLoad(FeedLoad):
     def offered(self) -> DataFrame:
         return race_hours(self._requests, self._answers)
 
+    def unanswered(self) -> DataFrame:
+        waiting = self._requests.join(self._answers, list(WEATHER_REQUEST), "left_anti")
+        return waiting.selectExpr(*ROUND, "'weather' AS endpoint", *WEATHER_REQUEST)
+
     def _record_skipped(self) -> None:
         skipped = self._rounds.where("skip_reason IS NOT NULL")
         if count := self.warehouse.append_absent(SKIPPED_RACES, skipped):
@@ -80,13 +84,11 @@ class WeatherLoad(FeedLoad):
         return self._facts_of(races.select("race_id"), "race_id")
 
     def _round_states(self) -> DataFrame:
-        answers = self._answers.select(*WEATHER_REQUEST, "response_id")
-        return self.targets.join(answers, list(WEATHER_REQUEST), "left").selectExpr(
-            *ROUND,
-            "skip_reason IS NULL AND response_id IS NULL AS blocked",
-            "true AS took_place",
-            "CAST(NULL AS string) AS event",
-        )
+        return self.targets.selectExpr(*ROUND, "true AS took_place", "string(NULL) AS event")
+
+    @shared_property
+    def _races(self) -> DataFrame:
+        return stage(self._pending(self.warehouse.read(RACES)))
 
     @property
     def _rounds(self) -> DataFrame:
@@ -98,7 +100,8 @@ class WeatherLoad(FeedLoad):
 
     @shared_property
     def _answers(self) -> DataFrame:
-        return stage(self.feeds.weather.only(self._requests.select(*WEATHER_REQUEST)).current())
+        requests = self._requests.select(*WEATHER_REQUEST).distinct()
+        return stage(self.feeds.weather.only(requests).current())
 
 
 def race_hours(targets: DataFrame, current: DataFrame) -> DataFrame:

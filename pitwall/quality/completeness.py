@@ -32,7 +32,7 @@ def reconcile_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     """Compare the feed's `results` with the stored ones in the rounds that the cursor has passed.
 
     The `finding` is 'missing' for a result that only the feed has, 'withdrawn' for one that only
-    the warehouse has, and 'changed' where they differ. Races without feed results are not judged.
+    the warehouse has, and 'changed' where they differ. Races without feed results are left out.
     """
     key = ["race_id", "api_driver_id"]
     races = cursors.passed(warehouse.read(RACES), warehouse.read(PROGRESS_LOG), ResultsLoad.source)
@@ -40,8 +40,8 @@ def reconcile_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     feed = first_per_key(results_feed.keyed(reported), key, ResultsLoad.arrival).select(
         *key, F.struct(*_RESULT_VALUES).alias("feed")
     )
-    judged = warehouse.read(RACE_RESULTS).join(reported, "race_id", "left_semi")
-    stored = with_driver_key(with_name(judged, warehouse, "status"), warehouse).select(
+    compared = warehouse.read(RACE_RESULTS).join(reported, "race_id", "left_semi")
+    stored = with_driver_key(with_name(compared, warehouse, "status"), warehouse).select(
         *key, F.struct(*_RESULT_VALUES).alias("stored")
     )
     finding = (

@@ -46,13 +46,13 @@ def _parent_rules(warehouse: Warehouse) -> DataFrame:
         for number, (table, column, parent) in enumerate(rules)
     )
     known = union_all(
-        warehouse.read(table).selectExpr(f"{number} AS parent", f"{table.id} AS id", "true AS known")
+        warehouse.read(table).selectExpr(f"{number} AS parent", f"{table.id} AS id")
         for table, number in parents.items()
     )
     findings = (
         uses.groupBy("rule_number", "parent", "id")
         .count()
-        .join(known, ["parent", "id"], "left")
+        .join(known.withColumn("known", F.lit(True)), ["parent", "id"], "left")
         .groupBy("rule_number")
         .agg(
             F.expr("sum(count) AS checked_rows"),

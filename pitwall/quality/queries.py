@@ -25,11 +25,11 @@ def current_responses(
     feeds = Feeds.open(spark, data_dir)
     landed = {FEED_RESPONSES.name: feeds.racing, WEATHER_RESPONSES.name: feeds.weather}
 
-    def judge(name: str) -> DataFrame:
+    def check(name: str) -> DataFrame:
         labels = {"table_name": F.lit(name), "request": F.to_json("request")}
         return landed[name].outcomes().withColumns(labels)
 
-    outcomes = union_all(map_together(spark, judge, landed))
+    outcomes = union_all(map_together(spark, check, landed))
     unreadable = outcomes.where("failure IS NOT NULL")
     _quarantine(spark, quarantine_dir).append_absent(UNREADABLE_RESPONSES, unreadable)
     return outcomes.select("table_name", "response_id", "outcome")

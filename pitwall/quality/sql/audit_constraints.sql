@@ -6,7 +6,8 @@ WITH keys(table_name, key, also_required) AS (
     UNION ALL SELECT 'races', series_id || '/' || season || '/' || round, 0 FROM races
     UNION ALL SELECT 'race_results', race_id || '/' || driver_id, constructor_id FROM race_results
     UNION ALL SELECT 'race_sessions', race_id || '/' || session_type_id, 0 FROM race_sessions
-    UNION ALL SELECT 'lap_times', session_id || '/' || driver_id || '/' || lap_number, 0 FROM lap_times
+    UNION ALL SELECT 'lap_times', session_id || '/' || driver_id || '/' || lap_number, 0
+    FROM lap_times
     UNION ALL SELECT 'race_weather', race_id || '/' || obs_time, 0 FROM race_weather
 ), uses(table_name, rule, id) AS (
     SELECT 'drivers', 'nationality_id', nationality_id FROM drivers

@@ -18,5 +18,6 @@ SELECT race_id, api_driver_id,
        k.position AS stored_position, f.position AS feed_position,
        k.points AS stored_points, f.points AS feed_points
 FROM feed f FULL JOIN kept k USING (race_id, api_driver_id)
-WHERE finding <> 'changed' OR f.grid IS DISTINCT FROM k.grid OR f.position IS DISTINCT FROM k.position
+WHERE finding <> 'changed' OR f.grid IS DISTINCT FROM k.grid
+    OR f.position IS DISTINCT FROM k.position
    OR f.points IS DISTINCT FROM k.points OR f.status IS DISTINCT FROM k.status

@@ -88,8 +88,14 @@ def pace_ranking(lap_report: DataFrame, race: tuple[int, int] | None = None) ->
     bars = attach(lap_report, series, ["series_id"]).where(
         (F.col("layout") == "by_race") | ((F.col("season") == season) & (F.col("round") == round_))
     )
-    order = ["season", "round", "avg_lap_time_ms"]
-    return with_row_number(bars, "bar_order", ["series_id"], order, "driver_id").select(
+    numbered = with_row_number(
+        bars.withColumn("whole_ms", F.floor("avg_lap_time_ms")),
+        "bar_order",
+        group=["series_id"],
+        by=["season", "round", "whole_ms"],
+        then_by=["avg_lap_time_ms", "driver_id"],
+    )
+    return numbered.select(
         *ROUND,
         "driver_id",
         "driver_code",

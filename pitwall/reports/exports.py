@@ -81,12 +81,13 @@ def write_charts(
 ) -> dict[str, DataFrame]:
     """Write everything that the five charts show, and return the tables as they read back."""
     lap_times, movements, points = (reports[name] for name in CHARTED_REPORTS)
+    pairs = charts.fastest_pair(lap_times)
     builders = {
         "pace_ranking": lambda: charts.pace_ranking(lap_times),
         "temp_vs_lap": lambda: temperature.with_fits(warehouse, points),
         "compound_share": lambda: charts.compound_share(warehouse),
         "top_movers": lambda: charts.with_movement_texts(charts.top_movers(movements)),
-        "lap_progression": lambda: charts.lap_progression(warehouse, charts.fastest_pair(lap_times)),
+        "lap_progression": lambda: charts.lap_progression(warehouse, pairs),
     }
 
     def export(name: str) -> tuple[str, DataFrame]:

@@ -5,7 +5,8 @@ SELECT series_id, season, round, driver_id, driver_code, layout,
        avg_lap_time_sec, fastest_lap_sec, lap_count
 FROM (
     SELECT *, rank() OVER (PARTITION BY series_id ORDER BY season, round) AS race_rank,
-           if(count(DISTINCT [driver_code]) OVER (PARTITION BY series_id) = 1, 'by_race', 'by_driver')
+           if(count(DISTINCT [driver_code]) OVER (PARTITION BY series_id) = 1,
+               'by_race', 'by_driver')
                AS layout
     FROM {avg_lap_times}
 )

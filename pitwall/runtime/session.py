@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One session or circuit can dominate a join, so split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON bodies compress tenfold, so even a few megabytes are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
     # A refresh has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.session.timeZone": "UTC",

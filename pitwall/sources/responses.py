@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import is_json, opening_character
-from pitwall.operators.relational import first_per_key
+from pitwall.operators.relational import attach, first_per_key
 from pitwall.runtime.scratch import stage
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES
@@ -48,7 +48,7 @@ class Responses:
 
     def only(self, requests: DataFrame) -> "Responses":
         """Keep the responses that match a row of `requests`. The others are never parsed."""
-        return replace(self, rows=self.rows.join(requests, requests.columns, "left_semi"))
+        return replace(self, rows=attach(self.rows, requests, requests.columns, "left_semi"))
 
     def current(self) -> DataFrame:
         """Give the one current response of each request that has a readable one."""

@@ -7,6 +7,8 @@ FROM (
            unnest(doc ->> '$.hourly.temperature_2m[*]') AS temperature,
            unnest(doc ->> '$.hourly.windspeed_10m[*]') AS wind,
            unnest(doc ->> '$.hourly.precipitation[*]') AS rain
-    FROM (SELECT * EXCLUDE (body), if(outcome = 'current', body, NULL) AS doc FROM {weather_outcomes})
+    FROM (
+        SELECT * EXCLUDE (body), if(outcome = 'current', body, NULL) AS doc FROM {weather_outcomes}
+    )
 )
 WHERE pos IS NOT NULL

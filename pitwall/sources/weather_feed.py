@@ -1,14 +1,15 @@
 """The weather feed: one list per measure, aligned with a list of local hours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.cleaning import clean_number, clean_text
+from pitwall.functions.cleaning import clean_number_list, clean_text, finite
+from pitwall.functions.json_text import STRICT
 from pitwall.sources.responses import WEATHER_REQUEST
 
 HOURLY_SCHEMA = """hourly struct<
-    time: array<string>, temperature_2m: array<string>, windspeed_10m: array<string>,
-    precipitation: array<string>
+    time: array<string>, temperature_2m: array<double>, windspeed_10m: array<double>,
+    precipitation: array<double>
 >"""
 
 # The warehouse's name for each of the feed's measures.
@@ -25,17 +26,22 @@ def hours(current: DataFrame) -> DataFrame:
     The list of times alone sets the number of rows: shorter measure lists are padded with nulls and
     longer ones are cut. The lists are zipped first, so that no hour carries a copy of them.
     """
-    lists = (F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in ("time", *MEASURES))
     zipped = F.slice(F.arrays_zip("time", *MEASURES), 1, F.array_size("time"))
     return (
-        current.withColumn("hourly", F.from_json("body", HOURLY_SCHEMA)["hourly"])
-        .select("response_id", *WEATHER_REQUEST, *lists)
+        current.withColumn("hourly", F.from_json("body", HOURLY_SCHEMA, STRICT)["hourly"])
+        .select("response_id", *WEATHER_REQUEST, "hourly.time", *map(_readings, MEASURES))
         .select("response_id", *WEATHER_REQUEST, F.posexplode(zipped).alias("pos", "hour"))
         .select(
             "response_id",
             F.col("pos").cast("bigint"),
             *WEATHER_REQUEST,
             clean_text("hour.time").alias("obs_time"),
-            *(clean_number(f"hour.{field}").alias(name) for field, name in MEASURES.items()),
+            *(finite(f"hour.{field}").alias(name) for field, name in MEASURES.items()),
         )
     )
+
+
+def _readings(field: str) -> Column:
+    """Take a measure's list. The rare one that holds text fails as numbers and is read again."""
+    as_text = f"from_json(body, 'hourly struct<{field}: array<string>>').hourly.{field}"
+    return F.coalesce(f"hourly.{field}", clean_number_list(as_text), F.array()).alias(field)

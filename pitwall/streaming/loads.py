@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.dimensions.members import revise_members
 from pitwall.matching.drivers import resolve_cars
-from pitwall.operators.relational import attach, union_all
+from pitwall.operators.relational import attach, first_per_key, union_all
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.results import ResultsLoad
@@ -35,7 +35,7 @@ from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DRIVERS, RACE_SESSIONS, RACES, ROUND, Table
 
 # The dimensions that a stream corrects. Drivers and teams keep the description that arrived first.
-_DESCRIBED_BY_ONE_ROUND = (RACES, RACE_SESSIONS)
+_REVISABLE = (RACES, RACE_SESSIONS)
 
 _START_IDS = Table(
     "start_ids",
@@ -124,26 +124,38 @@ class ContinuousLoad(ABC):
         )
 
     def _reload(self, load: FeedLoad) -> None:
-        load.write_dimensions()
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        revisable = [one for one in load.tables if one in _REVISABLE and self._added_to(one)]
+        run_together(spark, load.write_dimensions, lambda: load.stored)
         revisions = (
-            partial(revise_members, self.warehouse, table, described, self._start_id(table))
-            for table, described in load.members.items()
-            if table in _DESCRIBED_BY_ONE_ROUND
+            partial(revise_members, warehouse, table, load.members[table], self._start_id(table))
+            for table in revisable
         )
-        run_together(self.warehouse.spark, partial(self._correct_facts, load), *revisions)
+        run_together(spark, partial(self._correct_facts, load), *revisions)
 
     def _correct_facts(self, load: FeedLoad) -> None:
-        """Withdraw the stream's rows that are no longer offered, then add what is missing."""
+        """Withdraw the stream's rows that are no longer offered as they are, then add the rest."""
         table, key = load.table, list(load.row_key)
-        offered, stored = run_together(
-            self.warehouse.spark, lambda: stage(load.offered()), lambda: stage(load.stored)
+        if not self._added_to(table):
+            self.warehouse.insert(table, load.backlog())
+            return
+        content = f"struct({', '.join(name for name in table.columns if name != table.id)})"
+        offered = load.offered().selectExpr(*key, f"{content} AS offered")
+        stored = first_per_key(load.stored, key, [table.id])
+        differences, found = stage_measured(
+            offered.join(stored.selectExpr(*key, table.id, f"{content} AS stored"), key, "full")
+            .where(f"stored IS NULL OR {table.id} > {self._start_id(table)}")
+            .where("NOT offered <=> stored")
+            .select(table.id, "offered", "stored"),
+            F.count("stored").alias("stale"),
         )
-        content = F.struct(*(name for name in table.columns if name != table.id)).alias("content")
-        is_own = F.col(table.id) > self._start_id(table)
-        own = stored.where(is_own).select("*", content)
-        wanted = offered.join(stored.where(~is_own), key, "left_anti").select("*", content)
-        self.warehouse.delete(table, own.join(wanted, "content", "left_anti"))
-        self.warehouse.insert(table, wanted.join(own, "content", "left_anti"))
+        if found["stale"]:
+            stale = differences.where("stored IS NOT NULL").select(table.id, "stored.*")
+            self.warehouse.delete(table, stale)
+        self.warehouse.insert(table, differences.where("offered IS NOT NULL").select("offered.*"))
+
+    def _added_to(self, table: Table) -> bool:
+        return self.warehouse.highest_id(table) > self._start_id(table)
 
     def _start_id(self, table: Table) -> int:
         return self._baseline.id_limits[table.name]
@@ -200,7 +212,7 @@ class ContinuousWeatherLoad(ContinuousLoad):
         inbox = self._add_to_inbox(Responses.of_weather(batch), batch_id)
         # The coordinates were stored at the start, so the racing feeds need not be read again.
         unneeded = replace(self.feeds.racing, rows=self.feeds.racing.rows.limit(0))
-        return Feeds(unneeded, inbox), self._at_start.targets.select("series_id")
+        return Feeds(unneeded, inbox), self._at_start.targets.select("series_id").distinct()
 
     def _inputs(self, feeds: Feeds) -> DataFrame:
         answers = feeds.weather.current().select(*WEATHER_REQUEST, "response_id")

@@ -16,6 +16,16 @@ from pitwall.warehouse.tables import STORED_TABLES, Table
 _ID_BLOCK = 2**33
 
 
+@dataclass
+class _Version:
+    """What is known about a table for as long as it has this many files and revisions."""
+
+    files: int
+    revisions: int
+    rows: DataFrame | None = field(default=None, compare=False)
+    highest_id: int | None = field(default=None, compare=False)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one folder, each at `<name>.parquet`.
@@ -29,8 +39,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     id_limits: Mapping[str, int] = field(default_factory=dict)
-    # By table and number of files, so that a load does not scan again for an id that it wrote.
-    _highest_ids: dict[tuple[Table, int], int] = field(default_factory=dict, repr=False)
+    _versions: dict[Table, _Version] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -45,28 +54,23 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Say whether a table was ever written, if only empty."""
-        return self._count_files(table) > 0
+        return self._version(table).files > 0
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema. One that was never written is empty."""
-        rows = self._appended(table)
-        if revisions := self._count_revisions(table):
-            log_schema = f"{table.schema}, deleted boolean, revision bigint"
-            log = self._snapshot(self._log_location(table), log_schema, revisions)
-            revised = first_per_key(log, table.key, [F.desc("revision")]).where("NOT deleted")
-            untouched = rows.join(log.select(*table.key), table.key, "left_anti")
-            rows = revised.selectExpr(*table.columns).unionByName(untouched)
+        version = self._version(table)
+        if version.rows is None:
+            version.rows = self._revised(table, version)
         if table.name in self.id_limits:
-            rows = rows.where(f"{table.id} <= {self.id_limits[table.name]}")
-        return rows
+            return version.rows.where(f"{table.id} <= {self.id_limits[table.name]}")
+        return version.rows
 
     def highest_id(self, table: Table) -> int:
-        """Give an id that every row so far, even a deleted one, is at or below, and no later one."""
-        version = (table, self._count_files(table))
-        if version not in self._highest_ids:
-            highest = self._appended(table).selectExpr(f"greatest(max({table.id}), 0)")
-            self._highest_ids[version] = highest.first()[0] if self.has(table) else 0
-        return self._highest_ids[version]
+        """Give the highest id so far, deleted rows included. Every later row gets a higher one."""
+        version = self._version(table)
+        if version.highest_id is None and version.files:
+            version.highest_id = self._appended(table, version).agg(F.max(table.id)).first()[0]
+        return max(version.highest_id or 0, 0)
 
     def highest_ids(self, tables: Iterable[Table] = STORED_TABLES) -> dict[str, int]:
         """Give the `highest_id` of several tables, by name."""
@@ -79,7 +83,7 @@ class Warehouse:
     def create(self, tables: Iterable[Table] = STORED_TABLES) -> None:
         """Create the missing tables empty, and keep the others as they are."""
         missing = [table for table in tables if not self.has(table)]
-        map_together(self.spark, lambda table: self.append(table, self._appended(table)), missing)
+        map_together(self.spark, lambda table: self.append(table, self.read(table)), missing)
 
     def copy_to(self, root: str, tables: Sequence[Table] = STORED_TABLES) -> "Warehouse":
         """Write the tables, with their revisions applied, to a folder that does not have them."""
@@ -106,7 +110,7 @@ class Warehouse:
             written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest")
         )
         measured.write.mode("append").parquet(self.location(table))
-        self._highest_ids[table, self._count_files(table)] = written.get["highest"]
+        self._version(table).highest_id = written.get["highest"]
         return written.get["rows"]
 
     def append_absent(self, table: Table, rows: DataFrame) -> int:
@@ -133,27 +137,38 @@ class Warehouse:
         """Withdraw stored rows."""
         self._revise(table, rows, deleted=True)
 
-    def _appended(self, table: Table) -> DataFrame:
-        if file_count := self._count_files(table):
-            return self._snapshot(self.location(table), table.schema, file_count)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+    def _log_location(self, table: Table) -> str:
+        return f"{self.root}/{table.name}.revisions"
 
-    def _snapshot(self, path: str, schema: str, version: int) -> DataFrame:
+    def _version(self, table: Table) -> _Version:
+        paths = (self.location(table), self._log_location(table))
+        found = _Version(*(files.count_entries(self.spark, path) for path in paths))
+        if self._versions.get(table) != found:
+            self._versions[table] = found
+        return self._versions[table]
+
+    def _scan(self, path: str, schema: str, version: int) -> DataFrame:
         # Spark takes two scans of one path for the same unless their options differ, and would
         # answer a plan that compares a table with its earlier self from only one of them.
         return self.spark.read.schema(schema).option("snapshot", version).parquet(path)
 
-    def _count_files(self, table: Table) -> int:
-        return files.count_entries(self.spark, self.location(table))
-
-    def _log_location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.revisions"
+    def _appended(self, table: Table, version: _Version) -> DataFrame:
+        if version.files:
+            return self._scan(self.location(table), table.schema, version.files)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _count_revisions(self, table: Table) -> int:
-        return files.count_entries(self.spark, self._log_location(table))
+    def _revised(self, table: Table, version: _Version) -> DataFrame:
+        rows = self._appended(table, version)
+        if not version.revisions:
+            return rows
+        log_schema = f"{table.schema}, deleted boolean, revision bigint"
+        log = self._scan(self._log_location(table), log_schema, version.revisions)
+        latest = first_per_key(log, table.key, [F.desc("revision")]).where("NOT deleted")
+        untouched = rows.join(log.selectExpr(*table.key), table.key, "left_anti")
+        return latest.selectExpr(*table.columns).unionByName(untouched)
 
     def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
-        revision = self._count_revisions(table) + 1
-        entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{revision} AS revision")
+        number = self._version(table).revisions + 1
+        entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{number} AS revision")
         entries.write.mode("append").partitionBy("revision").parquet(self._log_location(table))

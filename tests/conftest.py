@@ -12,6 +12,8 @@ from tests.support import duckdb_over, write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        # The tests run thousands of tiny stages, so quick compilation beats thorough compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

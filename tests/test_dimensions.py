@@ -77,7 +77,9 @@ def test_the_earliest_pending_race_fills_in_coordinates(spark, folder_of):
         circuits=[(1, "Half", 0.5, None), (2, "Whole", 7.0, 7.0), (3, "Unraced", None, 1.0)],
         races=[(n, 1, 2024, n, None, None, 2 if n == 5 else 1) for n in range(1, 6)],
         progress_log=[(1, 1, "weather", 2024, 1)],
-        feed_responses=[landed.single_race(n, str(n), None if n == 2 else "9") for n in range(1, 6)],
+        feed_responses=[
+            landed.single_race(n, str(n), None if n == 2 else "9") for n in range(1, 6)
+        ],
     )
     assert rows_of(backfill_coordinates(spark, data)) == [
         (1, "Half", 3.0, 9.0, "filled"),

@@ -27,7 +27,7 @@ def random_texts(alphabet, count=3000):
 
 def test_text_is_stripped_like_python_strips_it(spark):
     padded = [f"{chr(code)}a b{chr(code)}" for code in range(0x3100)]
-    texts = [*padded, *random_texts(" \t\n\x85 ​﻿é🏁a")]
+    texts = [*padded, *random_texts(" \t\n\x85\u00a0\u200b\ufeffé🏁a")]
     expected = {text: text.strip() or None for text in texts}
     assert evaluate(spark, cleaning.clean_text("value"), texts) == expected
 
@@ -39,7 +39,7 @@ def test_numbers_are_read_like_python_reads_decimals(spark):
         except ValueError:
             return None
 
-    texts = random_texts("0159..eE+-  df")
+    texts = random_texts("0159..eE+- \u2003df")
     expected = {text: read(text) for text in texts}
     assert evaluate(spark, cleaning.clean_number("value"), texts) == expected
 
@@ -61,7 +61,7 @@ def test_milliseconds_cut_the_binary_product(spark):
 
 
 def test_dates_need_one_of_four_forms_and_a_real_day(spark):
-    good = ["2024-03-05", "2024/3/5", "05-03-2024", "5/3/2024", " 2024-03-05\n"]
+    good = ["2024-03-05", "2024/3/5", "05-03-2024", "5/3/2024", "\u00a02024-03-05\n"]
     bad = ["2023-02-29", "03/25/2024", "24-03-05", "2024-003-05", "2024-03-05T15:00", "2024-03/05"]
     expected = {
         **dict.fromkeys(good, date(2024, 3, 5)),
@@ -88,7 +88,7 @@ def test_weekend_windows_cross_months_and_need_a_real_date(spark):
 def test_json_must_be_exactly_one_strict_value(spark):
     good = ["[]", ' {"a": 1, "a": 2}\n', "null", "1.5e3", '"text"', '[{"closed": false}]']
     bad = [
-        *(None, "", " ", "[1,]", "[01]", "[NaN]", "{'a': 1}", '["a\tb"]', "﻿[]", '{"a": 1'),
+        *(None, "", " ", "[1,]", "[01]", "[NaN]", "{'a': 1}", '["a\tb"]', "\ufeff[]", '{"a": 1'),
         *("[1] x", "[1][2]", "[1],[2]", "[1]]", "{}}", '[1],"a":2', '[1],"closed":true} x'),
     ]
     expected = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
@@ -101,7 +101,8 @@ def test_session_codes_match_names_exactly(spark):
 
 
 def test_movement_bands_change_after_five_places(spark):
-    expected = {6: "major_gain", 5: "minor_gain", 0: "no_change", -5: "minor_loss", -6: "major_loss"}
+    expected = {6: "major_gain", 5: "minor_gain", 1: "minor_gain", 0: "no_change"}
+    expected |= {-1: "minor_loss", -5: "minor_loss", -6: "major_loss"}
     assert evaluate(spark, labels.movement_band("value"), expected, "bigint") == expected
 
 

@@ -61,7 +61,7 @@ def test_row_numbers_break_ties(scored, scores):
         (number, sum(t == team and (s, i) <= (score, number) for i, t, s in known))
         for number, team, score in known
     ]
-    numbered = with_row_number(scored.dropna(), "place", ["team"], ["score"], "id")
+    numbered = with_row_number(scored.dropna(), "place", ["team"], ["score"], ["id"])
     assert rows_of(numbered, "id", "place") == expected
 
 
@@ -85,7 +85,7 @@ def test_a_hot_key_is_split_when_its_summary_is_attached(spark, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    rows = session.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    rows = session.range(0, 60_000, numPartitions=8).selectExpr("*", "if(id % 9 = 0, id, 0) AS key")
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
     joined.explain()

@@ -28,7 +28,7 @@ def feeds_dir(folder_of):
             landed.laps(1, (4, 1, 90), (4, 2, 92), (5, 1, 95), (5, 2, 95)),
             landed.stints(1, (4, 1, 2, "soft")),
         ],
-        weather_responses=[landed.weather({"time": ["a", "b", "c"], "temperature_2m": [9, 10, 11]})],
+        weather_responses=[landed.weather({"time": [*"abc"], "temperature_2m": [9, 10, 11]})],
     )
 
 

@@ -92,7 +92,11 @@ def test_keyless_and_repeated_meetings_use_up_round_numbers(spark, folder_of):
 
 
 def test_the_list_of_times_sets_the_number_of_weather_hours(spark, folder_of):
-    hourly = {"time": ["a", " ", None], "temperature_2m": [1.5, "2"], "windspeed_10m": [1, "x", 3, 4]}
+    hourly = {
+        "temperature_2m": [1.5, "2"],
+        "windspeed_10m": [1, "NaN", 3, 4],
+        "time": ["a", " ", None],
+    }
     timeless = landed.weather({"precipitation": [1]}, latitude=5.0)
     data = folder_of(weather_responses=[landed.weather(hourly), timeless])
     hours = queries.scan_hourly_weather(spark, data)
@@ -142,7 +146,7 @@ def test_a_record_is_a_repeat_only_of_an_accepted_one(spark, folder_of, tmp_path
 
 
 def test_responses_survive_the_landing_folder_unchanged(spark, folder_of, tmp_path):
-    bodies = [None, "", ' [\r\n"é\\n🏁"] ', "<html>\x00 </html>"]
+    bodies = [None, "", ' [\r\n"é\\n🏁"] ', "<html>\x00\u2028</html>"]
     rows = [response("laps", body, minute=1.23456789, session_key=1) for body in bodies]
     responses = Warehouse(spark, folder_of(feed_responses=rows * 2)).read(FEED_RESPONSES)
     folder = str(tmp_path / "landing")

@@ -43,7 +43,8 @@ def test_results_wait_for_their_calendar_and_follow_the_current_response(folder_
         (1, "bob", 2),
         (2, "ann", 1),
     ]
-    assert added_after(landed.results(1, car("bob", 1)), landed.calendar(race(1))) == [(1, "bob", 1)]
+    revisions = [landed.results(1, car("bob", 1)), landed.calendar(race(1))]
+    assert added_after(*revisions) == [(1, "bob", 1)]
     assert added_after(outdated, first, landed.results(1, status=500)) == [(1, "bob", 1)]
 
 
