@@ -25,13 +25,18 @@ def spread_over_runs(backlog: DataFrame, row_cap: int) -> DataFrame:
     )
 
 
-def admit(backlog: DataFrame, runs: DataFrame, arrival: Sequence[str], row_cap: int) -> DataFrame:
-    """Take from each round, in order of `arrival`, the rows that `spread_over_runs` admitted."""
+def split(backlog: DataFrame, arrival: Sequence[str], row_cap: int) -> tuple[DataFrame, DataFrame]:
+    """Give the rows that the next run takes, in order of `arrival`, and the rounds left unfinished.
+
+    Each round gets a quota from the counts per round, so no task numbers a whole series' rows.
+    """
+    runs = spread_over_runs(backlog, row_cap)
     quotas = runs.where("admitted_rows > 0").select(*ROUND, "admitted_rows")
     place = F.row_number().over(Window.partitionBy(*ROUND).orderBy(*arrival))
     # The constant bound lets Spark cut a large round down before it shuffles it.
-    return (
+    admitted = (
         backlog.join(quotas, list(ROUND))
         .withColumn("place", place)
         .where(f"place <= {row_cap} AND place <= admitted_rows")
     )
+    return admitted, runs.where("admitted_rows < waiting_rows")

@@ -44,14 +44,17 @@ class LapLoad(FeedLoad):
     row_key = (*ROUND, "session_type", "api_driver_id", "lap_number")
     arrival = ("session_key", "pos", "response_id")
 
+    def read_ahead(self) -> None:
+        run_together(self.warehouse.spark, lambda: self._gaps, lambda: self._stints)
+
     def write_dimensions(self) -> None:
         run_together(
             self.warehouse.spark,
-            lambda: add_circuits(self.warehouse, candidates.meeting_races(self._rounds)),
-            lambda: add_names(self.warehouse, self._stints, *self.members.values()),
+            self.read_ahead,
             lambda: self._entries,
-            lambda: self._gaps,
+            lambda: add_circuits(self.warehouse, candidates.meeting_races(self._rounds)),
         )
+        add_names(self.warehouse, self._stints, *self.members.values())
         self._add_members(RACES, DRIVERS)
         self._add_members(RACE_SESSIONS)
 
@@ -65,7 +68,8 @@ class LapLoad(FeedLoad):
         stints = with_name_id(self._stints, warehouse, "compound")
         cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
         laps = with_tyres(timing_feed.with_cars(timing_feed.usable_laps(self._details), cars))
-        laps = laps.select("*", "stint.compound_id").drop("stint")
+        # A lap is repeated only within a few responses, so it needs no thinning before the shuffle.
+        laps = laps.select("*", "stint.compound_id").drop("stint").repartition(*self.row_key)
         return first_per_key(laps, self.row_key, [*self.arrival, *self.table.parents])
 
     def unanswered(self) -> DataFrame:

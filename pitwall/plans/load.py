@@ -20,11 +20,14 @@ from pitwall.warehouse.tables import PROGRESS_LOG, ROUND, Table
 
 @dataclass
 class FeedLoad(ABC):
-    """One run of one feed's load. Make a new one for each run.
+    """The load of one feed's landed responses.
 
     A run writes dimensions, then facts, then the cursor, and each step adds only what is missing.
     So wherever a run stops, the next one completes it without losing or repeating a row.
 
+    A load reads the responses once. Running it again, as under a row cap, continues from the stored
+    facts and cursors. Responses that land later need a new load.
+
     Attributes:
         seasons: The seasons to load, all by default. Pending rounds of others hold the cursor.
         only_rounds: Rounds to confine the work to, for a caller that knows which have changed.
@@ -76,17 +79,18 @@ class FeedLoad(ABC):
         """The pending rows' descriptions of dimension members."""
         return {}
 
-    @shared_property
-    def stored(self) -> DataFrame:
-        """The facts that the rounds being loaded had before this run."""
-        # A round that the caller names may have left the calendar and still hold rows.
-        return self._stored_in(self._rounds if self.only_rounds is None else self.only_rounds)
+    def read_ahead(self) -> None:
+        """Read what does not depend on the other loads, so that it can overlap with them."""
 
     def run(self, row_cap: int | None = None) -> int:
         """Load what is pending, up to `row_cap` new rows per series; return how many were added."""
         spark = self.warehouse.spark
-        run_together(spark, self.write_dimensions, lambda: self.stored)
-        rows, unfinished = (self.backlog(), None) if row_cap is None else self._cap(row_cap)
+        offered, stored = run_together(
+            spark, lambda: self._offer if row_cap is None else self._staged_offer, self.stored
+        )
+        rows, unfinished = self.backlog(offered, stored), None
+        if row_cap is not None:
+            rows, unfinished = budget.split(stage(rows), self.arrival, row_cap)
         added, moves = run_together(
             spark,
             lambda: self.warehouse.insert(self.table, rows),
@@ -95,26 +99,34 @@ class FeedLoad(ABC):
         cursors.record_moves(self.warehouse, moves)
         return added
 
-    def backlog(self) -> DataFrame:
-        """Give the offered rows that are not stored."""
+    def stored(self) -> DataFrame:
+        """Give the facts that the rounds being loaded have now, with their `row_key`."""
+        # A round that the caller names may have left the calendar and still hold rows.
+        return self._stored_in(self._rounds if self.only_rounds is None else self.only_rounds)
+
+    def backlog(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        """Keep the `offered` rows that are not among the `stored` ones."""
         key = list(self.row_key)
-        return self.offered().join(self.stored.selectExpr(*key).distinct(), key, "left_anti")
+        return offered.join(stored.selectExpr(*key).distinct(), key, "left_anti")
 
     def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
         """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""
         waiting = [self.unanswered()] if unfinished is None else [self.unanswered(), unfinished]
         states = [
-            self._round_states().withColumn("blocked", ~self._in_season()),
+            self._pending(self._round_states()).withColumn("blocked", ~self._in_season()),
             *(rounds.selectExpr(*ROUND, "true AS blocked") for rounds in waiting),
         ]
         return cursors.plan_moves(union_all(states)).withColumn("source", F.lit(self.source))
 
-    def _cap(self, row_cap: int) -> tuple[DataFrame, DataFrame]:
-        """Split the backlog into the rows to load now and the rounds left unfinished."""
-        backlog = stage(self.backlog())
-        runs = budget.spread_over_runs(backlog, row_cap)
-        admitted = budget.admit(backlog, runs, self.arrival, row_cap)
-        return admitted, runs.where("admitted_rows < waiting_rows")
+    @shared_property
+    def _offer(self) -> DataFrame:
+        """The offered rows with all their ids, which takes writing the dimensions."""
+        self.write_dimensions()
+        return self.offered()
+
+    @shared_property
+    def _staged_offer(self) -> DataFrame:
+        return stage(self._offer)
 
     @property
     def _at_start(self) -> Warehouse:

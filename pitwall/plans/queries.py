@@ -11,11 +11,11 @@ from pitwall.plans import cursors
 from pitwall.plans.budget import DEFAULT_ROW_CAP, spread_over_runs
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
-from pitwall.plans.refresh import LOADS, refresh
+from pitwall.plans.refresh import LOADS, Refresh, refresh
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
 from pitwall.reports import lap_report, standings
-from pitwall.runtime.concurrency import map_together
+from pitwall.runtime.concurrency import map_together, run_together
 from pitwall.runtime.scratch import new_folder, scratch_scope, stage
 from pitwall.sources import results_feed, timing_feed
 from pitwall.sources.responses import Feeds
@@ -82,11 +82,12 @@ def budgeted_batch(spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_RO
     """Forecast, without loading, which capped runs will take the waiting rows of each round."""
     warehouse, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
 
-    def forecast(load: type[FeedLoad]) -> DataFrame:
-        runs = spread_over_runs(load(warehouse, feeds).backlog(), row_cap)
+    def forecast(load: FeedLoad) -> DataFrame:
+        backlog = load.backlog(*run_together(spark, load.offered, load.stored))
+        runs = spread_over_runs(backlog, row_cap)
         return stage(runs.selectExpr("series_id", f"'{load.source}' AS source", *runs.columns[1:]))
 
-    return union_all(map_together(spark, forecast, LOADS))
+    return union_all(map_together(spark, forecast, [load(warehouse, feeds) for load in LOADS]))
 
 
 def weekend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +144,9 @@ def resume_lap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         LapLoad(warehouse, feeds).write_dimensions()
     with scratch_scope(spark):
-        second_start = LapLoad(warehouse, feeds)
-        second_start.write_dimensions()
-        warehouse.insert(LAP_TIMES, second_start.backlog())
+        again = LapLoad(warehouse, feeds)
+        again.write_dimensions()
+        warehouse.insert(LAP_TIMES, again.backlog(again.offered(), again.stored()))
     with scratch_scope(spark):
         LapLoad(warehouse, feeds).run()
     return session_totals(warehouse)
@@ -200,12 +201,12 @@ def refresh_capped_runs(
 ) -> DataFrame:
     """Refresh several times under a row cap, and return each run's summary per series."""
     warehouse = Warehouse.open(spark, data_dir).working_copy()
-    output_dir = new_folder(spark, "published")
-    summaries = []
-    for run in range(1, runs + 1):
-        outcome = refresh(spark, data_dir, warehouse.root, output_dir, row_cap=row_cap)
-        summaries.append(stage(outcome.summary.selectExpr(f"{run}L AS run_number", "*")))
-    return union_all(summaries)
+    job = Refresh(Feeds.open(spark, data_dir), warehouse, new_folder(spark, "published"))
+    summaries = [
+        job.run(row_cap).summary.selectExpr(f"{run}L AS run_number", "*")
+        for run in range(1, runs + 1)
+    ]
+    return union_all(map_together(spark, stage, summaries))
 
 
 def _workspace(spark: SparkSession, data_dir: str, load: type[FeedLoad]) -> tuple[Warehouse, Feeds]:

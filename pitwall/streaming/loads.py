@@ -126,22 +126,22 @@ class ContinuousLoad(ABC):
     def _reload(self, load: FeedLoad) -> None:
         warehouse, spark = self.warehouse, self.warehouse.spark
         revisable = [one for one in load.tables if one in _REVISABLE and self._added_to(one)]
-        run_together(spark, load.write_dimensions, lambda: load.stored)
+        _, stored = run_together(spark, load.write_dimensions, load.stored)
         revisions = (
             partial(revise_members, warehouse, table, load.members[table], self._start_id(table))
             for table in revisable
         )
-        run_together(spark, partial(self._correct_facts, load), *revisions)
+        run_together(spark, partial(self._correct_facts, load, stored), *revisions)
 
-    def _correct_facts(self, load: FeedLoad) -> None:
+    def _correct_facts(self, load: FeedLoad, stored: DataFrame) -> None:
         """Withdraw the stream's rows that are no longer offered as they are, then add the rest."""
         table, key = load.table, list(load.row_key)
         if not self._added_to(table):
-            self.warehouse.insert(table, load.backlog())
+            self.warehouse.insert(table, load.backlog(load.offered(), stored))
             return
         content = f"struct({', '.join(name for name in table.columns if name != table.id)})"
         offered = load.offered().selectExpr(*key, f"{content} AS offered")
-        stored = first_per_key(load.stored, key, [table.id])
+        stored = first_per_key(stored, key, [table.id])
         differences, found = stage_measured(
             offered.join(stored.selectExpr(*key, table.id, f"{content} AS stored"), key, "full")
             .where(f"stored IS NULL OR {table.id} > {self._start_id(table)}")
@@ -219,7 +219,7 @@ class ContinuousWeatherLoad(ContinuousLoad):
         return attach(self._at_start.targets, answers, WEATHER_REQUEST)
 
     def _reload(self, load: FeedLoad) -> None:
-        self._correct_facts(load)
+        self._correct_facts(load, load.stored())
 
     @cached_property
     def _at_start(self) -> WeatherLoad:

@@ -143,9 +143,10 @@ class Warehouse:
     def _version(self, table: Table) -> _Version:
         paths = (self.location(table), self._log_location(table))
         found = _Version(*(files.count_entries(self.spark, path) for path in paths))
-        if self._versions.get(table) != found:
-            self._versions[table] = found
-        return self._versions[table]
+        version = self._versions.get(table)
+        if version != found:
+            version = self._versions[table] = found
+        return version
 
     def _scan(self, path: str, schema: str, version: int) -> DataFrame:
         # Spark takes two scans of one path for the same unless their options differ, and would
