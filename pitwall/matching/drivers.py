@@ -18,6 +18,8 @@ def resolve_cars(rosters: DataFrame, drivers: DataFrame) -> DataFrame:
     The feeds share only the three-letter code, and the series' first stored driver with that code
     wins. Any other car gets a fallback key from a car number: the one its code first appeared with,
     so that a driver who changes cars stays one driver, or without a code its own.
+
+    `rosters` is read twice, so stage it first if that is costly.
     """
     entries = rosters.dropna(subset=list(CAR))
     code, key = ["series_id", "driver_code"], ["series_id", "api_driver_id"]
@@ -30,7 +32,7 @@ def resolve_cars(rosters: DataFrame, drivers: DataFrame) -> DataFrame:
     stored_keys = drivers.groupBy(*key).agg(F.min("driver_id").alias("id_by_key"))
 
     cars = first_per_key(entries, CAR, [F.desc("pos"), F.desc("response_id")])
-    cars = attach(attach(cars, first_numbers, code, "left"), stored_codes, code, "left")
+    cars = attach(cars, first_numbers.join(stored_codes, code, "left"), code, "left")
     fallback = F.concat(F.lit(FALLBACK_PREFIX), F.coalesce("first_number", "driver_number"))
     cars = cars.withColumn("api_driver_id", F.coalesce("by_code.api_driver_id", fallback))
     matched_by = (

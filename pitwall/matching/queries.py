@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.matching.circuits import sites
 from pitwall.matching.drivers import identities, resolve_cars
 from pitwall.matching.tyres import stints_by_car, with_tyres
+from pitwall.runtime.scratch import stage
 from pitwall.sources import timing_feed
 from pitwall.sources.responses import Feeds
 from pitwall.sources.timing_feed import CAR
@@ -31,7 +32,7 @@ def lap_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every car on a roster to a stored driver, or to the key it would be added under."""
-    rosters = timing_feed.rosters(Feeds.open(spark, data_dir).racing.current())
+    rosters = stage(timing_feed.rosters(Feeds.open(spark, data_dir).racing.current()))
     cars = resolve_cars(rosters, Warehouse.open(spark, data_dir).read(DRIVERS))
     return cars.select(*CAR, "driver_code", "api_driver_id", "driver_id", "matched_by")
 

@@ -140,7 +140,8 @@ class LapLoad(FeedLoad):
     @shared_property
     def _entries(self) -> DataFrame:
         """The cars of the sessions to load, each with its driver and its place in the calendar."""
-        cars = resolve_cars(timing_feed.rosters(self._listings), self._at_start.read(DRIVERS))
+        rosters = stage(timing_feed.rosters(self._listings))
+        cars = resolve_cars(rosters, self._at_start.read(DRIVERS))
         return stage(cars.join(self._sessions, list(SESSION)))
 
     @property

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its definition on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,25 @@ from tests.support import assert_same_rows
 QUERIES = catalog.queries()
 
 
+@pytest.fixture(scope="module")
+def outputs(request, spark, sample_dir):
+    """Start the selected queries side by side, because one alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, sample_dir)
+        return result, result.collect()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = (test.callspec.params["name"] for test in selected)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions.names()])
-def test_query_matches_its_definition(spark, sample_dir, sample_db, name):
-    result = QUERIES[name](spark, sample_dir)
+def test_query_matches_its_definition(outputs, sample_db, name):
+    result, rows = outputs[name].result()
     expected = sample_db.sql(definitions.sql(name))
-    rows = result.collect()
     assert rows
     assert result.columns == list(expected.columns)
     assert_same_rows(rows, expected.fetchall())
@@ -31,9 +47,9 @@ def test_query_matches_its_definition(spark, sample_dir, sample_db, name):
     ],
 )
 def test_merge_matches_its_definition_with_fresh_ids(
-    spark, sample_dir, sample_db, name, definition, id_column, is_new
+    outputs, sample_db, name, definition, id_column, is_new
 ):
-    merged = QUERIES[name](spark, sample_dir)
+    merged, _ = outputs[name].result()
     without_new_ids = merged.withColumn(id_column, F.expr(f"if({is_new}, NULL, {id_column})"))
     expected = sample_db.sql(definitions.sql(definition)).fetchall()
     assert_same_rows(without_new_ids.collect(), expected)
