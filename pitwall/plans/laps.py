@@ -14,6 +14,7 @@ from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import timing_feed
 from pitwall.sources.timing_feed import CAR, MEETING, SESSION
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_id, with_name_id
 from pitwall.warehouse.tables import (
     CIRCUITS,
@@ -88,8 +89,8 @@ class LapLoad(FeedLoad):
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         sessions = placed_sessions(self.warehouse).join(rounds, list(ROUND), "left_semi")
-        laps = self._facts_of(sessions.select("session_id", *ROUND, "session_type"), "session_id")
-        return with_driver_key(laps, self.warehouse)
+        sessions = sessions.select("session_id", *ROUND, "session_type")
+        return with_driver_key(facts_of(self.warehouse, LAP_TIMES, sessions), self.warehouse)
 
     def _round_states(self) -> DataFrame:
         return self._schedule.selectExpr(*ROUND, "true AS took_place", "meeting_name AS event")

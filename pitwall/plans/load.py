@@ -12,8 +12,9 @@ from pitwall.dimensions.members import add_members
 from pitwall.operators.relational import union_all
 from pitwall.plans import budget, cursors
 from pitwall.runtime.concurrency import map_together, run_together, shared_property
-from pitwall.runtime.scratch import stage, stage_measured
+from pitwall.runtime.scratch import stage
 from pitwall.sources.responses import Feeds
+from pitwall.warehouse.facts import clustered
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import PROGRESS_LOG, ROUND, Table
 
@@ -92,9 +93,7 @@ class FeedLoad(ABC):
         if row_cap is not None:
             rows, unfinished = budget.split(stage(rows), self.arrival, row_cap)
         added, moves = run_together(
-            spark,
-            lambda: self.warehouse.insert(self.table, rows),
-            lambda: stage(self.cursor_moves(unfinished)),
+            spark, lambda: self.write_facts(rows), lambda: stage(self.cursor_moves(unfinished))
         )
         cursors.record_moves(self.warehouse, moves)
         return added
@@ -109,6 +108,10 @@ class FeedLoad(ABC):
         key = list(self.row_key)
         return offered.join(stored.selectExpr(*key).distinct(), key, "left_anti")
 
+    def write_facts(self, rows: DataFrame) -> int:
+        """Append rows of the backlog to the fact table, and return their number."""
+        return self.warehouse.insert(self.table, clustered(self.table, rows))
+
     def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
         """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""
         waiting = [self.unanswered()] if unfinished is None else [self.unanswered(), unfinished]
@@ -144,13 +147,3 @@ class FeedLoad(ABC):
         """Store the members of dimensions that do not point to each other."""
         warehouse, members = self.warehouse, self.members
         map_together(warehouse.spark, lambda one: add_members(warehouse, one, members[one]), tables)
-
-    def _facts_of(self, parents: DataFrame, parent_id: str) -> DataFrame:
-        """Read the facts of a few races or sessions out of the whole fact table.
-
-        Ids rise from load to load, so the bound on them skips the files of older loads. Staging
-        gives the parents a true size, so that the table is not shuffled when they are few.
-        """
-        parents, ids = stage_measured(parents, F.min(parent_id).alias("lowest"))
-        facts = self.warehouse.read(self.table).where(F.col(parent_id) >= F.lit(ids["lowest"]))
-        return facts.join(parents, parent_id)

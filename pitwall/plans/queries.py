@@ -146,7 +146,7 @@ def resume_lap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         again = LapLoad(warehouse, feeds)
         again.write_dimensions()
-        warehouse.insert(LAP_TIMES, again.backlog(again.offered(), again.stored()))
+        again.write_facts(again.backlog(again.offered(), again.stored()))
     with scratch_scope(spark):
         LapLoad(warehouse, feeds).run()
     return session_totals(warehouse)

@@ -10,6 +10,7 @@ from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import rejects, results_feed
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import with_driver_key, with_id, with_name_id
 from pitwall.warehouse.tables import (
     CIRCUITS,
@@ -76,7 +77,7 @@ class ResultsLoad(FeedLoad):
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
-        results = self._facts_of(races.select("race_id", *ROUND), "race_id")
+        results = facts_of(self.warehouse, RACE_RESULTS, races.select("race_id", *ROUND))
         return with_driver_key(results, self.warehouse)
 
     def _round_states(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading the hourly weather of race weekends."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import results_feed, weather_feed
 from pitwall.sources.responses import WEATHER_REQUEST
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.tables import (
     CIRCUITS,
     PROGRESS_LOG,
@@ -25,13 +27,19 @@ from pitwall.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 
+@dataclass
 class WeatherLoad(FeedLoad):
     """Loads the weather at each pending stored race's circuit, over the days around the race.
 
     A race that cannot be placed or dated is skipped and recorded with the reason. Any other blocks
     its round until its request has a readable answer.
+
+    Attributes:
+        fixed_targets: The `targets` of an earlier load, for a stream that plans them only once.
     """
 
+    fixed_targets: DataFrame | None = None
+
     source = "weather"
     table = RACE_WEATHER
     tables = (PROGRESS_LOG, CIRCUITS, RACES, RACE_WEATHER)
@@ -49,6 +57,8 @@ class WeatherLoad(FeedLoad):
     @shared_property
     def targets(self) -> DataFrame:
         """Each pending race's weather request, or the `skip_reason` why it has none."""
+        if self.fixed_targets is not None:
+            return self.fixed_targets
         skip_reason = (
             F.when(F.col("circuit_name").isNull(), "no_circuit")
             .when(F.expr("latitude IS NULL OR longitude IS NULL"), "no_coordinates")
@@ -68,7 +78,11 @@ class WeatherLoad(FeedLoad):
         run_together(self.warehouse.spark, self.write_coordinates, self._record_skipped)
 
     def offered(self) -> DataFrame:
-        return race_hours(self._requests, self._answers)
+        # A response is flattened once, however many races share it.
+        hours = weather_feed.hours(self._answers).where("obs_time IS NOT NULL")
+        distinct = first_per_key(hours, ["response_id", "obs_time"], ["pos"])
+        served = attach(self._requests, distinct, WEATHER_REQUEST)
+        return served.withColumn("source", F.lit(self.source))
 
     def unanswered(self) -> DataFrame:
         waiting = self._requests.join(self._answers, list(WEATHER_REQUEST), "left_anti")
@@ -81,7 +95,7 @@ class WeatherLoad(FeedLoad):
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
-        return self._facts_of(races.select("race_id"), "race_id")
+        return facts_of(self.warehouse, RACE_WEATHER, races.select("race_id"))
 
     def _round_states(self) -> DataFrame:
         return self.targets.selectExpr(*ROUND, "true AS took_place", "string(NULL) AS event")
@@ -102,14 +116,3 @@ class WeatherLoad(FeedLoad):
     def _answers(self) -> DataFrame:
         requests = self._requests.select(*WEATHER_REQUEST).distinct()
         return stage(self.feeds.weather.only(requests).current())
-
-
-def race_hours(targets: DataFrame, current: DataFrame) -> DataFrame:
-    """Give every race the hours of its request; of a repeated hour, the first counts.
-
-    A response is flattened once, however many races share it.
-    """
-    hours = weather_feed.hours(current).where("obs_time IS NOT NULL")
-    distinct = first_per_key(hours, ["response_id", "obs_time"], ["pos"])
-    served = attach(targets, distinct, WEATHER_REQUEST)
-    return served.withColumn("source", F.lit(WeatherLoad.source))

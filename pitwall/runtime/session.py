@@ -14,6 +14,10 @@ SETTINGS = {
     # A refresh has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.session.timeZone": "UTC",
+    # The monitors' state has no watermark to trim it, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -94,9 +94,7 @@ class ContinuousLoad(ABC):
                 self._changed_rounds(feeds, series), F.count("*").alias("rounds")
             )
             if counted["rounds"]:
-                self._reload(
-                    self.load(self.warehouse, feeds, only_rounds=changed, baseline=self._baseline)
-                )
+                self._reload(feeds, changed)
                 self._state.upsert(_ROUND_VERSIONS, changed)
 
     def _receive(self, batch: DataFrame, batch_id: int) -> tuple[Feeds, DataFrame]:
@@ -114,6 +112,7 @@ class ContinuousLoad(ABC):
         return replace(arrived, rows=inbox)
 
     def _changed_rounds(self, feeds: Feeds, series: DataFrame) -> DataFrame:
+        """Give the rounds whose `version` differs from the loaded one, vanished rounds included."""
         inputs = self._inputs(feeds).distinct()
         loaded = self._state.read(_ROUND_VERSIONS).join(series, "series_id", "left_semi")
         return (
@@ -123,8 +122,10 @@ class ContinuousLoad(ABC):
             .where("NOT version <=> loaded")
         )
 
-    def _reload(self, load: FeedLoad) -> None:
+    def _reload(self, feeds: Feeds, rounds: DataFrame) -> None:
+        """Load some rounds afresh, and correct what earlier batches stored for them."""
         warehouse, spark = self.warehouse, self.warehouse.spark
+        load = self.load(warehouse, feeds, only_rounds=rounds, baseline=self._baseline)
         revisable = [one for one in load.tables if one in _REVISABLE and self._added_to(one)]
         _, stored = run_together(spark, load.write_dimensions, load.stored)
         revisions = (
@@ -137,7 +138,7 @@ class ContinuousLoad(ABC):
         """Withdraw the stream's rows that are no longer offered as they are, then add the rest."""
         table, key = load.table, list(load.row_key)
         if not self._added_to(table):
-            self.warehouse.insert(table, load.backlog(load.offered(), stored))
+            load.write_facts(load.backlog(load.offered(), stored))
             return
         content = f"struct({', '.join(name for name in table.columns if name != table.id)})"
         offered = load.offered().selectExpr(*key, f"{content} AS offered")
@@ -152,7 +153,7 @@ class ContinuousLoad(ABC):
         if found["stale"]:
             stale = differences.where("stored IS NOT NULL").select(table.id, "stored.*")
             self.warehouse.delete(table, stale)
-        self.warehouse.insert(table, differences.where("offered IS NOT NULL").select("offered.*"))
+        load.write_facts(differences.where("offered IS NOT NULL").select("offered.*"))
 
     def _added_to(self, table: Table) -> bool:
         return self.warehouse.highest_id(table) > self._start_id(table)
@@ -210,15 +211,16 @@ class ContinuousWeatherLoad(ContinuousLoad):
 
     def _receive(self, batch: DataFrame, batch_id: int) -> tuple[Feeds, DataFrame]:
         inbox = self._add_to_inbox(Responses.of_weather(batch), batch_id)
-        # The coordinates were stored at the start, so the racing feeds need not be read again.
-        unneeded = replace(self.feeds.racing, rows=self.feeds.racing.rows.limit(0))
-        return Feeds(unneeded, inbox), self._at_start.targets.select("series_id").distinct()
+        series = self._at_start.targets.select("series_id").distinct()
+        return replace(self.feeds, weather=inbox), series
 
     def _inputs(self, feeds: Feeds) -> DataFrame:
         answers = feeds.weather.current().select(*WEATHER_REQUEST, "response_id")
         return attach(self._at_start.targets, answers, WEATHER_REQUEST)
 
-    def _reload(self, load: FeedLoad) -> None:
+    def _reload(self, feeds: Feeds, rounds: DataFrame) -> None:
+        targets = self._at_start.targets.join(rounds, list(ROUND), "left_semi")
+        load = WeatherLoad(self.warehouse, feeds, only_rounds=rounds, fixed_targets=targets)
         self._correct_facts(load, load.stored())
 
     @cached_property

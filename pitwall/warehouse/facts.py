@@ -1,13 +1,34 @@
-"""The fact tables under the names and natural keys that the feeds use."""
+"""The three large fact tables: how they are laid out, and reading parts of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.runtime.scratch import stage_measured
 from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import CONSTRUCTORS, LAP_TIMES, RACE_RESULTS, RACES, ROUND, Table
 
 
+def clustered(table: Table, facts: DataFrame) -> DataFrame:
+    """Arrange facts for writing, with those of one race or session together and in key order.
+
+    Reports can then total them before any shuffle. Rebalancing splits a hot session over several
+    files and merges small ones.
+    """
+    return facts.hint("rebalance", table.natural_key[0]).sortWithinPartitions(*table.natural_key)
+
+
+def facts_of(warehouse: Warehouse, table: Table, parents: DataFrame) -> DataFrame:
+    """Read the facts of a few races or sessions, each beside its row in `parents`.
+
+    Ids rise from load to load, so the bound on them skips the files of older loads. Staging gives
+    the parents a true size, so that the table is not shuffled when they are few.
+    """
+    key = [name for name in table.natural_key if name in parents.columns]
+    parents, ids = stage_measured(parents, F.min(key[0]).alias("lowest"))
+    return warehouse.read(table).where(F.col(key[0]) >= F.lit(ids["lowest"])).join(parents, key)
+
+
 def facts_since(warehouse: Warehouse, table: Table, last_id: int) -> DataFrame:
     """Read the results, laps or weather hours inserted after the one with `last_id`."""
     facts = warehouse.read(table).where(F.col(table.id) > last_id)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators.relational import union_all
 from pitwall.runtime.scratch import new_folder
 from pitwall.warehouse import maintenance, sizes
+from pitwall.warehouse.facts import clustered
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import LAP_TIMES
 
@@ -45,7 +46,7 @@ def dedupe_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kept = maintenance.first_copies(Warehouse.open(spark, data_dir).read(LAP_TIMES))
     repaired = Warehouse(spark, new_folder(spark, "warehouse")).location(LAP_TIMES)
-    kept.write.parquet(repaired)
+    clustered(LAP_TIMES, kept).write.parquet(repaired)
     return (
         spark.read.schema(kept.schema)
         .parquet(repaired)
