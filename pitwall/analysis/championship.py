@@ -29,32 +29,46 @@ def progress(warehouse: Warehouse) -> DataFrame:
 
 
 def teammate_duels(warehouse: Warehouse) -> DataFrame:
-    """Score each pair of team-mates over a season. Only one team's cars in one race are paired."""
-    entries = warehouse.read(RACE_RESULTS).join(warehouse.read(RACES), "race_id")
+    """Score each pair of team-mates over a season.
+
+    Only the few cars of one team in one race are paired. Repeated rows are counted first, so they
+    multiply the duels without multiplying the pairs that are formed.
+    """
+    cars = (
+        warehouse.read(RACE_RESULTS)
+        .groupBy("race_id", "constructor_id", "driver_id", "grid", "position")
+        .agg(F.expr("count(*) AS copies"), F.expr("sum(coalesce(points, 0)) AS points"))
+    )
+    duel_counts = {
+        "races_together": "true",
+        "a_finished_ahead": "a.position < b.position",
+        "b_finished_ahead": "b.position < a.position",
+        "a_started_ahead": "0 < a.grid AND a.grid < b.grid",
+        "b_started_ahead": "0 < b.grid AND b.grid < a.grid",
+    }
+    pair = [F.expr("a.driver_id AS driver_a"), F.expr("b.driver_id AS driver_b")]
     return (
-        entries.alias("a")
-        .join(entries.alias("b"), ["race_id", "constructor_id", "season"])
+        cars.alias("a")
+        .join(cars.alias("b"), ["race_id", "constructor_id"])
         .where("a.driver_id < b.driver_id")
-        .groupBy(
-            "constructor_id",
-            "season",
-            F.expr("a.driver_id AS driver_a"),
-            F.expr("b.driver_id AS driver_b"),
-        )
+        .join(warehouse.read(RACES), "race_id")
+        .groupBy("constructor_id", "season", *pair)
         .agg(
-            F.expr("count(*) AS races_together"),
-            F.expr("count_if(a.position < b.position) AS a_finished_ahead"),
-            F.expr("count_if(b.position < a.position) AS b_finished_ahead"),
-            F.expr("count_if(0 < a.grid AND a.grid < b.grid) AS a_started_ahead"),
-            F.expr("count_if(0 < b.grid AND b.grid < a.grid) AS b_started_ahead"),
-            F.expr("sum(coalesce(a.points, 0)) AS a_points"),
-            F.expr("sum(coalesce(b.points, 0)) AS b_points"),
+            *(
+                F.expr(f"sum(if({condition}, a.copies * b.copies, 0)) AS {name}")
+                for name, condition in duel_counts.items()
+            ),
+            F.expr("sum(a.points * b.copies) AS a_points"),
+            F.expr("sum(b.points * a.copies) AS b_points"),
         )
     )
 
 
 def _totals_to_date(warehouse: Warehouse) -> DataFrame:
-    """Carry each driver's totals through all the season's rounds from their first result on."""
+    """Carry each driver's totals through all the season's rounds from their first result on.
+
+    The list of rounds and the window each hold one entry per round of a season.
+    """
     results = classified_results(warehouse).join(warehouse.read(RACES), "race_id")
     debuts = results.groupBy(*_SEASON, "driver_id").agg(F.min("round").alias("debut"))
     calendars = results.groupBy(*_SEASON).agg(F.collect_set("round").alias("rounds"))

@@ -13,7 +13,7 @@ def championship_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare drivers who had the same car by who started and finished ahead."""
+    """Keep the score between team-mates, the only drivers with equal cars."""
     return championship.teammate_duels(Warehouse.open(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, or run one of the ready-made queries."""
+"""The command line: refresh a warehouse, load it continuously, or run a ready-made query."""
 
 import argparse
 import logging
@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pitwall import catalog
 from pitwall.plans.refresh import refresh
 from pitwall.runtime.session import build_session
+from pitwall.sources.responses import Feeds
+from pitwall.streaming import loads
+from pitwall.streaming.streams import watch
+from pitwall.warehouse.store import Warehouse
+
+STREAMS = {
+    "results": loads.ContinuousResultsLoad,
+    "laps": loads.ContinuousLapLoad,
+    "weather": loads.ContinuousWeatherLoad,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -21,14 +31,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    job = commands.add_parser("refresh", help="load the feeds and publish the reports")
-    job.add_argument("--feeds", required=True, help="folder of the landed response tables")
-    job.add_argument("--warehouse", required=True, help="folder of the warehouse, made if missing")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--feeds", required=True, help="folder of the landed response tables")
+    folders.add_argument("--warehouse", required=True, help="warehouse folder, made if missing")
+
+    job = commands.add_parser("refresh", parents=[folders], help="load the feeds, publish reports")
     job.add_argument("--output", required=True, help="folder for the reports and chart tables")
     job.add_argument("--seasons", type=int, nargs="+", help="seasons to load (default: all)")
     job.add_argument("--row-cap", type=int, help="most new rows per series and feed (default: all)")
     job.set_defaults(run=_refresh)
 
+    stream = commands.add_parser("stream", parents=[folders], help="load one feed as files land")
+    stream.add_argument("facts", choices=STREAMS)
+    stream.add_argument("--state", required=True, help="folder in which the stream keeps its place")
+    stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
+    stream.set_defaults(run=_stream)
+
     query = commands.add_parser("query", help="run a query on a data folder, which is only read")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("data_dir", metavar="DATA_DIR")
@@ -52,6 +70,16 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 1 if outcome.failures else 0
 
 
+def _stream(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    load = STREAMS[arguments.facts](
+        Warehouse(spark, arguments.warehouse), Feeds.open(spark, arguments.feeds), arguments.state
+    )
+    landing = Warehouse(spark, arguments.feeds).location(load.responses)
+    load.start(watch(spark, landing, load.responses), arguments.interval).awaitTermination()
+    return 0
+
+
 def _query(arguments: argparse.Namespace) -> int:
     result = catalog.queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.save:

@@ -46,7 +46,10 @@ def predict_podiums(warehouse: Warehouse, first_held_out: int = FIRST_HELD_OUT_S
 
 
 def _form(starts: DataFrame, entrant: str, name: str) -> DataFrame:
-    """Give the log odds of a podium in a driver's or team's starts before each round."""
+    """Give the log odds of a podium in a driver's or team's starts before each round.
+
+    Starts are counted per round first, so the window sees one row per round of the series.
+    """
     earlier = (
         Window.partitionBy("series_id", entrant)
         .orderBy("season", "round")

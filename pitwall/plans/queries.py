@@ -45,6 +45,7 @@ def pending_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for source, rounds in known_rounds.items()
     )
+    # After `distinct`, the window sees one row per round of a series' calendar.
     in_order = Window.partitionBy(*cursors.CURSOR).orderBy("season", "round")
     return waiting.distinct().withColumn("load_order", F.row_number().over(in_order).cast("bigint"))
 

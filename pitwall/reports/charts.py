@@ -38,7 +38,8 @@ def compound_share(warehouse: Warehouse) -> DataFrame:
 def top_movers(movements: DataFrame, bars: int = TOP_MOVERS) -> DataFrame:
     """Pick each series' largest gains and losses in `grid_vs_finish`, and give their `bar_order`.
 
-    A series in which nobody moved shows its first results instead.
+    A series in which nobody moved shows its first results instead. Gains, losses and unchanged
+    places are each cut to `bars` rows first, so the windows over a series see only those.
     """
     direction = ["series_id", F.signum("positions_gained")]
     largest_first = [F.abs("positions_gained").desc(), *_RESULT_ORDER]

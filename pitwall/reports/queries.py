@@ -21,7 +21,7 @@ PLOTTED = {
 
 
 def avg_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each driver's mean, fastest and slowest lap in each race."""
+    """Show how quick every driver was over each race weekend, from best lap to worst."""
     return pace.avg_lap_times(Warehouse.open(spark, data_dir))
 
 

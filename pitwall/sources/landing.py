@@ -34,7 +34,7 @@ def inventory(responses: Responses) -> DataFrame:
         .when(F.col("endpoint").isin("calendar", "race"), F.get_json_object("body", RACES_PATH))
         .otherwise(F.col("body"))
     )
-    measured = responses.rows.withColumns(
+    measured = responses.checked().withColumns(
         {"records": F.json_array_length(records), "bytes": F.octet_length("body")}
     )
     per_request = measured.groupBy(*responses.request).agg(

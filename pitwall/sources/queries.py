@@ -10,19 +10,19 @@ from pitwall.warehouse.tables import FEED_RESPONSES
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the responses out as JSON files and account for every response and record in them."""
+    """Archive the responses as JSON lines, and take stock of what reads back from there."""
     folder = new_folder(spark, "landing")
     landing.write_landing(Warehouse.open(spark, data_dir).read(FEED_RESPONSES), folder)
     return landing.inventory(Responses.of_racing(landing.read_landing(spark, folder)))
 
 
 def scan_race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the season calendars into one cleaned row per listed race."""
+    """List what the calendars say about each race: its name, date and circuit."""
     return results_feed.calendar(_current(spark, data_dir))
 
 
 def scan_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the result documents into one cleaned row per car."""
+    """List what the results feed says about each car: driver, team, places and points."""
     return results_feed.results(_current(spark, data_dir))
 
 
@@ -37,12 +37,12 @@ def scan_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meeting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the timing feed's race weekends into rounds."""
+    """Say which round of its season each timed race weekend is."""
     return timing_feed.meetings(_current(spark, data_dir))
 
 
 def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sessions of each race weekend and mark the ones to load."""
+    """List what ran at each meeting; only races and qualifying are wanted."""
     return timing_feed.sessions(_current(spark, data_dir))
 
 

@@ -25,37 +25,43 @@ RESULTS_ENDPOINTS = ("calendar", "race", "results")
 
 @dataclass(frozen=True)
 class Responses:
-    """Attempts at requests, each with its `failure`, which is null if it is readable."""
+    """Attempts at requests, the columns that make a request, and how to tell a `failure`."""
 
-    rows: DataFrame
+    attempts: DataFrame
     request: tuple[str, ...]
+    failure: Column
 
     @classmethod
     def of_racing(cls, landed: DataFrame) -> "Responses":
-        """Check rows of the results and timing feeds."""
+        """Take rows of the results and timing feeds."""
         opening = F.when(F.col("endpoint").isin(*RESULTS_ENDPOINTS), "{").otherwise("[")
-        rows = landed.select("*", "request.*").drop("request")
-        return cls(rows.withColumn("failure", _failure(opening)), RACING_REQUEST)
+        attempts = landed.select("*", "request.*").drop("request")
+        return cls(attempts, RACING_REQUEST, _failure(opening))
 
     @classmethod
     def of_weather(cls, landed: DataFrame) -> "Responses":
-        """Check rows of the weather feed."""
-        return cls(landed.withColumn("failure", _failure(F.lit("{"))), WEATHER_REQUEST)
+        """Take rows of the weather feed."""
+        return cls(landed, WEATHER_REQUEST, _failure(F.lit("{")))
 
     def at(self, *endpoints: str) -> "Responses":
         """Keep the responses of some endpoints."""
-        return replace(self, rows=self.rows.where(F.col("endpoint").isin(*endpoints)))
+        return replace(self, attempts=self.attempts.where(F.col("endpoint").isin(*endpoints)))
 
     def only(self, requests: DataFrame) -> "Responses":
         """Keep the responses that match a row of `requests`. The others are never parsed."""
-        return replace(self, rows=attach(self.rows, requests, requests.columns, "left_semi"))
+        wanted = attach(self.attempts, requests, requests.columns, "left_semi")
+        return replace(self, attempts=wanted)
+
+    def checked(self) -> DataFrame:
+        """Give every attempt its `failure`, which is null if it is readable."""
+        return self.attempts.withColumn("failure", self.failure)
 
     def current(self) -> DataFrame:
         """Give the one current response of each request that has a readable one."""
         # Ranking the failures last, instead of filtering first, keeps the optimizer from moving
         # the JSON check below the join of `only`.
-        preference = [F.col("failure").isNotNull(), F.desc("fetched_at"), F.desc("response_id")]
-        return first_per_key(self.rows, self.request, preference).where("failure IS NULL")
+        best_first = [F.col("failure").isNotNull(), F.desc("fetched_at"), F.desc("response_id")]
+        return first_per_key(self.checked(), self.request, best_first).where("failure IS NULL")
 
     def current_by_endpoint(self) -> DataFrame:
         """Stage the current responses, so that scans of several endpoints share one pass."""
@@ -66,23 +72,21 @@ class Responses:
 
         Only the unreadable responses keep their body, so the others are never shuffled.
         """
-        slim = self.rows.withColumn("body", F.expr("if(failure IS NULL, NULL, body)"))
-        checked = stage(
-            first_per_key(slim, ["response_id"], ["fetched_at"]).select(
-                "response_id", "fetched_at", self._request_key(), "failure", "body"
-            )
+        slim = self.checked().select(
+            "response_id",
+            "fetched_at",
+            F.struct(*self.request).alias("request"),
+            "failure",
+            F.expr("if(failure IS NULL, NULL, body) AS body"),
         )
-        winners = checked.groupBy("request").agg(
+        distinct = stage(first_per_key(slim, ["response_id"], ["fetched_at"]))
+        winners = distinct.groupBy("request").agg(
             of_current("response_id").alias("response_id"), F.lit("current").alias("verdict")
         )
-        return checked.join(winners.drop("request"), "response_id", "left").withColumn(
+        return distinct.join(winners.drop("request"), "response_id", "left").withColumn(
             "outcome", F.expr("coalesce(failure, verdict, 'superseded')")
         )
 
-    def _request_key(self) -> Column:
-        """Pack the request into one struct, whose null fields compare as equal."""
-        return F.struct(*self.request).alias("request")
-
 
 @dataclass(frozen=True)
 class Feeds:

@@ -32,7 +32,15 @@ from pitwall.sources.timing_feed import CAR, MEETING, SESSION
 from pitwall.streaming import streams
 from pitwall.warehouse.facts import facts_since
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import DRIVERS, RACE_SESSIONS, RACES, ROUND, Table
+from pitwall.warehouse.tables import (
+    DRIVERS,
+    FEED_RESPONSES,
+    RACE_SESSIONS,
+    RACES,
+    ROUND,
+    WEATHER_RESPONSES,
+    Table,
+)
 
 # The dimensions that a stream corrects. Drivers and teams keep the description that arrived first.
 _REVISABLE = (RACES, RACE_SESSIONS)
@@ -62,7 +70,9 @@ class ContinuousLoad(ABC):
     feeds: Feeds
     state_dir: str
 
+    # The batch load that does the work, and the table whose rows are streamed.
     load: ClassVar[type[FeedLoad]]
+    responses: ClassVar[Table] = FEED_RESPONSES
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load `responses` every `interval`, or without one until the stream has caught up."""
@@ -100,16 +110,18 @@ class ContinuousLoad(ABC):
     def _receive(self, batch: DataFrame, batch_id: int) -> tuple[Feeds, DataFrame]:
         """Return the feeds as they stand after the batch, and the series that it may affect."""
         inbox = self._add_to_inbox(Responses.of_racing(batch), batch_id, "endpoint")
-        arrived = inbox.rows.where(F.col("batch_id") == batch_id)
+        arrived = inbox.attempts.where(F.col("batch_id") == batch_id)
         series = stage(arrived.select("series_id").distinct())
         return replace(self.feeds, racing=inbox.only(series)), series
 
     def _add_to_inbox(self, arrived: Responses, batch_id: int, *partition_by: str) -> Responses:
+        """Keep a batch's readable responses, and return all kept so far as already checked."""
         folder = f"{self.state_dir}/inbox"
-        readable = arrived.rows.where("failure IS NULL").selectExpr("*", f"{batch_id}L AS batch_id")
+        checked = arrived.checked().selectExpr("*", f"{batch_id}L AS batch_id")
+        readable = checked.where("failure IS NULL")
         readable.write.mode("append").partitionBy(*partition_by).parquet(folder)
         inbox = self.warehouse.spark.read.schema(readable.schema).parquet(folder)
-        return replace(arrived, rows=inbox)
+        return Responses(inbox, arrived.request, F.col("failure"))
 
     def _changed_rounds(self, feeds: Feeds, series: DataFrame) -> DataFrame:
         """Give the rounds whose `version` differs from the loaded one, vanished rounds included."""
@@ -204,6 +216,7 @@ class ContinuousWeatherLoad(ContinuousLoad):
     """Loads weather as it lands, for the races that are pending when the stream starts."""
 
     load = WeatherLoad
+    responses = WEATHER_RESPONSES
 
     def _prepare(self) -> None:
         super()._prepare()

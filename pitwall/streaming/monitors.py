@@ -52,7 +52,8 @@ def start_feed_health(
 
     Bodies are checked and measured before the shuffle, so the state holds only ids and counters.
     """
-    measured = Responses.of_racing(responses).rows.selectExpr(
+    checked = Responses.of_racing(responses).checked()
+    measured = checked.selectExpr(
         "response_id",
         "endpoint",
         "date(fetched_at) AS fetch_day",

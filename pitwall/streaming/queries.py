@@ -8,24 +8,24 @@ from pitwall.sources.responses import Feeds
 from pitwall.streaming import loads, monitors
 from pitwall.streaming.streams import replay
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, WEATHER_RESPONSES, Table
+from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES
 
 BATCHES = 3
 
 
 def stream_load_results(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Load results batch by batch, and return those that were added."""
-    return _replay_load(spark, data_dir, loads.ContinuousResultsLoad, FEED_RESPONSES, batches)
+    return _replay_load(spark, data_dir, loads.ContinuousResultsLoad, batches)
 
 
 def stream_load_laps(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Load laps batch by batch, and return those that were added."""
-    return _replay_load(spark, data_dir, loads.ContinuousLapLoad, FEED_RESPONSES, batches)
+    return _replay_load(spark, data_dir, loads.ContinuousLapLoad, batches)
 
 
 def stream_load_weather(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Load weather batch by batch, and return the hours that were added."""
-    return _replay_load(spark, data_dir, loads.ContinuousWeatherLoad, WEATHER_RESPONSES, batches)
+    return _replay_load(spark, data_dir, loads.ContinuousWeatherLoad, batches)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -45,17 +45,13 @@ def stream_lap_leaderboard(spark: SparkSession, data_dir: str, batches: int = BA
 
 
 def _replay_load(
-    spark: SparkSession,
-    data_dir: str,
-    continuous: type[loads.ContinuousLoad],
-    responses: Table,
-    batches: int,
+    spark: SparkSession, data_dir: str, continuous: type[loads.ContinuousLoad], batches: int
 ) -> DataFrame:
     stored = Warehouse.open(spark, data_dir)
     warehouse, stream = run_together(
         spark,
         lambda: stored.working_copy(continuous.load.tables),
-        lambda: replay(stored, responses, batches),
+        lambda: replay(stored, continuous.responses, batches),
     )
     job = continuous(warehouse, Feeds.open(spark, data_dir), new_folder(spark, "stream"))
     job.start(stream).awaitTermination()

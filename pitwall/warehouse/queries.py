@@ -16,7 +16,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether the warehouse holds enough to report on."""
+    """Say whether so much is loaded that the reports mean something."""
     return sizes.readiness(Warehouse.open(spark, data_dir))
 
 

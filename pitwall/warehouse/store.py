@@ -1,9 +1,10 @@
 """Reading and writing a folder of Parquet tables."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import first_per_key
@@ -109,7 +110,7 @@ class Warehouse:
         measured = rows.selectExpr(*table.columns).observe(
             written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest")
         )
-        measured.write.mode("append").parquet(self.location(table))
+        _appending(measured).parquet(self.location(table))
         self._version(table).highest_id = written.get["highest"]
         return written.get["rows"]
 
@@ -172,4 +173,14 @@ class Warehouse:
     def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
         number = self._version(table).revisions + 1
         entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{number} AS revision")
-        entries.write.mode("append").partitionBy("revision").parquet(self._log_location(table))
+        _appending(entries).partitionBy("revision").parquet(self._log_location(table))
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    """Start an append that commits only its own files.
+
+    By default all jobs gather their finished tasks in one folder, so a commit would also publish
+    what a killed job left there. An attempt number gives this job a folder of its own.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pitwall import catalog
+from pitwall.sources.responses import Feeds
 
 QUERIES = catalog.queries()
 
@@ -57,3 +58,11 @@ def test_a_scan_reads_only_its_endpoint_and_shuffles_once(plan_of):
     plan = plan_of("valid_laps")
     assert re.search(r"PushedFilters: .*EqualTo\(endpoint,laps\)", plan)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)) == 1
+
+
+def test_unwanted_responses_are_dropped_before_their_json_is_checked(spark, sample_dir, capsys):
+    wanted = spark.range(5).toDF("session_key")
+    Feeds.open(spark, sample_dir).racing.only(wanted).current().explain()
+    after_the_join, before_the_join = capsys.readouterr().out.split("LeftSemi")
+    assert "from_json" in after_the_join
+    assert "from_json" not in before_the_join

@@ -10,6 +10,8 @@ from pitwall.plans.laps import LapLoad
 from pitwall.plans.queries import refresh_capped_runs
 from pitwall.plans.refresh import refresh
 from pitwall.quality.queries import audit_constraints
+from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.tables import RACE_RESULTS
 from tests import landed
 from tests.landed import car, race
 from tests.support import rows_of
@@ -76,6 +78,13 @@ def test_capped_refreshes_add_up_to_a_whole_one(spark, feeds_dir):
     assert rows_of(runs, "run_number", *counts) == [(1, 2, 2, 2, 2, 2), (2, 1, 2, 1, 3, 4)]
 
 
+def test_the_command_streams_results_into_a_new_warehouse(spark, feeds_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    folders = [f"--feeds={feeds_dir}", f"--warehouse={warehouse.root}", f"--state={tmp_path}/state"]
+    assert cli.main(["stream", "results", *folders]) == 0
+    assert rows_of(warehouse.read(RACE_RESULTS), "position") == [(1,), (2,), (3,)]
+
+
 def test_the_command_lists_queries_and_saves_a_result(spark, feeds_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "valid_laps" in capsys.readouterr().out

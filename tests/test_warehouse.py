@@ -7,7 +7,7 @@ from pitwall.quality.queries import audit_constraints
 from pitwall.warehouse import maintenance, queries
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import CIRCUITS, LAP_TIMES, LOOKUP_NAMES
-from tests.support import frame, rows_of
+from tests.support import frame, land, rows_of
 
 
 @pytest.fixture
@@ -52,6 +52,13 @@ def test_ids_written_through_another_handle_are_not_reused(spark, warehouse):
     assert warehouse.read(CIRCUITS).select("circuit_id").distinct().count() == 5
 
 
+def test_files_that_a_killed_write_left_behind_are_never_published(spark, warehouse):
+    finished_task = f"{warehouse.location(CIRCUITS)}/_temporary/0/task_202401010000_0001_m_000000"
+    land(finished_task, CIRCUITS, [(7, "New")])
+    warehouse.insert(CIRCUITS, warehouse.absent(CIRCUITS, circuits(spark, (None, "New"))))
+    assert rows_of(warehouse.read(CIRCUITS), "circuit_name") == [("New",), ("Oval",), ("Ring",)]
+
+
 def test_the_last_revision_of_a_row_counts_and_a_copy_folds_them_in(spark, warehouse, tmp_path):
     warehouse.upsert(CIRCUITS, circuits(spark, (1, "Ring", 3.0, 4.0), (2**40, "Oval", 7.0)))
     warehouse.upsert(CIRCUITS, circuits(spark))
