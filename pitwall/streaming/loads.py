@@ -118,10 +118,10 @@ class ContinuousLoad(ABC):
         """Keep a batch's readable responses, and return all kept so far as already checked."""
         folder = f"{self.state_dir}/inbox"
         checked = arrived.checked().selectExpr("*", f"{batch_id}L AS batch_id")
-        readable = checked.where("failure IS NULL")
+        readable = checked.where("failure IS NULL").drop("failure")
         readable.write.mode("append").partitionBy(*partition_by).parquet(folder)
         inbox = self.warehouse.spark.read.schema(readable.schema).parquet(folder)
-        return Responses(inbox, arrived.request, F.col("failure"))
+        return Responses(inbox, arrived.request, failure=F.lit(None).cast("string"))
 
     def _changed_rounds(self, feeds: Feeds, series: DataFrame) -> DataFrame:
         """Give the rounds whose `version` differs from the loaded one, vanished rounds included."""
