@@ -5,10 +5,11 @@ has a true size on disk, so Spark broadcasts it only when it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -20,15 +21,18 @@ _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder. Only a single-machine session may lack one."""
+    """Return the cluster's checkpoint folder.
+
+    Only a single-machine session may lack one. It gets the machine's temporary folder, and the
+    session's own settings stay as they are.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
@@ -62,10 +66,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
-    spark = rows.sparkSession
+    return _stage_at(new_folder(rows.sparkSession, "stage"), rows, partition_by)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and remove the tables that it staged on the way."""
     folder = new_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _stage_at(folder, compute())
 
 
 def stage_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -73,3 +81,8 @@ def stage_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[
     observation = Observation()
     staged = stage(rows.observe(observation, *measures))
     return staged, observation.get
+
+
+def _stage_at(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

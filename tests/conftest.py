@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A folder of realistic tables for ten series."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

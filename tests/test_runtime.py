@@ -6,7 +6,7 @@ import pytest
 
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import run_together, shared_property
-from pitwall.runtime.scratch import scratch_scope, stage
+from pitwall.runtime.scratch import scratch_scope, stage, stage_outcome
 
 
 def test_staged_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -27,6 +27,23 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outer.count() == 3
 
 
+def test_an_outcome_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def double():
+        steps.append(stage(spark.range(3)))
+        return steps[0].selectExpr("2 * id AS id")
+
+    outcome = stage_outcome(spark, double)
+    assert not files.exists(spark, steps[0].inputFiles()[0])
+    assert sorted(row.id for row in outcome.collect()) == [0, 2, 4]
+
+
+def test_staging_leaves_the_checkpoint_folder_of_the_context_unset(spark):
+    stage(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 def test_a_failure_is_raised_after_all_actions_have_ended(spark):
     finished = []
 
