@@ -1,11 +1,26 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, quality, url_filter
+from pitwall.llm import (
+    context_mixing,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    sentence_pieces,
+    substring_dedup,
+    toxicity,
+    unigrams,
+    url_filter,
+)
+from pitwall.llm.columns import held_out, words
 from pitwall.llm.url_filter import Rule
 
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -35,6 +50,14 @@ def training_mix() -> dict[str, mixing.Marginal]:
     }
 
 
+def default_vocabulary(tokenizer_dir: str | None = None) -> sentence_pieces.Vocabulary:
+    """Load the 32,000-piece model from a folder, by default the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}.")
+    return sentence_pieces.Vocabulary.load(os.path.join(folder, PIECE_MODEL))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by templates learned from the pages."""
     pages = read_table(spark, data_dir, "pages")
@@ -54,5 +77,61 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "cell.*", "n_tokens", "probability", "sampled")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text by context mixing and by unigrams, both trained on nine tenths of them."""
+    documents = _texts(spark, data_dir).withColumn("held_out", held_out(10))
+    training = documents.where("NOT held_out")
+    counts = unigrams.count_unigrams(training)
+    scored = context_mixing.score_texts(documents, context_mixing.fit_context_model(training))
+    return unigrams.score_unigrams(scored, counts).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_bytes",
+        "bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, with a model that never sees a fifth of the labels."""
+    documents = _texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text without the runs of lines that occur earlier, and count the lines."""
+    return line_dedup.dedup_lines(_texts(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of exact and near copies."""
+    return near_dedup.near_duplicate_classes(_texts(spark, data_dir))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each text's words in 50-word passages of earlier documents, and digest the others."""
+    return substring_dedup.dedup_substrings(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256")
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text, and say whether decoding the ids gives the text back."""
+    vocabulary = default_vocabulary()
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), vocabulary)
+    return sentence_pieces.decode(encoded, vocabulary, into="decoded").select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_ids"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
