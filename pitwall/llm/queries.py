@@ -50,12 +50,17 @@ def training_mix() -> dict[str, mixing.Marginal]:
     }
 
 
-def default_vocabulary(tokenizer_dir: str | None = None) -> sentence_pieces.Vocabulary:
-    """Load the 32,000-piece model from a folder, by default the one that TOKENIZER_DIR names."""
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
+    """Find the 32,000-piece model in a folder, by default the one that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}.")
-    return sentence_pieces.Vocabulary.load(os.path.join(folder, PIECE_MODEL))
+    return os.path.join(folder, PIECE_MODEL)
+
+
+def default_vocabulary() -> sentence_pieces.Vocabulary:
+    """Load the vocabulary that the queries and the pipeline encode with."""
+    return sentence_pieces.Vocabulary.load(piece_model_path())
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def _with_common_prefixes(array: DataFrame, levels: list[DataFrame]) -> DataFram
     pairs = array.join(previous, ["index", "symbol"]).selectExpr("index", "a", "name AS b", "0L AS lcp")
     for level, names in reversed(list(enumerate(levels))):
         for side in "ab":
-            pairs = pairs.join(names.toDF(f"{side}_head", f"{side}_tail", side), side)
+            # A suffix that has ended has no name to open, and matches nothing from there on.
+            pairs = pairs.join(names.toDF(f"{side}_head", f"{side}_tail", side), side, "left")
         pairs = pairs.selectExpr(
             "index",
             "if(a_head = b_head, a_tail, a_head) AS a",
