@@ -4,52 +4,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import attach
-from pitwall.reports.pace import timed_laps
 from pitwall.runtime.scratch import stage
 from pitwall.warehouse.lookups import placed_sessions
 from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.tables import LAP_TIMES
 
 # A lap is flagged from this many standard deviations.
 FLAG_FROM = 5.0
-# A session with fewer timed laps is measured against the others of its kind at the circuit.
-ENOUGH_LAPS = 12
+# In every session's norms, those of like sessions weigh as much as this many of its own laps.
+PRIOR_LAPS = 1
 # Sectors that miss the lap time by this much count as one standard deviation.
 SECTOR_SUM_SLACK_MS = 5
 
 # What is measured of every lap, and the least standard deviation that each measure is granted.
 _MEASURES = {
-    "pace": ("ln(greatest(lap_time_ms, 1))", 0.015),
-    "sector1": ("try_divide(sector1_ms, lap_time_ms)", 0.008),
-    "sector2": ("try_divide(sector2_ms, lap_time_ms)", 0.008),
-    "sector3": ("try_divide(sector3_ms, lap_time_ms)", 0.008),
+    "pace": ("ln(if(time_ms < 1, 1, time_ms))", 0.015),
+    "sector1": ("try_divide(sector1_ms, time_ms)", 0.008),
+    "sector2": ("try_divide(sector2_ms, time_ms)", 0.008),
+    "sector3": ("try_divide(sector3_ms, time_ms)", 0.008),
 }
 # A session's laps are counted in bands of pace that are this wide, 2%.
 _BAND_WIDTH = 0.02
 
 
 def score_laps(warehouse: Warehouse, flag_from: float = FLAG_FROM) -> DataFrame:
-    """Give every timed lap an `anomaly_score`, and the `finding` behind a high one.
+    """Give every lap an `anomaly_score`, and the `finding` behind a high one.
 
     The normal pace, and each sector's normal share of a lap, are learned from the middle half of a
     session's laps, which outliers do not reach. The score is the largest deviation from these. The
     findings are 'slow_lap', 'fast_lap', 'sector_pattern' for time lost in one place, and
     'timing_fault' for sectors that do not add up.
+
+    A lap without a time is always flagged. With all three sectors it is a 'timing_fault' and is
+    scored by their sum; otherwise it is 'untimed'.
     """
-    laps = timed_laps(warehouse).withColumns(
-        {name: F.expr(measure) for name, (measure, _) in _MEASURES.items()}
+    sector_sum = F.expr("double(sector1_ms) + sector2_ms + sector3_ms")
+    laps = (
+        warehouse.read(LAP_TIMES)
+        .withColumn("time_ms", F.coalesce("lap_time_ms", sector_sum))
+        .withColumns({name: F.expr(measure) for name, (measure, _) in _MEASURES.items()})
     )
     sectors = F.greatest(*(F.abs(_deviation(name)) for name in _MEASURES if name != "pace"))
-    mismatch = F.expr("abs(double(lap_time_ms) - sector1_ms - sector2_ms - sector3_ms)")
-    norms = stage(_borrow_for_short_sessions(warehouse, stage(_session_norms(laps))))
-    scored = laps.join(norms, "session_id").withColumns(
+    mismatch = F.abs(F.col("lap_time_ms") - sector_sum) / SECTOR_SUM_SLACK_MS
+    own_norms = stage(_session_norms(laps.where("time_ms IS NOT NULL")))
+    scored = laps.join(stage(_shrunk(warehouse, own_norms)), "session_id", "left").withColumns(
         {
             "pace_score": _deviation("pace"),
             "sector_score": sectors,
-            "timing_score": mismatch / SECTOR_SUM_SLACK_MS,
+            "timing_score": F.when(F.col("lap_time_ms").isNull(), flag_from).otherwise(mismatch),
         }
     )
     finding = (
-        F.when(F.col("timing_score") >= flag_from, "timing_fault")
+        F.when(F.col("time_ms").isNull(), "untimed")
+        .when(F.col("timing_score") >= flag_from, "timing_fault")
         .when(F.col("pace_score") >= flag_from, "slow_lap")
         .when(F.col("pace_score") <= -flag_from, "fast_lap")
         .when(F.col("sector_score") >= flag_from, "sector_pattern")
@@ -64,7 +71,7 @@ def score_laps(warehouse: Warehouse, flag_from: float = FLAG_FROM) -> DataFrame:
         "pace_score",
         "sector_score",
         "timing_score",
-        F.expr("greatest(abs(pace_score), sector_score, timing_score) AS anomaly_score"),
+        F.expr("greatest(abs(pace_score), sector_score, timing_score, 0) AS anomaly_score"),
         finding.isNotNull().alias("is_anomaly"),
         finding.alias("finding"),
     )
@@ -92,17 +99,17 @@ def _session_norms(laps: DataFrame) -> DataFrame:
     )
 
 
-def _borrow_for_short_sessions(warehouse: Warehouse, norms: DataFrame) -> DataFrame:
+def _shrunk(warehouse: Warehouse, norms: DataFrame) -> DataFrame:
+    """Pull each session's norms toward those of its series' sessions of that type at the circuit."""
     names = [f"{name}_{figure}" for name in _MEASURES for figure in ("centre", "spread")]
-    kind = ["circuit_id", "session_type"]
+    kind = ["series_id", "circuit_id", "session_type"]
     own = norms.join(placed_sessions(warehouse).select("session_id", *kind), "session_id", "left")
-    usual = (
-        own.where(F.col("laps") >= ENOUGH_LAPS)
-        .groupBy(*kind)
-        .agg(F.struct(*(F.avg(name).alias(name) for name in names)).alias("usual"))
+    means = (f"sum(laps * {x}) / sum(if({x} IS NULL, NULL, laps)) AS {x}" for x in names)
+    usual = own.groupBy(*kind).agg(F.struct(*map(F.expr, means)).alias("usual"))
+    blend = f"(laps * {{0}} + {PRIOR_LAPS} * usual.{{0}}) / (laps + {PRIOR_LAPS})"
+    return attach(own, usual, kind, "left").selectExpr(
+        "session_id", *(f"coalesce({blend.format(x)}, {x}, usual.{x}) AS {x}" for x in names)
     )
-    norm = F.coalesce(F.when(F.col("laps") < ENOUGH_LAPS, F.col("usual")), F.struct(*names))
-    return attach(own, usual, kind, "left").withColumn("norm", norm).select("session_id", "norm.*")
 
 
 def _deviation(name: str) -> Column:

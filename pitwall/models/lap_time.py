@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analysis.tyres import WET_FROM_MM, race_day_weather
 from pitwall.functions.labels import QUALIFYING, RACE
-from pitwall.models.linear import FIRST_HELD_OUT_SEASON, fit_score
+from pitwall.models.linear import FIRST_HELD_OUT_SEASON, fit_robust
 from pitwall.operators.ranking import medians
 from pitwall.operators.relational import attach
 from pitwall.reports.pace import timed_laps
@@ -17,8 +17,6 @@ from pitwall.warehouse.store import Warehouse
 
 # The lap time assumed when nothing at all is known.
 FALLBACK_LAP_MS = 90_000
-# Laps further from the benchmark than this, in logarithms, are stoppages and teach nothing.
-NORMAL_RANGE = 0.25
 
 _COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
 _FEATURES = (
@@ -36,13 +34,16 @@ _FEATURES = (
 
 
 def predict_lap_times(
-    warehouse: Warehouse, first_held_out: int = FIRST_HELD_OUT_SEASON
+    warehouse: Warehouse, first_held_out: int = FIRST_HELD_OUT_SEASON, huber_scale: float = 0.03
 ) -> DataFrame:
     """Give every timed race lap from the season `first_held_out` on its `predicted_ms`.
 
     Each race gets a benchmark time, which carries the circuit and the class of car. A ridge
     regression on the earlier seasons learns how far a lap lies from it, given the lap number, the
     tyres, the weather and the driver's own qualifying. No held-out race time plays any part.
+
+    Every earlier lap is trained on. Under Huber's loss, one that misses its fit by more than the
+    share `huber_scale` pulls no harder than one that misses by that much, so stoppages do no harm.
     """
     sessions = placed_sessions(warehouse).withColumn("held_out", F.col("season") >= first_held_out)
     bests = stage(_known_best_laps(warehouse, sessions))
@@ -56,14 +57,9 @@ def predict_lap_times(
         .join(stage(_with_benchmark(races, bests)), "session_id")
         .join(qualifying, ["race_id", "driver_id"], "left")
     )
-    training = laps.withColumn("label", F.expr("ln(lap_time_ms) - benchmark")).where(
-        f"NOT held_out AND abs(label) < {NORMAL_RANGE}"
-    )
-    score = fit_score(training, _FEATURES, "gaussian", ridge=1e-3)
-    if score is None:
-        offset = F.lit(0.0)
-    else:
-        offset = F.greatest(F.least(score, F.lit(NORMAL_RANGE)), F.lit(-NORMAL_RANGE))
+    label = F.expr("ln(greatest(lap_time_ms, 1)) - benchmark")
+    training = laps.where("NOT held_out").withColumn("label", label)
+    offset = fit_robust(training, _FEATURES, ridge=1e-3, scale=huber_scale)
     predicted = F.exp(F.col("benchmark") + offset).alias("predicted_ms")
     return laps.where("held_out").select("lap_id", "lap_time_ms", predicted)
 

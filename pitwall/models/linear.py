@@ -1,45 +1,79 @@
-"""Fitting Spark ML's linear models to features that are written as SQL expressions."""
+"""Fitting Spark ML's linear models to features that are written as SQL expressions.
+
+Every training row takes part. Features should vary on a scale of about 1, and a missing one counts
+as 0. A fitted model is a column expression, so scoring stays inside generated code.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.runtime.scratch import stage_measured
+from pitwall.runtime.scratch import scratch_scope, stage_measured
 
 # Models learn from the seasons before this one and are applied to the others.
 FIRST_HELD_OUT_SEASON = 2023
 
-# Rows whose features agree to within this much are trained on as one.
-_CELL_WIDTH = 0.5
 
+def fit_log_odds(training: DataFrame, features: Sequence[str], ridge: float) -> Column | None:
+    """Fit the log odds that `label` is 1. Without rows of both labels there are none."""
+    with scratch_scope(training.sparkSession):
+        rows, labels = _staged(training, features)
+        if not labels["differ"]:
+            return None
+        return _score(_values(features), _fit(rows, "binomial", ridge, F.lit(1.0)))
 
-def fit_score(
-    training: DataFrame, features: Sequence[str], family: str, ridge: float
-) -> Column | None:
-    """Fit the `label` of `training` and return the linear score, or None if no label differs.
 
-    `family` is 'gaussian' for least squares or 'binomial' for log odds. Features should vary on a
-    scale of about 1, and a missing one counts as 0.
+def fit_robust(
+    training: DataFrame, features: Sequence[str], ridge: float, scale: float, max_passes: int = 100
+) -> Column:
+    """Fit `label` under Huber's loss, which is linear in the residuals beyond `scale`.
 
-    One pass shrinks the rows to cells of alike features, each weighted by its rows, so the fit
-    itself costs the same for any amount of data. Scoring stays inside generated code.
+    Least squares is repeated with such rows weighted down, until a pass moves the fitted values by
+    under a twentieth of `scale`. Without any rows the fit is 0.
     """
-    values = [f"coalesce(CAST({feature} AS double), 0)" for feature in features]
-    cells = training.groupBy(*(F.expr(f"floor({value} / {_CELL_WIDTH})") for value in values)).agg(
-        F.expr(f"array({', '.join(f'avg({value})' for value in values)}) AS features"),
-        F.expr("avg(label) AS label"),
-        F.expr("double(count(*)) AS weight"),
-    )
-    cells, labels = stage_measured(
-        cells.select("features", "label", "weight"), F.expr("min(label) < max(label) AS differ")
+    with scratch_scope(training.sparkSession):
+        rows, labels = _staged(training, features)
+        if not labels["differ"]:
+            return F.lit(labels["mean"] or 0.0)
+        names = rows.columns[1:]
+        sizes = np.array([1.0, *(labels[name] for name in names)])
+        coefficients = _fit(rows, "gaussian", ridge, F.lit(1.0))
+        for _ in range(max_passes):
+            residual = F.abs(F.col("label") - _score(names, coefficients))
+            weight = scale / F.greatest(residual, F.lit(scale))
+            before, coefficients = coefficients, _fit(rows, "gaussian", ridge, weight)
+            if np.linalg.norm((coefficients - before) * sizes) < scale / 20:
+                return _score(_values(features), coefficients)
+    raise ArithmeticError(f"The robust fit did not settle in {max_passes} passes.")
+
+
+def _values(features: Sequence[str]) -> list[str]:
+    return [f"coalesce(CAST({feature} AS double), 0)" for feature in features]
+
+
+def _staged(training: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Stage the label and the features, and measure the typical size of each."""
+    named = {f"x{number}": value for number, value in enumerate(_values(features))}
+    return stage_measured(
+        training.selectExpr("label", *(f"{value} AS {name}" for name, value in named.items())),
+        F.expr("max(label) - min(label) > 1e-9 AS differ"),
+        F.expr("avg(label) AS mean"),
+        *(F.expr(f"sqrt(avg({name} * {name})) AS {name}") for name in named),
     )
-    if not labels["differ"]:
-        return None
+
+
+def _fit(rows: DataFrame, family: str, ridge: float, weight: Column) -> np.ndarray:
+    """Give the intercept, followed by the coefficients."""
+    vector = array_to_vector(F.array(*rows.columns[1:]))
     estimator = GeneralizedLinearRegression(family=family, regParam=ridge, weightCol="weight")
-    model = estimator.fit(cells.withColumn("features", array_to_vector("features")))
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight}D * {value}" for weight, value in zip(weights, values, strict=True))
-    return F.expr(" + ".join(terms)) + model.intercept
+    model = estimator.fit(rows.select("label", vector.alias("features"), weight.alias("weight")))
+    return np.append(model.intercept, model.coefficients.toArray())
+
+
+def _score(values: Sequence[str], coefficients: np.ndarray) -> Column:
+    terms = zip(coefficients.tolist(), ["1", *values], strict=True)
+    return F.expr(" + ".join(f"{coefficient}D * {value}" for coefficient, value in terms))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.models.linear import FIRST_HELD_OUT_SEASON, fit_score
+from pitwall.models.linear import FIRST_HELD_OUT_SEASON, fit_log_odds
 from pitwall.operators.relational import attach
 from pitwall.reports.standings import PODIUM_PLACES
 from pitwall.runtime.scratch import stage
@@ -37,7 +37,7 @@ def predict_podiums(warehouse: Warehouse, first_held_out: int = FIRST_HELD_OUT_S
     )
     is_training = F.col("season") < first_held_out
     training = described.where(is_training).withColumn("label", F.expr("double(on_podium)"))
-    log_odds = fit_score(training, _FEATURES, "binomial", ridge=0.02)
+    log_odds = fit_log_odds(training, _FEATURES, ridge=0.02)
     if log_odds is None:
         # With nothing to learn from, the odds are even just behind the last podium place.
         log_odds = F.expr(f"3 * ln(({PODIUM_PLACES} + 0.5D) / grid)")

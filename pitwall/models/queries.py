@@ -44,5 +44,5 @@ def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every timed lap against what is normal in its session."""
+    """Score every lap against what is normal in its session."""
     return anomalies.score_laps(Warehouse.open(spark, data_dir))

@@ -14,9 +14,6 @@ from pitwall.operators.ranking import cumulative_counts
 from pitwall.operators.relational import attach
 from pitwall.runtime.scratch import stage, stage_measured
 
-# A race with at most this many rivals is small enough to hold as one list.
-SMALL_FIELD = 64
-
 
 def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Fit Bradley-Terry strengths to who finished ahead of whom, to a relative `tolerance`.
@@ -26,22 +23,19 @@ def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     strength 1 keep the unbeaten finite and put all series on one scale.
     """
     entries = stage(_shares_won(results))
-    is_crowded = F.col("rivals") > SMALL_FIELD
     drivers, most = stage_measured(
-        entries.groupBy("driver_id").agg(
-            F.count("*").alias("race_count"), F.count_if(is_crowded).alias("crowds")
-        ),
-        F.max("crowds").alias("crowds"),
+        entries.groupBy("driver_id").agg(F.count("*").alias("race_count")),
+        F.max("race_count").alias("races"),
     )
 
-    def correct(log_strengths: DataFrame, extent: float) -> DataFrame:
-        rated = entries.join(log_strengths, "driver_id")
-        expected = _expect_in_small_fields(rated.where(~is_crowded))
-        if most["crowds"]:
-            # An error of e**-precision per duel stays far below the tolerance over a whole career.
-            precision = math.log(100 * most["crowds"] / tolerance)
-            crowds = _expect_in_crowds(rated.where(is_crowded), extent, precision)
-            expected = expected.unionByName(crowds)
+    def correct(log_strengths: DataFrame) -> DataFrame:
+        # Rounding the extent up lets the passes share their generated code.
+        largest = log_strengths.agg(F.max(F.abs("value"))).first()[0] or 0
+        extent = 3 * (math.floor(largest / 3) + 1)
+        # An error of e**-precision per duel, summed over a career and divided by the least
+        # curvature, stays far below the tolerance. Doubles carry no more than e**-35.
+        precision = min(math.log(100 * (most["races"] or 1) / tolerance) + extent, 35)
+        expected = _with_expected_share(entries.join(log_strengths, "driver_id"), extent, precision)
         careers = expected.groupBy("driver_id").agg(
             F.expr("1 / (1 + exp(-max(value))) AS against_rival"),
             F.expr("sum(share_won) + 1 AS won"),
@@ -75,7 +69,7 @@ def pace_factors(laps: DataFrame, tolerance: float = 0.0003) -> DataFrame:
     )
     drivers = stage(bests.groupBy("driver_id").agg(F.count("*").alias("session_count")))
 
-    def correct(driver_terms: DataFrame, _extent: float) -> DataFrame:
+    def correct(driver_terms: DataFrame) -> DataFrame:
         rest = bests.join(driver_terms, "driver_id").withColumn("rest", F.expr("log_time - value"))
         session_terms = rest.groupBy("session_id").agg(F.avg("rest").alias("session_term"))
         # The pull toward the field has curvature 1, so no error is larger than the largest slope.
@@ -104,18 +98,8 @@ def _shares_won(results: DataFrame) -> DataFrame:
     )
 
 
-def _expect_in_small_fields(entries: DataFrame) -> DataFrame:
-    """Add the share of their duels that entrants of log strength `value` should win."""
-    field = F.collect_list(F.exp("value")).over(Window.partitionBy("race_id"))
-    # The field includes the entrant, who draws with themselves.
-    winnings = "aggregate(field, -0.5D, (won, rival) -> won + strength / (strength + rival))"
-    return entries.withColumns({"field": field, "strength": F.exp("value")}).selectExpr(
-        *entries.columns, f"{winnings} / rivals AS expected_share"
-    )
-
-
-def _expect_in_crowds(entries: DataFrame, extent: float, precision: float) -> DataFrame:
-    """Add the same share in fields of any size, whose log strengths lie within `extent` of 0.
+def _with_expected_share(entries: DataFrame, extent: float, precision: float) -> DataFrame:
+    """Add the share of duels that each entrant should win. No log strength is beyond ±`extent`.
 
     The share against one rival is the logistic function of the difference d in log strength. To
     within e**-precision that equals its Fourier series 1/2 + d/P + sum(c sin(w d)), whose period P

@@ -13,7 +13,7 @@ _MEMORY = 8
 # A correction this many times longer than the shortest remembered one means the mix went astray.
 _SETBACK = 3.0
 
-Correction = Callable[[DataFrame, float], DataFrame]
+Correction = Callable[[DataFrame], DataFrame]
 
 
 def solve(
@@ -21,8 +21,8 @@ def solve(
 ) -> DataFrame:
     """Find a `value` for each of `keys`, starting from 0, at which no error exceeds `tolerance`.
 
-    `correct(values, extent)` gets the current guess and the size that its values are known to
-    reach. It returns, per key, the `step` that would improve the value and a bound on its `error`.
+    `correct` gets the current guess. It returns, per key, the `step` that would improve the value
+    and a bound on its `error`.
 
     Each guess mixes the last few corrected guesses so that their steps cancel (Walker and Ni,
     "Anderson Acceleration for Fixed-Point Iterations", 2011), which takes a fraction of the passes
@@ -31,24 +31,22 @@ def solve(
     key = keys.columns
     nothing = F.expr("CAST(array() AS array<double>)")
     state = keys.withColumns({"value": F.lit(0.0), "steps": nothing, "targets": nothing})
-    products, extent = np.empty((0, 0)), 0.0
+    products = np.empty((0, 0))
     remember = [
         f"slice(array_prepend(steps, step), 1, {_MEMORY}) AS steps",
         f"slice(array_prepend(targets, value + step), 1, {_MEMORY}) AS targets",
     ]
     measures = [
         F.expr("coalesce(max(error), 0) AS error"),
-        F.expr("max(abs(targets[0])) AS extent"),
         *(F.expr(f"sum(steps[0] * get(steps, {age})) AS product_{age}") for age in range(_MEMORY)),
     ]
     for _ in range(max_passes):
-        corrected = correct(state.select(*key, "value"), extent).join(state, key)
+        corrected = correct(state.select(*key, "value")).join(state, key)
         state, measured = stage_measured(
             corrected.selectExpr(*key, "value", "error", *remember), *measures
         )
         if measured["error"] <= tolerance:
             return state.select(*key, "value")
-        extent = measured["extent"]
         products = _with_latest(products, [measured[f"product_{age}"] for age in range(_MEMORY)])
         next_guess = _mix("targets", _cancelling_weights(products))
         state = state.drop("error").withColumn("value", next_guess)

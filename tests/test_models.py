@@ -62,6 +62,21 @@ def test_strengths_agree_with_a_fit_to_all_duels(spark, folder_of):
     assert dict(rows_of(rated, "driver_id", "strength")) == pytest.approx(expected, rel=0.005)
 
 
+@pytest.mark.parametrize(("field", "races"), [(2, 30), (1000, 2)])
+def test_strengths_are_as_exact_for_the_smallest_field_as_for_a_huge_one(
+    spark, folder_of, field, races
+):
+    entries = [(race, driver) for race in range(races) for driver in range(field)]
+    results = [(n, race, driver, 1, 1, driver + 1) for n, (race, driver) in enumerate(entries)]
+    rated = queries.driver_strength(spark, folder_of(race_results=results))
+    strength = np.array(rows_of(rated, "driver_id", "strength"))[:, 1]
+    wins, exact = 1 + races * np.arange(field)[::-1] / (field - 1), np.ones(field)
+    for _ in range(100 * races):
+        rivals = (1 / np.add.outer(exact, exact)).sum(axis=1) - 1 / (2 * exact)
+        exact = wins / (races / (field - 1) * rivals + 2 / (exact + 1))
+    assert strength == pytest.approx(exact, rel=0.005)
+
+
 def test_pace_factors_agree_with_dense_least_squares(spark, folder_of):
     rng = random.Random(2)
     sessions, drivers = 40, 30
@@ -131,6 +146,20 @@ def test_lap_predictions_beat_the_median_and_ignore_held_out_times(
     assert_same_rows(again, [(lap_id, guess) for lap_id, _, guess in predictions])
 
 
+@pytest.mark.parametrize("stoppages", [0, 250])
+def test_races_much_slower_than_qualifying_are_learned(spark, folder_of, stoppages):
+    times = [(1, 80_000), (3, 100_000), *[(2, 108_000)] * 2500, *[(4, 135_000)] * 2500]
+    times += [(2, 600_000)] * stoppages
+    data = folder_of(
+        lookup_names=[(1, "session_type", "Q"), (2, "session_type", "R")],
+        races=[(1, 1, 2022, 1), (2, 1, 2024, 1)],
+        race_sessions=[(1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 2, 2)],
+        lap_times=[(n, session, 1, 2 + n % 50, ms) for n, (session, ms) in enumerate(times)],
+    )
+    predicted = [ms for (ms,) in rows_of(queries.lap_time_model(spark, data), "predicted_ms")]
+    assert predicted == pytest.approx([135_000] * 2500, rel=0.005)
+
+
 def test_podium_chances_beat_the_base_rate_and_ignore_their_own_and_later_results(
     spark, sample_dir, sample_db, tmp_path
 ):
@@ -201,6 +230,8 @@ def test_planted_anomalies_are_found_and_ordinary_laps_are_not(spark, folder_of)
         (1006, 1, 1, None, 90_100),
         (1007, 99, 1, 1, 0),
         (1008, 1, 1, 1, None),
+        (1009, 1, 1, 1, None, 30_000, 30_000, 30_000),
+        (1010, 98, 1, 1, None, 30_000),
     ]
     data = folder_of(
         lookup_names=[(1, "session_type", "R")],
@@ -209,7 +240,7 @@ def test_planted_anomalies_are_found_and_ordinary_laps_are_not(spark, folder_of)
         lap_times=laps,
     )
     scored = rows_of(queries.lap_anomalies(spark, data), "lap_id", "finding", "anomaly_score")
-    assert len(scored) == len(laps) - 1
+    assert len(scored) == len(laps)
     assert all(math.isfinite(score) for _, _, score in scored)
     assert [(lap, finding) for lap, finding, _ in scored if finding] == [
         (1001, "slow_lap"),
@@ -217,4 +248,22 @@ def test_planted_anomalies_are_found_and_ordinary_laps_are_not(spark, folder_of)
         (1003, "sector_pattern"),
         (1004, "timing_fault"),
         (1005, "slow_lap"),
+        (1008, "untimed"),
+        (1009, "timing_fault"),
+        (1010, "untimed"),
     ]
+
+
+def test_short_sessions_score_alike_and_are_not_held_to_another_series(spark, folder_of):
+    sizes_and_times = [(200, 90_000), (11, 120_000), (12, 120_000), (11, 120_000)]
+    sessions = [(n, ms) for n, (size, ms) in enumerate(sizes_and_times) for _ in range(size)]
+    data = folder_of(
+        lookup_names=[(1, "session_type", "R")],
+        races=[(n, series, 2024, n, None, None, 7) for n, series in enumerate([1, 1, 1, 2])],
+        race_sessions=[(n, n, 1) for n in range(4)],
+        lap_times=[(lap, session, 1, lap, ms) for lap, (session, ms) in enumerate(sessions)],
+    )
+    scores = dict(rows_of(queries.lap_anomalies(spark, data), "session_id", "anomaly_score"))
+    assert scores[1] == pytest.approx(scores[2], rel=0.1)
+    assert scores[1] < 2
+    assert scores[3] == pytest.approx(0, abs=1e-6)

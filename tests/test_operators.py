@@ -139,7 +139,7 @@ def test_nearby_links_connect_what_all_pairs_would(spark):
 
 
 def test_a_solve_that_does_not_converge_fails(spark):
-    def never_right(values, _extent):
+    def never_right(values):
         return values.select("id", F.lit(1.0).alias("step"), F.lit(1.0).alias("error"))
 
     with pytest.raises(ArithmeticError):
