@@ -14,7 +14,6 @@ from pitwall.plans import budget, cursors
 from pitwall.runtime.concurrency import map_together, run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources.responses import Feeds
-from pitwall.warehouse.facts import clustered
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import PROGRESS_LOG, ROUND, Table
 
@@ -110,7 +109,7 @@ class FeedLoad(ABC):
 
     def write_facts(self, rows: DataFrame) -> int:
         """Append rows of the backlog to the fact table, and return their number."""
-        return self.warehouse.insert(self.table, clustered(self.table, rows))
+        return self.warehouse.insert(self.table, rows)
 
     def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
         """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""

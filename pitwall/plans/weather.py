@@ -95,7 +95,7 @@ class WeatherLoad(FeedLoad):
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
-        return facts_of(self.warehouse, RACE_WEATHER, races.select("race_id"))
+        return facts_of(self.warehouse, RACE_WEATHER, races.select("race_id", *ROUND))
 
     def _round_states(self) -> DataFrame:
         return self.targets.selectExpr(*ROUND, "true AS took_place", "string(NULL) AS event")

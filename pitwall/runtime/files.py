@@ -15,10 +15,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def count_entries(spark: SparkSession, path: str) -> int:
-    """Count what a folder holds, apart from markers and unfinished writes. A file counts itself."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """List what lies directly in a folder, which may be missing. A file lists itself."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return 0
-    visible = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[!_.]*")
-    return len(file_system.listStatus(location, visible))
+        return []
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = utilities.stat2Paths(file_system.listStatus(location))
+    # One call fetches all the names, where iterating would make one for each.
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in listed.splitlines()]
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Count the paths that match a glob."""
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)

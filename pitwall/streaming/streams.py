@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.runtime import files
 from pitwall.runtime.scratch import new_folder
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import Table
@@ -28,8 +29,8 @@ def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
     folder = new_folder(spark, "replay")
     dealt = warehouse.read(table).withColumn("hand", F.monotonically_increasing_id() % batches)
     dealt.write.partitionBy("hand").parquet(folder)
-    written = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return watch(spark, folder, table, math.ceil(len(written) / batches))
+    written = files.count_matches(spark, f"{folder}/hand=*/*.parquet")
+    return watch(spark, folder, table, math.ceil(written / batches))
 
 
 def start(

@@ -21,12 +21,12 @@ def clustered(table: Table, facts: DataFrame) -> DataFrame:
 def facts_of(warehouse: Warehouse, table: Table, parents: DataFrame) -> DataFrame:
     """Read the facts of a few races or sessions, each beside its row in `parents`.
 
-    Ids rise from load to load, so the bound on them skips the files of older loads. Staging gives
-    the parents a true size, so that the table is not shuffled when they are few.
+    The parents' `series_id` and `season` decide which partitions are opened. Staging gives the
+    parents a true size, so that the facts are not shuffled when the parents are few.
     """
     key = [name for name in table.natural_key if name in parents.columns]
-    parents, ids = stage_measured(parents, F.min(key[0]).alias("lowest"))
-    return warehouse.read(table).where(F.col(key[0]) >= F.lit(ids["lowest"])).join(parents, key)
+    parents, found = stage_measured(parents, F.expr(f"collect_set({table.partition}) AS wanted"))
+    return warehouse.read(table, found["wanted"]).join(parents, key)
 
 
 def facts_since(warehouse: Warehouse, table: Table, last_id: int) -> DataFrame:

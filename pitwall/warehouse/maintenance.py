@@ -14,7 +14,7 @@ def normalize(source: Warehouse, target: Warehouse) -> list[Table]:
     A table that `target` already has is kept as it is.
     """
     names = source.read(LOOKUP_NAMES).withColumnRenamed("name_id", "id")
-    contents = {table: source.read(table) for table in STORED_TABLES if table is not LOOKUP_NAMES}
+    contents = {one: source.arranged(one) for one in STORED_TABLES if one is not LOOKUP_NAMES}
     contents |= {table: names.where(F.col("kind") == kind) for kind, table in DICTIONARIES.items()}
     missing = [table for table in contents if not target.has(table)]
     map_together(target.spark, lambda table: target.append(table, contents[table]), missing)
@@ -28,7 +28,7 @@ def migrate(source: Warehouse, target: Warehouse, table: Table) -> None:
     already has the table, it was migrated before and is left alone.
     """
     if not target.has(table):
-        target.append(table, source.read(table))
+        target.append(table, source.arranged(table))
 
 
 def first_copies(laps: DataFrame) -> DataFrame:

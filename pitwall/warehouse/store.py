@@ -1,31 +1,52 @@
 """Reading and writing a folder of Parquet tables."""
 
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.relational import first_per_key
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import map_together
 from pitwall.runtime.scratch import new_folder
-from pitwall.warehouse.tables import STORED_TABLES, Table
+from pitwall.warehouse.tables import RACE_SESSIONS, RACES, STORED_TABLES, Table
 
 # `monotonically_increasing_id` gives each task a block of this many numbers.
 _ID_BLOCK = 2**33
+# A log of revisions is folded whenever it has grown by this many.
+FOLD_EVERY = 8
+
+_BEGUN, _WRITTEN = "_begun-", "_written-"
+_PART, _UNPLACED = "part", "unplaced"
 
 
 @dataclass
 class _Version:
-    """What is known about a table for as long as it has this many files and revisions."""
+    """What is known about a table for as long as its folder and its log hold the same."""
 
-    files: int
+    names: frozenset[str]
     revisions: int
     rows: DataFrame | None = field(default=None, compare=False)
     highest_id: int | None = field(default=None, compare=False)
 
+    @property
+    def contents(self) -> list[str]:
+        """The table's files and partitions."""
+        return [name for name in self.names if not name.startswith(("_", "."))]
+
+    @property
+    def stamp(self) -> int:
+        """A number that rises whenever a write begins or a file is put into the folder."""
+        return len(self.contents) + sum(name.startswith(_BEGUN) for name in self.names)
+
+    @property
+    def receipts(self) -> dict[int, int]:
+        """The highest id after each finished write, by the stamp that it left."""
+        noted = (name.split("-")[1:] for name in self.names if name.startswith(_WRITTEN))
+        return {int(stamp): int(highest) for stamp, highest in noted}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,6 +56,10 @@ class Warehouse:
     rows go to a log beside it, `<name>.revisions`, which `read` applies. So a failed write loses
     nothing, and a DataFrame keeps showing the table as it was when it was read. `copy_to` folds
     the logs in. A table must have one writer at a time.
+
+    Facts are written in partitions by season and series, so that a load opens only those of its
+    pending rounds. Each write also leaves a receipt with the highest id, so that the next one need
+    not search for it. Files that others put straight into a table's folder are always read.
     """
 
     spark: SparkSession
@@ -55,21 +80,29 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Say whether a table was ever written, if only empty."""
-        return self._version(table).files > 0
+        version = self._version(table)
+        return bool(version.contents or version.receipts)
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read a table with its declared schema. One that was never written is empty.
 
-    def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared schema. One that was never written is empty."""
+        Given `partitions`, the others are not even listed. Some of their rows may still appear.
+        """
         version = self._version(table)
-        if version.rows is None:
-            version.rows = self._revised(table, version)
+        if partitions is not None:
+            rows = self._revised(table, version, self._partitions(table, version, partitions))
+        elif (rows := version.rows) is None:
+            rows = version.rows = self._revised(table, version, self._appended(table, version))
         if table.name in self.id_limits:
-            return version.rows.where(f"{table.id} <= {self.id_limits[table.name]}")
-        return version.rows
+            return rows.where(f"{table.id} <= {self.id_limits[table.name]}")
+        return rows
 
     def highest_id(self, table: Table) -> int:
         """Give the highest id so far, deleted rows included. Every later row gets a higher one."""
         version = self._version(table)
-        if version.highest_id is None and version.files:
+        if version.highest_id is None:
+            version.highest_id = version.receipts.get(version.stamp)
+        if version.highest_id is None and version.contents:
             version.highest_id = self._appended(table, version).agg(F.max(table.id)).first()[0]
         return max(version.highest_id or 0, 0)
 
@@ -91,7 +124,7 @@ class Warehouse:
         copy = Warehouse(self.spark, root)
         if any(map(copy.has, tables)):
             raise FileExistsError(root)
-        map_together(self.spark, lambda table: copy.append(table, self.read(table)), tables)
+        map_together(self.spark, lambda one: copy.append(one, self.arranged(one)), tables)
         return copy
 
     def working_copy(self, tables: Sequence[Table] = STORED_TABLES) -> "Warehouse":
@@ -103,16 +136,34 @@ class Warehouse:
         key = list(table.natural_key)
         return rows.join(self.read(table).selectExpr(*key), key, "left_anti")
 
+    def arranged(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+        """Lay out rows, by default the stored ones, by partition and natural key for writing.
+
+        Reports can then total a race or session before any shuffle. Rebalancing splits a large
+        partition over several files. Facts without a known race go to a partition of their own.
+        """
+        rows = self.read(table) if rows is None else rows
+        if table.partition is None or _PART in rows.columns:
+            return rows
+        if table.parents and "season" not in rows.columns:
+            rows = rows.join(self._places(table), table.natural_key[0], "left")
+        placed = rows.withColumn(_PART, F.expr(f"coalesce({table.partition}, '{_UNPLACED}')"))
+        return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.natural_key)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows and return how many there were."""
         highest = f"greatest(max({table.id}), {self.highest_id(table)})" if table.numbered else "0"
-        written = Observation()
-        measured = rows.selectExpr(*table.columns).observe(
-            written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest")
+        folder, parts, written = self.location(table), [_PART] * bool(table.partition), Observation()
+        measured = (
+            self.arranged(table, rows)
+            .selectExpr(*table.columns, *parts)
+            .observe(written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest"))
         )
-        _appending(measured).parquet(self.location(table))
-        self._version(table).highest_id = written.get["highest"]
-        return written.get["rows"]
+        files.touch(self.spark, f"{folder}/{_BEGUN}{secrets.token_hex(8)}")
+        _appending(measured).partitionBy(*parts).parquet(folder)
+        found = written.get
+        files.touch(self.spark, f"{folder}/{_WRITTEN}{self._version(table).stamp}-{found['highest']}")
+        return found["rows"]
 
     def append_absent(self, table: Table, rows: DataFrame) -> int:
         """Add the complete rows that are not stored yet, so that a retry repeats none."""
@@ -126,7 +177,7 @@ class Warehouse:
         consecutive. They are fixed only by the write: read them back from the table.
         """
         first_id = (self.highest_id(table) // _ID_BLOCK + 1) * _ID_BLOCK
-        ordered = rows.orderBy(*order) if order else rows
+        ordered = rows.orderBy(*order) if order else self.arranged(table, rows)
         new_id = F.expr(f"{first_id}L + monotonically_increasing_id()")
         return self.append(table, ordered.withColumn(table.id, new_id))
 
@@ -138,42 +189,85 @@ class Warehouse:
         """Withdraw stored rows."""
         self._revise(table, rows, deleted=True)
 
+    def _places(self, facts: Table) -> DataFrame:
+        """Give the series and season of each race or session that facts can belong to."""
+        parent, races = facts.natural_key[0], self.read(RACES)
+        if facts.parents[parent] is RACE_SESSIONS:
+            races = self.read(RACE_SESSIONS).join(races, "race_id")
+        return races.groupBy(parent).agg(*(F.min(x).alias(x) for x in ("series_id", "season")))
+
     def _log_location(self, table: Table) -> str:
         return f"{self.root}/{table.name}.revisions"
 
+    def _fold_location(self, table: Table) -> str:
+        return f"{self.root}/{table.name}.folded"
+
     def _version(self, table: Table) -> _Version:
-        paths = (self.location(table), self._log_location(table))
-        found = _Version(*(files.count_entries(self.spark, path) for path in paths))
+        logged = files.names(self.spark, self._log_location(table))
+        revisions = sum(name.startswith("revision=") for name in logged)
+        found = _Version(frozenset(files.names(self.spark, self.location(table))), revisions)
         version = self._versions.get(table)
         if version != found:
             version = self._versions[table] = found
         return version
 
-    def _scan(self, path: str, schema: str, version: int) -> DataFrame:
+    def _reader(self, schema: str, stamp: int) -> DataFrameReader:
         # Spark takes two scans of one path for the same unless their options differ, and would
         # answer a plan that compares a table with its earlier self from only one of them.
-        return self.spark.read.schema(schema).option("snapshot", version).parquet(path)
+        return self.spark.read.schema(schema).option("snapshot", stamp)
 
-    def _appended(self, table: Table, version: _Version) -> DataFrame:
-        if version.files:
-            return self._scan(self.location(table), table.schema, version.files)
+    def _scan(self, table: Table, version: _Version, paths: list[str]) -> DataFrame:
+        if paths:
+            reader = self._reader(table.schema, version.stamp).option("recursiveFileLookup", True)
+            return reader.parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _revised(self, table: Table, version: _Version) -> DataFrame:
-        rows = self._appended(table, version)
+    def _appended(self, table: Table, version: _Version) -> DataFrame:
+        return self._scan(table, version, [self.location(table)] if version.contents else [])
+
+    def _partitions(self, table: Table, version: _Version, wanted: Collection[str]) -> DataFrame:
+        others = {name for name in version.contents if name.startswith(f"{_PART}=")}
+        others -= {f"{_PART}={name}" for name in (*wanted, _UNPLACED)}
+        if not others:
+            return self._appended(table, version)
+        chosen = sorted(set(version.contents) - others)
+        return self._scan(table, version, [f"{self.location(table)}/{name}" for name in chosen])
+
+    def _revised(self, table: Table, version: _Version, rows: DataFrame) -> DataFrame:
         if not version.revisions:
             return rows
-        log_schema = f"{table.schema}, deleted boolean, revision bigint"
-        log = self._scan(self._log_location(table), log_schema, version.revisions)
+        log = self._log(table, version.revisions)
         latest = first_per_key(log, table.key, [F.desc("revision")]).where("NOT deleted")
         untouched = rows.join(log.selectExpr(*table.key), table.key, "left_anti")
         return latest.selectExpr(*table.columns).unionByName(untouched)
 
+    def _last_fold(self, table: Table) -> int:
+        """Give the revision up to which the log was last folded completely."""
+        folder = self._fold_location(table)
+        numbers = sorted(map(int, files.names(self.spark, folder)), reverse=True)
+        return next((n for n in numbers if files.exists(self.spark, f"{folder}/{n}/_whole")), 0)
+
+    def _log(self, table: Table, revisions: int) -> DataFrame:
+        """Read the last fold and the revisions since."""
+        schema = f"{table.schema}, deleted boolean, revision bigint"
+        folder, folded = self._log_location(table), self._last_fold(table)
+        parts = []
+        if folded:
+            parts += [self._reader(schema, 0).parquet(f"{self._fold_location(table)}/{folded}")]
+        if later := [f"{folder}/revision={n + 1}" for n in range(folded, revisions)]:
+            parts += [self._reader(schema, revisions).option("basePath", folder).parquet(*later)]
+        return union_all(parts)
+
     def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
         number = self._version(table).revisions + 1
         entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{number} AS revision")
         _appending(entries).partitionBy("revision").parquet(self._log_location(table))
+        if self._version(table).revisions == number >= self._last_fold(table) + FOLD_EVERY:
+            folder = f"{self._fold_location(table)}/{number}"
+            latest = first_per_key(self._log(table, number), table.key, [F.desc("revision")])
+            latest.write.parquet(folder)
+            files.touch(self.spark, f"{folder}/_whole")
 
 
 def _appending(rows: DataFrame) -> DataFrameWriter:

@@ -6,12 +6,17 @@ from dataclasses import dataclass, field
 # A round of a championship, and so the natural key of a race.
 ROUND = ("series_id", "season", "round")
 
+# Loads want the latest season of most series, and every season of the few that lag behind.
+BY_SERIES = "string(pmod(series_id, 8))"
+BY_SEASON_AND_SERIES = f"concat(season, '_', {BY_SERIES})"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, typed columns, natural key, and the table that each id column points to.
 
-    The first column is a surrogate id, unless `numbered` is false.
+    The first column is a surrogate id, unless `numbered` is false. `partition` is an expression
+    that names the subfolder of a row; for facts it may use the columns of their race.
     """
 
     name: str
@@ -20,6 +25,7 @@ class Table:
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     also_required: tuple[str, ...] = ()
     numbered: bool = True
+    partition: str | None = None
 
     @property
     def id(self) -> str:
@@ -144,6 +150,7 @@ RACE_RESULTS = Table(
         "status_id": LOOKUP_NAMES,
     },
     also_required=("constructor_id",),
+    partition=BY_SEASON_AND_SERIES,
 )
 RACE_SESSIONS = Table(
     "race_sessions",
@@ -174,6 +181,7 @@ LAP_TIMES = Table(
     },
     natural_key=("session_id", "driver_id", "lap_number"),
     parents={"session_id": RACE_SESSIONS, "driver_id": DRIVERS, "compound_id": LOOKUP_NAMES},
+    partition=BY_SEASON_AND_SERIES,
 )
 RACE_WEATHER = Table(
     "race_weather",
@@ -188,6 +196,7 @@ RACE_WEATHER = Table(
     },
     natural_key=("race_id", "obs_time"),
     parents={"race_id": RACES},
+    partition=BY_SEASON_AND_SERIES,
 )
 
 STORED_TABLES = (

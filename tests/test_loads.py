@@ -1,5 +1,7 @@
 """The incremental loads: cursors, caps, retries and recovery."""
 
+from pathlib import Path
+
 import pytest
 
 from pitwall.plans import cursors
@@ -99,6 +101,33 @@ def test_loading_a_later_season_alone_does_not_strand_an_earlier_one(spark, fold
     assert cursor_of(Warehouse(spark, data)) == [(2024, 1, None)]
 
 
+def test_a_load_opens_only_the_partitions_of_pending_rounds(spark, folder_of, tmp_path):
+    places = list(enumerate((series, year) for series in (1, 2, 3) for year in (2022, 2023, 2024)))
+    data = folder_of(
+        progress_log=[(1, 1, "results", 2023, 1), (2, 2, "results", 2024, 1)],
+        drivers=[(series, series, "ann") for series in (1, 2, 3)],
+        races=[(n, series, year, 1) for n, (series, year) in places],
+        race_results=[(n, n, series, 1) for n, (series, _) in places],
+        feed_responses=[
+            response
+            for _, (series, year) in places
+            for response in (
+                landed.calendar(race(1, season=year), season=year, series=series),
+                landed.results(1, car("ann"), car("bob"), season=year, series=series),
+            )
+        ],
+    )
+    root = Warehouse(spark, data).copy_to(str(tmp_path / "copy"), ResultsLoad.tables).root
+    pending = {"part=2024_1", "part=2022_3", "part=2023_3", "part=2024_3"}
+    stored = list(Path(root).glob("race_results.parquet/*/*.parquet"))
+    assert len(stored) == 9
+    for path in stored:
+        if path.parent.name not in pending:
+            # Deliberately corrupted for the test, so that opening the file fails.
+            path.write_bytes(b"unreadable")
+    assert ResultsLoad(Warehouse(spark, root), Feeds.open(spark, data)).run() == len(pending)
+
+
 def test_repeated_keys_in_the_dimensions_do_not_multiply_results(spark, folder_of, run):
     data = folder_of(
         lookup_names=[(1, "status", "Finished"), (2, "status", "Finished")],

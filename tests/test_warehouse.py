@@ -5,7 +5,7 @@ import pytest
 
 from pitwall.quality.queries import audit_constraints
 from pitwall.warehouse import maintenance, queries
-from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.store import FOLD_EVERY, Warehouse
 from pitwall.warehouse.tables import CIRCUITS, LAP_TIMES, LOOKUP_NAMES
 from tests.support import frame, land, rows_of
 
@@ -72,6 +72,27 @@ def test_the_last_revision_of_a_row_counts_and_a_copy_folds_them_in(spark, wareh
         warehouse.copy_to(copy.root, [CIRCUITS])
 
 
+def test_a_long_log_is_read_from_its_last_fold(spark, warehouse):
+    warehouse.delete(CIRCUITS, circuits(spark, (2**40, "Oval")))
+    for step in range(2 * FOLD_EVERY):
+        warehouse.upsert(CIRCUITS, circuits(spark, (1 + step % 2, f"Layout {step}")).coalesce(1))
+    stored = Warehouse(spark, warehouse.root).read(CIRCUITS)
+    last = 2 * FOLD_EVERY - 1
+    assert rows_of(stored, "circuit_name") == [(f"Layout {last - 1}",), (f"Layout {last}",)]
+    assert len(stored.inputFiles()) == 3
+
+
+def test_the_highest_id_comes_from_a_receipt_unless_files_were_added_since(
+    spark, warehouse, monkeypatch
+):
+    warehouse.append(CIRCUITS, circuits(spark, (2**41, "New")))
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "_scan")
+        assert Warehouse(spark, warehouse.root).highest_id(CIRCUITS) == 2**41
+    land(warehouse.location(CIRCUITS), CIRCUITS, [(2**42, "Foreign")])
+    assert warehouse.highest_id(CIRCUITS) == 2**42
+
+
 def test_one_plan_can_compare_a_table_with_its_earlier_self(spark, warehouse):
     before = warehouse.read(CIRCUITS).selectExpr("count(*)")
     warehouse.insert(CIRCUITS, circuits(spark, (None, "New")))
