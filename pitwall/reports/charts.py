@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pitwall.functions.labels import RACE, axis_label, movement_band, value_label
 from pitwall.operators.ranking import with_row_number
 from pitwall.operators.relational import attach, first_per_key
-from pitwall.reports.pace import timed_laps
-from pitwall.runtime.scratch import stage
+from pitwall.reports.pace import lap_totals
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import placed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import DRIVERS, RACES, ROUND
+from pitwall.warehouse.tables import DRIVERS, LAP_TIMES, RACES, ROUND
 
 # The number of bars that the chart of movers aims at. Each direction gets just over half of them.
 TOP_MOVERS = 15
@@ -20,9 +20,9 @@ TOP_MOVERS = 15
 _RESULT_ORDER = ("season", "round", "position", "driver_id")
 
 
-def compound_share(warehouse: Warehouse) -> DataFrame:
+def compound_share(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
     """Give each compound's percentage of all timed laps, and its rank by use."""
-    counts = timed_laps(warehouse).groupBy("compound_id").agg(F.count("*").alias("lap_count"))
+    counts = lap_totals(warehouse, ["compound_id"], totals).withColumnRenamed("laps", "lap_count")
     # These windows see one row per compound in the dictionary.
     by_use = Window.orderBy(F.desc("lap_count"), "compound_id")
     everything = by_use.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -135,15 +135,25 @@ def chosen_drivers(
     )
 
 
-def lap_progression(warehouse: Warehouse, selection: DataFrame) -> DataFrame:
-    """Give the timed race laps of the rounds and driver codes in `selection`."""
+def lap_progression(
+    warehouse: Warehouse, selection: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """Give the timed race laps of the rounds and driver codes in `selection`.
+
+    The codes are first resolved among each session's own drivers, so only their laps are fetched.
+    """
     sessions = placed_sessions(warehouse).where(F.col("session_type") == RACE)
     codes = selection.groupBy(*ROUND).agg(F.collect_set("driver_code").alias("codes"))
-    return (
-        timed_laps(warehouse)
-        .join(stage(sessions.select("session_id", *ROUND).join(codes, list(ROUND))), "session_id")
+    entrants = (
+        lap_totals(warehouse, ["session_id", "driver_id"], totals)
+        .join(sessions.select("session_id", *ROUND).join(codes, list(ROUND)), "session_id")
         .join(warehouse.read(DRIVERS).select("driver_id", "code"), "driver_id")
         .where("array_contains(codes, code)")
+        .select("session_id", "driver_id", *ROUND, "code")
+    )
+    return (
+        facts_of(warehouse, LAP_TIMES, entrants)
+        .where("lap_time_ms IS NOT NULL")
         .selectExpr(
             "lap_id",
             *ROUND,

@@ -22,6 +22,7 @@ REPORTS: Mapping[str, Callable[[Warehouse], DataFrame]] = {
     "constructor_standings": standings.constructor_standings,
 }
 CHARTED_REPORTS = ("avg_lap_times", "grid_vs_finish", "temp_vs_lap")
+_LAP_REPORTS = ("avg_lap_times", "tyre_performance", "temp_vs_lap")
 
 # RFC 4180 quoting with all white space kept. A fixed line ending stops the reader from rewriting
 # the line breaks inside quoted fields.
@@ -37,20 +38,29 @@ _NEVER_TEXT = chr(0xFFFF)
 
 
 def publish(warehouse: Warehouse, output_dir: str, with_charts: bool = True) -> None:
-    """Replace the reports in `output_dir`/reports, and the chart tables in `output_dir`/charts."""
+    """Replace the reports in `output_dir`/reports, and the chart tables in `output_dir`/charts.
+
+    The laps are read twice: all of them to be totalled, and a few for the chart of single laps.
+    """
     with scratch_scope(warehouse.spark):
-        reports = compute_reports(warehouse)
+        reports, totals = compute_reports(warehouse)
         exports = [partial(write_reports, warehouse, reports, f"{output_dir}/reports")]
         if with_charts:
-            exports.append(partial(write_charts, warehouse, reports, f"{output_dir}/charts"))
+            exports += [partial(write_charts, warehouse, reports, totals, f"{output_dir}/charts")]
         run_together(warehouse.spark, *exports)
 
 
-def compute_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
-    """Stage the named reports, so that sorting and charting them does not rescan the facts."""
-    return dict(
-        map_together(warehouse.spark, lambda name: (name, stage(REPORTS[name](warehouse))), names)
-    )
+def compute_reports(
+    warehouse: Warehouse, names: Iterable[str] = REPORTS
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Stage the named reports and the lap totals, so that nothing after them rescans the facts."""
+    totals = stage(pace.lap_totals(warehouse))
+
+    def compute(name: str) -> tuple[str, DataFrame]:
+        sources = (warehouse, totals) if name in _LAP_REPORTS else (warehouse,)
+        return name, stage(REPORTS[name](*sources))
+
+    return dict(map_together(warehouse.spark, compute, names)), totals
 
 
 def write_reports(
@@ -78,7 +88,7 @@ def write_reports(
 
 
 def write_charts(
-    warehouse: Warehouse, reports: Mapping[str, DataFrame], folder: str
+    warehouse: Warehouse, reports: Mapping[str, DataFrame], totals: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
     """Write everything that the five charts show, and return the tables as they read back."""
     lap_times, movements, points = (reports[name] for name in CHARTED_REPORTS)
@@ -86,9 +96,9 @@ def write_charts(
     builders = {
         "pace_ranking": lambda: charts.pace_ranking(lap_times),
         "temp_vs_lap": lambda: temperature.with_fits(warehouse, points),
-        "compound_share": lambda: charts.compound_share(warehouse),
+        "compound_share": lambda: charts.compound_share(warehouse, totals),
         "top_movers": lambda: charts.with_movement_texts(charts.top_movers(movements)),
-        "lap_progression": lambda: charts.lap_progression(warehouse, pairs),
+        "lap_progression": lambda: charts.lap_progression(warehouse, pairs, totals),
     }
 
     def export(name: str) -> tuple[str, DataFrame]:

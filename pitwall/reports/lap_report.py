@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pitwall.reports.pace import avg_lap_times, timed_laps
+from pitwall.reports.pace import as_totals, avg_lap_times, timed_laps
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import LAP_REPORT, LAP_TIMES, RACE_SESSIONS, RACES, ROUND
@@ -25,5 +25,5 @@ def merge_laps_after(warehouse: Warehouse, last_lap_id: int) -> None:
     entries = gained.select("session_id", "driver_id").distinct().join(sessions, "session_id")
     placed = sessions.join(warehouse.read(RACES).select("race_id", *ROUND), "race_id")
     affected = entries.select("race_id", "driver_id").distinct().join(placed, "race_id")
-    laps = facts_of(warehouse, LAP_TIMES, affected).where("lap_time_ms IS NOT NULL")
-    warehouse.upsert(LAP_REPORT, avg_lap_times(warehouse, laps))
+    totals = as_totals(facts_of(warehouse, LAP_TIMES, affected))
+    warehouse.upsert(LAP_REPORT, avg_lap_times(warehouse, totals))

@@ -1,5 +1,7 @@
 """Lap time reports. Every timed lap counts, repeated and very slow ones included."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,45 @@ from pitwall.warehouse.lookups import typed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DRIVERS, LAP_REPORT, LAP_TIMES, RACES
 
+# The finest key that any report needs.
+_GRAIN = ("session_id", "driver_id", "compound_id")
+
 
 def timed_laps(warehouse: Warehouse) -> DataFrame:
     """Read the laps that have a time."""
     return warehouse.read(LAP_TIMES).where("lap_time_ms IS NOT NULL")
 
 
-def avg_lap_times(warehouse: Warehouse, laps: DataFrame | None = None) -> DataFrame:
+def as_totals(laps: DataFrame) -> DataFrame:
+    """Restate each timed lap as a total of one. Every lap report is made from such totals."""
+    return laps.where("lap_time_ms IS NOT NULL").selectExpr(
+        *_GRAIN,
+        "double(lap_time_ms) AS total",
+        "1L AS laps",
+        "lap_time_ms AS fastest",
+        "lap_time_ms AS slowest",
+    )
+
+
+def lap_totals(
+    warehouse: Warehouse, key: Sequence[str] = _GRAIN, totals: DataFrame | None = None
+) -> DataFrame:
+    """Merge finer `totals`, by default all stored laps, per `key`, so that no join moves laps."""
+    totals = as_totals(warehouse.read(LAP_TIMES)) if totals is None else totals
+    return totals.groupBy(*key).agg(
+        F.sum("total").alias("total"),
+        F.sum("laps").alias("laps"),
+        F.min("fastest").alias("fastest"),
+        F.max("slowest").alias("slowest"),
+    )
+
+
+def avg_lap_times(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
     """Give each driver's mean, fastest and slowest lap per race, over all its sessions.
 
-    `laps` are the timed laps to report on, all of them by default.
+    `totals` stand for the laps to report on, all of them by default.
     """
-    per_session = _totals(timed_laps(warehouse) if laps is None else laps, "session_id")
+    per_session = lap_totals(warehouse, ["session_id", "driver_id"], totals)
     drivers = warehouse.read(DRIVERS).selectExpr(
         "driver_id", "code AS driver_code", "forename", "surname"
     )
@@ -30,9 +59,9 @@ def avg_lap_times(warehouse: Warehouse, laps: DataFrame | None = None) -> DataFr
     return with_name(per_race, warehouse, "race_name").select(*LAP_REPORT.columns)
 
 
-def tyre_performance(warehouse: Warehouse) -> DataFrame:
+def tyre_performance(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
     """Give each compound's mean, fastest and slowest lap, and how many drivers used it."""
-    per_compound = _pace(_totals(timed_laps(warehouse), "compound_id"), "compound_id")
+    per_compound = _pace(lap_totals(warehouse, ["compound_id", "driver_id"], totals), "compound_id")
     return with_name(per_compound, warehouse, "compound", "inner").selectExpr(
         "compound_id",
         "compound",
@@ -47,16 +76,6 @@ def tyre_performance(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _totals(laps: DataFrame, per: str) -> DataFrame:
-    """Shrink each driver's laps to totals that can be merged, so that no join moves single laps."""
-    return laps.groupBy(per, "driver_id").agg(
-        F.expr("sum(CAST(lap_time_ms AS double)) AS total"),
-        F.expr("count(*) AS laps"),
-        F.expr("min(lap_time_ms) AS fastest"),
-        F.expr("max(lap_time_ms) AS slowest"),
-    )
-
-
 def _pace(totals: DataFrame, *key: str) -> DataFrame:
     """Merge totals into the reports' figures, and count the `parts` that were merged."""
     merged = totals.groupBy(*key).agg(

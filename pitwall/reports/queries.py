@@ -112,14 +112,16 @@ def lap_progression(
         raise ValueError("Give both the race and the driver codes, or neither.")
     warehouse = Warehouse.open(spark, data_dir)
     if race is None:
-        return charts.lap_progression(warehouse, fastest_pair(spark, data_dir))
+        totals = stage(pace.lap_totals(warehouse, ["session_id", "driver_id"]))
+        pairs = charts.fastest_pair(pace.avg_lap_times(warehouse, totals))
+        return charts.lap_progression(warehouse, pairs, totals)
     return charts.lap_progression(warehouse, charts.chosen_drivers(warehouse, race, codes))
 
 
 def export_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the six reports as CSV, and describe every column as it reads back."""
     warehouse = Warehouse.open(spark, data_dir)
-    reports = exports.compute_reports(warehouse)
+    reports, _ = exports.compute_reports(warehouse)
     written = exports.write_reports(warehouse, reports, folder or new_folder(spark, "reports"))
     return union_all(_describe_columns(name, written[name]) for name in reports)
 
@@ -127,8 +129,8 @@ def export_reports(spark: SparkSession, data_dir: str, folder: str | None = None
 def export_chart_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the five chart tables, and give the size and range of each as it reads back."""
     warehouse = Warehouse.open(spark, data_dir)
-    reports = exports.compute_reports(warehouse, exports.CHARTED_REPORTS)
-    written = exports.write_charts(warehouse, reports, folder or new_folder(spark, "charts"))
+    staged = exports.compute_reports(warehouse, exports.CHARTED_REPORTS)
+    written = exports.write_charts(warehouse, *staged, folder or new_folder(spark, "charts"))
     return union_all(
         written[chart]
         .selectExpr(f"CAST({value} AS double) AS value")

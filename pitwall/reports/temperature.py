@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pitwall.functions.labels import QUALIFYING, RACE
 from pitwall.functions.statistics import correlation, fitted_line, steady_mean
 from pitwall.operators.relational import attach
-from pitwall.reports.pace import timed_laps
+from pitwall.reports.pace import lap_totals, timed_laps
 from pitwall.warehouse.lookups import typed_sessions, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import RACE_SESSIONS, RACE_WEATHER, RACES
 
 
-def temp_vs_lap(warehouse: Warehouse) -> DataFrame:
+def temp_vs_lap(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
     """Set each race's mean air temperature beside its mean race and qualifying lap time.
 
     `lap_count` is the number of pairs of an hour and a lap that the two means stand for. Each side
@@ -25,9 +25,7 @@ def temp_vs_lap(warehouse: Warehouse) -> DataFrame:
         .agg(steady_mean("temperature_c").alias("avg_temperature_c"), F.count("*").alias("hours"))
     )
     laps = (
-        timed_laps(warehouse)
-        .groupBy("session_id")
-        .agg(F.expr("sum(CAST(lap_time_ms AS double)) AS total"), F.count("*").alias("laps"))
+        lap_totals(warehouse, ["session_id"], totals)
         .join(typed_sessions(warehouse), "session_id")
         .where(F.col("session_type").isin(RACE, QUALIFYING))
         .groupBy("race_id")
