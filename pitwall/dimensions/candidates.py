@@ -1,7 +1,7 @@
 """The feeds' rows restated as descriptions of dimension members.
 
-A description has names and natural keys in place of ids, and an `arrival` that orders it among the
-other descriptions of the same member.
+A description has names and natural keys in place of ids, the round that it comes from, and an
+`arrival` that orders it among the other descriptions of the same member.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ _RESULT_ARRIVAL = "struct(season, round, pos, response_id) AS arrival"
 def result_drivers(results: DataFrame) -> DataFrame:
     """Describe the drivers of results. They are known by their key, and never by their code."""
     return results_feed.keyed(results).selectExpr(
-        "series_id",
+        *ROUND,
         "api_driver_id",
         "driver_code AS code",
         "forename",
@@ -29,7 +29,7 @@ def result_drivers(results: DataFrame) -> DataFrame:
 def roster_drivers(cars: DataFrame) -> DataFrame:
     """Describe the drivers of cars that matched nobody, with the country code as nationality."""
     return cars.where("matched_by = 'new'").selectExpr(
-        "series_id",
+        *ROUND,
         "api_driver_id",
         "driver_code AS code",
         "forename",
@@ -42,7 +42,7 @@ def roster_drivers(cars: DataFrame) -> DataFrame:
 def result_constructors(results: DataFrame) -> DataFrame:
     """Describe the teams of results."""
     return results_feed.keyed(results).selectExpr(
-        "series_id",
+        *ROUND,
         "api_constructor_id",
         "constructor_name AS name",
         "constructor_nationality AS nationality",

@@ -5,8 +5,10 @@ So merging the same candidates again adds nothing.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.operators.relational import first_per_key, union_all
+from pitwall.runtime.scratch import stage_measured
 from pitwall.warehouse.lookups import with_id, with_name_id
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DICTIONARIES, DRIVERS, LOOKUP_NAMES, Table
@@ -29,7 +31,7 @@ def add_names(warehouse: Warehouse, *tables: DataFrame) -> int:
 
 def unseen(warehouse: Warehouse, table: Table, candidates: DataFrame) -> DataFrame:
     """Give the first description of each member that is not stored."""
-    return _first_descriptions(table, warehouse.absent(table, candidates))
+    return first_descriptions(table, warehouse.absent(table, candidates))
 
 
 def add_members(warehouse: Warehouse, table: Table, candidates: DataFrame) -> int:
@@ -39,14 +41,33 @@ def add_members(warehouse: Warehouse, table: Table, candidates: DataFrame) -> in
     return warehouse.insert(table, added, order=["arrival"] if table is DRIVERS else [])
 
 
-def revise_members(warehouse: Warehouse, table: Table, candidates: DataFrame, after: int) -> None:
-    """Bring the members that were stored `after` an id in line with the present candidates.
+def reconcile_members(warehouse: Warehouse, table: Table, claims: DataFrame, after: int) -> None:
+    """Correct the members that were stored `after` an id, or withdraw them if no claim is `upheld`.
 
     This is for a stream, which has to store a member before all that describes it has landed.
+    `claims` are all the descriptions that it ever had; members that it never described are left.
     """
-    described = _first_descriptions(table, _with_parent_ids(warehouse, table, candidates))
-    revisable = with_id(described, warehouse, table).where(f"{table.id} > {after}")
-    warehouse.upsert(table, revisable.selectExpr(*table.columns).subtract(warehouse.read(table)))
+    claims = _with_parent_ids(warehouse, table, claims)
+    best = first_per_key(claims, table.natural_key, [F.desc("upheld"), "arrival", *table.parents])
+    stored = warehouse.read(table).where(f"{table.id} > {after}")
+    stored = stored.selectExpr(table.id, *table.natural_key, "struct(*) AS stored")
+    differences, found = stage_measured(
+        best.join(stored, list(table.natural_key))
+        .where(f"NOT upheld OR stored != struct({', '.join(table.columns)})")
+        .select(*table.columns, "upheld"),
+        F.expr("count_if(upheld) AS revised"),
+        F.expr("count_if(NOT upheld) AS withdrawn"),
+    )
+    if found["revised"]:
+        warehouse.upsert(table, differences.where("upheld"))
+    if found["withdrawn"]:
+        warehouse.delete(table, differences.where("NOT upheld"))
+
+
+def first_descriptions(table: Table, candidates: DataFrame) -> DataFrame:
+    """Keep the description of each member that arrived first."""
+    parent_ids = [name for name in candidates.columns if name in table.parents]
+    return first_per_key(candidates, table.natural_key, ["arrival", *parent_ids])
 
 
 def _with_parent_ids(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -56,8 +77,3 @@ def _with_parent_ids(warehouse: Warehouse, table: Table, rows: DataFrame) -> Dat
         else:
             rows = with_id(rows, warehouse, parent)
     return rows
-
-
-def _first_descriptions(table: Table, candidates: DataFrame) -> DataFrame:
-    parent_ids = [name for name in candidates.columns if name in table.parents]
-    return first_per_key(candidates, table.natural_key, ["arrival", *parent_ids])

@@ -18,8 +18,7 @@ def lap_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable lap its tyre compound, and say whether the set was fresh."""
     current = Feeds.open(spark, data_dir).racing.current()
     stints = stints_by_car(timing_feed.stints(current))
-    laps = timing_feed.with_cars(timing_feed.usable_laps(current), stints, "left")
-    return with_tyres(laps).select(
+    return with_tyres(timing_feed.usable_laps(current, stints)).select(
         "response_id",
         "pos",
         *CAR,
@@ -39,8 +38,9 @@ def resolve_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_lap_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable lap the driver of its car, and drop the laps of cars off the roster."""
-    laps = timing_feed.usable_laps(Feeds.open(spark, data_dir).racing.current())
-    return timing_feed.with_cars(laps, resolve_drivers(spark, data_dir)).select(
+    cars = resolve_drivers(spark, data_dir).select(*CAR, "api_driver_id", "driver_id")
+    laps = timing_feed.usable_laps(Feeds.open(spark, data_dir).racing.current(), cars)
+    return laps.where("car_known").select(
         "response_id", "pos", *CAR, "lap_number", "lap_time_ms", "api_driver_id", "driver_id"
     )
 

@@ -1,5 +1,7 @@
 """Loading sessions and laps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources import timing_feed
+from pitwall.sources import rejects, timing_feed
+from pitwall.sources.responses import Responses
 from pitwall.sources.timing_feed import CAR, MEETING, SESSION
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_id, with_name_id
@@ -30,13 +33,15 @@ from pitwall.warehouse.tables import (
 
 # The endpoints that must all have answered before a session's laps can be loaded.
 _NEEDED = ("drivers", "laps", "stints")
+_REPORTED = ("lap_number", "lap_sec", "sector1_sec", "sector2_sec", "sector3_sec", "is_pit_out_lap")
 
 
 class LapLoad(FeedLoad):
     """Loads the race and qualifying sessions of pending meetings, and their usable laps.
 
     A lap gets its driver from the session's roster and its tyres from the stints, so it waits until
-    both have landed. Until then its round is blocked. Laps of cars off the roster are dropped.
+    both have landed. Until then its round is blocked. Laps that cannot be used, such as those of cars
+    off the roster, go to the reject table.
     """
 
     source = "timing"
@@ -44,9 +49,16 @@ class LapLoad(FeedLoad):
     tables = (PROGRESS_LOG, LOOKUP_NAMES, CIRCUITS, DRIVERS, RACES, RACE_SESSIONS, LAP_TIMES)
     row_key = (*ROUND, "session_type", "api_driver_id", "lap_number")
     arrival = ("session_key", "pos", "response_id")
+    listing_parsers = {
+        "meetings": timing_feed.numbered_meetings,
+        "sessions": partial(timing_feed.sessions, keep_empty=True),
+        "drivers": partial(timing_feed.rosters, keep_empty=True),
+    }
+    detail_endpoints = ("laps", "stints", "track_weather")
 
     def read_ahead(self) -> None:
-        run_together(self.warehouse.spark, lambda: self._gaps, lambda: self._stints)
+        spark = self.warehouse.spark
+        run_together(spark, lambda: self._gaps, lambda: self._rosters, lambda: self._stints)
 
     def write_dimensions(self) -> None:
         run_together(
@@ -60,17 +72,8 @@ class LapLoad(FeedLoad):
         self._add_members(RACE_SESSIONS)
 
     def offered(self) -> DataFrame:
-        # Everything is looked up per car, so that the far more numerous laps are joined only once.
-        warehouse = self.warehouse
-        cars = self._cars.select(*CAR, "season", "round", "session_type", "api_driver_id")
-        cars = with_name_id(cars, warehouse, "session_type")
-        for dimension in (DRIVERS, RACES, RACE_SESSIONS):
-            cars = with_id(cars, warehouse, dimension)
-        stints = with_name_id(self._stints, warehouse, "compound")
-        cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
-        laps = with_tyres(timing_feed.with_cars(timing_feed.usable_laps(self._details), cars))
         # A lap is repeated only within a few responses, so it needs no thinning before the shuffle.
-        laps = laps.select("*", "stint.compound_id").drop("stint").repartition(*self.row_key)
+        laps = timing_feed.usable(self._laps.where("car_known")).repartition(*self.row_key)
         return first_per_key(laps, self.row_key, [*self.arrival, *self.table.parents])
 
     def unanswered(self) -> DataFrame:
@@ -78,6 +81,14 @@ class LapLoad(FeedLoad):
         lists = unlisted.selectExpr(*ROUND, "'sessions' AS endpoint", "meeting_key")
         return union_all([lists, self._gaps])
 
+    def unplanned(self) -> DataFrame:
+        return self._unlisted_seasons("meetings")
+
+    @property
+    def rejected(self) -> DataFrame:
+        reported = self._laps.select("response_id", "pos", *CAR, *_REPORTED, "car_known")
+        return rejects.unusable_laps(reported.join(self._sessions, list(SESSION)))
+
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
         track_weather = timing_feed.track_weather(self._details)
@@ -95,23 +106,26 @@ class LapLoad(FeedLoad):
     def _round_states(self) -> DataFrame:
         return self._schedule.selectExpr(*ROUND, "true AS took_place", "meeting_name AS event")
 
-    @shared_property
-    def _listings(self) -> DataFrame:
-        """The small responses that say what there is to load.
-
-        Old rosters are among them, because a fallback key depends on a code's first appearance.
-        """
-        return self.feeds.racing.at("meetings", "sessions", "drivers").current_by_endpoint()
+    def _consulted(self) -> list[Responses]:
+        racing = self.feeds.racing
+        return [
+            racing.at("meetings"),
+            racing.at("sessions").only(self._rounds.select(*MEETING)),
+            racing.at("drivers", *self.detail_endpoints).only(self._sessions.select(*SESSION)),
+        ]
 
     @shared_property
     def _schedule(self) -> DataFrame:
         """The pending meetings and their sessions; `wanted` is null until these are listed."""
-        sessions = timing_feed.sessions(self._listings, keep_empty=True).select(
-            *MEETING, "session_key", "session_type", "wanted"
-        )
-        meetings = self._pending(timing_feed.meetings(self._listings))
+        sessions = self._listed["sessions"].select(*MEETING, "session_key", "session_type", "wanted")
+        meetings = self._pending(self._listed["meetings"])
         return stage(meetings.join(sessions.distinct(), list(MEETING), "left"))
 
+    @shared_property
+    def _rosters(self) -> DataFrame:
+        """Old rosters too, because a fallback key depends on a code's first appearance."""
+        return stage(self._listed["drivers"])
+
     @property
     def _rounds(self) -> DataFrame:
         return self._schedule.where(self._in_season())
@@ -123,7 +137,7 @@ class LapLoad(FeedLoad):
     @shared_property
     def _details(self) -> DataFrame:
         """The large responses, of the sessions to load only."""
-        responses = self.feeds.racing.at("laps", "stints", "track_weather")
+        responses = self.feeds.racing.at(*self.detail_endpoints)
         return responses.only(self._sessions.select(*SESSION)).current_by_endpoint()
 
     @shared_property
@@ -135,16 +149,30 @@ class LapLoad(FeedLoad):
         """Each answer that the laps of a session still wait for."""
         request = [*SESSION, "endpoint"]
         needed = self._sessions.withColumn("endpoint", F.explode(F.lit(list(_NEEDED))))
-        answered = self._listings.unionByName(self._details).select(*request)
+        rosters = self._rosters.where("pos IS NULL OR pos = 0")
+        answered = self._details.select(*request).union(rosters.selectExpr(*SESSION, "'drivers'"))
         return stage(needed.join(answered, request, "left_anti").drop("session_type"))
 
     @shared_property
     def _entries(self) -> DataFrame:
         """The cars of the sessions to load, each with its driver and its place in the calendar."""
-        rosters = stage(timing_feed.rosters(self._listings))
-        cars = resolve_cars(rosters, self._at_start.read(DRIVERS))
+        cars = resolve_cars(self._rosters, self._at_start.read(DRIVERS))
         return stage(cars.join(self._sessions, list(SESSION)))
 
     @property
     def _cars(self) -> DataFrame:
         return self._entries.join(self._gaps, list(SESSION), "left_anti")
+
+    @shared_property
+    def _laps(self) -> DataFrame:
+        """Every lap of the complete sessions. Ids are looked up per car, not per lap."""
+        warehouse = self.warehouse
+        cars = self._cars.select(*CAR, "season", "round", "session_type", "api_driver_id")
+        cars = with_name_id(cars, warehouse, "session_type")
+        for dimension in (DRIVERS, RACES, RACE_SESSIONS):
+            cars = with_id(cars, warehouse, dimension)
+        stints = with_name_id(self._stints, warehouse, "compound")
+        cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
+        complete = self._details.join(self._gaps, list(SESSION), "left_anti")
+        laps = with_tyres(timing_feed.laps(complete, cars))
+        return stage(laps.select("*", "stint.compound_id").drop("stint"))

@@ -1,7 +1,7 @@
 """What the three feeds' loads have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.dimensions.members import add_members
-from pitwall.operators.relational import union_all
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans import budget, cursors
 from pitwall.runtime.concurrency import map_together, run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources.responses import Feeds
+from pitwall.sources.responses import Feeds, Responses
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import PROGRESS_LOG, ROUND, Table
+from pitwall.warehouse.tables import (
+    PROGRESS_LOG,
+    REJECTED_RECORDS,
+    ROUND,
+    UNREADABLE_RESPONSES,
+    Table,
+)
 
 
 @dataclass
@@ -25,14 +32,14 @@ class FeedLoad(ABC):
     A run writes dimensions, then facts, then the cursor, and each step adds only what is missing.
     So wherever a run stops, the next one completes it without losing or repeating a row.
 
-    A load reads the responses once. Running it again, as under a row cap, continues from the stored
-    facts and cursors. Responses that land later need a new load.
+    A load plans once, so each run needs a new one.
 
     Attributes:
         seasons: The seasons to load, all by default. Pending rounds of others hold the cursor.
         only_rounds: Rounds to confine the work to, for a caller that knows which have changed.
         baseline: The warehouse as it was when a continuous load began. It decides what is pending
             and which drivers cars are matched to.
+        listings: The rows of the `listing_parsers`, for a caller that has them flattened already.
     """
 
     warehouse: Warehouse
@@ -40,6 +47,7 @@ class FeedLoad(ABC):
     seasons: Collection[int] | None = None
     only_rounds: DataFrame | None = None
     baseline: Warehouse | None = None
+    listings: Mapping[str, DataFrame] | None = None
 
     # The cursor's name, the fact table, and all the stored tables that the load uses.
     source: ClassVar[str]
@@ -48,6 +56,10 @@ class FeedLoad(ABC):
     # What makes a feed's row the same as a stored one, and the order of rows within a round.
     row_key: ClassVar[tuple[str, ...]]
     arrival: ClassVar[tuple[str, ...]]
+    # The endpoints whose small responses say what there is to load, each with its parser, and the
+    # endpoints that are read only for the rounds being loaded.
+    listing_parsers: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]] = {}
+    detail_endpoints: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def write_dimensions(self) -> None:
@@ -61,6 +73,14 @@ class FeedLoad(ABC):
     def unanswered(self) -> DataFrame:
         """Give the requests without a current response, each beside the round that waits for it."""
 
+    @abstractmethod
+    def unplanned(self) -> DataFrame:
+        """Give the requests without a current response that hide work instead of blocking it."""
+
+    @abstractmethod
+    def _consulted(self) -> list[Responses]:
+        """Give all attempts at the requests that the load depends on."""
+
     @property
     @abstractmethod
     def _rounds(self) -> DataFrame:
@@ -79,20 +99,26 @@ class FeedLoad(ABC):
         """The pending rows' descriptions of dimension members."""
         return {}
 
+    @property
+    def rejected(self) -> DataFrame | None:
+        """The pending records that are unfit to load, if the feed has such."""
+        return None
+
     def read_ahead(self) -> None:
         """Read what does not depend on the other loads, so that it can overlap with them."""
 
     def run(self, row_cap: int | None = None) -> int:
         """Load what is pending, up to `row_cap` new rows per series; return how many were added."""
         spark = self.warehouse.spark
-        offered, stored = run_together(
-            spark, lambda: self._offer if row_cap is None else self._staged_offer, self.stored
-        )
-        rows, unfinished = self.backlog(offered, stored), None
+        _, stored = run_together(spark, self.write_dimensions, self.stored)
+        rows, unfinished = self.backlog(self.offered(), stored), None
         if row_cap is not None:
             rows, unfinished = budget.split(stage(rows), self.arrival, row_cap)
-        added, moves = run_together(
-            spark, lambda: self.write_facts(rows), lambda: stage(self.cursor_moves(unfinished))
+        added, moves, _ = run_together(
+            spark,
+            lambda: self.write_facts(rows),
+            lambda: stage(self.cursor_moves(unfinished)),
+            self.write_rejects,
         )
         cursors.record_moves(self.warehouse, moves)
         return added
@@ -111,6 +137,23 @@ class FeedLoad(ABC):
         """Append rows of the backlog to the fact table, and return their number."""
         return self.warehouse.insert(self.table, rows)
 
+    def write_rejects(self) -> None:
+        """Add the `rejected` records to the reject table, unless an earlier run did."""
+        if self.rejected is not None:
+            key = REJECTED_RECORDS.key
+            unseen = first_per_key(self.rejected, key, ["season", "round"])
+            if self.warehouse.has(REJECTED_RECORDS):
+                responses = self.rejected.select("response_id", "series_id", "season").distinct()
+                known = facts_of(self.warehouse, REJECTED_RECORDS, responses)
+                unseen = unseen.join(known, key, "left_anti")
+            self.warehouse.append(REJECTED_RECORDS, unseen)
+
+    def write_unreadable(self) -> int:
+        """Record the failed attempts at this load's requests, and return how many were new."""
+        failed = union_all(responses.unreadable() for responses in self._consulted())
+        distinct = failed.dropna(subset=["response_id"]).dropDuplicates(UNREADABLE_RESPONSES.key)
+        return self.warehouse.append_absent(UNREADABLE_RESPONSES, distinct)
+
     def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
         """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""
         waiting = [self.unanswered()] if unfinished is None else [self.unanswered(), unfinished]
@@ -121,14 +164,24 @@ class FeedLoad(ABC):
         return cursors.plan_moves(union_all(states)).withColumn("source", F.lit(self.source))
 
     @shared_property
-    def _offer(self) -> DataFrame:
-        """The offered rows with all their ids, which takes writing the dimensions."""
-        self.write_dimensions()
-        return self.offered()
-
-    @shared_property
-    def _staged_offer(self) -> DataFrame:
-        return stage(self._offer)
+    def _listed(self) -> Mapping[str, DataFrame]:
+        if self.listings is not None:
+            return self.listings
+        parsers = self.listing_parsers
+        responses = self.feeds.racing.at(*parsers)
+        current = responses.current_by_endpoint() if len(parsers) > 1 else responses.current()
+        return {endpoint: parse(current) for endpoint, parse in parsers.items()}
+
+    def _unlisted_seasons(self, endpoint: str) -> DataFrame:
+        """Give the seasons, from the cursor's on, whose list was asked for but never readable."""
+        failed = (
+            self.feeds.racing.at(endpoint)
+            .checked()
+            .groupBy("series_id", "season", "endpoint")
+            .agg(F.expr("every(failure IS NOT NULL) AS failed"), F.lit(2**63 - 1).alias("round"))
+            .where("failed")
+        )
+        return self._pending(failed).where(self._in_season()).drop("failed", "round")
 
     @property
     def _at_start(self) -> Warehouse:

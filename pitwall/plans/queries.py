@@ -11,7 +11,7 @@ from pitwall.plans import cursors
 from pitwall.plans.budget import DEFAULT_ROW_CAP, spread_over_runs
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
-from pitwall.plans.refresh import LOADS, Refresh, refresh
+from pitwall.plans.refresh import LOADS, refresh
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
 from pitwall.reports import lap_report, standings
@@ -54,10 +54,13 @@ def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that must be fetched, or fetched again, before a cursor can move on.
 
     Each row names the round that waits, the endpoint, and the request's keys; the others are null.
+    Also listed are the calendars and meeting lists that never answered, whose rounds are unknown, and
+    the single races that could supply the coordinates for skipped weather.
     """
     warehouse, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
-    unanswered = map_together(spark, lambda load: load(warehouse, feeds).unanswered(), LOADS)
-    return union_all(unanswered).distinct()
+    loads = [load(warehouse, feeds) for load in LOADS]
+    wanted = map_together(spark, lambda load: union_all([load.unanswered(), load.unplanned()]), loads)
+    return union_all(wanted).distinct()
 
 
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +205,12 @@ def refresh_capped_runs(
 ) -> DataFrame:
     """Refresh several times under a row cap, and return each run's summary per series."""
     warehouse = Warehouse.open(spark, data_dir).working_copy()
-    job = Refresh(Feeds.open(spark, data_dir), warehouse, new_folder(spark, "published"))
-    summaries = [
-        job.run(row_cap).summary.selectExpr(f"{run}L AS run_number", "*")
-        for run in range(1, runs + 1)
-    ]
-    return union_all(map_together(spark, stage, summaries))
+    folders = data_dir, warehouse.root, new_folder(spark, "published")
+    summaries = [refresh(spark, *folders, row_cap=row_cap).summary for _ in range(runs)]
+    return union_all(
+        summary.selectExpr(f"{run}L AS run_number", "*")
+        for run, summary in enumerate(map_together(spark, stage, summaries), 1)
+    )
 
 
 def _workspace(spark: SparkSession, data_dir: str, load: type[FeedLoad]) -> tuple[Warehouse, Feeds]:

@@ -10,6 +10,7 @@ from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import rejects, results_feed
+from pitwall.sources.responses import Responses
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import with_driver_key, with_id, with_name_id
 from pitwall.warehouse.tables import (
@@ -20,7 +21,6 @@ from pitwall.warehouse.tables import (
     PROGRESS_LOG,
     RACE_RESULTS,
     RACES,
-    REJECTED_RECORDS,
     ROUND,
     Table,
 )
@@ -38,13 +38,14 @@ class ResultsLoad(FeedLoad):
     tables = (PROGRESS_LOG, LOOKUP_NAMES, CIRCUITS, DRIVERS, CONSTRUCTORS, RACES, RACE_RESULTS)
     row_key = (*ROUND, "api_driver_id")
     arrival = ("pos", "response_id")
+    listing_parsers = {"calendar": results_feed.calendar}
+    detail_endpoints = ("results",)
 
     def write_dimensions(self) -> None:
         run_together(
             self.warehouse.spark,
             lambda: add_names(self.warehouse, self._results, *self.members.values()),
             self._merge_circuits,
-            self._quarantine_keyless,
         )
         self._add_members(RACES, DRIVERS, CONSTRUCTORS)
 
@@ -59,6 +60,13 @@ class ResultsLoad(FeedLoad):
         rounds = self._rounds.join(answered, list(ROUND), "left_anti")
         return rounds.selectExpr(*ROUND, "'results' AS endpoint")
 
+    def unplanned(self) -> DataFrame:
+        return self._unlisted_seasons("calendar")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return rejects.keyless_results(self._results)
+
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
         return {
@@ -72,8 +80,8 @@ class ResultsLoad(FeedLoad):
         merged = merged_circuits(self.warehouse.read(CIRCUITS), races)
         store_circuits(self.warehouse, merged.where("action != 'unchanged'"))
 
-    def _quarantine_keyless(self) -> None:
-        self.warehouse.append_absent(REJECTED_RECORDS, rejects.keyless_results(self._results))
+    def _consulted(self) -> list[Responses]:
+        return [self.feeds.racing.at("calendar"), self._details]
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
@@ -86,17 +94,20 @@ class ResultsLoad(FeedLoad):
 
     @shared_property
     def _calendar(self) -> DataFrame:
-        return stage(self._pending(results_feed.calendar(self.feeds.racing.current())))
+        return stage(self._pending(self._listed["calendar"]))
 
     @property
     def _rounds(self) -> DataFrame:
         return self._calendar.where(self._in_season())
 
+    @property
+    def _details(self) -> Responses:
+        return self.feeds.racing.at(*self.detail_endpoints).only(self._rounds.select(*ROUND))
+
     @shared_property
     def _answers(self) -> DataFrame:
         """The results of the rounds to load, and a row without `pos` for each empty answer."""
-        current = self.feeds.racing.at("results").only(self._rounds.select(*ROUND)).current()
-        return stage(results_feed.results(current, keep_empty=True))
+        return stage(results_feed.results(self._details.current(), keep_empty=True))
 
     @property
     def _results(self) -> DataFrame:

@@ -24,3 +24,16 @@ FROM {weather_targets}
 ANTI JOIN (FROM {weather_outcomes} WHERE outcome = 'current')
 USING (latitude, longitude, start_date, end_date)
 WHERE skip_reason IS NULL
+UNION BY NAME
+SELECT series_id, season, round, 'race' AS endpoint
+FROM {weather_targets}
+ANTI JOIN (FROM {current_lists} WHERE endpoint = 'race') USING (series_id, season, round)
+WHERE skip_reason = 'no_coordinates'
+UNION BY NAME
+SELECT lists.series_id, request.season, endpoint
+FROM {feed_outcomes} lists
+LEFT JOIN {load_progress} cursors ON cursors.series_id = lists.series_id
+    AND source = if(endpoint = 'calendar', 'results', 'timing')
+WHERE endpoint IN ('calendar', 'meetings') AND request.season >= coalesce(last_season, 0)
+GROUP BY ALL
+HAVING count(failure) = count(*)

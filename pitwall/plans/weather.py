@@ -13,7 +13,7 @@ from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
 from pitwall.sources import results_feed, weather_feed
-from pitwall.sources.responses import WEATHER_REQUEST
+from pitwall.sources.responses import WEATHER_REQUEST, Responses
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.tables import (
     CIRCUITS,
@@ -50,8 +50,7 @@ class WeatherLoad(FeedLoad):
     def circuits(self) -> DataFrame:
         """The stored circuits, with missing coordinates taken from the results feed."""
         races = self._races.where(self._in_season())
-        answers = self.feeds.racing.at("race").only(races.select(*ROUND))
-        offers = results_feed.circuit_coordinates(answers.current())
+        offers = results_feed.circuit_coordinates(self._about(races).current())
         return stage(backfilled_circuits(self.warehouse.read(CIRCUITS), races, offers))
 
     @shared_property
@@ -88,6 +87,17 @@ class WeatherLoad(FeedLoad):
         waiting = self._requests.join(self._answers, list(WEATHER_REQUEST), "left_anti")
         return waiting.selectExpr(*ROUND, "'weather' AS endpoint", *WEATHER_REQUEST)
 
+    def unplanned(self) -> DataFrame:
+        unplaced = self._rounds.where("skip_reason = 'no_coordinates'")
+        waiting = unplaced.join(self._about(unplaced).current(), list(ROUND), "left_anti")
+        return waiting.selectExpr(*ROUND, "'race' AS endpoint")
+
+    def _consulted(self) -> list[Responses]:
+        return [self._about(self._rounds), self._attempts]
+
+    def _about(self, races: DataFrame) -> Responses:
+        return self.feeds.racing.at("race").only(races.select(*ROUND))
+
     def _record_skipped(self) -> None:
         skipped = self._rounds.where("skip_reason IS NOT NULL")
         if count := self.warehouse.append_absent(SKIPPED_RACES, skipped):
@@ -112,7 +122,10 @@ class WeatherLoad(FeedLoad):
     def _requests(self) -> DataFrame:
         return self._rounds.where("skip_reason IS NULL")
 
+    @property
+    def _attempts(self) -> Responses:
+        return self.feeds.weather.only(self._requests.select(*WEATHER_REQUEST).distinct())
+
     @shared_property
     def _answers(self) -> DataFrame:
-        requests = self._requests.select(*WEATHER_REQUEST).distinct()
-        return stage(self.feeds.weather.only(requests).current())
+        return stage(self._attempts.current())

@@ -40,12 +40,13 @@ def rejected_records(
 ) -> DataFrame:
     """Quarantine every result and lap that is unfit to load, and list them with their reasons."""
     current = _current(spark, data_dir)
+    entered = timing_feed.rosters(current).select(*timing_feed.CAR).distinct()
     unfit = rejects.unfit_results(results_feed.results(current)).unionByName(
-        rejects.unfit_laps(timing_feed.laps(current), timing_feed.rosters(current))
+        rejects.unfit_laps(timing_feed.laps(current, entered))
     )
     quarantine = _quarantine(spark, quarantine_dir)
     quarantine.append_absent(REJECTED_RECORDS, unfit)
-    return quarantine.read(REJECTED_RECORDS).drop("record")
+    return quarantine.read(REJECTED_RECORDS).drop("season", "round", "record")
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,41 @@
-"""A landing folder of JSON lines, one subfolder per endpoint, as fetchers write it."""
+"""A landing folder of JSON lines, as fetchers write it.
+
+Each line is one response with its body as a string. The subfolder `endpoint=weather` holds those of
+the weather feed, and every endpoint of the other two feeds has a subfolder of the same form.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.operators.relational import first_per_key
-from pitwall.sources.responses import Responses, of_current
-from pitwall.sources.results_feed import RACES_PATH, RESULTS_PATH
-from pitwall.warehouse.tables import FEED_RESPONSES
+from pitwall.runtime import files
+from pitwall.warehouse.store import no_rows
+from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES, Table
 
+_WEATHER = "endpoint=weather"
 # The default format stops at milliseconds, which would make ties of distinct fetch times.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def write_landing(responses: DataFrame, folder: str) -> None:
-    """Write each distinct response as one line, with its body as a string, to a new folder."""
+    """Add each distinct row of either response table to a landing folder."""
     distinct = first_per_key(responses, ["response_id"], ["fetched_at"])
-    distinct.write.options(**_OPTIONS).partitionBy("endpoint").json(folder)
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a landing folder. A filter on the endpoint skips the other subfolders."""
-    landed = spark.read.schema(FEED_RESPONSES.schema).options(**_OPTIONS).json(folder)
-    return landed.select(*FEED_RESPONSES.columns)
-
-
-def inventory(responses: Responses) -> DataFrame:
-    """Count the responses, records and bytes of each series and endpoint.
-
-    Bodies are measured where they are read, so none of them is shuffled.
-    """
-    records = (
-        F.when(F.col("endpoint") == "results", F.get_json_object("body", RESULTS_PATH))
-        .when(F.col("endpoint").isin("calendar", "race"), F.get_json_object("body", RACES_PATH))
-        .otherwise(F.col("body"))
-    )
-    measured = responses.checked().withColumns(
-        {"records": F.json_array_length(records), "bytes": F.octet_length("body")}
-    )
-    per_request = measured.groupBy(*responses.request).agg(
-        F.count("*").alias("responses"),
-        F.count("failure").alias("unreadable"),
-        of_current("records").alias("records"),
-        F.sum("bytes").alias("bytes"),
-    )
-    return (
-        per_request.groupBy("series_id", "endpoint")
-        .agg(
-            F.sum("responses").alias("response_count"),
-            F.sum("unreadable").alias("unreadable_count"),
-            F.count_if(F.col("responses") > F.col("unreadable")).alias("current_count"),
-            F.sum("records").alias("record_count"),
-            F.sum("bytes").alias("body_bytes"),
-        )
-        .fillna(0, ["record_count", "body_bytes"])
-    )
+    writer = distinct.write.mode("append").options(**_OPTIONS)
+    if "endpoint" in responses.columns:
+        writer.partitionBy("endpoint").json(folder)
+    else:
+        writer.json(f"{folder}/{_WEATHER}")
+
+
+def subfolders(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """List the subfolders that hold rows of one of the two response tables."""
+    found = (name for name in files.names(spark, folder) if name.startswith("endpoint="))
+    is_weather = table is WEATHER_RESPONSES
+    return [f"{folder}/{name}" for name in found if (name == _WEATHER) == is_weather]
+
+
+def read_landing(spark: SparkSession, folder: str, table: Table = FEED_RESPONSES) -> DataFrame:
+    """Read one response table. A filter on the endpoint skips the other subfolders."""
+    if paths := subfolders(spark, folder, table):
+        reader = spark.read.schema(table.schema).options(**_OPTIONS, basePath=folder)
+        return reader.json(paths).select(*table.columns)
+    return no_rows(spark, table)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.runtime.scratch import new_folder
 from pitwall.sources import landing, results_feed, timing_feed, weather_feed
+from pitwall.sources.inventory import inventory
 from pitwall.sources.responses import Feeds, Responses
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES
@@ -13,7 +14,7 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the responses as JSON lines, and take stock of what reads back from there."""
     folder = new_folder(spark, "landing")
     landing.write_landing(Warehouse.open(spark, data_dir).read(FEED_RESPONSES), folder)
-    return landing.inventory(Responses.of_racing(landing.read_landing(spark, folder)))
+    return inventory(Responses.of_racing(landing.read_landing(spark, folder)))
 
 
 def scan_race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

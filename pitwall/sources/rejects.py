@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.sources.timing_feed import CAR
 
-_RECORD = ("response_id", "pos", "series_id")
+_RECORD = ("response_id", "pos", "series_id", "season", "round")
 
 
 def keyless_results(results: DataFrame) -> DataFrame:
@@ -18,18 +18,24 @@ def unfit_results(results: DataFrame) -> DataFrame:
     return _rejected(results, "results", _or_repeat(_missing_key(), "api_driver_id"))
 
 
-def unfit_laps(laps: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Reject the laps that have no known car, leave the pits, are incomplete or are repeated."""
-    entered = rosters.select(*CAR, F.lit(True).alias("on_roster")).distinct()
-    fault = (
+def unusable_laps(laps: DataFrame) -> DataFrame:
+    """Reject the laps whose car is not `car_known`, that leave the pits, or that are incomplete."""
+    return _rejected(laps, "laps", _lap_fault())
+
+
+def unfit_laps(laps: DataFrame) -> DataFrame:
+    """Reject the unusable laps, and a car's further copies of a lap in one response."""
+    return _rejected(laps, "laps", _or_repeat(_lap_fault(), *CAR, "lap_number"))
+
+
+def _lap_fault() -> Column:
+    return (
         F.when(F.col("driver_number").isNull(), "no_car")
-        .when(F.col("on_roster").isNull(), "off_roster")
+        .when(~F.col("car_known"), "off_roster")
         .when(F.col("is_pit_out_lap"), "pit_out")
         .when(F.col("lap_number").isNull(), "no_lap_number")
         .when(F.col("lap_sec").isNull(), "no_duration")
     )
-    reason = _or_repeat(fault, *CAR, "lap_number")
-    return _rejected(laps.join(entered, list(CAR), "left"), "laps", reason)
 
 
 def _missing_key() -> Column:
@@ -47,8 +53,9 @@ def _or_repeat(fault: Column, *key: str) -> Column:
 def _rejected(records: DataFrame, endpoint: str, reason: Column) -> DataFrame:
     """Keep the records that have a reason, with their values as one JSON `record`."""
     values = [name for name in records.columns if name not in _RECORD]
+    unknown = {name: F.lit(None).cast("bigint") for name in _RECORD if name not in records.columns}
     return (
-        records.withColumn("reason", reason)
+        records.withColumns({**unknown, "reason": reason})
         .where("reason IS NOT NULL")
         .select(
             *_RECORD,

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.json_text import is_json, opening_character
-from pitwall.operators.relational import attach, first_per_key
+from pitwall.operators.relational import attach, first_per_key, union_all
+from pitwall.runtime import files
 from pitwall.runtime.scratch import stage
-from pitwall.warehouse.store import Warehouse
+from pitwall.sources import landing
+from pitwall.warehouse.store import Warehouse, no_rows
 from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES
 
 RACING_REQUEST = ("series_id", "endpoint", "season", "round", "meeting_key", "session_key")
@@ -67,6 +69,19 @@ class Responses:
         """Stage the current responses, so that scans of several endpoints share one pass."""
         return stage(self.current(), partition_by=["endpoint"])
 
+    def unreadable(self) -> DataFrame:
+        """Give the attempts that failed, as rows of `unreadable_responses`."""
+        table = WEATHER_RESPONSES if self.request == WEATHER_REQUEST else FEED_RESPONSES
+        # Unlike a filter, a generator is not moved below the join of `only`.
+        return self.attempts.select(
+            F.lit(table.name).alias("table_name"),
+            "response_id",
+            "fetched_at",
+            F.to_json(F.struct(*self.request)).alias("request"),
+            F.explode(F.array_compact(F.array(self.failure))).alias("outcome"),
+            "body",
+        )
+
     def outcomes(self) -> DataFrame:
         """Give each distinct response its `outcome`: 'current', 'superseded' or its failure.
 
@@ -97,12 +112,21 @@ class Feeds:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Feeds":
-        """Read the two response tables in `folder`."""
-        landed = Warehouse.open(spark, folder)
-        return cls(
-            Responses.of_racing(landed.read(FEED_RESPONSES)),
-            Responses.of_weather(landed.read(WEATHER_RESPONSES)),
-        )
+        """Read the responses in `folder`, which holds them as Parquet tables, JSON lines or both.
+
+        A folder with neither is an error, so that a wrong path cannot pass for a quiet feed.
+        """
+        stored, present = Warehouse.open(spark, folder), files.names(spark, folder)
+        landed = {FEED_RESPONSES: [], WEATHER_RESPONSES: []}
+        for table, parts in landed.items():
+            if f"{table.name}.parquet" in present:
+                parts.append(stored.read(table))
+            if landing.subfolders(spark, folder, table):
+                parts.append(landing.read_landing(spark, folder, table))
+        if not any(landed.values()):
+            raise FileNotFoundError(f"{folder} holds no response tables and no endpoint folders.")
+        racing, weather = (union_all(parts or [no_rows(spark, one)]) for one, parts in landed.items())
+        return cls(Responses.of_racing(racing), Responses.of_weather(weather))
 
 
 def of_current(value: Column | str) -> Column:

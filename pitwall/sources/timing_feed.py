@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cleaning import clean_integer, clean_number, clean_text, milliseconds
 from pitwall.functions.json_text import json_records
 from pitwall.functions.labels import session_code
-from pitwall.operators.relational import union_all
+from pitwall.operators.relational import attach, union_all
 from pitwall.sources.responses import elements
 
 # The feed's keys mean something only within a series, and a car number only within a session.
@@ -60,6 +60,11 @@ def listed_meetings(current: DataFrame) -> DataFrame:
 
 
 def meetings(current: DataFrame) -> DataFrame:
+    """Give the `numbered_meetings` without the response that listed them."""
+    return numbered_meetings(current).drop("response_id")
+
+
+def numbered_meetings(current: DataFrame) -> DataFrame:
     """Take each meeting's place in its season as its round, without consulting the calendar.
 
     A meeting without a key uses up a number. A repeated key takes its last number but its first
@@ -71,7 +76,7 @@ def meetings(current: DataFrame) -> DataFrame:
         .where("season IS NOT NULL AND meeting_key IS NOT NULL")
         .groupBy("response_id", "series_id", "season", "meeting_key")
         .agg(F.max("place").alias("round"), F.min_by(description, "place").alias("first"))
-        .select("series_id", "season", "meeting_key", "round", "first.*")
+        .select("response_id", "series_id", "season", "meeting_key", "round", "first.*")
     )
 
 
@@ -90,9 +95,9 @@ def sessions(current: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def rosters(current: DataFrame) -> DataFrame:
+def rosters(current: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Give one cleaned row per entry on a session's roster."""
-    return elements(current, "drivers", json_records("body", ROSTER_SCHEMA)).select(
+    return elements(current, "drivers", json_records("body", ROSTER_SCHEMA), keep_empty).select(
         "response_id",
         "pos",
         *SESSION,
@@ -104,9 +109,20 @@ def rosters(current: DataFrame) -> DataFrame:
     )
 
 
-def laps(current: DataFrame) -> DataFrame:
-    """Give one typed row per reported lap, with its times in seconds."""
-    return elements(current, "laps", json_records("body", LAP_SCHEMA)).select(
+def laps(current: DataFrame, cars: DataFrame | None = None) -> DataFrame:
+    """Give one typed row per reported lap, with its times in seconds.
+
+    Given a table of `cars`, each lap also gets the columns of its car, as by a left join, and
+    `car_known`. The cars join their session's one response, so no flattened lap is shuffled.
+    """
+    records = json_records("body", LAP_SCHEMA)
+    if cars is None:
+        listed, about_car = elements(current, "laps", records), []
+    else:
+        listed = _beside_cars(current, records, cars)
+        about_car = [f"car.{name}" for name in cars.columns if name not in CAR]
+        about_car.append(F.col("car").isNotNull().alias("car_known"))
+    return listed.select(
         "response_id",
         "pos",
         *SESSION,
@@ -117,31 +133,24 @@ def laps(current: DataFrame) -> DataFrame:
         clean_number("element.duration_sector_2").alias("sector2_sec"),
         clean_number("element.duration_sector_3").alias("sector3_sec"),
         "element.is_pit_out_lap",
+        *about_car,
     )
 
 
-def usable_laps(current: DataFrame) -> DataFrame:
-    """Give the numbered, timed laps that do not leave the pits, with times in milliseconds."""
+def usable(reported: DataFrame) -> DataFrame:
+    """Keep the numbered, timed `laps` that do not leave the pits, with times in milliseconds."""
+    times = {"lap_sec": "lap_time_ms", **{f"sector{n}_sec": f"sector{n}_ms" for n in (1, 2, 3)}}
     return (
-        laps(current)
-        .where("is_pit_out_lap IS NOT TRUE AND lap_number IS NOT NULL AND lap_sec IS NOT NULL")
-        .select(
-            "response_id",
-            "pos",
-            *CAR,
-            "lap_number",
-            milliseconds("lap_sec").alias("lap_time_ms"),
-            milliseconds("sector1_sec").alias("sector1_ms"),
-            milliseconds("sector2_sec").alias("sector2_ms"),
-            milliseconds("sector3_sec").alias("sector3_ms"),
-        )
+        reported.where("is_pit_out_lap IS NOT TRUE")
+        .dropna(subset=["lap_number", "lap_sec"])
+        .withColumns({name: milliseconds(seconds) for seconds, name in times.items()})
+        .drop("is_pit_out_lap", *times)
     )
 
 
-def with_cars(laps: DataFrame, cars: DataFrame, how: str = "inner") -> DataFrame:
-    """Join flattened laps to what is known about their cars."""
-    # Spark sizes flattened rows by the compressed bodies they came from, and would broadcast them.
-    return laps.join(cars.hint("merge"), list(CAR), how)
+def usable_laps(current: DataFrame, cars: DataFrame | None = None) -> DataFrame:
+    """Give the `usable` ones of the responses' `laps`."""
+    return usable(laps(current, cars))
 
 
 def stints(current: DataFrame) -> DataFrame:
@@ -200,5 +209,26 @@ def car_records(current: DataFrame) -> DataFrame:
     )
 
 
+def _beside_cars(current: DataFrame, records: Column, cars: DataFrame) -> DataFrame:
+    """Flatten laps into `element` and `car`. A session's cars come from one body, which bounds them."""
+    car = F.struct(*(name for name in cars.columns if name not in SESSION))
+    by_number = """map_from_entries(transform(
+        array_distinct(cars.driver_number), n -> (n, filter(cars, car -> car.driver_number = n))
+    )) AS cars"""
+    fields = cars.dropna(subset=list(CAR)).groupBy(*SESSION).agg(F.collect_list(car).alias("cars"))
+    paired = F.transform(
+        records,
+        lambda lap: F.struct(
+            lap.alias("lap"), F.try_element_at("cars", lap["driver_number"]).alias("cars")
+        ),
+    )
+    responses = attach(current, fields.selectExpr(*SESSION, by_number), SESSION, "left")
+    return (
+        elements(responses, "laps", paired)
+        .withColumn("car", F.explode_outer("element.cars"))
+        .withColumn("element", F.col("element.lap"))
+    )
+
+
 def _in_feed_order(placed_row: str) -> Column:
     return F.sort_array(F.collect_list(placed_row))["row"]

@@ -1,9 +1,11 @@
 """The three loads as streams that end with the rows of a batch load, in any order of arrival.
 
-Readable responses collect in an inbox, where they wait for whatever else their round needs. After
-each batch, every round gets a version: a hash of the responses and matches that its rows are made
-from. Only the rounds whose version changed are loaded again, by the batch load's own code, and rows
-that the stream wrote earlier and the feed no longer bears out are withdrawn.
+Readable responses wait in an inbox for whatever else their round needs. The small ones that list
+races, meetings, sessions and cars are flattened once, as they arrive. After each batch, the rounds
+that it may affect get a version: a hash of the responses and matches that their rows are made from.
+Only the rounds whose version changed have their bodies read and are loaded again, by the batch
+load's own code. Whatever the stream wrote earlier and the feed no longer bears out is corrected or
+withdrawn: facts, races, sessions, drivers, teams and rejected records.
 
 A stream decides what is pending by the cursors that it started with, and does not move them.
 """
@@ -13,37 +15,38 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.dimensions.members import revise_members
+from pitwall.dimensions.members import first_descriptions, reconcile_members
 from pitwall.matching.drivers import resolve_cars
 from pitwall.operators.relational import attach, first_per_key, union_all
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
-from pitwall.runtime.concurrency import run_together
+from pitwall.runtime.concurrency import map_together, run_together
 from pitwall.runtime.scratch import scratch_scope, stage, stage_measured
-from pitwall.sources import results_feed, timing_feed
 from pitwall.sources.responses import WEATHER_REQUEST, Feeds, Responses
 from pitwall.sources.timing_feed import CAR, MEETING, SESSION
 from pitwall.streaming import streams
-from pitwall.warehouse.facts import facts_since
+from pitwall.streaming.state import Inbox, Journal
+from pitwall.warehouse.facts import facts_of, facts_since
+from pitwall.warehouse.lookups import with_id
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
+    BY_SERIES,
     DRIVERS,
     FEED_RESPONSES,
-    RACE_SESSIONS,
     RACES,
+    REJECTED_RECORDS,
     ROUND,
     WEATHER_RESPONSES,
     Table,
 )
 
-# The dimensions that a stream corrects. Drivers and teams keep the description that arrived first.
-_REVISABLE = (RACES, RACE_SESSIONS)
+_BY_YEAR = "string(try_cast(left(start_date, 4) AS int))"
 
 _START_IDS = Table(
     "start_ids",
@@ -51,11 +54,12 @@ _START_IDS = Table(
     natural_key=("table_name",),
     numbered=False,
 )
-_ROUND_VERSIONS = Table(
-    "round_versions",
-    {"series_id": "bigint", "season": "bigint", "round": "bigint", "version": "bigint"},
+# The last entry of a round says which version of it is loaded.
+_LOADED_VERSIONS = Table(
+    "loaded_versions",
+    dict.fromkeys(("entry_id", *ROUND, "version"), "bigint"),
     natural_key=ROUND,
-    numbered=False,
+    partition=BY_SERIES,
 )
 
 
@@ -72,7 +76,7 @@ class ContinuousLoad(ABC):
 
     # The batch load that does the work, and the table whose rows are streamed.
     load: ClassVar[type[FeedLoad]]
-    responses: ClassVar[Table] = FEED_RESPONSES
+    responses: ClassVar[Table]
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load `responses` every `interval`, or without one until the stream has caught up."""
@@ -85,8 +89,16 @@ class ContinuousLoad(ABC):
         return facts_since(self.warehouse, table, self._start_id(table))
 
     @abstractmethod
-    def _inputs(self, feeds: Feeds) -> DataFrame:
-        """List for each round everything that decides its rows, without reading a large body."""
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
+        """Keep a batch. Return a load of all that it may affect, and the journal of those rounds."""
+
+    @abstractmethod
+    def _inputs(self, load: FeedLoad) -> DataFrame:
+        """List for each round everything that decides its rows, without reading a body."""
+
+    @abstractmethod
+    def _reload(self, load: FeedLoad, journal: Journal, versions: DataFrame) -> bool:
+        """Load the changed rounds afresh. Return false if more rounds must be loaded with them."""
 
     def _prepare(self) -> None:
         """Note where the stored tables end, unless an earlier start did."""
@@ -96,55 +108,27 @@ class ContinuousLoad(ABC):
             listed = self.warehouse.spark.sql(f"SELECT inline(array({rows}))")
             self._state.append(_START_IDS, listed.toDF(*_START_IDS.columns))
 
-    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def _absorb(self, batch: DataFrame, _batch_id: int) -> None:
         """Bring the warehouse up to date with one more batch. Repeating a batch changes nothing."""
         with scratch_scope(self.warehouse.spark):
-            feeds, series = self._receive(batch, batch_id)
-            changed, counted = stage_measured(
-                self._changed_rounds(feeds, series), F.count("*").alias("rounds")
-            )
-            if counted["rounds"]:
-                self._reload(feeds, changed)
-                self._state.upsert(_ROUND_VERSIONS, changed)
-
-    def _receive(self, batch: DataFrame, batch_id: int) -> tuple[Feeds, DataFrame]:
-        """Return the feeds as they stand after the batch, and the series that it may affect."""
-        inbox = self._add_to_inbox(Responses.of_racing(batch), batch_id, "endpoint")
-        arrived = inbox.attempts.where(F.col("batch_id") == batch_id)
-        series = stage(arrived.select("series_id").distinct())
-        return replace(self.feeds, racing=inbox.only(series)), series
-
-    def _add_to_inbox(self, arrived: Responses, batch_id: int, *partition_by: str) -> Responses:
-        """Keep a batch's readable responses, and return all kept so far as already checked."""
-        folder = f"{self.state_dir}/inbox"
-        checked = arrived.checked().selectExpr("*", f"{batch_id}L AS batch_id")
-        readable = checked.where("failure IS NULL").drop("failure")
-        readable.write.mode("append").partitionBy(*partition_by).parquet(folder)
-        inbox = self.warehouse.spark.read.schema(readable.schema).parquet(folder)
-        return Responses(inbox, arrived.request, failure=F.lit(None).cast("string"))
-
-    def _changed_rounds(self, feeds: Feeds, series: DataFrame) -> DataFrame:
-        """Give the rounds whose `version` differs from the loaded one, vanished rounds included."""
-        inputs = self._inputs(feeds).distinct()
-        loaded = self._state.read(_ROUND_VERSIONS).join(series, "series_id", "left_semi")
-        return (
-            inputs.groupBy(*ROUND)
-            .agg(F.bit_xor(F.xxhash64(*inputs.columns)).alias("version"))
-            .join(loaded.withColumnRenamed("version", "loaded"), list(ROUND), "full")
-            .where("NOT version <=> loaded")
+            load, journal = self._receive(batch)
+            inputs = self._inputs(load).distinct()
+            digest = F.xxhash64(F.to_json(F.struct("*")))
+            versions = stage(inputs.groupBy(*ROUND).agg(F.bit_xor(digest).alias("version")))
+            while (changed := self._changed_rounds(journal, versions)) is not None:
+                if self._reload(replace(load, only_rounds=changed), journal, versions):
+                    self._state.insert(_LOADED_VERSIONS, changed)
+                    return
+
+    def _changed_rounds(self, journal: Journal, versions: DataFrame) -> DataFrame | None:
+        """Give the rounds whose `version` is not the loaded one, vanished rounds included, if any."""
+        last_entry = F.max_by("version", "entry_id").alias("loaded")
+        loaded = journal.read(_LOADED_VERSIONS).groupBy(*ROUND).agg(last_entry)
+        changed, counted = stage_measured(
+            versions.join(loaded, list(ROUND), "full").where("NOT version <=> loaded"),
+            F.count("*").alias("rounds"),
         )
-
-    def _reload(self, feeds: Feeds, rounds: DataFrame) -> None:
-        """Load some rounds afresh, and correct what earlier batches stored for them."""
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        load = self.load(warehouse, feeds, only_rounds=rounds, baseline=self._baseline)
-        revisable = [one for one in load.tables if one in _REVISABLE and self._added_to(one)]
-        _, stored = run_together(spark, load.write_dimensions, load.stored)
-        revisions = (
-            partial(revise_members, warehouse, table, load.members[table], self._start_id(table))
-            for table in revisable
-        )
-        run_together(spark, partial(self._correct_facts, load, stored), *revisions)
+        return changed if counted["rounds"] else None
 
     def _correct_facts(self, load: FeedLoad, stored: DataFrame) -> None:
         """Withdraw the stream's rows that are no longer offered as they are, then add the rest."""
@@ -158,14 +142,14 @@ class ContinuousLoad(ABC):
         differences, found = stage_measured(
             offered.join(stored.selectExpr(*key, table.id, f"{content} AS stored"), key, "full")
             .where(f"stored IS NULL OR {table.id} > {self._start_id(table)}")
-            .where("NOT offered <=> stored")
-            .select(table.id, "offered", "stored"),
+            .where("NOT offered <=> stored"),
             F.count("stored").alias("stale"),
         )
         if found["stale"]:
             stale = differences.where("stored IS NOT NULL").select(table.id, "stored.*")
             self.warehouse.delete(table, stale)
-        load.write_facts(differences.where("offered IS NOT NULL").select("offered.*"))
+        place = [name for name in key if name in ROUND]
+        load.write_facts(differences.where("offered IS NOT NULL").select(*place, "offered.*"))
 
     def _added_to(self, table: Table) -> bool:
         return self.warehouse.highest_id(table) > self._start_id(table)
@@ -182,31 +166,122 @@ class ContinuousLoad(ABC):
         return self.warehouse.as_of(dict(self._state.read(_START_IDS).collect()))
 
 
-class ContinuousResultsLoad(ContinuousLoad):
+class _ContinuousRacingLoad(ContinuousLoad):
+    """A load of results or laps, whose drivers and teams are judged over a whole series.
+
+    Every version of a round leaves *claims* in the journal: its descriptions of members, and the
+    responses that it rejected records of. A claim is `upheld` while that version is the present one.
+    """
+
+    responses = FEED_RESPONSES
+
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
+        spark, parsers = self.warehouse.spark, self.load.listing_parsers
+        wanted = Responses.of_racing(batch).at(*parsers, *self.load.detail_endpoints)
+        arrived = Inbox.receive(wanted, f"{self.state_dir}/inbox")
+        journal = Journal.around(self._state, BY_SERIES, arrived.attempts.select("series_id"))
+        index, bodies = run_together(
+            spark, lambda: journal.extended("index", arrived.attempts), arrived.at(*parsers).current
+        )
+        inbox = replace(arrived, attempts=stage(replace(arrived, attempts=index).latest()))
+
+        def flatten(endpoint: str) -> tuple[str, DataFrame]:
+            rows = journal.extended(f"listed_{endpoint}", parsers[endpoint](bodies)).distinct()
+            return endpoint, rows.join(inbox.attempts, "response_id", "left_semi")
+
+        listings = dict(map_together(spark, flatten, parsers))
+        feeds = replace(self.feeds, racing=inbox)
+        return self.load(self.warehouse, feeds, baseline=self._baseline, listings=listings), journal
+
+    def _reload(self, load: FeedLoad, journal: Journal, versions: DataFrame) -> bool:
+        spark = self.warehouse.spark
+
+        def claim(table: Table, rows: DataFrame) -> DataFrame:
+            claims = journal.extended(f"claimed_{table.name}", rows.join(versions, list(ROUND)))
+            present = versions.withColumnRenamed("version", "present")
+            upheld = F.expr("version <=> present")
+            return claims.join(present, list(ROUND), "left").withColumn("upheld", upheld)
+
+        def reconcile(table: Table) -> None:
+            reconcile_members(self.warehouse, table, claims[table], self._start_id(table))
+
+        def correct_rejects() -> None:
+            responses = load.rejected.select(*ROUND, "response_id").distinct()
+            self._withdraw_rejects(claim(REJECTED_RECORDS, responses))
+            load.write_rejects()
+
+        members = load.members
+        claims = dict(map_together(spark, lambda one: (one, claim(one, members[one])), members))
+        revisable = list(filter(self._added_to, members))
+        if DRIVERS in revisable and self._make_way(load, claims[DRIVERS].where("upheld")):
+            return False
+        _, stored = run_together(spark, load.write_dimensions, load.stored)
+        run_together(spark, partial(self._correct_facts, load, stored), correct_rejects)
+        # Facts go before the members that they point to, and sessions before their races.
+        map_together(spark, reconcile, [table for table in revisable if table is not RACES])
+        if RACES in revisable:
+            reconcile(RACES)
+        return True
+
+    def _withdraw_rejects(self, claims: DataFrame) -> None:
+        lapsed = claims.join(claims.where("upheld").select("response_id"), "response_id", "left_anti")
+        lapsed, counted = stage_measured(
+            lapsed.select("response_id", "series_id", "season").distinct(), F.count("*").alias("rows")
+        )
+        if counted["rows"]:
+            self.warehouse.delete(REJECTED_RECORDS, facts_of(self.warehouse, REJECTED_RECORDS, lapsed))
+
+    def _make_way(self, load: FeedLoad, described: DataFrame) -> bool:
+        """Withdraw the stream's drivers whose id is below that of an earlier one with their code.
+
+        A shared code means the lowest id, so they must be stored again, and with them their rounds.
+        Return whether there were any.
+        """
+        warehouse, with_code = self.warehouse, Window.partitionBy("series_id", "code")
+        displaced, counted = stage_measured(
+            with_id(first_descriptions(DRIVERS, described), warehouse, DRIVERS)
+            .where(f"code IS NOT NULL AND (driver_id <= {self._start_id(DRIVERS)}) IS NOT TRUE")
+            .withColumn("rightful_id", F.min_by("driver_id", "arrival").over(with_code))
+            .where("driver_id IS NOT NULL AND (driver_id >= rightful_id) IS NOT TRUE")
+            .select("driver_id")
+            .join(warehouse.read(DRIVERS), "driver_id"),
+            F.count("*").alias("drivers"),
+        )
+        if counted["drivers"]:
+            theirs = described.join(displaced, list(DRIVERS.natural_key), "left_semi")
+            rounds = stage(theirs.selectExpr(*ROUND, "bigint(NULL) AS version").distinct())
+            self._state.insert(_LOADED_VERSIONS, rounds)
+            facts = replace(load, only_rounds=rounds).stored()
+            warehouse.delete(load.table, facts.join(displaced, "driver_id", "left_semi"))
+            warehouse.delete(DRIVERS, displaced)
+        return counted["drivers"] > 0
+
+
+class ContinuousResultsLoad(_ContinuousRacingLoad):
     """Loads results as they land. Results that arrive before their calendar wait for it."""
 
     load = ResultsLoad
 
-    def _inputs(self, feeds: Feeds) -> DataFrame:
-        listed = results_feed.calendar(feeds.racing.current()).drop("response_id", "pos")
-        answers = feeds.racing.at("results").current().select(*ROUND, "response_id")
+    def _inputs(self, load: FeedLoad) -> DataFrame:
+        listed = load.listings["calendar"].drop("response_id")
+        answers = load.feeds.racing.at("results").attempts.select(*ROUND, "response_id")
         return listed.dropna(subset=list(ROUND)).join(answers, list(ROUND), "left")
 
 
-class ContinuousLapLoad(ContinuousLoad):
+class ContinuousLapLoad(_ContinuousRacingLoad):
     """Loads a session's laps once its meeting, roster and stints have landed too."""
 
     load = LapLoad
 
-    def _inputs(self, feeds: Feeds) -> DataFrame:
-        current = feeds.racing.current()
-        sessions = timing_feed.sessions(current).where("wanted").drop("response_id", "pos")
+    def _inputs(self, load: FeedLoad) -> DataFrame:
+        sessions = load.listings["sessions"].where("wanted").drop("response_id", "pos")
         # Another session's roster can change a car's fallback key, so the matches are inputs too.
-        cars = resolve_cars(timing_feed.rosters(current), self._baseline.read(DRIVERS))
-        answers = feeds.racing.at("laps", "stints", "track_weather").current()
+        cars = resolve_cars(load.listings["drivers"], self._baseline.read(DRIVERS))
+        answers = load.feeds.racing.at("drivers", *load.detail_endpoints).attempts
         parts = [cars.select(*CAR, "api_driver_id"), answers.select(*SESSION, "response_id")]
         return (
-            timing_feed.meetings(current)
+            load.listings["meetings"]
+            .drop("response_id")
             .join(sessions, list(MEETING), "left")
             .join(union_all(parts), list(SESSION), "left")
         )
@@ -222,19 +297,27 @@ class ContinuousWeatherLoad(ContinuousLoad):
         super()._prepare()
         self._at_start.write_dimensions()
 
-    def _receive(self, batch: DataFrame, batch_id: int) -> tuple[Feeds, DataFrame]:
-        inbox = self._add_to_inbox(Responses.of_weather(batch), batch_id)
-        series = self._at_start.targets.select("series_id").distinct()
-        return replace(self.feeds, weather=inbox), series
-
-    def _inputs(self, feeds: Feeds) -> DataFrame:
-        answers = feeds.weather.current().select(*WEATHER_REQUEST, "response_id")
-        return attach(self._at_start.targets, answers, WEATHER_REQUEST)
-
-    def _reload(self, feeds: Feeds, rounds: DataFrame) -> None:
-        targets = self._at_start.targets.join(rounds, list(ROUND), "left_semi")
-        load = WeatherLoad(self.warehouse, feeds, only_rounds=rounds, fixed_targets=targets)
-        self._correct_facts(load, load.stored())
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
+        arrived = Inbox.receive(Responses.of_weather(batch), f"{self.state_dir}/inbox")
+        asked = self._at_start.targets.join(arrived.attempts, list(WEATHER_REQUEST), "left_semi")
+        targets = stage(asked)
+        requests, rounds = run_together(
+            self.warehouse.spark,
+            lambda: Journal.around(self._state, _BY_YEAR, targets.select(*WEATHER_REQUEST)),
+            lambda: Journal.around(self._state, BY_SERIES, targets.select(*ROUND)),
+        )
+        inbox = replace(arrived, attempts=requests.extended("index", arrived.attempts))
+        feeds = replace(self.feeds, weather=inbox)
+        return WeatherLoad(self.warehouse, feeds, fixed_targets=targets), rounds
+
+    def _inputs(self, load: WeatherLoad) -> DataFrame:
+        answers = load.feeds.weather.latest().select(*WEATHER_REQUEST, "response_id")
+        return attach(load.targets, answers, WEATHER_REQUEST)
+
+    def _reload(self, load: WeatherLoad, journal: Journal, versions: DataFrame) -> bool:
+        targets = load.targets.join(load.only_rounds, list(ROUND), "left_semi")
+        self._correct_facts(replace(load, fixed_targets=targets), load.stored())
+        return True
 
     @cached_property
     def _at_start(self) -> WeatherLoad:

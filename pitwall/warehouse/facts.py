@@ -19,13 +19,14 @@ def clustered(table: Table, facts: DataFrame) -> DataFrame:
 
 
 def facts_of(warehouse: Warehouse, table: Table, parents: DataFrame) -> DataFrame:
-    """Read the facts of a few races or sessions, each beside its row in `parents`.
+    """Read the facts of a few races, sessions or responses, each beside its row in `parents`.
 
     The parents' `series_id` and `season` decide which partitions are opened. Staging gives the
     parents a true size, so that the facts are not shuffled when the parents are few.
     """
     key = [name for name in table.natural_key if name in parents.columns]
     parents, found = stage_measured(parents, F.expr(f"collect_set({table.partition}) AS wanted"))
+    parents = parents.drop(*(name for name in table.columns if name not in key))
     return warehouse.read(table, found["wanted"]).join(parents, key)
 
 

@@ -1,5 +1,7 @@
 """How much the warehouse holds."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from pitwall.warehouse.tables import (
     RACE_SESSIONS,
     RACE_WEATHER,
     RACES,
+    Table,
 )
 
 MAIN_TABLES = (DRIVERS, CONSTRUCTORS, RACES, RACE_RESULTS, RACE_SESSIONS, LAP_TIMES, RACE_WEATHER)
@@ -29,17 +32,23 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def readiness(warehouse: Warehouse, enough_rows: int = ENOUGH_ROWS) -> DataFrame:
-    """Say in one row whether there are enough results and laps, and races to join them to."""
-    counts = union_all(
-        [
-            warehouse.read(RACE_RESULTS).selectExpr(
-                "count(*) AS results_count", "count(DISTINCT race_id) AS races_with_results"
-            ),
-            warehouse.read(LAP_TIMES).selectExpr("count(*) AS laps_count"),
-            warehouse.read(RACES).selectExpr("count(*) AS total_races"),
-        ]
+def readiness(
+    warehouse: Warehouse, enough_rows: int = ENOUGH_ROWS, counted: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Say in one row whether there are enough results and laps, and races to join them to.
+
+    `counted` are the present `row_counts`, for a caller that has them already.
+    """
+
+    def size(table: Table, name: str) -> DataFrame:
+        if counted is None:
+            return warehouse.read(table).selectExpr(f"count(*) AS {name}")
+        return warehouse.spark.sql(f"SELECT {counted[table.name]}L AS {name}")
+
+    results = warehouse.read(RACE_RESULTS).selectExpr(
+        "count(*) AS results_count", "count(DISTINCT race_id) AS races_with_results"
     )
+    counts = union_all([results, size(LAP_TIMES, "laps_count"), size(RACES, "total_races")])
     return counts.agg(*(F.max(name).alias(name) for name in counts.columns)).selectExpr(
         "results_count",
         f"results_count >= {enough_rows} AS results_requirement_met",

@@ -220,8 +220,7 @@ class Warehouse:
         if paths:
             reader = self._reader(table.schema, version.stamp).option("recursiveFileLookup", True)
             return reader.parquet(*paths)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return no_rows(self.spark, table)
 
     def _appended(self, table: Table, version: _Version) -> DataFrame:
         return self._scan(table, version, [self.location(table)] if version.contents else [])
@@ -270,6 +269,12 @@ class Warehouse:
             files.touch(self.spark, f"{folder}/_whole")
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """Give an empty DataFrame with a table's columns, which the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def _appending(rows: DataFrame) -> DataFrameWriter:
     """Start an append that commits only its own files.
 

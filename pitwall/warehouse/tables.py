@@ -244,12 +244,15 @@ REJECTED_RECORDS = Table(
         "response_id": "bigint",
         "pos": "bigint",
         "series_id": "bigint",
+        "season": "bigint",
+        "round": "bigint",
         "endpoint": "string",
         "reason": "string",
         "record": "string",
     },
     natural_key=("response_id", "pos"),
     numbered=False,
+    partition=BY_SEASON_AND_SERIES,
 )
 SKIPPED_RACES = Table(
     "skipped_races",

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitwall import catalog
+from pitwall.reports.exports import publish
 from pitwall.sources.responses import Feeds
+from pitwall.warehouse.store import Warehouse
 
 QUERIES = catalog.queries()
 
@@ -66,3 +69,22 @@ def test_unwanted_responses_are_dropped_before_their_json_is_checked(spark, samp
     after_the_join, before_the_join = capsys.readouterr().out.split("LeftSemi")
     assert "from_json" in after_the_join
     assert "from_json" not in before_the_join
+
+
+@pytest.mark.parametrize("name", ["lap_compounds", "attach_lap_drivers"])
+def test_no_flattened_lap_is_shuffled_to_meet_its_car(plan_of, name):
+    above_the_join = plan_of(name).partition("SortMergeJoin")[0]
+    assert above_the_join.count("Generate") == 2
+    assert "Exchange" not in above_the_join
+
+
+def test_publishing_scans_the_laps_twice(spark, sample_dir, tmp_path, monkeypatch):
+    plans, start_write = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    publish(Warehouse(spark, sample_dir), str(tmp_path))
+    assert len(re.findall(r"Relation \[lap_id#\w+,session_id", "".join(plans))) == 2

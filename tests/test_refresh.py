@@ -9,12 +9,20 @@ from pitwall import cli
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.queries import refresh_capped_runs
 from pitwall.plans.refresh import refresh
+from pitwall.plans.results import ResultsLoad
 from pitwall.quality.queries import audit_constraints
+from pitwall.sources.landing import write_landing
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import RACE_RESULTS
+from pitwall.warehouse.tables import (
+    FEED_RESPONSES,
+    RACE_RESULTS,
+    REJECTED_RECORDS,
+    UNREADABLE_RESPONSES,
+    WEATHER_RESPONSES,
+)
 from tests import landed
 from tests.landed import car, race
-from tests.support import rows_of
+from tests.support import land, rows_of
 
 
 @pytest.fixture
@@ -78,6 +86,51 @@ def test_capped_refreshes_add_up_to_a_whole_one(spark, feeds_dir):
     assert rows_of(runs, "run_number", *counts) == [(1, 2, 2, 2, 2, 2), (2, 1, 2, 1, 3, 4)]
 
 
+def test_each_capped_run_plans_afresh_after_a_failed_load(spark, feeds_dir, monkeypatch):
+    def fail_once(_):
+        monkeypatch.undo()
+        raise RuntimeError("results are down")
+
+    monkeypatch.setattr(ResultsLoad, "write_dimensions", fail_once)
+    land(Warehouse(spark, feeds_dir).location(FEED_RESPONSES), FEED_RESPONSES, [landed.meetings()])
+    runs = refresh_capped_runs(spark, feeds_dir, runs=2)
+    assert rows_of(runs, "run_number", "new_results", "new_weather") == [(2, 3, 3)]
+
+
+def test_a_json_landing_folder_is_loaded_and_what_is_unfit_is_recorded(
+    spark, feeds_dir, tmp_path, caplog
+):
+    tables, folder = Warehouse(spark, feeds_dir), str(tmp_path / "landing")
+    unfit = {
+        FEED_RESPONSES: [
+            landed.calendar(season=2025, status=500),
+            landed.response("stints", "[{", session_key=1),
+            landed.laps(1, (4, 1, 90), (4, 2, 92, True), (6, 1, 95)),
+        ],
+        WEATHER_RESPONSES: [landed.weather({}, status=None)],
+    }
+    for table, rows in unfit.items():
+        land(tables.location(table), table, rows)
+        write_landing(tables.read(table), folder)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    outcome = refresh(spark, folder, warehouse.root, str(tmp_path / "output"))
+    assert not outcome.failures
+    assert rows_of(outcome.summary, "new_results", "new_laps", "new_weather") == [(3, 1, 3)]
+    assert rows_of(warehouse.read(UNREADABLE_RESPONSES), "table_name", "outcome") == [
+        ("feed_responses", "http_error"),
+        ("feed_responses", "malformed"),
+        ("weather_responses", "no_answer"),
+    ]
+    rejected = rows_of(warehouse.read(REJECTED_RECORDS), "round", "pos", "reason")
+    assert rejected == [(1, 1, "pit_out"), (1, 2, "off_roster")]
+    assert "1 results fetches failed" in caplog.text
+
+
+def test_a_folder_without_responses_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no response tables"):
+        refresh(spark, str(tmp_path), str(tmp_path / "warehouse"), str(tmp_path / "output"))
+
+
 def test_the_command_streams_results_into_a_new_warehouse(spark, feeds_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     folders = [f"--feeds={feeds_dir}", f"--warehouse={warehouse.root}", f"--state={tmp_path}/state"]

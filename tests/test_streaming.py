@@ -1,14 +1,28 @@
 """Streams that are stopped and restarted while responses land in awkward orders."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitwall.matching.queries import resolve_drivers
+from pitwall.quality.queries import audit_constraints
 from pitwall.sources.responses import Feeds
 from pitwall.streaming import loads, monitors
 from pitwall.streaming.streams import watch
+from pitwall.warehouse.facts import facts_since
 from pitwall.warehouse.lookups import placed_sessions
-from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, RACE_WEATHER, WEATHER_RESPONSES
+from pitwall.warehouse.store import FOLD_EVERY, Warehouse
+from pitwall.warehouse.tables import (
+    CONSTRUCTORS,
+    DRIVERS,
+    FEED_RESPONSES,
+    LAP_TIMES,
+    RACE_WEATHER,
+    RACES,
+    REJECTED_RECORDS,
+    WEATHER_RESPONSES,
+)
 from tests import landed
 from tests.landed import car, race
 from tests.support import land, rows_of
@@ -64,6 +78,65 @@ def test_laps_wait_for_their_stints_and_move_with_rosters_and_meetings(spark, fo
     assert added_after(landed.meetings(6, 7)) == [(2, "timing_8", 90_000, "SOFT")]
 
 
+def revised_results():
+    """A revision drops a driver, a team and a keyless row, and puts an earlier holder of a code."""
+    old = [car("ghost", team="gone", code="ANN"), car("bob", code="XXX"), car(None)]
+    earlier = [landed.calendar(*map(race, (1, 2, 3))), landed.results(1, *old)]
+    earlier += [landed.results(2, car("cy", code="CY"))]
+    new = [car("ann", code="ANN"), car("bob", code="BOB"), car("cyd", code="CY")]
+    later = [landed.calendar(race(1), race(2)), landed.results(1, *new)]
+    return earlier, [*later, landed.roster(1, (4, "ANN"), (5, "BOB"), (6, "CY"))]
+
+
+def revised_laps():
+    """An older roster gives a driver another fallback key, and a revision mends a lap."""
+    earlier = [landed.meetings(7), landed.sessions(7, {5: "Race"}), landed.roster(5, (4, "NEW"))]
+    earlier += [landed.stints(5), landed.laps(5, (4, 1, 90), (4, 2, None))]
+    return earlier, [landed.roster(2, (8, "NEW")), landed.laps(5, (4, 2, 91), (9, 1, 92))]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+@pytest.mark.parametrize(
+    ("continuous", "history"),
+    [(loads.ContinuousResultsLoad, revised_results), (loads.ContinuousLapLoad, revised_laps)],
+)
+def test_a_stream_leaves_what_the_batch_load_leaves(
+    spark, folder_of, deliver, continuous, history, order
+):
+    def contents(folder):
+        warehouse = Warehouse(spark, folder)
+        tables = [
+            facts_since(warehouse, continuous.load.table, 0),
+            warehouse.read(RACES).select("season", "round"),
+            warehouse.read(DRIVERS).select("api_driver_id", "code"),
+            warehouse.read(CONSTRUCTORS).select("api_constructor_id"),
+            warehouse.read(REJECTED_RECORDS),
+            resolve_drivers(spark, folder).drop("driver_id"),
+            audit_constraints(spark, folder).where("bad_rows > 0"),
+        ]
+        return list(map(rows_of, tables))
+
+    batches = history()
+    streamed, loaded = (folder_of(feed_responses=[*batches[0], *batches[1]]) for _ in range(2))
+    for batch in batches[::order]:
+        deliver(continuous, streamed, *batch)
+    assert continuous.load(Warehouse(spark, loaded), Feeds.open(spark, loaded)).run() > 0
+    assert contents(streamed) == contents(loaded)
+
+
+def test_a_batch_reads_no_bodies_of_the_rounds_that_it_leaves_alone(folder_of, deliver, tmp_path):
+    data = folder_of()
+    first = [landed.calendar(race(1), race(2)), landed.results(1, car("ann"))]
+    deliver(loads.ContinuousResultsLoad, data, *first)
+    bodies = list(Path(tmp_path, "state", "inbox").glob("*/*.parquet"))
+    assert bodies
+    for path in bodies:
+        # Deliberately corrupted for the test, so that opening the file fails.
+        path.write_bytes(b"unreadable")
+    added = deliver(loads.ContinuousResultsLoad, data, landed.results(2, car("bob")))
+    assert rows_of(added, "round", "api_driver_id") == [(1, "ann"), (2, "bob")]
+
+
 def test_a_weather_batch_that_failed_after_writing_is_repeated_without_doubling(
     spark, folder_of, deliver, monkeypatch
 ):
@@ -117,3 +190,15 @@ def test_the_timing_board_carries_on_after_a_restart(spark, tmp_path):
         (1, 2, 1, 91.0, 91, None, None, 1),
         (1, 3, 1, 92.0, 92, 1, 92, 2),
     ]
+
+
+def test_the_board_is_read_from_few_files_after_many_batches(spark, tmp_path):
+    output, folder = Warehouse(spark, str(tmp_path / "output")), str(tmp_path / "landing")
+    batches = FOLD_EVERY + 1
+    for lap in range(batches):
+        land(folder, LAP_TIMES, [(lap, 1, 1, lap, 90)])
+    stream = watch(spark, folder, LAP_TIMES, files_per_batch=1)
+    monitors.start_timing_board(stream, output, str(tmp_path / "state")).awaitTermination()
+    board = output.read(monitors.TIMING_BOARD)
+    assert rows_of(board, "lap_count") == [(batches,)]
+    assert len(board.inputFiles()) == 2
