@@ -3,6 +3,7 @@ blocks AS (
     SELECT series_id, if(endpoint IN ('results', 'weather'), endpoint, 'timing') AS source,
            min([season, round]) AS blocked
     FROM {missing_requests}
+    WHERE endpoint NOT IN ('calendar', 'meetings', 'race')
     GROUP BY ALL
 ), moves AS (
     SELECT series_id, source, blocked,
