@@ -51,25 +51,27 @@ def text_udf(
 
 
 def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
-    """Broadcast a value of bounded size, and give a function that fetches it once in each task.
+    """Broadcast a value of bounded size, and give a function that fetches it in a task.
 
     Unlike a plain broadcast, it can hold this package's classes where the package is not installed.
     Its arrays are read-only views of the worker's one copy.
     """
     buffers = []
     pickled = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
-    broadcast = spark.sparkContext.broadcast([bytes(part) for part in (pickled, *buffers)])
-    fetched = []
+    broadcast = spark.sparkContext.broadcast({"pickled": pickled, "arrays": [*map(bytes, buffers)]})
 
     def fetch() -> Any:
-        if not fetched:
-            fetched.append(pickle.loads(broadcast.value[0], buffers=broadcast.value[1:]))
-        return fetched[0]
+        held = broadcast.value
+        if "value" not in held:
+            held["value"] = pickle.loads(held["pickled"], buffers=held["arrays"])
+        return held["value"]
 
     return fetch
 
 
-def framed_bytes(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
+def framed_bytes(
+    texts: pa.Array, before: str = "", after: str = ""
+) -> tuple[np.ndarray, np.ndarray]:
     """Lay the texts end to end, each between `before` and `after`, and give their offsets too."""
     framed = pc.binary_join_element_wise(before, texts.cast(pa.string()).fill_null(""), after, "")
     _, offsets, data = framed.buffers()

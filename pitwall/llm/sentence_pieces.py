@@ -1,23 +1,22 @@
 """Encoding texts to the ids of a SentencePiece vocabulary, and decoding them again.
 
-A text is cut into the most probable sequence of pieces by streaming Viterbi search. The scores of a
-unigram model are used as they are. A BPE model only ranks its pieces, so there Zipf's law turns the
-ranks into probabilities: the ids decode with any SentencePiece library, but they are not always
-those that BPE merging would choose. Both directions work row by row and shuffle nothing.
+A text is cut into pieces by streaming Viterbi search. Under a unigram model, the best path is the
+most probable one. A BPE model has no probabilities, so there the search admits only neighbours that
+its merges would leave apart, and the one path that remains has the model's own ids. Both directions
+work row by row and shuffle nothing.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm import viterbi
-from pitwall.llm.batches import as_lists, framed_bytes, offsets_of, ranges, share, text_udf
+from pitwall.llm.batches import framed_bytes, offsets_of, ranges, share, text_udf
+from pitwall.llm.piece_pairs import PiecePairs
 
 _SPACE_MARK = "▁"
 _COSTS_PER_NAT = 1 << 16
@@ -33,6 +32,7 @@ class Vocabulary:
     spellings: pa.Array
     joinable: np.ndarray
     prefix: str
+    pairs: PiecePairs | None
 
     @classmethod
     def load(cls, model_path: str) -> "Vocabulary":
@@ -46,15 +46,15 @@ class Vocabulary:
             raise ValueError(f"{model_path} normalises text or lacks byte fallback.")
 
         spellings = [_spelling(model, piece_id) for piece_id in ids]
-        nats = _piece_nats(model, [i for i in ids if spellings[i] and not model.is_byte(i)])
+        nats, pairs = _piece_nats(model, [i for i in ids if spellings[i] and not model.is_byte(i)])
         nats = dict.fromkeys(fallbacks, max(nats.values()) + _FALLBACK_NATS) | nats
         pieces = {spellings[i]: (i, round(cost * _COSTS_PER_NAT)) for i, cost in nats.items()}
         joinable = np.zeros(1 << 16, bool)
         joinable[[a << 8 | b for piece in pieces for a, b in zip(piece, piece[1:])]] = True
-        return cls(viterbi.build_trie(pieces), pa.array(spellings, pa.binary()), joinable, prefix)
+        return cls(viterbi.build_trie(pieces), pa.array(spellings), joinable, prefix, pairs)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Give each text's ids. The stretches that no piece can leave are searched once per batch."""
+        """Give each text's ids. Equal stretches that no piece can leave are searched only once."""
         data, offsets = framed_bytes(texts, before=self.prefix)
         opens = np.ones(len(data) + 1, bool)
         opens[1:-1] = ~self.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -64,7 +64,8 @@ class Vocabulary:
 
         _, bounds, spelled = stretches.dictionary.buffers()
         bounds = np.frombuffer(bounds, np.int32, len(stretches.dictionary) + 1).astype(np.intp)
-        ending = viterbi.cheapest_pieces(self.trie, np.frombuffer(spelled, np.uint8), bounds)
+        spelled = np.frombuffer(spelled, np.uint8)
+        ending = viterbi.cheapest_pieces(self.trie, spelled, bounds, self.pairs)
         is_end = ending != viterbi.NO_PIECE
         firsts, kinds = offsets_of(is_end)[bounds], stretches.indices.to_numpy()
 
@@ -120,13 +121,15 @@ def _spelling(model: SentencePieceProcessor, piece_id: int) -> bytes:
     return piece.replace(_SPACE_MARK, " ").encode()
 
 
-def _piece_nats(model: SentencePieceProcessor, ids: list[int]) -> dict[int, float]:
-    """Give each piece's negative log probability. Whole-numbered scores are merge ranks."""
+def _piece_nats(
+    model: SentencePieceProcessor, ids: list[int]
+) -> tuple[dict[int, float], PiecePairs | None]:
+    """Give each usable piece's cost. Whole-numbered scores are merge ranks, which give pairs."""
     scores = [model.get_score(piece_id) for piece_id in ids]
     if not all(score.is_integer() for score in scores):
-        return {piece_id: -score for piece_id, score in zip(ids, scores)}
-    harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-    return {piece_id: math.log(rank * harmonic) for rank, piece_id in enumerate(ids, 1)}
+        return {piece_id: -score for piece_id, score in zip(ids, scores)}, None
+    pairs = PiecePairs({piece_id: model.id_to_piece(piece_id) for piece_id in ids}, scores)
+    return dict.fromkeys(filter(pairs.stay_apart, ids), 0.0), pairs
 
 
 def _as_binary(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.Array:

@@ -8,12 +8,15 @@ there are committed and their backpointers are reused.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 NO_PIECE = -1
+# Says for arrays of ids whether the second may follow the first. The search stays exact under a
+# rule whose best path to a boundary begins every best path through it.
+Transitions = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _LANES = 4096
 _DEAD, _ROOT = 0, 1
@@ -62,14 +65,16 @@ def build_trie(pieces: Mapping[bytes, tuple[int, int]]) -> PieceTrie:
     return trie
 
 
-def cheapest_pieces(trie: PieceTrie, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Segment each string of `data` at least cost. Give per byte the id of the piece ending there."""
+def cheapest_pieces(
+    trie: PieceTrie, data: np.ndarray, offsets: np.ndarray, may_follow: Transitions | None = None
+) -> np.ndarray:
+    """Segment each string of `data` at least cost. Give per byte the piece that ends there."""
     ids = np.full(len(data), NO_PIECE, np.int32)
     sizes = np.diff(offsets)
     longest_first = np.argsort(-sizes, kind="stable")
     for first in range(0, len(sizes), _LANES):
         chosen = longest_first[first : first + _LANES]
-        lanes, starts = Lanes(trie, len(chosen)), offsets[chosen]
+        lanes, starts = Lanes(trie, len(chosen), may_follow), offsets[chosen]
         still_going = np.searchsorted(-sizes[chosen], -np.arange(sizes[chosen[0]] + 1)).tolist()
         for step, (reading, going_on) in enumerate(zip(still_going, still_going[1:])):
             for lane, end, piece_id in lanes.read(data[starts[:reading] + step], going_on):
@@ -80,12 +85,14 @@ def cheapest_pieces(trie: PieceTrie, data: np.ndarray, offsets: np.ndarray) -> n
 class Lanes:
     """The state of the streams. Row k of the window holds the hypotheses that began k bytes ago."""
 
-    def __init__(self, trie: PieceTrie, count: int):
+    def __init__(self, trie: PieceTrie, count: int, may_follow: Transitions | None = None):
         self.trie = trie
+        self.may_follow = may_follow
         self.position = 0
         self.committed = np.zeros(count, np.intp)
         self.nodes = np.full((1, count), _ROOT, np.intp)
         self.costs = np.zeros((1, count), np.int64)
+        self.previous_ids = np.full((1, count), NO_PIECE, np.int32)
         self.trails = np.ones((1, count), np.uint64)
         self.backpointers = np.empty((32, count), np.intp)
 
@@ -98,7 +105,12 @@ class Lanes:
         before, costs = self.nodes[:, :count], self.costs[:, :count]
         nodes = trie.base[before] + byte
         nodes *= trie.parent[nodes] == before
-        best = (costs + trie.cost[nodes]).min(axis=0)
+        totals, previous_ids = costs + trie.cost[nodes], self.previous_ids[:, :count]
+        if self.may_follow:
+            ending = np.flatnonzero(totals < _IMPOSSIBLE // 2)
+            allowed = self.may_follow(previous_ids.take(ending), trie.piece_id[nodes.take(ending)])
+            totals.put(ending[~allowed], _IMPOSSIBLE)
+        best = totals.min(axis=0)
         winner = best & _NODE_MASK
         self._remember(winner)
 
@@ -108,6 +120,7 @@ class Lanes:
         rows = np.flatnonzero(survives.any(axis=1)).max(initial=-1) + 1
         self.nodes = _with_top_row(_ROOT, nodes[:rows])
         self.costs = _with_top_row(0, costs[:rows] - (best - winner))
+        self.previous_ids = _with_top_row(trie.piece_id[winner], previous_ids[:rows])
         self.trails = _with_top_row(newest, trails[:rows])
 
         shared = newest & np.bitwise_and.reduce(np.where(survives[:rows], trails[:rows], _ALL_BITS))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,19 +69,13 @@ def test_any_text_comes_back(vocabulary, texts):
     assert vocabulary.decode(vocabulary.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
-def test_the_ids_are_optimal_and_the_public_library_reads_them(vocabulary):
-    texts = ["Hello world", "  Zürich\t2024: 漢字 🙂 <s>", "if x:\n        return", prose(0, 200)]
-    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
-    library = SentencePieceProcessor(model_file=piece_model_path())
-    assert library.decode(encoded) == texts
-    assert encoded[0] == library.encode(texts[0])
-    assert vocabulary.decode(pa.array(library.encode(texts))).to_pylist() == texts
-
-    trie, spellings = vocabulary.trie, vocabulary.spellings.to_pylist()
-    nodes = np.flatnonzero(trie.piece_id != viterbi.NO_PIECE)
-    costs = {spellings[trie.piece_id[node]]: int(trie.cost[node] - node) for node in nodes}
-    for text, ids in zip(texts, encoded):
-        assert sum(costs[spellings[at]] for at in ids) == least_cost(f" {text}".encode(), costs)
+def test_the_ids_are_those_of_the_public_library(vocabulary, sample_dir):
+    library, chance = SentencePieceProcessor(model_file=piece_model_path()), random.Random(0)
+    texts = ["", "  Zürich\t2024: 漢字 🙂 <s>", *(char * size for char in " -a" for size in range(70))]
+    texts += [library.decode(chance.choices(range(259, 32_000), k=30)) for _ in range(500)]
+    texts += ["".join(chance.choices("aeinst   =.\né", k=200)) for _ in range(500)]
+    texts += pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 def test_broken_ids_decode_to_what_is_left(vocabulary):
