@@ -142,7 +142,7 @@ def _blocks(total: int, size: int) -> Iterator[slice]:
 
 
 def _locate(found: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give per event and bit: each predictor's slot, the bits before it in the byte, and the bit."""
+    """Give per event and bit: each predictor's slot, the byte's bits so far, and the bit."""
     marked = (found & np.uint64(255)).astype(np.intp)[:, None] | 256
     prefixes, bits = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
     hashes = scramble((found[:, None] & _CONTEXTS) + _CONTEXTS * GOLDEN) >> np.uint64(33)

@@ -106,7 +106,7 @@ def _fill_table(shards: GroupedData, slots: int) -> np.ndarray:
             {
                 "page": np.arange(len(pages)),
                 "cells": [cells.tobytes() for cells in used],
-                "counts": [page[cells].astype(np.float32).tobytes() for page, cells in zip(pages, used)],
+                "counts": [page[page > 0].astype(np.float32).tobytes() for page in pages],
             }
         )
 
@@ -142,7 +142,7 @@ def _train_mixer(shards: GroupedData, table) -> Mixer:
 
 
 def _measure(texts: pa.Array, model: ContextModel) -> np.ndarray:
-    """Give the bits and the bytes of each text. One sort brings equal events and their owners together."""
+    """Give the bits and the bytes of each text. One sort brings the equal events together."""
     totals = np.zeros((2, len(texts)))
     for found, owners in bit_mixer.events(texts):
         totals[1] += np.bincount(owners, minlength=len(texts))

@@ -29,20 +29,20 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Cut from `text` each run of lines that also starts earlier; add `n_lines`, `n_removed_lines`.
 
     Earlier means in a document with a lower `doc_id`, or higher up in the same one. A run may have
-    any number of lines but needs `min_chars` characters, so a short line such as "Yes." goes only as
-    part of a longer repeat. Lines are compared by a 64-bit hash, without the white space at their
-    ends. Blank lines are neither compared nor counted, and go with the line above them.
+    any number of lines but needs `min_chars` characters, so a short line such as "Yes." goes only
+    as part of a longer repeat. Lines are compared by a 64-bit hash, without the white space at
+    their ends. Blank lines are neither compared nor counted, and go with the line above them.
 
-    A null text stays null. Documents without an id come last, and those with the same id are ordered
-    by a hash of their text. Rows that agree in id and text are one document and are cut alike.
-    Columns named like an added one are replaced.
+    A null text stays null. Documents without an id come last, and those with the same id are
+    ordered by a hash of their text. Rows that agree in id and text are one document and are cut
+    alike. Columns named like an added one are replaced.
     """
     cut = _cut(documents, min_chars)
     return unpacked(cut, **{field.name: F.col("cut")[field.name] for field in _CUT})
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Cut the texts as `dedup_lines` does, add no columns, and drop the rows that lose every line."""
+    """Cut the texts as `dedup_lines` does, add no columns, and drop rows that lose every line."""
     cut = _cut(documents, min_chars).where("cut.n_removed_lines < greatest(cut.n_lines, 1)")
     return unpacked(cut, text=F.col("cut.text"))
 
@@ -98,7 +98,8 @@ def _line_ids(texts: pa.Array) -> pa.Array:
     return as_lists(offsets_of([len(lines) for lines in ids]), flat.view(np.int64))
 
 
-def _without_runs(text: str | None, runs: list[dict], min_chars: int) -> tuple[str | None, int, int]:
+def _without_runs(text: str | None, runs: list[dict], min_chars: int) -> tuple:
+    """Give the text without its long enough runs, and the numbers of its lines and of those cut."""
     lines = (text or "").split("\n")
     sizes = [len(line.strip(whitespace)) for line in lines]
     chars_before = [0, *accumulate(filter(None, sizes))]

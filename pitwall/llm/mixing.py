@@ -75,7 +75,8 @@ def mix(
 
     Null is a value like any other. A document without tokens is drawn like the rest of its cell,
     and never if the whole cell has none. The draw is a hash of `doc_id`, `text` and `seed`, so it
-    survives retries and is the same for repeated rows. Columns named like an added one are replaced.
+    survives retries and is the same for repeated rows. Columns named like an added one are
+    replaced.
     """
     drawn = _draw(documents, marginals, keep_share, seed, tolerance, max_passes)
     return unpacked(
@@ -150,7 +151,7 @@ def _quotas(cells: DataFrame, axes: Sequence[Marginal], budget: float) -> DataFr
         level = F.try_divide(left, F.sum(F.when(~is_full, F.col("share"))))
         found = values.groupBy("axis").agg(level, F.count_if(is_full)).collect()
         if filled == (filled := sum(full for _, _, full in found)):
-            return values.select("axis", "value", F.least(asked, "tokens").alias("quota"), "tokens")
+            return values.withColumns({"quota": F.least(asked, "tokens"), "full": is_full})
         for axis, raised, _ in found:
             levels[axis] = max(levels[axis], raised or 0.0)
 
@@ -167,7 +168,7 @@ def _rake(
     cells = (
         cells.select("cell", "tokens", F.posexplode("cell").alias("axis", "value"))
         .select("cell", "tokens", F.struct("axis", "value").alias("slice"))
-        .join(quotas.selectExpr("(axis, value) AS slice", "quota", "quota = tokens AS full"), "slice")
+        .join(quotas.selectExpr("(axis, value) AS slice", "quota", "full"), "slice")
         .groupBy("cell", "tokens")
         .agg(
             F.sort_array(F.collect_list(F.struct("slice.axis", "quota")))["quota"].alias("quotas"),

@@ -43,12 +43,15 @@ class Similarity:
     block_bytes: int = 1 << 22
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Give for every row its `doc_id`, `class_id` (the lowest id in its class) and `class_size`.
 
-    Words are compared as they are; only the white space between them does not count. A text of under
-    five words is similar only to one with the same words, so null, empty and blank texts form one
-    class. Repeated rows each get a row and each count. A class without any id has a null `class_id`.
+    Words are compared as they are; only the white space between them does not count. A text of
+    under five words is similar only to one with the same words, so null, empty and blank texts form
+    one class. Repeated rows each get a row and each count. A class without any id has a null
+    `class_id`.
     """
 
     def label() -> DataFrame:
@@ -73,7 +76,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     verdicts = stage_outcome(documents.sparkSession, contested)
     concerned, others = sift(packed, verdicts, KEY)
     once = first_per_key(concerned, KEY, [F.xxhash64(F.col("row").cast("string"))])
-    return unpacked(once.join(verdicts.where("NOT stays"), list(KEY), "left_anti").unionByName(others))
+    staying = once.join(verdicts.where("NOT stays"), list(KEY), "left_anti")
+    return unpacked(staying.unionByName(others))
 
 
 def _classify(packed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +142,7 @@ def _links(nodes: DataFrame, packed: DataFrame, similarity: Similarity) -> DataF
     )
     first_links = stage(_verify(stars, suspects, similarity))
 
-    placed = with_component(suspects.select("node", "centrality", "buckets"), "node", first_links, "component")
+    placed = with_component(suspects.drop("text", "bands"), "node", first_links, "component")
     seats = stage(placed).withColumn("bucket", F.explode("buckets"))
     divided = (
         seats.groupBy("bucket")
@@ -172,7 +176,7 @@ def _verify(guests: DataFrame, suspects: DataFrame, similarity: Similarity) -> D
     return (
         attach(guests, blocks, ["site"])
         .join(suspects.select("node", "text", "bands"), "node")
-        .withColumn("block", F.expr("if(probes, pmod(hash(node), up), -1 - pmod(hash(node), down))"))
+        .withColumn("block", F.expr("if(probes, pmod(hash(node), up), ~pmod(hash(node), down))"))
         .withColumn("partner", F.expr("explode(sequence(if(probes, -down, 0), up - 1))"))
         .selectExpr(
             "site",

@@ -50,7 +50,7 @@ def weighted_shingles(texts: pa.Array, shingle_words: int) -> Shingles:
 
 
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
-    """Give each text `size` of its shingles. Two texts agree in a place as often as they are similar.
+    """Give each text `size` of its shingles. Texts agree in a place as often as they are similar.
 
     Every shingle is a Poisson process at the rate of its weight, seeded by its hash. Each arrival
     falls on a random register, which keeps the shingle that came first. A shingle stops as soon as

@@ -122,7 +122,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each text's words in 50-word passages of earlier documents, and digest the others."""
     return substring_dedup.dedup_substrings(_texts(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256")
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256"),
     )
 
 

@@ -1,10 +1,10 @@
 """Removing the passages that an earlier document already has, by prefix-partitioned suffix trees.
 
-1. One pass takes each window's anchor, its lowest short phrase. Equal windows have equal anchors, so
-   a window whose anchor is in no other document cannot repeat and stays out of the tree. The same
-   pass surveys the prefixes, which decides how the tree is split and nothing else.
-2. The other suffixes are dealt into groups by prefixes of variable length, and each group's subtrees
-   yield the windows that repeat an earlier document.
+1. One pass takes each window's anchor, its lowest short phrase. Equal windows have equal anchors,
+   so a window whose anchor is in no other document cannot repeat and stays out of the tree. The
+   same pass surveys the prefixes, which decides how the tree is split and nothing else.
+2. The other suffixes are dealt into groups by prefixes of variable length, and each group's
+   subtrees yield the windows that repeat an earlier document.
 3. Overlapping windows are merged into maximal repeated passages, which are cut from the texts.
 """
 
@@ -46,9 +46,9 @@ def dedup_substrings(
 ) -> DataFrame:
     """Cut from `text` every word under `window` words that a document with a lower id also has.
 
-    Adds `n_words` and `n_removed`, and `removed`, the maximal passages as (first word, count). Windows
-    are judged on the input, and the white space between kept words stays as it is. `group_suffixes`
-    is the size that a group of subtrees aims at and changes no result.
+    Adds `n_words` and `n_removed`, and `removed`, the maximal passages as (first word, count).
+    Windows are judged on the input, and the white space between kept words stays as it is.
+    `group_suffixes` is the size that a group of subtrees aims at and changes no result.
 
     A null text stays null. Documents with the same id do not count as earlier than each other, and
     those without an id come last. Repeated rows are cut alike. Columns named like an added one are
@@ -138,7 +138,7 @@ def _survey(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         ["anchor", "first", "count"],
     )
 
-    salts = scramble((batch["doc_order"].to_numpy() ^ batch["doc_digest"].to_numpy()).view(np.uint64))
+    salts = scramble(np.bitwise_xor(*(batch[name].to_numpy() for name in KEY)).view(np.uint64))
     lots = scramble((salts - starts.view(np.uint64))[owners] + firsts.view(np.uint64))
     drawn = np.flatnonzero(lots < np.uint64(2**64 // _SURVEY_STEP))
     paths = np.column_stack([phrases(firsts[drawn], depth) for depth in suffix_tree.depths(window)])

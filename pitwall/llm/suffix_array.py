@@ -28,7 +28,7 @@ def earlier_matches(symbols: DataFrame, block_suffixes: int = 1 << 16) -> DataFr
     suffixes, levels = _name_suffixes(symbols)
     start = F.struct("sequence", "place")
     distinct, counted = stage_measured(
-        suffixes.groupBy("name").agg(F.min(start).alias("start"), F.first("symbol").alias("symbol")),
+        suffixes.groupBy("name", "symbol").agg(F.min(start).alias("start")),
         F.count("*").alias("suffixes"),
     )
     twins = suffixes.join(distinct, "name").where(start > F.col("start"))
@@ -42,7 +42,7 @@ def earlier_matches(symbols: DataFrame, block_suffixes: int = 1 << 16) -> DataFr
 
 
 def _name_suffixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Name the suffixes in sorted order, equal ones alike. Level k names prefixes of 2^(k+1) symbols."""
+    """Name the suffixes in sorted order, equal ones alike. Level k names 2^(k+1) symbols."""
     along = Window.partitionBy("sequence").orderBy("place")
     named, levels, known = symbols.withColumn("name", F.col("symbol")), [], None
     while True:
@@ -86,7 +86,8 @@ def _indexed(distinct: DataFrame) -> DataFrame:
 def _with_common_prefixes(array: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Add `lcp`, the prefix shared with the suffix before, by opening both names level by level."""
     previous = array.selectExpr("index + 1 AS index", "symbol", "name AS a")
-    pairs = array.join(previous, ["index", "symbol"]).selectExpr("index", "a", "name AS b", "0L AS lcp")
+    pairs = array.selectExpr("index", "symbol", "name AS b", "0L AS lcp")
+    pairs = pairs.join(previous, ["index", "symbol"])
     for level, names in reversed(list(enumerate(levels))):
         for side in "ab":
             # A suffix that has ended has no name to open, and matches nothing from there on.
@@ -109,7 +110,8 @@ def _fold_intervals(array: DataFrame, suffixes: int, block_suffixes: int) -> lis
     while width <= suffixes:
         width *= block_suffixes
         blocks = array.withColumn("block", F.expr(f"index div {width}")).groupBy("block")
-        folded = stage(blocks.applyInArrow(lambda block: _fold_block(block, width > suffixes), schema))
+        is_last = width > suffixes
+        folded = stage(blocks.applyInArrow(lambda block: _fold_block(block, is_last), schema))
         found.append(folded.where("matched > 0").select("sequence", "place", "matched"))
         array = folded.where("matched IS NULL").drop("matched")
     return found
@@ -123,7 +125,7 @@ def _fold_block(block: pa.Table, is_whole_array: bool) -> pa.Table:
     most two for each depth; they come back with a null `matched`.
     """
     block = block.sort_by("index")
-    entries = list(zip(*(block[name].to_pylist() for name in ("index", "lcp", "sequence", "place"))))
+    entries = list(zip(*block.select(["index", "lcp", "sequence", "place"]).to_pydict().values()))
     if is_whole_array:
         entries.append((None, 0, None, None))
     stack, rows = [], []

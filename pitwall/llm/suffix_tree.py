@@ -1,4 +1,4 @@
-"""A suffix tree over words, cut at one depth and split by prefixes into subtrees that fit in memory.
+"""A suffix tree over words, cut at one depth and split by prefixes into memory-sized subtrees.
 
 The scheme follows Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for
 Very Long Strings" (2011). A prefix that begins too many suffixes is lengthened until it does not.
@@ -42,7 +42,11 @@ def trace(leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window:
 
 
 def partition(
-    leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int, crowded: CrowdedPrefixes
+    leaves: np.ndarray,
+    phrases: PhraseHashes,
+    firsts: np.ndarray,
+    window: int,
+    crowded: CrowdedPrefixes,
 ) -> np.ndarray:
     """Give each suffix the hash of its shortest prefix that is not crowded.
 
@@ -80,7 +84,7 @@ def later_copies(leaves: np.ndarray) -> np.ndarray:
 
 
 def _branch(leaves: np.ndarray, growing: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Follow the edges. Give the leaves under nodes of several documents, their node and its first."""
+    """Follow the edges. Give the leaves that still share a node, that node, and its first text."""
     order = np.argsort(edges)
     growing, starts = growing[order], run_starts(edges[order])
     documents = leaves["doc_order"][growing]

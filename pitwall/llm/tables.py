@@ -47,7 +47,9 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFra
     return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
 
 
-def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def matching(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join wide rows to a slim table, shuffling only the rows that pass the sieve."""
     return sift(rows, wanted, on)[0].join(wanted, list(on), how)
 

@@ -36,7 +36,7 @@ _OBFUSCATED = r"\pL[0-9@$*#._]+\pL|aaa|eee|iii|ooo|uuu"
 
 
 def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
-    """Give one row of `FEATURES` per text. `lexicon` weighs stems; a word counts as its heaviest."""
+    """Give one row of `FEATURES` per text. A word counts as its heaviest stem in `lexicon`."""
     spellings, kinds, owners = _words(texts)
     plain = _plain(spellings)
     known, weights = pa.array(lexicon.keys(), pa.string()), np.array([*lexicon.values(), 0.0])

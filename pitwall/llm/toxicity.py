@@ -1,9 +1,9 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically.
 
 Insults differ by language and corpus, so the lexicon is learned: it holds the word stems that occur
-almost only in toxic training texts. The examples are dealt into five folds, and each fold's features
-use the lexicon of the other four. The trees thus see the lexicon work as it will on new text. They
-learn from four folds, and the fifth calibrates them.
+almost only in toxic training texts. The examples are dealt into five folds, and each fold's
+features use the lexicon of the other four. The trees thus see the lexicon work as it will on new
+text. They learn from four folds, and the fifth calibrates them.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -47,7 +47,7 @@ def fit_toxicity(
     max_stems: int = 20_000,
     n_trees: int = 20,
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` labelled ids, chosen by their hash, and keep `max_stems` stems.
+    """Learn from at most `max_examples` labelled ids, chosen by hash, and keep `max_stems` stems.
 
     `labels` has `doc_id` and `toxic`. Null labels and ids are ignored. Equal texts are one example,
     which is toxic if any of its labels says so. Without examples of both kinds there are no trees.
@@ -151,7 +151,8 @@ def _features(
     def describe(texts: pa.Array, choices: pa.Array) -> pa.Array:
         values, choices = np.zeros((len(texts), len(FEATURES))), choices.to_numpy()
         for chosen in np.unique(choices):
-            values[choices == chosen] = dense_features(texts.filter(choices == chosen), shared()[chosen])
+            alike = choices == chosen
+            values[alike] = dense_features(texts.filter(alike), shared()[chosen])
         return as_lists(np.arange(len(texts) + 1) * len(FEATURES), values.ravel())
 
     return text_udf(describe, "array<double>", _SLICE_BYTES)(text, choice)

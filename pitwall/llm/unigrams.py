@@ -53,13 +53,15 @@ def count_unigrams(training: DataFrame) -> Unigrams:
     return Unigrams(counts, training.count(), totals["words"] or 0, totals["distinct"])
 
 
-def score_unigrams(documents: DataFrame, model: Unigrams, frequent_words: int = 1 << 18) -> DataFrame:
+def score_unigrams(
+    documents: DataFrame, model: Unigrams, frequent_words: int = 1 << 18
+) -> DataFrame:
     """Replace every row's `text` by `n_tokens`, `n_known` and `base_score`.
 
-    The score sums log10((c + 0.1) / (N + 0.1 * (V + 1))) over the tokens, where c is a token's count,
-    and N and V are the numbers of all and of distinct training tokens. A null or empty text has only
-    its end mark. At most `frequent_words` words of up to 64 bytes are broadcast, which changes no
-    result. Repeated rows all stay, and columns named like an added one are replaced.
+    The score sums log10((c + 0.1) / (N + 0.1 * (V + 1))) over the tokens, where c is a token's
+    count, and N and V are the numbers of all and of distinct training tokens. A null or empty text
+    has only its end mark. At most `frequent_words` words of up to 64 bytes are broadcast, which
+    changes no result. Repeated rows all stay, and columns named like an added one are replaced.
     """
     frequent = share(documents.sparkSession, _most_frequent(model.counts, frequent_words))
     look_up = text_udf(
@@ -83,7 +85,8 @@ def score_unigrams(documents: DataFrame, model: Unigrams, frequent_words: int =
     )
     ends_known = int(model.texts > 0)
     mass = model.tokens + SMOOTHING * (model.distinct_words + ends_known + 1)
-    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0)) + math.log10(1 + model.texts / SMOOTHING)
+    end_gain = math.log10(1 + model.texts / SMOOTHING)
+    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0)) + end_gain
     return unpacked(
         rows.drop("rare").join(rare, "serial", "left"),
         n_tokens=F.col("words") + 1,

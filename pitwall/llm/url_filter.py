@@ -93,7 +93,8 @@ def fit_templates(
     )
     depth = corpus["depth"] or 0
     shapes = shapes.withColumn("template", F.lit(""))
-    roots = _totals(shapes, "host", "template").withColumn("prior", F.lit(corpus["bad_share"] or 0.0))
+    overall = F.lit(corpus["bad_share"] or 0.0)
+    roots = _totals(shapes, "host", "template").withColumn("prior", overall)
     levels = [roots.withColumn("depth", F.lit(0))]
     for level in range(depth):
         shapes = stage(_descend(shapes, level, min_pages, min_z))
@@ -131,7 +132,7 @@ def judge_urls(
 
 
 def _shape(url_path: Column) -> Column:
-    """Split a path into segments with ids and numbers masked. One segment stands for a deep tail."""
+    """Split a path into segments with ids and numbers masked. A deep tail is one segment."""
     identifier = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![0-9a-z])"
     masked = F.regexp_replace(F.regexp_replace(url_path, identifier, "{id}"), "[0-9]+", "{n}")
     return let(
@@ -176,7 +177,7 @@ def _descend(shapes: DataFrame, level: int, min_pages: int, min_z: float) -> Dat
 
 
 def _children(shapes: DataFrame, parents: DataFrame, prior_pages: float) -> DataFrame:
-    """Total the nodes of one level. A node's prior leaves out its own pages, which it counts itself."""
+    """Total one level's nodes. A node's prior leaves out its own pages, which it counts itself."""
     above = parents.selectExpr("host", "template AS parent", "(labelled, bad, prior) AS above")
     others = (F.col(f"above.{name}") - F.col(name) for name in ("bad", "labelled"))
     return (
@@ -210,7 +211,9 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
             & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )

@@ -43,7 +43,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, common):
     def text(trial, first):
         return "\n".join(f"paragraph {trial} {number}" for number in range(first, first + 40))
 
-    pairs = frame(spark, "a string, b string", [(text(n, 0), text(n, 40 - common)) for n in range(50)])
+    rows = [(text(trial, 0), text(trial, 40 - common)) for trial in range(50)]
+    pairs = frame(spark, "a string, b string", rows)
     likeness = fingerprints.likeness(fingerprint("a"), fingerprint("b"))
     low, mean, high = pairs.agg(F.min(likeness), F.avg(likeness), F.max(likeness)).first()
     assert mean == pytest.approx(common / (80 - common), abs=0.05)

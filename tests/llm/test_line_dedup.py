@@ -21,7 +21,7 @@ def matches_by_search(sequences):
 
 def test_longest_earlier_matches_agree_with_a_full_search(spark):
     chance = random.Random(2)
-    sequences = [chance.choices([-5, 0, 7], [5, 3, 1], k=chance.randrange(1, 25)) for _ in range(25)]
+    sequences = [chance.choices([-5, 0, 7], [5, 3, 1], k=chance.randint(1, 24)) for _ in range(25)]
     sequences += [sequences[3], [7] * 20, [0, 7] * 9, [*sequences[5], 1]]
     rows = [
         (number, place, symbol, len(sequence) - place)
@@ -62,13 +62,15 @@ def test_runs_of_enough_characters_are_cut_as_a_full_search_cuts_them(spark):
 def test_odd_rows(spark):
     line = "this line is long enough to be cut when it repeats"
     first = (1, f"{line}\nYes.")
-    rows = [first, first, (None, f"\nown\n  {line}\r\n\nYes.\nend"), (2, "Yes."), (3, f"{line}\n" * 9)]
+    rows = [first, first, (2, "Yes."), (3, f"{line}\n" * 9)]
+    rows += [(None, f"\nown\n  {line}\r\n\nYes.\nend")]
     long_text = "\n".join(map(str, range(50_000)))
     untouched = list(enumerate([*ODD_TEXTS, long_text], 10))
     cut = dedup_lines(with_clashing_columns(documents_of(spark, rows + untouched))).collect()
     expected = [(*first, 0), (*first, 0), (None, "\nown\nend", 2), (2, "Yes.", 0), (3, "", 9)]
     expected += [(*row, 0) for row in untouched]
-    assert in_order((row.doc_id, row.text, row.n_removed_lines) for row in cut) == in_order(expected)
+    found = [(row.doc_id, row.text, row.n_removed_lines) for row in cut]
+    assert in_order(found) == in_order(expected)
     assert_untouched(cut)
 
 

@@ -68,14 +68,20 @@ def test_a_scarce_source_is_kept_whole_and_the_draw_ignores_partitioning(spark):
 
 def test_odd_rows(spark):
     twice = (1, "a b", None, None)
-    rows = [twice, twice, (None, "w " * 100_000, "big", "en"), (2, None, "mute"), (3, "x", "banned")]
+    rows = [twice, twice, (None, "w " * 100_000, "big", "en"), (2, None, "mute"), (3, "x", "bad")]
     marginals = {
-        "source": Marginal(F.col("source"), {"banned": 0}),
+        "source": Marginal(F.col("source"), {"bad": 0}),
         "lang": Marginal(F.col("lang"), exponent=1),
     }
-    mixed = mix(with_clashing_columns(frame(spark, SCHEMA, rows)), marginals, keep_share=1).collect()
+    documents = with_clashing_columns(frame(spark, SCHEMA, rows))
+    mixed = mix(documents, marginals, keep_share=1).collect()
     drawn = Counter((row.source, round(row.probability, 3), row.sampled) for row in mixed)
-    assert drawn == {(None, 1, True): 2, ("big", 1, True): 1, ("mute", 0, False): 1, ("banned", 0, False): 1}
+    assert drawn == {
+        (None, 1, True): 2,
+        ("big", 1, True): 1,
+        ("mute", 0, False): 1,
+        ("bad", 0, False): 1,
+    }
     assert_untouched(mixed, replaced=["cell", "probability"])
     assert mix(frame(spark, SCHEMA, []), marginals).count() == 0
 

@@ -72,8 +72,9 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, block_bytes):
         if similarity_by_definition(texts[one], texts[other]) >= 0.8 - 1e-9:
             low, high = sorted([expected[one], expected[other]])
             expected = [low if label == high else label for label in expected]
-    classes = near_duplicate_classes(documents_of(spark, texts), Similarity(block_bytes=block_bytes))
-    assert rows_of(classes) == [(n, label, expected.count(label)) for n, label in enumerate(expected)]
+    search = Similarity(block_bytes=block_bytes)
+    classes = rows_of(near_duplicate_classes(documents_of(spark, texts), search))
+    assert classes == [(n, label, expected.count(label)) for n, label in enumerate(expected)]
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):

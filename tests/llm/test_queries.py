@@ -3,7 +3,6 @@
 import zlib
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -32,7 +31,8 @@ def test_context_mixing_predicts_held_out_texts_better_than_unigrams(spark, samp
 
 def test_the_quality_verdicts_follow_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    passed = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+    judged = passed.join(labels, "doc_id")
     assert judged.agg(F.expr("avg(int(int(kept) = quality))")).first()[0] > 0.99
 
 
@@ -61,5 +61,6 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
 def test_the_pipeline_runs_on_when_nothing_is_left(spark, tmp_path):
     rows = [(1, "too short to be kept")]
     frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    frame(spark, "doc_id bigint, quality bigint", []).write.parquet(str(tmp_path / "labels.parquet"))
+    no_labels = frame(spark, "doc_id bigint, quality bigint", [])
+    no_labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

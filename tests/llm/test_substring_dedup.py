@@ -37,7 +37,7 @@ def cut_by_dictionary(rows, window):
 
 
 def summary(collected):
-    return in_order((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in collected)
+    return in_order((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in collected)
 
 
 @pytest.mark.parametrize("window", [1, 7, 50])
@@ -74,7 +74,7 @@ def test_a_table_without_windows(spark, texts):
 
 
 def test_crowded_prefixes_grow_and_a_crowded_window_is_scattered():
-    phrases = PhraseHashes(Words(pa.array(["b x", "b y", "a x", "a y", "a z", "a z", "a z", "a z"])))
+    phrases = PhraseHashes(Words(pa.array(["b x", "b y", "a x", "a y", *["a z"] * 4])))
     firsts = np.arange(0, 16, 2)
     leaves = np.zeros(8, suffix_tree.leaf_type(2))
     leaves["doc_order"] = range(8)

@@ -38,7 +38,8 @@ def model(spark):
 
 def test_the_features_of_a_worked_example():
     texts = pa.array(["YOU are a gl0rbix! Glorbish?", "glorbix", None])
-    rude, bare, empty = (dict(zip(FEATURES, row)) for row in dense_features(texts, {"glorb": 2.0, "glorbix ": 3.0}))
+    rows = dense_features(texts, {"glorb": 2.0, "glorbix ": 3.0})
+    rude, bare, empty = (dict(zip(FEATURES, row)) for row in rows)
     assert rude == pytest.approx(
         {
             "log_words": 1.609438,
@@ -61,7 +62,8 @@ def test_the_features_of_a_worked_example():
 
 def test_unseen_texts_are_told_apart(spark, model):
     rows = [(doc_id, text_of(doc_id)) for doc_id in range(1000, 1300)]
-    rows += [(2000, f"{prose(1, 50)} gl0rb1x s.n.a.r.f.o.i.d"), (2005, f"{prose(2, 60_000)} glorbix zweezil")]
+    rows += [(2000, f"{prose(1, 50)} gl0rb1x s.n.a.r.f.o.i.d")]
+    rows += [(2005, f"{prose(2, 60_000)} glorbix zweezil")]
     scored = score_toxicity(documents_of(spark, rows), model)
     assert rows_of(scored, "doc_id", "predicted") == [(n, int(n % 5 == 0)) for n, _ in rows]
 

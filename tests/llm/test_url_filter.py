@@ -36,7 +36,7 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_like_branches_merge_and_impure_templates_block_unseen_urls(spark):
     names = [first + second for first in "ghijklmn" for second in "opqrs"]
     labelled = [(f"http://site.org/user/{name}/ads/7.html", True) for name in names]
-    labelled += [(f"http://site.org/user/{name}/posts/{n}", False) for name in names for n in (1, 2)]
+    labelled += [(f"http://site.org/user/{name}/posts/{n}", False) for name in names for n in "12"]
     labelled += [(f"http://site.org/tag/{name}", True) for name in names]
     labelled += [("http://once.org/a", True), *[("http://unlabelled.org/a", None)] * 30]
     tree = fit_templates(frame(spark, SCHEMA, labelled), F.col("bad"))
