@@ -1,10 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Every stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given. Each operator's docstring says what becomes of null,
-empty and repeated rows; an empty table passes through every stage.
+Every stage takes the session, the documents that the stage before kept, and the data folder. All
+but the last return the columns that they were given. Each operator's docstring says what becomes of
+null, empty and repeated rows; an empty table passes through every stage.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
 import argparse
@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occur earlier, recount `n_chars`, and drop what has nothing left."""
+    """Cut the runs of lines that occur earlier, recount `n_chars`, and drop emptied documents."""
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage_outcome(spark, partial(apply, spark, docs, sf_dir))
