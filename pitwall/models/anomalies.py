@@ -100,7 +100,7 @@ def _session_norms(laps: DataFrame) -> DataFrame:
 
 
 def _shrunk(warehouse: Warehouse, norms: DataFrame) -> DataFrame:
-    """Pull each session's norms toward those of its series' sessions of that type at the circuit."""
+    """Pull each session's norms toward those of its series' like sessions at the circuit."""
     names = [f"{name}_{figure}" for name in _MEASURES for figure in ("centre", "spread")]
     kind = ["series_id", "circuit_id", "session_type"]
     own = norms.join(placed_sessions(warehouse).select("session_id", *kind), "session_id", "left")

@@ -40,8 +40,8 @@ class LapLoad(FeedLoad):
     """Loads the race and qualifying sessions of pending meetings, and their usable laps.
 
     A lap gets its driver from the session's roster and its tyres from the stints, so it waits until
-    both have landed. Until then its round is blocked. Laps that cannot be used, such as those of cars
-    off the roster, go to the reject table.
+    both have landed. Until then its round is blocked. Laps that cannot be used, such as those of
+    cars off the roster, go to the reject table.
     """
 
     source = "timing"
@@ -117,7 +117,7 @@ class LapLoad(FeedLoad):
     @shared_property
     def _schedule(self) -> DataFrame:
         """The pending meetings and their sessions; `wanted` is null until these are listed."""
-        sessions = self._listed["sessions"].select(*MEETING, "session_key", "session_type", "wanted")
+        sessions = self._listed["sessions"].drop("response_id", "pos", "session_name")
         meetings = self._pending(self._listed["meetings"])
         return stage(meetings.join(sessions.distinct(), list(MEETING), "left"))
 

@@ -54,12 +54,12 @@ def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that must be fetched, or fetched again, before a cursor can move on.
 
     Each row names the round that waits, the endpoint, and the request's keys; the others are null.
-    Also listed are the calendars and meeting lists that never answered, whose rounds are unknown, and
-    the single races that could supply the coordinates for skipped weather.
+    Also listed are the calendars and meeting lists that never answered, whose rounds are unknown,
+    and the single races that could supply the coordinates for skipped weather.
     """
     warehouse, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
     loads = [load(warehouse, feeds) for load in LOADS]
-    wanted = map_together(spark, lambda load: union_all([load.unanswered(), load.unplanned()]), loads)
+    wanted = map_together(spark, lambda one: union_all([one.unanswered(), one.unplanned()]), loads)
     return union_all(wanted).distinct()
 
 

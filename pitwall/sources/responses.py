@@ -125,7 +125,7 @@ class Feeds:
                 parts.append(landing.read_landing(spark, folder, table))
         if not any(landed.values()):
             raise FileNotFoundError(f"{folder} holds no response tables and no endpoint folders.")
-        racing, weather = (union_all(parts or [no_rows(spark, one)]) for one, parts in landed.items())
+        racing, weather = (union_all(landed[one] or [no_rows(spark, one)]) for one in landed)
         return cls(Responses.of_racing(racing), Responses.of_weather(weather))
 
 

@@ -210,7 +210,7 @@ def car_records(current: DataFrame) -> DataFrame:
 
 
 def _beside_cars(current: DataFrame, records: Column, cars: DataFrame) -> DataFrame:
-    """Flatten laps into `element` and `car`. A session's cars come from one body, which bounds them."""
+    """Flatten laps into `element` and `car`. One body bounds the number of a session's cars."""
     car = F.struct(*(name for name in cars.columns if name not in SESSION))
     by_number = """map_from_entries(transform(
         array_distinct(cars.driver_number), n -> (n, filter(cars, car -> car.driver_number = n))

@@ -90,7 +90,7 @@ class ContinuousLoad(ABC):
 
     @abstractmethod
     def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
-        """Keep a batch. Return a load of all that it may affect, and the journal of those rounds."""
+        """Keep a batch. Return a load of the rounds that it may affect, and their journal."""
 
     @abstractmethod
     def _inputs(self, load: FeedLoad) -> DataFrame:
@@ -121,7 +121,7 @@ class ContinuousLoad(ABC):
                     return
 
     def _changed_rounds(self, journal: Journal, versions: DataFrame) -> DataFrame | None:
-        """Give the rounds whose `version` is not the loaded one, vanished rounds included, if any."""
+        """Give the rounds, if any, whose `version` is not the loaded one, or that have vanished."""
         last_entry = F.max_by("version", "entry_id").alias("loaded")
         loaded = journal.read(_LOADED_VERSIONS).groupBy(*ROUND).agg(last_entry)
         changed, counted = stage_measured(
@@ -170,7 +170,8 @@ class _ContinuousRacingLoad(ContinuousLoad):
     """A load of results or laps, whose drivers and teams are judged over a whole series.
 
     Every version of a round leaves *claims* in the journal: its descriptions of members, and the
-    responses that it rejected records of. A claim is `upheld` while that version is the present one.
+    responses that it rejected records of. A claim is `upheld` while that version is the present
+    one.
     """
 
     responses = FEED_RESPONSES
@@ -224,12 +225,14 @@ class _ContinuousRacingLoad(ContinuousLoad):
         return True
 
     def _withdraw_rejects(self, claims: DataFrame) -> None:
-        lapsed = claims.join(claims.where("upheld").select("response_id"), "response_id", "left_anti")
+        warehouse, upheld = self.warehouse, claims.where("upheld").select("response_id")
+        lapsed = claims.join(upheld, "response_id", "left_anti")
         lapsed, counted = stage_measured(
-            lapsed.select("response_id", "series_id", "season").distinct(), F.count("*").alias("rows")
+            lapsed.select("response_id", "series_id", "season").distinct(),
+            F.count("*").alias("rows"),
         )
         if counted["rows"]:
-            self.warehouse.delete(REJECTED_RECORDS, facts_of(self.warehouse, REJECTED_RECORDS, lapsed))
+            warehouse.delete(REJECTED_RECORDS, facts_of(warehouse, REJECTED_RECORDS, lapsed))
 
     def _make_way(self, load: FeedLoad, described: DataFrame) -> bool:
         """Withdraw the stream's drivers whose id is below that of an earlier one with their code.

@@ -27,7 +27,8 @@ class Journal:
     @classmethod
     def around(cls, state: Warehouse, partition: str, keys: DataFrame) -> "Journal":
         """See the tables through `keys`, whose columns the `partition` expression uses."""
-        touched, found = stage_measured(keys.distinct(), F.expr(f"collect_set({partition}) AS names"))
+        names = F.expr(f"collect_set({partition}) AS names")
+        touched, found = stage_measured(keys.distinct(), names)
         return cls(state, partition, touched, found["names"])
 
     def read(self, table: Table) -> DataFrame:

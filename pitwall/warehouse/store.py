@@ -153,7 +153,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows and return how many there were."""
         highest = f"greatest(max({table.id}), {self.highest_id(table)})" if table.numbered else "0"
-        folder, parts, written = self.location(table), [_PART] * bool(table.partition), Observation()
+        folder, written = self.location(table), Observation()
+        parts = [_PART] if table.partition else []
         measured = (
             self.arranged(table, rows)
             .selectExpr(*table.columns, *parts)
@@ -162,7 +163,8 @@ class Warehouse:
         files.touch(self.spark, f"{folder}/{_BEGUN}{secrets.token_hex(8)}")
         _appending(measured).partitionBy(*parts).parquet(folder)
         found = written.get
-        files.touch(self.spark, f"{folder}/{_WRITTEN}{self._version(table).stamp}-{found['highest']}")
+        receipt = f"{_WRITTEN}{self._version(table).stamp}-{found['highest']}"
+        files.touch(self.spark, f"{folder}/{receipt}")
         return found["rows"]
 
     def append_absent(self, table: Table, rows: DataFrame) -> int:

@@ -68,7 +68,7 @@ def test_the_track_trend_has_one_point_per_session(spark, folder_of):
     sessions = [(1, R, 20.0), (2, UNKNOWN, 30.0), (2, Q, None), (3, R, 25.0), (3, Q, 25.0)]
     times = [(1, 89_000), (1, 91_000), (1, None), (2, 95_000), (3, 1), (4, 70_000), (5, 60_000)]
     data = folder_of(
-        races=[(n, n, 2024, 1, None, None, circuit) for n, circuit in enumerate([7, 7, 8, None], 1)],
+        races=numbered(*((1, 2024, n, None, None, at) for n, at in enumerate([7, 7, 8, None]))),
         race_sessions=numbered(*sessions, (4, R, 40.0), (1, Q, 50.0)),
         lap_times=numbered(*(lap(session, 1, ms) for session, ms in [*times, (6, 80_000)])),
     )
@@ -85,7 +85,10 @@ def test_the_chart_export_describes_empty_charts_too(spark, folder_of):
         race_sessions=[(1, 1, R), (2, 1, Q)],
         race_results=numbered((1, 1, 1, 6, 1), (1, 2, 1, 1, 3), (1, 3, 1, 2, 2)),
         lap_times=numbered(
-            lap(1, 1, 90_000, SOFT), lap(2, 1, 80_000, SOFT), lap(1, 2, 92_000, WET), lap(1, 3, 99_000)
+            lap(1, 1, 90_000, SOFT),
+            lap(2, 1, 80_000, SOFT),
+            lap(1, 2, 92_000, WET),
+            lap(1, 3, 99_000),
         ),
     )
     assert rows_of(reports.export_chart_tables(spark, data)) == [
@@ -106,14 +109,15 @@ def test_fresh_tyres_are_compared_within_a_driver_session_and_compound(spark, fo
 
 
 def test_only_race_day_rain_makes_a_race_wet(spark, folder_of):
-    rain = [(1, "10T10", 0.5), (1, "10T11", 0.0), (2, "09T10", 9.0), (2, "10T10", 0.4), (3, "10T10", None)]
+    rain = [(1, "10T10", 0.5), (1, "10T11", 0.0), (3, "10T10", None)]
+    rain += [(2, "09T10", 9.0), (2, "10T10", 0.4)]
     data = folder_of(
         lookup_names=NAMES,
         races=[(n, n, 2024, 1, None, 20240310, 7) for n in (1, 2, 3)],
         race_sessions=[(1, 1, R), (2, 2, R), (3, 3, R), (4, 1, Q)],
         race_weather=numbered(*((n, f"2024-03-{hour}:00", None, None, mm) for n, hour, mm in rain)),
         lap_times=numbered(
-            lap(1, 1, 110, WET), lap(1, 1, 100), lap(2, 1, 90, SOFT), lap(3, 1, 1), lap(4, 1, 1, WET)
+            lap(1, 1, 110, WET), lap(1, 1, 100), lap(2, 1, 90, SOFT), lap(3, 1, 1), lap(4, 1, 1)
         ),
     )
     paces = rows_of(analysis.wet_vs_dry_pace(spark, data))
@@ -151,7 +155,7 @@ def test_qualifying_and_race_pace_use_first_copies_and_share_ranks(spark, folder
 
 
 def test_reconciling_finds_what_differs_behind_the_cursor(spark, folder_of):
-    answer = [car("same"), car("moved", 2), car("moved", 1), car("new", 3), car("teamless", team=None)]
+    answer = [car("same"), car("moved", 2), car("moved", 1), car("new", 3), car("lone", team=None)]
     data = folder_of(
         lookup_names=NAMES,
         progress_log=[(1, 1, "results", 2024, 2)],
@@ -160,7 +164,7 @@ def test_reconciling_finds_what_differs_behind_the_cursor(spark, folder_of):
         race_results=numbered(
             *((n, driver, 1, 2, 1, 10.0, FINISHED) for n in (1, 2) for driver in (1, 2, 3))
         ),
-        feed_responses=[landed.results(1, *answer), landed.results(2), landed.results(3, car("new"))],
+        feed_responses=[landed.results(1, *answer), landed.results(2), landed.results(3, *answer)],
     )
     assert rows_of(quality.reconcile_results(spark, data)) == [
         (1, "gone", "withdrawn", 1, None, 10, None),
@@ -170,7 +174,7 @@ def test_reconciling_finds_what_differs_behind_the_cursor(spark, folder_of):
 
 
 def test_meetings_are_aligned_with_the_earliest_race_within_three_days(spark, folder_of):
-    listed = [race(1, "2024-03-01"), race(9, "2024-03-06"), race(2, "2024-03-06"), race(4, "2024-03-07")]
+    listed = [race(number, f"2024-03-0{day}") for number, day in [(1, 1), (9, 6), (2, 6), (4, 7)]]
     data = folder_of(feed_responses=[landed.calendar(*listed), landed.meetings(11, 12, 13, 14)])
     assert rows_of(quality.round_alignment(spark, data)) == [
         (1, 2024, 11, 1, 1, "aligned"),
@@ -195,7 +199,9 @@ def test_coverage_counts_each_feed_and_gives_zeros(spark, folder_of):
 def test_the_last_cursor_write_decides_what_is_pending(spark, folder_of):
     data = folder_of(
         progress_log=numbered(
-            (1, "results", 2024, 5, "Far"), (1, "results", 2024, 1), (1, "timing", 2024, None, "Test")
+            (1, "results", 2024, 5, "Far"),
+            (1, "results", 2024, 1),
+            (1, "timing", 2024, None, "Test"),
         ),
         races=[(1, 1, 2023, 9), (2, 1, 2024, 1)],
         feed_responses=[landed.calendar(*map(race, (3, 1, 2, 3, "x"))), landed.meetings(7)],
@@ -221,7 +227,8 @@ def test_what_blocks_the_cursors_and_what_hides_work_is_listed_as_missing(spark,
         feed_responses=[
             landed.calendar(*map(race, (1, 2, 3, 4))),
             *(landed.results(1, car("ann")), landed.results(2), landed.results(4, car("ann"))),
-            *(landed.meetings(7, 8), landed.sessions(7, {5: "Race"}), landed.roster(5), landed.laps(5)),
+            *(landed.meetings(7, 8), landed.sessions(7, {5: "Race"})),
+            *(landed.roster(5), landed.laps(5)),
             landed.single_race(1, "north", "east"),
             landed.calendar(series=2, status=500),
             landed.response("meetings", None, status=None, series=2, season=2024),
@@ -277,9 +284,10 @@ def test_meetings_and_samples_are_listed_as_reported(spark, folder_of):
         {"meeting_key": 7},
     ]
     responses = [landed.response("meetings", listed, season=2024)]
-    responses += [landed.track_weather(5, 99), landed.track_weather(5, 30, None), landed.track_weather(6)]
+    responses += [landed.track_weather(*answer) for answer in [(5, 99), (5, 30, None), (6,)]]
     data = folder_of(feed_responses=responses)
-    meetings = rows_of(sources.scan_meetings(spark, data), "pos", "place", "meeting_key", "meeting_name")
+    columns = ("pos", "place", "meeting_key", "meeting_name")
+    meetings = rows_of(sources.scan_meetings(spark, data), *columns)
     assert meetings == [(0, 3, 7, "Cup"), (1, 2, None, None), (2, 1, 7, None)]
     samples = rows_of(sources.scan_track_weather(spark, data), "session_key", "pos", "track_temp")
     assert samples == [(5, 0, 30), (5, 1, None)]
@@ -294,5 +302,6 @@ def test_laps_go_to_the_last_roster_entry_of_their_car(spark, folder_of):
             landed.laps(8, (4, 1, 95)),
         ],
     )
-    laps = rows_of(matching.attach_lap_drivers(spark, data), "api_driver_id", "driver_id", "lap_time_ms")
+    attached = matching.attach_lap_drivers(spark, data)
+    laps = rows_of(attached, "api_driver_id", "driver_id", "lap_time_ms")
     assert laps == in_order([("ann", 1, 90_000), ("timing_6", None, 92_000)])
