@@ -1,12 +1,13 @@
 """Scratch space and concurrent actions."""
 
 import time
+from types import SimpleNamespace
 
 import pytest
 
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import run_together, shared_property
-from pitwall.runtime.scratch import scratch_scope, stage, stage_outcome
+from pitwall.runtime.scratch import scratch_scope, shared_folder, stage, stage_outcome
 
 
 def test_staged_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -39,9 +40,14 @@ def test_an_outcome_outlives_the_tables_that_led_to_it(spark):
     assert sorted(row.id for row in outcome.collect()) == [0, 2, 4]
 
 
-def test_staging_leaves_the_checkpoint_folder_of_the_context_unset(spark):
-    stage(spark.range(1))
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_only_a_single_machine_may_lack_a_shared_folder():
+    def session_on(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert shared_folder(session_on("local[2]")).startswith("file:")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session_on("yarn"))
 
 
 def test_a_failure_is_raised_after_all_actions_have_ended(spark):
