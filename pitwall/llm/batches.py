@@ -32,7 +32,9 @@ def sliced_batches(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text` column."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch["text"], limit))
+        pa.default_memory_pool().release_unused()
 
 
 def text_udf(
@@ -45,7 +47,10 @@ def text_udf(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], limit)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
+        results = [function(*(column[rows] for column in columns)) for rows in parts]
+        # Arrow's pool would keep what it freed, and NumPy's next peak would come on top of that.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, return_type).asNondeterministic()
 

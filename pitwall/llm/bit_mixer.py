@@ -9,6 +9,7 @@ learn online. A prediction depends on the event alone, so equal events are compu
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ _KNOTS, _KNOT_RANGE = 25, 12.0
 _PRIOR_COUNT = np.float32(0.05)
 _START, _END = "\t", "\n"
 _CHUNK_BYTES = 1 << 22
+_PIECE_BYTES = 1 << 16
 _BLOCK_EVENTS = 2048
 _STEP_EVENTS = 512
 _LEARNING_RATE = 0.06
@@ -53,36 +55,28 @@ class Mixer(NamedTuple):
 
 
 def events(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the texts' events in chunks, each with the number of the text that it belongs to.
+    """Yield the events of up to 65,536 texts in chunks, each event with the number of its text.
 
     A text is read as its words with A-Z lower-cased, joined by single spaces, and an end mark.
     """
-    found, offsets = split_words(pc.ascii_lower(texts))
-    joined = pc.binary_join(as_lists(offsets, found), " ")
-    data, offsets = framed_bytes(joined, _START * _HISTORY, _END)
+    data, offsets = _normalised(texts)
+    sizes = np.diff(offsets) - _HISTORY
+    ends, done = np.cumsum(sizes), 0
     for start in range(_HISTORY, len(data), _CHUNK_BYTES):
-        lead = min(start, 15)
-        chunk = data[start - lead : start + _CHUNK_BYTES]
-        size = len(chunk) - lead
-        places = np.arange(len(chunk), dtype=np.int32)
-        places -= np.maximum.accumulate(np.where(chunk <= 32, places, -1))
-        found = np.minimum(places[lead - 1 : -1], 15).astype(np.uint64) << np.uint64(48)
-        found |= eight_bytes(chunk, ">u8")[lead - _HISTORY :][:size] >> np.uint64(16)
-        owners = np.repeat(
-            np.arange(len(texts), dtype=np.int32), np.diff(np.clip(offsets - start, 0, size))
-        )
-        is_text = chunk[lead:] != ord(_START)
-        yield found[is_text], owners[is_text]
+        stop = min(start + _CHUNK_BYTES, len(data))
+        cuts = pairwise([*range(start, stop, _PIECE_BYTES), stop])
+        found = np.concatenate([_events_between(data, *cut) for cut in cuts])
+        shares = np.diff(np.clip(ends - done, 0, len(found)), prepend=0)
+        done += len(found)
+        yield found, np.repeat(np.arange(len(texts), dtype=np.uint16), shares)
 
 
-def count_bits(found: np.ndarray, times: np.ndarray, slots: int) -> np.ndarray:
-    """Count per slot the zeros and ones of events that each occurred `times` times."""
-    counts = np.zeros(2 * slots)
+def count_bits(counts: np.ndarray, found: np.ndarray, times: np.ndarray) -> None:
+    """Add events that each occurred `times` times to `counts`, which has two cells per slot."""
     for block in _blocks(len(found), _BLOCK_EVENTS):
-        places, _, bits = _locate(found[block], slots)
+        places, _, bits = _locate(found[block], len(counts) // 2)
         cells = 2 * places + bits[:, :, None]
-        np.add.at(counts, cells.ravel(), np.repeat(times[block].astype(float), cells[0].size))
-    return counts.reshape(slots, 2)
+        np.add.at(counts, cells.ravel(), times[block].astype(counts.dtype).repeat(cells[0].size))
 
 
 def compact(counts: np.ndarray) -> np.ndarray:
@@ -141,6 +135,21 @@ def _blocks(total: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, total, size))
 
 
+def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found, offsets = split_words(pc.ascii_lower(texts))
+    return framed_bytes(pc.binary_join(as_lists(offsets, found), " "), _START * _HISTORY, _END)
+
+
+def _events_between(data: np.ndarray, start: int, stop: int) -> np.ndarray:
+    lead = min(start, 15)
+    piece = data[start - lead : stop]
+    places = np.arange(len(piece), dtype=np.int32)
+    places -= np.maximum.accumulate(np.where(piece <= 32, places, -1))
+    found = np.minimum(places[lead - 1 : -1], 15).astype(np.uint64) << np.uint64(48)
+    found |= eight_bytes(piece, ">u8")[lead - _HISTORY : -_HISTORY] >> np.uint64(16)
+    return found[piece[lead:] != ord(_START)]
+
+
 def _locate(found: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give per event and bit: each predictor's slot, the byte's bits so far, and the bit."""
     marked = (found & np.uint64(255)).astype(np.intp)[:, None] | 256

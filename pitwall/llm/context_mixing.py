@@ -1,19 +1,19 @@
 """Scoring texts in bits per byte with a context-mixing model trained on the corpus.
 
 Training counts every event of every training text, and Spark sums those counts into a table that
-grows with the corpus. Shards of it then fill the predictors' hashed counters, which add up exactly.
-Last, each shard runs the online learner over its events, and the learners are averaged (McDonald et
-al., "Distributed Training Strategies for the Structured Perceptron", 2010). The finished model has
-a fixed size, so it is broadcast and scoring shuffles nothing.
+grows with the corpus. Parts of it then fill the predictors' hashed counters, which simply add up.
+Last, each random shard of it runs the online learner over its events, and the learners are averaged
+(McDonald et al., "Distributed Training Strategies for the Structured Perceptron", 2010). The
+finished model has a fixed size, so it is broadcast and scoring shuffles nothing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bit_mixer
@@ -55,9 +55,9 @@ def fit_context_model(
         )
         if not totals["events"]:
             return ContextModel(np.zeros(slots, np.uint32), Mixer.untrained())
-        shard = F.pmod(F.xxhash64("event"), F.lit(math.ceil(totals["events"] / shard_events)))
-        shards = counted.withColumn("shard", shard).groupBy("shard")
-        table = _fill_table(shards, slots)
+        parts = math.ceil(totals["events"] / shard_events)
+        table = _fill_table(counted, parts, slots)
+        shards = counted.withColumn("shard", F.pmod(F.xxhash64("event"), parts)).groupBy("shard")
         return ContextModel(table, _train_mixer(shards, share(spark, table)))
 
 
@@ -68,7 +68,12 @@ def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
     which is all that a null or empty text has. The model does not learn while it scores, so a score
     depends on no other row. Columns named like an added one are replaced.
     """
-    shared = share(documents.sparkSession, model)
+    return with_fields(documents, text_scores(documents.sparkSession, model))
+
+
+def text_scores(spark: SparkSession, model: ContextModel, text: Column | str = "text") -> Column:
+    """Give the three columns of `score_texts` as one struct."""
+    shared = share(spark, model)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = range(0, max(len(texts), 1), _OWNERS)
@@ -79,7 +84,7 @@ def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
         )
 
     scores = text_udf(score, "score double, n_bytes bigint, bits_per_byte double", _SLICE_BYTES)
-    return with_fields(documents, scores("text"))
+    return scores(text)
 
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,24 +96,24 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"event": found[firsts].view(np.int64), "times": times})
 
 
-def _shard_events(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    shard = shard.sort_by("event")
-    return shard["event"].to_numpy().view(np.uint64), shard["times"].to_numpy()
+def _as_events(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["event"].to_numpy().view(np.uint64), rows["times"].to_numpy()
 
 
-def _fill_table(shards: GroupedData, slots: int) -> np.ndarray:
-    """Count each shard's bits, and add up the shards page by page."""
+def _fill_table(counted: DataFrame, parts: int, slots: int) -> np.ndarray:
+    """Count the bits of each part of the events, and add up the parts page by page.
 
-    def count(shard: pa.Table) -> pa.Table:
-        pages = bit_mixer.count_bits(*_shard_events(shard), slots).reshape(-1, 2 * _PAGE_SLOTS)
-        used = [np.flatnonzero(page).astype(np.int32) for page in pages]
-        return pa.table(
-            {
-                "page": np.arange(len(pages)),
-                "cells": [cells.tobytes() for cells in used],
-                "counts": [page[page > 0].astype(np.float32).tobytes() for page in pages],
-            }
-        )
+    Events are dealt by their last three bytes of context, so that most slots lie in only one part.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * slots, np.float32)
+        for batch in batches:
+            bit_mixer.count_bits(counts, *_as_events(batch))
+        for number, page in enumerate(counts.reshape(-1, 2 * _PAGE_SLOTS)):
+            cells = np.flatnonzero(page > 0).astype(np.int32)
+            packed = {"cells": [cells.tobytes()], "counts": [page[cells].tobytes()]}
+            yield pa.record_batch({"page": [number], **packed})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * _PAGE_SLOTS)
@@ -120,7 +125,8 @@ def _fill_table(shards: GroupedData, slots: int) -> np.ndarray:
         yield pa.record_batch({"page": batch["page"][:1], "slots": [packed.tobytes()]})
 
     pages = (
-        shards.applyInArrow(count, "page bigint, cells binary, counts binary")
+        counted.repartition(parts, F.col("event").bitwiseAND(0xFFFFFF00))
+        .mapInArrow(count, "page bigint, cells binary, counts binary")
         .groupBy("page")
         .applyInArrow(add, "page bigint, slots binary")
         .collect()
@@ -128,9 +134,9 @@ def _fill_table(shards: GroupedData, slots: int) -> np.ndarray:
     return np.frombuffer(b"".join(page.slots for page in sorted(pages)), np.uint32)
 
 
-def _train_mixer(shards: GroupedData, table) -> Mixer:
+def _train_mixer(shards: GroupedData, table: Callable[[], np.ndarray]) -> Mixer:
     def learn(shard: pa.Table) -> pa.Table:
-        mixer = bit_mixer.learn(table(), *_shard_events(shard))
+        mixer = bit_mixer.learn(table(), *_as_events(shard.sort_by("event")))
         values = np.concatenate([parameters.ravel() for parameters in mixer])
         return pa.table({"parameter": np.arange(len(values)), "value": values})
 
@@ -145,9 +151,9 @@ def _measure(texts: pa.Array, model: ContextModel) -> np.ndarray:
     """Give the bits and the bytes of each text. One sort brings the equal events together."""
     totals = np.zeros((2, len(texts)))
     for found, owners in bit_mixer.events(texts):
-        totals[1] += np.bincount(owners, minlength=len(texts))
+        totals[1] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.uint16)))
         found <<= _OWNER_BITS
-        found |= owners.view(np.uint32)
+        found |= owners
         found.sort()
         owners = found.astype(np.uint16) & np.uint16(_OWNERS - 1)
         found >>= _OWNER_BITS

@@ -87,17 +87,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _texts(spark, data_dir).withColumn("held_out", held_out(10))
     training = documents.where("NOT held_out")
     counts = unigrams.count_unigrams(training)
-    scored = context_mixing.score_texts(documents, context_mixing.fit_context_model(training))
-    return unigrams.score_unigrams(scored, counts).select(
+    mixed = context_mixing.text_scores(spark, context_mixing.fit_context_model(training))
+    return unigrams.score_unigrams(documents, counts, also=[mixed.alias("mixed")]).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         "base_score",
-        "score",
-        "n_bytes",
-        "bits_per_byte",
+        "mixed.*",
     )
 
 

@@ -5,13 +5,13 @@ frequent words are broadcast, which takes every hot key out of the join that ser
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import as_lists, offsets_of, share, sliced_batches, split_words, text_udf
@@ -21,7 +21,7 @@ from pitwall.runtime.scratch import stage, stage_measured
 
 SMOOTHING = 0.1
 
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 _FREQUENT_WORD_BYTES = 64
 
 
@@ -54,7 +54,10 @@ def count_unigrams(training: DataFrame) -> Unigrams:
 
 
 def score_unigrams(
-    documents: DataFrame, model: Unigrams, frequent_words: int = 1 << 18
+    documents: DataFrame,
+    model: Unigrams,
+    frequent_words: int = 1 << 18,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace every row's `text` by `n_tokens`, `n_known` and `base_score`.
 
@@ -62,6 +65,8 @@ def score_unigrams(
     count, and N and V are the numbers of all and of distinct training tokens. A null or empty text
     has only its end mark. At most `frequent_words` words of up to 64 bytes are broadcast, which
     changes no result. Repeated rows all stay, and columns named like an added one are replaced.
+
+    `also` are further columns to compute in the same pass over the texts.
     """
     frequent = share(documents.sparkSession, _most_frequent(model.counts, frequent_words))
     look_up = text_udf(
@@ -71,7 +76,7 @@ def score_unigrams(
     )
     others = [column_named(name) for name in documents.columns if name.lower() != "text"]
     rows = stage(
-        documents.select(F.struct(*others).alias("row"), look_up("text").alias("found"))
+        documents.select(F.struct(*others, *also).alias("row"), look_up("text").alias("found"))
         .select("row", "found.*", F.monotonically_increasing_id().alias("serial"))
     )
     rare = (
