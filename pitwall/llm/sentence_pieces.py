@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm import viterbi
 from pitwall.llm.batches import framed_bytes, offsets_of, ranges, share, text_udf
+from pitwall.llm.columns import with_fields
 from pitwall.llm.piece_pairs import PiecePairs
 
 _SPACE_MARK = "▁"
@@ -101,6 +102,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, into: str = "ids") -> D
     return documents.withColumn(into, to_ids("text"))
 
 
+def encode_checked(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace `ids` as `encode` does, `n_ids`, and whether they make the `round_trip`."""
+    shared = share(documents.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared().encode(texts)
+        restored = pc.equal(shared().decode(ids), texts).fill_null(True)
+        columns = [ids, pc.list_value_length(ids).cast(pa.int64()), restored]
+        return pa.StructArray.from_arrays(columns, ["ids", "n_ids", "round_trip"])
+
+    schema = "ids array<int>, n_ids bigint, round_trip boolean"
+    return with_fields(documents, text_udf(there_and_back, schema, _ENCODE_BYTES)("text"))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, into: str = "text") -> DataFrame:
     """Add or replace the column `into` with the text of `ids`.
 

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm import viterbi
 from pitwall.llm.queries import piece_model_path
-from pitwall.llm.sentence_pieces import Vocabulary, decode, encode
+from pitwall.llm.sentence_pieces import Vocabulary, decode, encode, encode_checked
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_untouched,
@@ -93,4 +93,8 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     assert all(row.again == row.text for row in decoded)
     assert {row.text: row.ids for row in decoded if not row.text} == {None: None, "": []}
     assert_untouched(decoded)
+    checked = encode_checked(documents_of(spark, rows), vocabulary).collect()
+    assert {row.text: (row.ids, row.n_ids, row.round_trip) for row in checked} == {
+        row.text: (row.ids, None if row.text is None else len(row.ids), True) for row in decoded
+    }
     assert decode(encode(documents_of(spark, []), vocabulary), vocabulary).collect() == []
