@@ -39,9 +39,8 @@ def draw_training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece `ids` and their number, `n_ids`."""
-    encoded = sentence_pieces.encode(docs, queries.default_vocabulary())
-    return encoded.withColumn("n_ids", F.array_size("ids").cast("long"))
+    """Add each text's SentencePiece `ids`, their number, and whether they decode to the text."""
+    return sentence_pieces.encode_checked(docs, queries.default_vocabulary())
 
 
 STAGES = [
