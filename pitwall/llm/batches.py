@@ -123,6 +123,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.Array:
+    """Cut bytes into one value per row, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Give all words of the texts as strings, and the offsets of each text's words."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))

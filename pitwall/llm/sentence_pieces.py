@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from pitwall.llm import viterbi
-from pitwall.llm.batches import framed_bytes, offsets_of, ranges, share, text_udf
+from pitwall.llm.batches import as_binaries, framed_bytes, offsets_of, ranges, share, text_udf
 from pitwall.llm.columns import with_fields
 from pitwall.llm.piece_pairs import PiecePairs
 
@@ -61,7 +61,7 @@ class Vocabulary:
         opens[1:-1] = ~self.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         opens[offsets] = True
         cuts = np.flatnonzero(opens)
-        stretches = _as_binary(cuts, data).dictionary_encode()
+        stretches = as_binaries(cuts, data).dictionary_encode()
 
         _, bounds, spelled = stretches.dictionary.buffers()
         bounds = np.frombuffer(bounds, np.int32, len(stretches.dictionary) + 1).astype(np.intp)
@@ -86,7 +86,7 @@ class Vocabulary:
         pieces = self.spellings.take(pc.if_else(known, flat, None))
         _, ends, data = pieces.buffers()
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
-        joined = _as_binary(np.frombuffer(ends, np.int32)[offsets_of(counts)], data).to_pylist()
+        joined = as_binaries(np.frombuffer(ends, np.int32)[offsets_of(counts)], data).to_pylist()
         texts = [text.decode(errors="replace").removeprefix(self.prefix) for text in joined]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
@@ -145,8 +145,3 @@ def _piece_nats(
         return {piece_id: -score for piece_id, score in zip(ids, scores)}, None
     pairs = PiecePairs({piece_id: model.id_to_piece(piece_id) for piece_id in ids}, scores)
     return dict.fromkeys(filter(pairs.stay_apart, ids), 0.0), pairs
-
-
-def _as_binary(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -2,7 +2,7 @@
 
 1. One pass takes each window's anchor, its lowest short phrase. Equal windows have equal anchors,
    so a window whose anchor is in no other document cannot repeat and stays out of the tree. The
-   same pass surveys the prefixes, which decides how the tree is split and nothing else.
+   same pass samples the prefixes, which decides how the tree is split and nothing else.
 2. The other suffixes are dealt into groups by prefixes of variable length, and each group's
    subtrees yield the windows that repeat an earlier document.
 3. Overlapping windows are merged into maximal repeated passages, which are cut from the texts.
@@ -21,6 +21,7 @@ from pitwall.llm import suffix_tree
 from pitwall.llm.batches import (
     PhraseHashes,
     Words,
+    as_binaries,
     as_lists,
     offsets_of,
     ranges,
@@ -34,7 +35,7 @@ from pitwall.llm.tables import KEY, keyed, matching, sift, unpacked, with_findin
 from pitwall.runtime.scratch import stage, stage_measured, stage_outcome
 
 _ANCHOR_WORDS = 10
-_SURVEY_STEP = 512
+_SAMPLE_STEP = 512
 _MIN_SIGHTINGS = 4
 _MAX_CROWDED_PREFIXES = 1 << 22
 _STRETCHES = "array<struct<first: int, count: int>>"
@@ -69,24 +70,24 @@ def dedup_substrings(
 
 def _passages(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     """List per document the maximal passages to remove."""
-    surveyed, sightings = stage_measured(
+    outlines, sightings = stage_measured(
         texts.mapInArrow(
-            lambda batches: (_survey(batch, window) for batch in sliced_batches(batches)),
+            lambda batches: (_outline(batch, window) for batch in sliced_batches(batches)),
             "doc_order bigint, doc_digest bigint, prefixes array<bigint>, "
             "anchors array<struct<anchor: bigint, first: int, count: int>>",
         ),
         F.sum(F.size("prefixes")).alias("all"),
     )
-    suspects, counted = stage_measured(_suspect_windows(surveyed), F.sum("suffixes").alias("all"))
+    suspects, counted = stage_measured(_suspect_windows(outlines), F.sum("suffixes").alias("all"))
     suffixes = counted["all"] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     groups = max(math.ceil(suffixes / group_suffixes), 2 * cores)
     limit = max(
-        suffixes / groups / _SURVEY_STEP / 8,
+        suffixes / groups / _SAMPLE_STEP / 8,
         (sightings["all"] or 0) / _MAX_CROWDED_PREFIXES,
         _MIN_SIGHTINGS,
     )
-    crowded = share(texts.sparkSession, _crowded_prefixes(surveyed, limit))
+    crowded = share(texts.sparkSession, _crowded_prefixes(outlines, limit))
     leaf = suffix_tree.leaf_type(window)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ def _passages(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     )
 
 
-def _survey(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _outline(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Give each text's anchors with the windows that they stand for, and some of its prefixes."""
     words = Words(batch["text"])
     phrases = PhraseHashes(words)
@@ -140,7 +141,7 @@ def _survey(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     salts = scramble(np.bitwise_xor(*(batch[name].to_numpy() for name in KEY)).view(np.uint64))
     lots = scramble((salts - starts.view(np.uint64))[owners] + firsts.view(np.uint64))
-    drawn = np.flatnonzero(lots < np.uint64(2**64 // _SURVEY_STEP))
+    drawn = np.flatnonzero(lots < np.uint64(2**64 // _SAMPLE_STEP))
     paths = np.column_stack([phrases(firsts[drawn], depth) for depth in suffix_tree.depths(window)])
     bounds = offsets_of(counts)
     return pa.record_batch(
@@ -154,9 +155,9 @@ def _survey(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _suspect_windows(surveyed: DataFrame) -> DataFrame:
+def _suspect_windows(outlines: DataFrame) -> DataFrame:
     """Gather per document the stretches of windows whose anchor some other document has too."""
-    anchors = surveyed.select(*KEY, F.inline("anchors"))
+    anchors = outlines.select(*KEY, F.inline("anchors"))
     spread = anchors.groupBy("anchor").agg(F.expr("min(doc_order) < max(doc_order) AS shared"))
     return (
         matching(anchors, stage(spread.where("shared").select("anchor")), ["anchor"], "left_semi")
@@ -166,10 +167,10 @@ def _suspect_windows(surveyed: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_prefixes(surveyed: DataFrame, limit: float) -> suffix_tree.CrowdedPrefixes:
+def _crowded_prefixes(outlines: DataFrame, limit: float) -> suffix_tree.CrowdedPrefixes:
     """Collect the prefixes seen over `limit` times; `limit` is set so that they are few."""
     crowded = (
-        surveyed.select("doc_order", F.explode("prefixes").alias("prefix"))
+        outlines.select("doc_order", F.explode("prefixes").alias("prefix"))
         .groupBy("prefix")
         .agg(F.min("doc_order").alias("seen_in"), F.count("*").alias("sightings"))
         .where(F.col("sightings") > limit)
@@ -209,11 +210,11 @@ def _parcels(records: np.ndarray, keys: np.ndarray, bins: int) -> pa.RecordBatch
     chosen = (keys % np.uint64(bins)).astype(np.min_scalar_type(bins))
     order = np.argsort(chosen, kind="stable")
     starts = run_starts(chosen[order])
-    parts = np.split(np.take(records, order), starts)[1:]
+    offsets = np.append(starts, len(order)) * records.itemsize
     return pa.record_batch(
         {
             "bin": chosen[order[starts]].astype(np.int64),
-            "records": pa.array([part.tobytes() for part in parts], pa.binary()),
+            "records": as_binaries(offsets, np.take(records, order).view(np.uint8)),
         }
     )
 
