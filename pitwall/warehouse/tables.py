@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 ROUND = ("series_id", "season", "round")
 
 # Loads want the latest season of most series, and every season of the few that lag behind.
-BY_SERIES = "string(pmod(series_id, 8))"
+BY_SERIES = "string(pmod(series_id, 4))"
 BY_SEASON_AND_SERIES = f"concat(season, '_', {BY_SERIES})"
 
 
