@@ -31,11 +31,17 @@ class NgramRatios:
     def score(self, text: Column | str = "text") -> Column:
         """Average the log ratio over a text's n-grams. A text without any scores 0."""
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        return let(
-            _ngram_buckets(text, len(self.log_ratios)),
-            lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, at: total + table[at])
-            / F.greatest(F.size(buckets), F.lit(1)),
-        )
+
+        def gain(token: Column, following: Column) -> Column:
+            unigram, bigram = _ngram_buckets(token, following, len(self.log_ratios))
+            return table[unigram] + table[bigram]
+
+        def mean(tokens: Column) -> Column:
+            gains = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), gain)
+            total = F.aggregate(gains, F.lit(0.0), lambda so_far, more: so_far + more)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1))
+
+        return let(_tokens(text), mean)
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -61,8 +67,11 @@ def fit_ratios(
     texts = raw.select("text", F.lit(False).alias("trusted")).unionByName(
         trusted.select("text", F.lit(True).alias("trusted"))
     )
+    both = _ngram_buckets(F.col("token"), F.get("tokens", F.col("at") + 1), buckets)
     counts = (
-        texts.select("trusted", F.explode(_ngram_buckets("text", buckets)).alias("bucket"))
+        texts.select("trusted", F.explode(F.array(_tokens("text"))).alias("tokens"))
+        .select("*", F.posexplode("tokens").alias("at", "token"))
+        .select("trusted", F.explode(F.array(*both)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count_if(~F.col("trusted")).alias("raw"), F.count_if("trusted").alias("trusted"))
         .collect()
@@ -128,19 +137,15 @@ def _verdict(ratios: NgramRatios, threshold: float) -> Column:
     return let(let(words(text), measure), decide)
 
 
-def _ngram_buckets(text: Column | str, buckets: int) -> Column:
-    """Hash each token, and each token with its successor. A run of punctuation is a token."""
+def _tokens(text: Column | str) -> Column:
+    """Split a text into words and runs of punctuation."""
+    return words(F.regexp_replace(text, _PUNCTUATION, " $0 "))
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
 
-    return let(
-        words(F.regexp_replace(text, _PUNCTUATION, " $0 ")),
-        lambda tokens: F.concat(
-            F.transform(tokens, lambda token: bucket(token)),
-            F.transform(tokens, lambda token, at: bucket(token, F.lit(0), F.get(tokens, at + 1))),
-        ),
-    )
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """Hash a token alone, and with its successor, which is null at the end of a text."""
+    hashes = F.hash(token), F.hash(token, F.lit(0), following)
+    return [F.pmod(value, F.lit(buckets)) for value in hashes]
 
 
 def _count_distinct(values: Column) -> Column:
