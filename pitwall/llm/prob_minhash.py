@@ -105,17 +105,15 @@ class Comparer:
     def __init__(self, texts: pa.Array, shingle_words: int, threshold: float):
         parts = [weighted_shingles(texts[rows], shingle_words) for rows in slices(texts)]
         offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
-        hashes = pa.array(np.concatenate([part.hashes for part in parts]))
         weights = np.concatenate([part.weights for part in parts])
-        ids = hashes.dictionary_encode().indices.to_numpy()
-        is_shared = np.bincount(ids)[ids] > 1
+        ids, is_shared = _number_repeated(np.concatenate([part.hashes for part in parts]))
 
         self._needed = threshold - _ROUNDING
         self._shared = np.add.reduceat(weights * is_shared, offsets[:-1])
         self._lightest = np.minimum.reduceat(weights, offsets[:-1])
         self._ids, self._weights = ids[is_shared], weights[is_shared]
         self._offsets = offsets_of(is_shared)[offsets]
-        self._spread = np.zeros(len(ids))
+        self._spread = np.zeros(ids.max() + 1)
         self.hopeful = self._shared >= self._needed
 
         marks = np.zeros((len(texts), 64 * (1 + len(ids) // len(texts) // 16)), bool)
@@ -143,3 +141,12 @@ class Comparer:
 
     def _may_reach(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return x * y >= self._needed * (x + y - x * y)
+
+
+def _number_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the hashes that occur more than once, and say which those are."""
+    ranked = np.sort(hashes)
+    again = ranked[1:][ranked[1:] == ranked[:-1]]
+    repeated = np.append(again[run_starts(again)], np.uint64(1) << _HASH_BITS)
+    ids = np.searchsorted(repeated, hashes)
+    return ids.astype(np.int32), repeated[ids] == hashes
