@@ -129,14 +129,8 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, and say whether decoding the ids gives the text back."""
-    vocabulary = default_vocabulary()
-    encoded = sentence_pieces.encode(_texts(spark, data_dir), vocabulary)
-    return sentence_pieces.decode(encoded, vocabulary, into="decoded").select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_ids"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode_checked(_texts(spark, data_dir), default_vocabulary())
+    return encoded.drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
