@@ -64,11 +64,14 @@ def events(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ends, done = np.cumsum(sizes), 0
     for start in range(_HISTORY, len(data), _CHUNK_BYTES):
         stop = min(start + _CHUNK_BYTES, len(data))
-        cuts = pairwise([*range(start, stop, _PIECE_BYTES), stop])
-        found = np.concatenate([_events_between(data, *cut) for cut in cuts])
-        shares = np.diff(np.clip(ends - done, 0, len(found)), prepend=0)
-        done += len(found)
-        yield found, np.repeat(np.arange(len(texts), dtype=np.uint16), shares)
+        found, filled = np.empty(stop - start, np.uint64), 0
+        for cut in pairwise([*range(start, stop, _PIECE_BYTES), stop]):
+            piece = _events_between(data, *cut)
+            found[filled : filled + len(piece)] = piece
+            filled += len(piece)
+        shares = np.diff(np.clip(ends - done, 0, filled), prepend=0)
+        done += filled
+        yield found[:filled], np.repeat(np.arange(len(texts), dtype=np.uint16), shares)
 
 
 def count_bits(counts: np.ndarray, found: np.ndarray, times: np.ndarray) -> None:

@@ -23,6 +23,7 @@ from pitwall.llm.columns import with_fields
 from pitwall.runtime.scratch import scratch_scope, stage_measured
 
 _SLICE_BYTES = 7 << 19
+_SORTED_EVENTS = 1 << 17
 _PAGE_SLOTS = 1 << 18
 _OWNER_BITS = np.uint64(64 - bit_mixer.EVENT_BITS)
 _OWNERS = 1 << int(_OWNER_BITS)
@@ -150,15 +151,15 @@ def _train_mixer(shards: GroupedData, table: Callable[[], np.ndarray]) -> Mixer:
 def _measure(texts: pa.Array, model: ContextModel) -> np.ndarray:
     """Give the bits and the bytes of each text. One sort brings the equal events together."""
     totals = np.zeros((2, len(texts)))
-    for found, owners in bit_mixer.events(texts):
-        totals[1] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.uint16)))
-        found <<= _OWNER_BITS
-        found |= owners
-        found.sort()
-        owners = found.astype(np.uint16) & np.uint16(_OWNERS - 1)
-        found >>= _OWNER_BITS
-        firsts = run_starts(found)
-        lengths = bit_mixer.code_lengths(model.table, model.mixer, found[firsts])
-        spent = np.repeat(lengths, np.diff(firsts, append=len(found)))
-        totals[0] += np.bincount(owners, spent, len(texts))
+    for marked, owners in bit_mixer.events(texts):
+        marked <<= _OWNER_BITS
+        marked |= owners
+        marked.sort()
+        for start in range(0, len(marked), _SORTED_EVENTS):
+            block = marked[start : start + _SORTED_EVENTS]
+            found, owners = block >> _OWNER_BITS, block.view(np.int64) & _OWNERS - 1
+            firsts = run_starts(found)
+            lengths = bit_mixer.code_lengths(model.table, model.mixer, found[firsts])
+            spent = np.repeat(lengths, np.diff(firsts, append=len(found)))
+            totals += [np.bincount(owners, weights, len(texts)) for weights in (spent, None)]
     return totals
