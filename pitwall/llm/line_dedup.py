@@ -20,18 +20,16 @@ from pitwall.llm.tables import KEY, keyed, unpacked, with_findings
 from pitwall.operators.relational import attach
 from pitwall.runtime.scratch import stage, stage_outcome
 
-MIN_CHARS = 30
-
 _CUT = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed_lines", pa.int64())])
 
 
-def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:
     """Cut from `text` each run of lines that also starts earlier; add `n_lines`, `n_removed_lines`.
 
-    Earlier means in a document with a lower `doc_id`, or higher up in the same one. A run may have
-    any number of lines but needs `min_chars` characters, so a short line such as "Yes." goes only
-    as part of a longer repeat. Lines are compared by a 64-bit hash, without the white space at
-    their ends. Blank lines are neither compared nor counted, and go with the line above them.
+    Earlier means in a document with a lower `doc_id`, or higher up in the same one. Every later copy
+    goes, down to a single short line, unless the caller asks to spare runs of under `min_chars`
+    characters. Lines are compared by a 64-bit hash, without the white space at their ends. Blank
+    lines are neither compared nor counted, and go with the line above them.
 
     A null text stays null. Documents without an id come last, and those with the same id are
     ordered by a hash of their text. Rows that agree in id and text are one document and are cut
@@ -41,7 +39,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return unpacked(cut, **{field.name: F.col("cut")[field.name] for field in _CUT})
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:
     """Cut the texts as `dedup_lines` does, add no columns, and drop rows that lose every line."""
     cut = _cut(documents, min_chars).where("cut.n_removed_lines < greatest(cut.n_lines, 1)")
     return unpacked(cut, text=F.col("cut.text"))

@@ -59,6 +59,17 @@ def test_runs_of_enough_characters_are_cut_as_a_full_search_cuts_them(spark):
     assert rows_of(cut) == [(number, text) for number, text in kept.items() if text]
 
 
+def test_a_short_line_stays_only_where_it_first_occurs(spark):
+    # Made-up pages: all share a footer, and the last two also a line of one character.
+    bodies = [f"page {number}" for number in range(20)]
+    texts = [f"{body}\nAll rights reserved." for body in bodies]
+    texts[-2:] = [f"*\n{text}" for text in texts[-2:]]
+    expected = list(enumerate([texts[0], *bodies[1:-2], f"*\n{bodies[-2]}", bodies[-1]]))
+    documents = documents_of(spark, texts)
+    assert rows_of(dedup_lines(documents).select("doc_id", "text")) == expected
+    assert rows_of(drop_repeated_lines(documents)) == expected
+
+
 def test_odd_rows(spark):
     line = "this line is long enough to be cut when it repeats"
     first = (1, f"{line}\nYes.")
@@ -67,7 +78,7 @@ def test_odd_rows(spark):
     long_text = "\n".join(map(str, range(50_000)))
     untouched = list(enumerate([*ODD_TEXTS, long_text], 10))
     cut = dedup_lines(with_clashing_columns(documents_of(spark, rows + untouched))).collect()
-    expected = [(*first, 0), (*first, 0), (None, "\nown\nend", 2), (2, "Yes.", 0), (3, "", 9)]
+    expected = [(*first, 0), (*first, 0), (None, "\nown\nend", 2), (2, "", 1), (3, "", 9)]
     expected += [(*row, 0) for row in untouched]
     found = [(row.doc_id, row.text, row.n_removed_lines) for row in cut]
     assert in_order(found) == in_order(expected)
