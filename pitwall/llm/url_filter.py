@@ -22,10 +22,10 @@ from pitwall.operators.relational import attach, union_all
 from pitwall.runtime.scratch import stage, stage_measured
 
 WILDCARD = "{*}"
-MAX_DEPTH = 6
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_DEEPER = "{**}"
+# Each level adds two joins to a walk, so a deep walk is staged to keep its plan small.
+_LEVELS_PER_PLAN = 4
 # Words that mark gambling, drug, adult and advertising spam.
 _SPAM_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
 
@@ -78,6 +78,9 @@ def fit_templates(
     A branch keeps its name if it has `min_pages` pages and its bad share differs from that of its
     siblings by `min_z` standard errors. Purity is smoothed by `prior_pages` imagined pages that
     behave like the rest of the parent, or for a host like the whole corpus.
+
+    The depth has no limit. The trees end with the first level whose parents are all too small, of
+    one label or of one shape, since no branch below those can earn a name.
     """
     label = bad.cast("boolean").cast("int")
     shapes, corpus = stage_measured(
@@ -91,17 +94,19 @@ def fit_templates(
         F.try_divide(F.sum("bad"), F.sum("labelled")).alias("bad_share"),
         F.max(F.size("shape")).alias("depth"),
     )
-    depth = corpus["depth"] or 0
     shapes = shapes.withColumn("template", F.lit(""))
     overall = F.lit(corpus["bad_share"] or 0.0)
     roots = _totals(shapes, "host", "template").withColumn("prior", overall)
     levels = [roots.withColumn("depth", F.lit(0))]
-    for level in range(depth):
+    for level in range(corpus["depth"] or 0):
         shapes = stage(_descend(shapes, level, min_pages, min_z))
         nodes = _children(shapes, levels[-1], prior_pages)
-        levels.append(nodes.withColumn("depth", F.lit(level + 1)))
+        levels.append(stage(nodes.withColumn("depth", F.lit(level + 1))))
+        if not _has_divisible_parent(shapes, min_pages):
+            break
     purity = _smoothed(F.col("bad"), F.col("labelled"), F.col("prior"), prior_pages)
-    return TemplateTree(stage(union_all(levels).withColumn("purity", purity).drop("prior")), depth)
+    nodes = stage(union_all(levels).withColumn("purity", purity).drop("prior"))
+    return TemplateTree(nodes, len(levels) - 1)
 
 
 def judge_urls(
@@ -132,15 +137,10 @@ def judge_urls(
 
 
 def _shape(url_path: Column) -> Column:
-    """Split a path into segments with ids and numbers masked. A deep tail is one segment."""
+    """Split a path into segments with ids and numbers masked."""
     identifier = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![0-9a-z])"
     masked = F.regexp_replace(F.regexp_replace(url_path, identifier, "{id}"), "[0-9]+", "{n}")
-    return let(
-        F.array_remove(F.split(masked, "/"), ""),
-        lambda segments: F.when(F.size(segments) <= MAX_DEPTH, segments).otherwise(
-            F.array_append(F.slice(segments, 1, MAX_DEPTH - 1), _DEEPER)
-        ),
-    )
+    return F.array_remove(F.split(masked, "/"), "")
 
 
 def _totals(shapes: DataFrame, *key: str) -> DataFrame:
@@ -176,6 +176,14 @@ def _descend(shapes: DataFrame, level: int, min_pages: int, min_z: float) -> Dat
     )
 
 
+def _has_divisible_parent(shapes: DataFrame, min_pages: int) -> bool:
+    """Tell whether some parent passes on `min_pages` pages of several shapes and both labels."""
+    mixed = F.sum("bad").between(1, F.sum("labelled") - 1)
+    divisible = mixed & (F.sum("pages") >= min_pages) & (F.count("*") > 1)
+    parents = shapes.groupBy("host", "parent").agg(divisible.alias("divisible"))
+    return not parents.where("divisible").isEmpty()
+
+
 def _children(shapes: DataFrame, parents: DataFrame, prior_pages: float) -> DataFrame:
     """Total one level's nodes. A node's prior leaves out its own pages, which it counts itself."""
     above = parents.selectExpr("host", "template AS parent", "(labelled, bad, prior) AS above")
@@ -198,6 +206,8 @@ def _walk(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     walkers = step(shapes, 0, F.lit(""), "node")
     for level in range(tree.depth):
+        if level and level % _LEVELS_PER_PLAN == 0:
+            walkers = stage(walkers)
         goes_on = (F.col("node.depth") == level) & (F.size("shape") > level)
         for name, segment in (("named", F.get("shape", level)), ("wild", F.lit(WILDCARD))):
             below = F.when(goes_on, F.concat_ws("/", "node.template", segment))

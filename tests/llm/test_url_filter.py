@@ -55,6 +55,27 @@ def test_like_branches_merge_and_impure_templates_block_unseen_urls(spark):
     assert purities["once.org"] == pytest.approx((1 + 4 * 81 / 161) / (1 + 4))
 
 
+def test_branches_are_told_apart_deep_in_a_path(spark):
+    stem = "http://site.org/a/b/c/d/e/f/g"
+    labelled = [(f"{stem}/ads/{n}", True) for n in range(20)]
+    labelled += [(f"{stem}/posts/{n}", False) for n in range(20)]
+    tree = fit_templates(frame(spark, SCHEMA, labelled), F.col("bad"))
+    expected = {
+        f"{stem}/ads/99": ("/{*}" * 7 + "/ads/{*}", "block"),
+        f"{stem}/posts/99": ("/{*}" * 7 + "/posts/{*}", "allow"),
+    }
+    judged = judge_urls(frame(spark, SCHEMA, [(url,) for url in expected]), tree).collect()
+    assert {row.url: (row.template, row.verdict) for row in judged} == expected
+
+
+def test_long_paths_that_cannot_be_told_apart_do_not_deepen_the_tree(spark):
+    tail = "/a" * 5000
+    labelled = [(f"http://one-shape.org{tail}", n % 2 == 0) for n in range(10)]
+    labelled += [(f"http://one-label.org{tail}/{end}", True) for end in "uvwxyz"]
+    labelled += [(f"http://small.org{tail}/{end}", end == "x") for end in "xy"]
+    assert fit_templates(frame(spark, SCHEMA, labelled), F.col("bad")).depth == 1
+
+
 def test_an_empty_table_gives_an_empty_tree_and_no_rows(spark):
     urls = frame(spark, SCHEMA, [])
     assert judge_urls(urls, fit_templates(urls, F.col("bad")), URL_RULES).count() == 0
