@@ -25,3 +25,51 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM texts LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang,
+               unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        FROM pieces, range(1, 5) AS sizes(size)
+    )
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1 AND f >= 30
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words)
+          AND 100 * longer.f >= 80 * c.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+    )
+),
+scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -1,12 +1,15 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
+    collocations,
     context_mixing,
+    html_text,
     line_dedup,
     mixing,
     near_dedup,
@@ -16,9 +19,13 @@ from pitwall.llm import (
     toxicity,
     unigrams,
     url_filter,
+    vector_codes,
 )
 from pitwall.llm.columns import held_out, words
+from pitwall.llm.labelled_pages import labelled_pages
 from pitwall.llm.url_filter import Rule
+from pitwall.operators.relational import attach
+from pitwall.runtime.scratch import stage_outcome
 
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
@@ -31,7 +38,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables: documents, labels or pages."""
+    """Read one of the corpus tables: documents, embeddings, labels or pages."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -133,5 +140,42 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.drop("text")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 firmest phrases of two to four words.
+
+    `a` counts the phrase, `l` and `r` the parts of its weakest cut, and `n` the language's words.
+    """
+    mined = collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "word_count": "n"}
+    return mined.withColumnsRenamed(letters)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its menus, adverts, comments and markup."""
+    tree = html_text.fit_block_tree(labelled_pages(spark))
+    extracted = html_text.extract_text(read_table(spark, data_dir, "pages"), tree)
+    return extracted.select("page_id", "url", "text", F.expr("bigint(length(text)) AS n_chars"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, and show the error per vector and per label."""
+
+    def compress() -> DataFrame:
+        vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+        coded, codebooks = vector_codes.compress_vectors(vectors)
+        listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        return coded.withColumn("codebooks_sha256", F.lit(digest))
+
+    # Inside a struct, a null label is a value like any other.
+    coded = stage_outcome(spark, compress).withColumn("group", F.struct("label"))
+    totals = coded.groupBy("group").agg(
+        F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    )
+    return attach(coded, totals, ["group"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
