@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.analysis import championship, driver_pace, tyres
+from pitwall.analysis import championship, driver_pace, race_replay, tyres
+from pitwall.sources.responses import Feeds
 from pitwall.warehouse.store import Warehouse
+from pitwall.warehouse.tables import DRIVERS
 from pitwall.warehouse.tables import LAP_TIMES
 
 
@@ -45,3 +47,15 @@ def ideal_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def representative_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each driver's pace and consistency, leaving out stoppages and slow laps."""
     return driver_pace.representative_pace(Warehouse.open(spark, data_dir).read(LAP_TIMES))
+
+
+def race_running_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every race lap by lap, with each car's position and gaps."""
+    drivers = Warehouse.open(spark, data_dir).read(DRIVERS)
+    return race_replay.running_order(Feeds.open(spark, data_dir).racing, drivers)
+
+
+def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pit stop with its change of tyres, and the time and places that it cost."""
+    drivers = Warehouse.open(spark, data_dir).read(DRIVERS)
+    return race_replay.pit_stops(Feeds.open(spark, data_dir).racing, drivers)

@@ -16,6 +16,7 @@ PACKAGES = (
     "streaming",
     "warehouse",
     "quality",
+    "repairs",
     "reports",
     "analysis",
     "models",

@@ -12,18 +12,22 @@ from pitwall.sources.timing_feed import CAR
 FALLBACK_PREFIX = "timing_"
 
 
-def resolve_cars(rosters: DataFrame, drivers: DataFrame) -> DataFrame:
+def resolve_cars(
+    rosters: DataFrame, drivers: DataFrame, appearances: DataFrame | None = None
+) -> DataFrame:
     """Give each car's last roster entry an `api_driver_id`, and say what it was `matched_by`.
 
     The feeds share only the three-letter code, and the series' first stored driver with that code
     wins. Any other car gets a fallback key from a car number: the one its code first appeared with,
     so that a driver who changes cars stays one driver, or without a code its own.
 
-    `rosters` is read twice, so stage it first if that is costly.
+    `appearances` are roster entries among which is the first of every code. By default they are the
+    `rosters`, which are then read twice, so stage them first if that is costly.
     """
     entries = rosters.dropna(subset=list(CAR))
+    appearances = entries if appearances is None else appearances.dropna(subset=list(CAR))
     code, key = ["series_id", "driver_code"], ["series_id", "api_driver_id"]
-    first_numbers = entries.groupBy(*code).agg(
+    first_numbers = appearances.groupBy(*code).agg(
         F.min_by("driver_number", F.struct("session_key", "pos")).alias("first_number")
     )
     stored_codes = drivers.groupBy("series_id", F.col("code").alias("driver_code")).agg(

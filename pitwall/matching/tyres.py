@@ -1,6 +1,6 @@
 """Finding the set of tyres that each lap was driven on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.timing_feed import CAR
@@ -14,15 +14,19 @@ def stints_by_car(stints: DataFrame) -> DataFrame:
     )
 
 
+def covering_stint(lap: str) -> Column:
+    """Pick the first of a car's `stints` that covers the lap with this number, if any does."""
+    return F.expr(f"get(filter(stints, one -> {lap} BETWEEN one.lap_start AND one.lap_end), 0)")
+
+
 def with_tyres(laps: DataFrame) -> DataFrame:
     """Pick from the `stints` of each lap's car the first `stint` that covers the lap.
 
     Searching a list, instead of joining on the lap range, gives exactly one row per lap however the
     stints overlap. Every lap of a stint that began on a new set has a `fresh_tyre`.
     """
-    covering = "filter(stints, stint -> lap_number BETWEEN stint.lap_start AND stint.lap_end)"
     return (
-        laps.withColumn("stint", F.expr(f"get({covering}, 0)"))
+        laps.withColumn("stint", covering_stint("lap_number"))
         .withColumn("fresh_tyre", F.expr("CAST(stint.tyre_age <=> 0 AS bigint)"))
         .drop("stints")
     )

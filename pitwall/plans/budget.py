@@ -1,42 +1,57 @@
-"""Spreading a backlog over runs that may each add only so many rows per series."""
+"""Spreading a backlog over runs that may each add only so many rows per series.
+
+The windows run over the counts of a series' rounds, so no task numbers a whole series' rows.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import cumulative_counts
 from pitwall.warehouse.tables import ROUND
 
 # The new rows per series and feed that a capped run adds, unless it is told otherwise.
 DEFAULT_ROW_CAP = 25
 
 
-def spread_over_runs(backlog: DataFrame, row_cap: int) -> DataFrame:
+def counted(backlog: DataFrame) -> DataFrame:
+    """Count the `waiting_rows` of each round."""
+    return backlog.groupBy(*ROUND).agg(F.count("*").alias("waiting_rows"))
+
+
+def spread_over_runs(counts: DataFrame, row_cap: int) -> DataFrame:
     """Say for each round how many of its rows the next run takes, and which runs take the rest."""
     if row_cap < 1:
         raise ValueError(f"The row cap must be at least 1, not {row_cap}.")
-    return cumulative_counts(backlog, ["series_id"], ["season", "round"]).selectExpr(
+    return counts.withColumn("rows_before", _rows_before()).selectExpr(
         *ROUND,
-        "rows_at AS waiting_rows",
-        f"least(rows_at, greatest({row_cap} - rows_before, 0)) AS admitted_rows",
+        "waiting_rows",
+        f"least(waiting_rows, greatest({row_cap} - rows_before, 0)) AS admitted_rows",
         f"rows_before DIV {row_cap} + 1 AS first_run",
-        f"(rows_before + rows_at - 1) DIV {row_cap} + 1 AS last_run",
+        f"(rows_before + waiting_rows - 1) DIV {row_cap} + 1 AS last_run",
     )
 
 
-def split(backlog: DataFrame, arrival: Sequence[str], row_cap: int) -> tuple[DataFrame, DataFrame]:
-    """Give the rows that the next run takes, in order of `arrival`, and the rounds left unfinished.
-
-    Each round gets a quota from the counts per round, so no task numbers a whole series' rows.
-    """
-    runs = spread_over_runs(backlog, row_cap)
+def admitted(backlog: DataFrame, arrival: Sequence[str], row_cap: int) -> DataFrame:
+    """Keep the rows that the next run takes, which within a round go in order of `arrival`."""
+    runs = spread_over_runs(counted(backlog), row_cap)
     quotas = runs.where("admitted_rows > 0").select(*ROUND, "admitted_rows")
     place = F.row_number().over(Window.partitionBy(*ROUND).orderBy(*arrival))
     # The constant bound lets Spark cut a large round down before it shuffles it.
-    admitted = (
+    return (
         backlog.join(quotas, list(ROUND))
         .withColumn("place", place)
         .where(f"place <= {row_cap} AND place <= admitted_rows")
     )
-    return admitted, runs.where("admitted_rows < waiting_rows")
+
+
+def left_for_later(counts: DataFrame, row_cap: int | None) -> DataFrame:
+    """Keep the rounds that the next run takes nothing from, whatever rounds `counts` lacks."""
+    behind_the_cap = F.lit(False) if row_cap is None else _rows_before() >= row_cap
+    marked = counts.withColumn("behind", behind_the_cap)
+    return marked.where("behind OR waiting_rows = 0").drop("behind")
+
+
+def _rows_before() -> Column:
+    in_order = Window.partitionBy("series_id").orderBy("season", "round")
+    return F.sum("waiting_rows").over(in_order) - F.col("waiting_rows")

@@ -1,7 +1,5 @@
 """Loading sessions and laps."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources import rejects, timing_feed
+from pitwall.sources import listings, rejects, timing_feed
 from pitwall.sources.responses import Responses
 from pitwall.sources.timing_feed import CAR, MEETING, SESSION
 from pitwall.warehouse.facts import facts_of
@@ -22,6 +20,7 @@ from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_id,
 from pitwall.warehouse.tables import (
     CIRCUITS,
     DRIVERS,
+    FIRST_APPEARANCES,
     LAP_TIMES,
     LOOKUP_NAMES,
     PROGRESS_LOG,
@@ -40,8 +39,8 @@ class LapLoad(FeedLoad):
     """Loads the race and qualifying sessions of pending meetings, and their usable laps.
 
     A lap gets its driver from the session's roster and its tyres from the stints, so it waits until
-    both have landed. Until then its round is blocked. Laps that cannot be used, such as those of
-    cars off the roster, go to the reject table.
+    both have landed. Until then its round is blocked. Laps that cannot be used, such as repeated
+    ones and those of cars off the roster, go to the reject table, also while the round is blocked.
     """
 
     source = "timing"
@@ -49,21 +48,21 @@ class LapLoad(FeedLoad):
     tables = (PROGRESS_LOG, LOOKUP_NAMES, CIRCUITS, DRIVERS, RACES, RACE_SESSIONS, LAP_TIMES)
     row_key = (*ROUND, "session_type", "api_driver_id", "lap_number")
     arrival = ("session_key", "pos", "response_id")
-    listing_parsers = {
-        "meetings": timing_feed.numbered_meetings,
-        "sessions": partial(timing_feed.sessions, keep_empty=True),
-        "drivers": partial(timing_feed.rosters, keep_empty=True),
-    }
+    listing_parsers = listings.SCHEDULES
     detail_endpoints = ("laps", "stints", "track_weather")
 
     def read_ahead(self) -> None:
-        spark = self.warehouse.spark
-        run_together(spark, lambda: self._gaps, lambda: self._rosters, lambda: self._stints)
+        steps = [lambda: self._gaps]
+        # After a first run, the rounds to open depend on the drivers that the results load adds.
+        if self._last_entries is None:
+            steps.append(lambda: self._stints)
+        run_together(self.warehouse.spark, *steps)
 
     def write_dimensions(self) -> None:
         run_together(
             self.warehouse.spark,
-            self.read_ahead,
+            lambda: self._gaps,
+            lambda: self._stints,
             lambda: self._entries,
             lambda: add_circuits(self.warehouse, candidates.meeting_races(self._rounds)),
         )
@@ -73,7 +72,7 @@ class LapLoad(FeedLoad):
 
     def offered(self) -> DataFrame:
         # A lap is repeated only within a few responses, so it needs no thinning before the shuffle.
-        laps = timing_feed.usable(self._laps.where("car_known")).repartition(*self.row_key)
+        laps = timing_feed.usable(self._laps.where("is_complete")).repartition(*self.row_key)
         return first_per_key(laps, self.row_key, [*self.arrival, *self.table.parents])
 
     def unanswered(self) -> DataFrame:
@@ -84,10 +83,19 @@ class LapLoad(FeedLoad):
     def unplanned(self) -> DataFrame:
         return self._unlisted_seasons("meetings")
 
-    @property
+    def consulted(self) -> list[Responses]:
+        return [self.feeds.at(*self.listing_parsers, *self.detail_endpoints)]
+
+    @shared_property
     def rejected(self) -> DataFrame:
         reported = self._laps.select("response_id", "pos", *CAR, *_REPORTED, "car_known")
-        return rejects.unusable_laps(reported.join(self._sessions, list(SESSION)))
+        placed = reported.join(self._opened(self._sessions), list(SESSION))
+        return stage(rejects.unfit_laps(placed))
+
+    @property
+    def examined(self) -> DataFrame:
+        responses = self._details.where("endpoint = 'laps'").select("response_id", *SESSION)
+        return responses.join(self._sessions, list(SESSION))
 
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
@@ -106,13 +114,11 @@ class LapLoad(FeedLoad):
     def _round_states(self) -> DataFrame:
         return self._schedule.selectExpr(*ROUND, "true AS took_place", "meeting_name AS event")
 
-    def _consulted(self) -> list[Responses]:
-        racing = self.feeds.racing
-        return [
-            racing.at("meetings"),
-            racing.at("sessions").only(self._rounds.select(*MEETING)),
-            racing.at("drivers", *self.detail_endpoints).only(self._sessions.select(*SESSION)),
-        ]
+    def _inputs(self) -> DataFrame:
+        # A new driver or another session's roster can change a car's key, so matches are inputs.
+        matches = self._entries.select(*CAR, "api_driver_id")
+        parts = union_all([matches, self._answered.select(*SESSION, "response_id")])
+        return self._rounds.join(parts, list(SESSION), "left")
 
     @shared_property
     def _schedule(self) -> DataFrame:
@@ -121,11 +127,6 @@ class LapLoad(FeedLoad):
         meetings = self._pending(self._listed["meetings"])
         return stage(meetings.join(sessions.distinct(), list(MEETING), "left"))
 
-    @shared_property
-    def _rosters(self) -> DataFrame:
-        """Old rosters too, because a fallback key depends on a code's first appearance."""
-        return stage(self._listed["drivers"])
-
     @property
     def _rounds(self) -> DataFrame:
         return self._schedule.where(self._in_season())
@@ -134,11 +135,16 @@ class LapLoad(FeedLoad):
     def _sessions(self) -> DataFrame:
         return self._rounds.where("wanted").select(*ROUND, "session_key", "session_type")
 
+    @property
+    def _answered(self) -> DataFrame:
+        responses = self.feeds.at("drivers", *self.detail_endpoints)
+        return responses.only(self._sessions.select(*SESSION)).latest()
+
     @shared_property
     def _details(self) -> DataFrame:
-        """The large responses, of the sessions to load only."""
-        responses = self.feeds.racing.at(*self.detail_endpoints)
-        return responses.only(self._sessions.select(*SESSION)).current_by_endpoint()
+        """The large responses, of the opened rounds only."""
+        sessions = self._opened(self._sessions).select(*SESSION)
+        return self.feeds.at(*self.detail_endpoints).only(sessions).current_by_endpoint()
 
     @shared_property
     def _stints(self) -> DataFrame:
@@ -149,14 +155,15 @@ class LapLoad(FeedLoad):
         """Each answer that the laps of a session still wait for."""
         request = [*SESSION, "endpoint"]
         needed = self._sessions.withColumn("endpoint", F.explode(F.lit(list(_NEEDED))))
-        rosters = self._rosters.where("pos IS NULL OR pos = 0")
-        answered = self._details.select(*request).union(rosters.selectExpr(*SESSION, "'drivers'"))
-        return stage(needed.join(answered, request, "left_anti").drop("session_type"))
+        return stage(needed.join(self._answered, request, "left_anti").drop("session_type"))
 
     @shared_property
     def _entries(self) -> DataFrame:
         """The cars of the sessions to load, each with its driver and its place in the calendar."""
-        cars = resolve_cars(self._rosters, self._at_start.read(DRIVERS))
+        rosters = self._listed["drivers"]
+        appearances = self._listed.get(FIRST_APPEARANCES.name, rosters)
+        rosters = rosters.join(self._sessions, list(SESSION), "left_semi")
+        cars = resolve_cars(rosters, self._at_start.read(DRIVERS), appearances)
         return stage(cars.join(self._sessions, list(SESSION)))
 
     @property
@@ -165,14 +172,18 @@ class LapLoad(FeedLoad):
 
     @shared_property
     def _laps(self) -> DataFrame:
-        """Every lap of the complete sessions. Ids are looked up per car, not per lap."""
-        warehouse = self.warehouse
-        cars = self._cars.select(*CAR, "season", "round", "session_type", "api_driver_id")
+        """The opened rounds' laps. Ids are looked up per car, not per lap.
+
+        A lap `is_complete` if its car is on the roster and its session waits for no answer.
+        """
+        warehouse, waiting = self.warehouse, self._gaps.groupBy(*SESSION).count()
+        cars = self._opened(self._entries).join(waiting, list(SESSION), "left")
+        place = ("season", "round", "session_type", "api_driver_id")
+        cars = cars.selectExpr(*CAR, *place, "count IS NULL AS is_complete")
         cars = with_name_id(cars, warehouse, "session_type")
         for dimension in (DRIVERS, RACES, RACE_SESSIONS):
             cars = with_id(cars, warehouse, dimension)
         stints = with_name_id(self._stints, warehouse, "compound")
         cars = cars.join(stints_by_car(stints.drop("compound")), list(CAR), "left")
-        complete = self._details.join(self._gaps, list(SESSION), "left_anti")
-        laps = with_tyres(timing_feed.laps(complete, cars))
+        laps = with_tyres(timing_feed.laps(self._details, cars))
         return stage(laps.select("*", "stint.compound_id").drop("stint"))

@@ -1,7 +1,8 @@
 """What the three feeds' loads have in common."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -9,33 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.dimensions.members import add_members
-from pitwall.operators.relational import first_per_key, union_all
-from pitwall.plans import budget, cursors
+from pitwall.operators.relational import union_all
+from pitwall.plans import budget, cursors, journal
+from pitwall.plans.quarantine import store_rejects
 from pitwall.runtime.concurrency import map_together, run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources.responses import Feeds, Responses
-from pitwall.warehouse.facts import facts_of
+from pitwall.sources.manifest import TrackedFeeds
+from pitwall.sources.responses import Feeds, Parser, Responses
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import (
-    PROGRESS_LOG,
-    REJECTED_RECORDS,
-    ROUND,
-    UNREADABLE_RESPONSES,
-    Table,
-)
+from pitwall.warehouse.tables import FAILED_REQUESTS, LOAD_JOURNAL, PROGRESS_LOG, ROUND, Table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
 class FeedLoad(ABC):
     """The load of one feed's landed responses.
 
-    A run writes dimensions, then facts, then the cursor, and each step adds only what is missing.
-    So wherever a run stops, the next one completes it without losing or repeating a row.
+    A run writes dimensions, then facts, then its journal and the cursor, and each step adds only
+    what is missing. So wherever a run stops, the next one completes it without losing or repeating
+    a row. Of the pending rounds it *opens*, by parsing their bodies, only those that have changed
+    since the last journal and those that it takes rows from.
 
     A load plans once, so each run needs a new one.
 
     Attributes:
         seasons: The seasons to load, all by default. Pending rounds of others hold the cursor.
+        row_cap: The most rows to add per series, without limit by default.
         only_rounds: Rounds to confine the work to, for a caller that knows which have changed.
         baseline: The warehouse as it was when a continuous load began. It decides what is pending
             and which drivers cars are matched to.
@@ -43,8 +44,9 @@ class FeedLoad(ABC):
     """
 
     warehouse: Warehouse
-    feeds: Feeds
+    feeds: Feeds | TrackedFeeds
     seasons: Collection[int] | None = None
+    row_cap: int | None = None
     only_rounds: DataFrame | None = None
     baseline: Warehouse | None = None
     listings: Mapping[str, DataFrame] | None = None
@@ -58,7 +60,7 @@ class FeedLoad(ABC):
     arrival: ClassVar[tuple[str, ...]]
     # The endpoints whose small responses say what there is to load, each with its parser, and the
     # endpoints that are read only for the rounds being loaded.
-    listing_parsers: ClassVar[Mapping[str, Callable[[DataFrame], DataFrame]]] = {}
+    listing_parsers: ClassVar[Mapping[str, Parser]]
     detail_endpoints: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
@@ -67,7 +69,7 @@ class FeedLoad(ABC):
 
     @abstractmethod
     def offered(self) -> DataFrame:
-        """Give the feed's one row per `row_key`. Ids are null until the dimensions are written."""
+        """Give the opened rounds' one row per `row_key`. Ids are null until they are stored."""
 
     @abstractmethod
     def unanswered(self) -> DataFrame:
@@ -78,21 +80,25 @@ class FeedLoad(ABC):
         """Give the requests without a current response that hide work instead of blocking it."""
 
     @abstractmethod
-    def _consulted(self) -> list[Responses]:
-        """Give all attempts at the requests that the load depends on."""
+    def consulted(self) -> list[Responses]:
+        """Give the responses that the load depends on, which brings their manifests up to date."""
 
     @property
     @abstractmethod
     def _rounds(self) -> DataFrame:
         """The pending rounds of the chosen seasons, in any number of rows each."""
 
+    @abstractmethod
+    def _inputs(self) -> DataFrame:
+        """List for each of the `_rounds` all that decides its rows, without reading a body."""
+
     @abstractmethod
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         """Give the stored facts of some rounds, with their `row_key`."""
 
     @abstractmethod
     def _round_states(self) -> DataFrame:
-        """Say which pending rounds of any season `took_place`, and name their `event`."""
+        """Say which pending rounds of any season `took_place`, their `event` or `skip_reason`."""
 
     @property
     def members(self) -> dict[Table, DataFrame]:
@@ -101,26 +107,43 @@ class FeedLoad(ABC):
 
     @property
     def rejected(self) -> DataFrame | None:
-        """The pending records that are unfit to load, if the feed has such."""
+        """The opened rounds' records that are unfit to load, if the feed has such."""
+        return None
+
+    @property
+    def examined(self) -> DataFrame | None:
+        """The responses in which `rejected` records were looked for, each with its round."""
         return None
 
     def read_ahead(self) -> None:
         """Read what does not depend on the other loads, so that it can overlap with them."""
-
-    def run(self, row_cap: int | None = None) -> int:
-        """Load what is pending, up to `row_cap` new rows per series; return how many were added."""
-        spark = self.warehouse.spark
-        _, stored = run_together(spark, self.write_dimensions, self.stored)
-        rows, unfinished = self.backlog(self.offered(), stored), None
-        if row_cap is not None:
-            rows, unfinished = budget.split(stage(rows), self.arrival, row_cap)
-        added, moves, _ = run_together(
+        self.consulted()
+
+    def run(self, run_number: int | None = None) -> int:
+        """Load what is pending and account for it in the journal; return the rows added."""
+        spark, warehouse = self.warehouse.spark, self.warehouse
+        run = F.lit(run_number or journal.next_run_number(warehouse)).cast("long")
+        _, survey, failed = run_together(
+            spark, self.write_dimensions, lambda: self._survey, lambda: self._report_failed(run)
+        )
+        backlog, _ = run_together(
+            spark, lambda: stage(self.backlog(self.offered(), self._stored)), lambda: self.rejected
+        )
+        admitted = backlog
+        if self.row_cap is not None:
+            admitted = stage(budget.admitted(backlog, self.arrival, self.row_cap))
+        added, entries, _ = run_together(
             spark,
-            lambda: self.write_facts(rows),
-            lambda: stage(self.cursor_moves(unfinished)),
+            lambda: self.write_facts(admitted),
+            lambda: stage(self._journal_entries(survey, backlog, admitted, failed)),
             self.write_rejects,
         )
-        cursors.record_moves(self.warehouse, moves)
+        moves, _ = run_together(
+            spark,
+            lambda: stage(self.cursor_moves(entries.where("failed_requests + waiting_rows > 0"))),
+            lambda: warehouse.append(LOAD_JOURNAL, entries.withColumn("run_number", run)),
+        )
+        cursors.record_moves(warehouse, moves)
         return added
 
     def stored(self) -> DataFrame:
@@ -133,55 +156,105 @@ class FeedLoad(ABC):
         key = list(self.row_key)
         return offered.join(stored.selectExpr(*key).distinct(), key, "left_anti")
 
+    def backlog_counts(self) -> DataFrame:
+        """Count each round's `waiting_rows`. A `row_cap` of 0 opens only the changed ones."""
+        rows = self.backlog(*run_together(self.warehouse.spark, self.offered, lambda: self._stored))
+        counts = [budget.counted(rows), *self._settled(*ROUND, "waiting_rows")]
+        return union_all(counts).where("waiting_rows > 0")
+
+    def versions(self) -> DataFrame:
+        """Give each pending round a `version`: a hash of all that its rows are made from."""
+        digest = F.xxhash64(F.to_json(F.struct("*")))
+        return self._inputs().distinct().groupBy(*ROUND).agg(F.bit_xor(digest).alias("version"))
+
     def write_facts(self, rows: DataFrame) -> int:
         """Append rows of the backlog to the fact table, and return their number."""
         return self.warehouse.insert(self.table, rows)
 
     def write_rejects(self) -> None:
-        """Add the `rejected` records to the reject table, unless an earlier run did."""
+        """Make the reject table hold just the `rejected` records of the `examined` responses."""
         if self.rejected is not None:
-            key = REJECTED_RECORDS.key
-            unseen = first_per_key(self.rejected, key, ["season", "round"])
-            if self.warehouse.has(REJECTED_RECORDS):
-                responses = self.rejected.select("response_id", "series_id", "season").distinct()
-                known = facts_of(self.warehouse, REJECTED_RECORDS, responses)
-                unseen = unseen.join(known, key, "left_anti")
-            self.warehouse.append(REJECTED_RECORDS, unseen)
-
-    def write_unreadable(self) -> int:
-        """Record the failed attempts at this load's requests, and return how many were new."""
-        failed = union_all(responses.unreadable() for responses in self._consulted())
-        distinct = failed.dropna(subset=["response_id"]).dropDuplicates(UNREADABLE_RESPONSES.key)
-        return self.warehouse.append_absent(UNREADABLE_RESPONSES, distinct)
-
-    def cursor_moves(self, unfinished: DataFrame | None = None) -> DataFrame:
-        """Plan each cursor's move up to the first round that lacks an answer or is `unfinished`."""
-        waiting = [self.unanswered()] if unfinished is None else [self.unanswered(), unfinished]
+            store_rejects(self.warehouse, self.rejected, self.examined)
+
+    def cursor_moves(self, held: DataFrame | None = None) -> DataFrame:
+        """Plan each cursor's move up to the first round that lacks an answer.
+
+        A run gives instead its journal entries that are `held`, by that or by rows left waiting.
+        """
+        held = self.unanswered() if held is None else held.where(F.col("source") == self.source)
         states = [
-            self._pending(self._round_states()).withColumn("blocked", ~self._in_season()),
-            *(rounds.selectExpr(*ROUND, "true AS blocked") for rounds in waiting),
+            self._round_states().withColumn("blocked", ~self._in_season()),
+            held.selectExpr(*ROUND, "true AS blocked"),
+            *self._settled(*ROUND, "took_place"),
         ]
         return cursors.plan_moves(union_all(states)).withColumn("source", F.lit(self.source))
 
+    def _report_failed(self, run: Column) -> DataFrame:
+        """Record and give the requests that have no current response."""
+        failed = journal.failed_requests(self.unanswered(), self.unplanned(), self.consulted())
+        failed = stage(failed.withColumns({"run_number": run, "source": F.lit(self.source)}))
+        if count := self.warehouse.append(FAILED_REQUESTS, failed):
+            table = FAILED_REQUESTS.name
+            log.warning("The %s load lacks %d responses; see %s.", self.source, count, table)
+        return failed
+
+    def _journal_entries(
+        self, survey: DataFrame, backlog: DataFrame, admitted: DataFrame, failed: DataFrame
+    ) -> DataFrame:
+        figures = [
+            survey,
+            self._round_states().where(self._in_season()),
+            backlog.selectExpr(*ROUND, "1L AS waiting_rows"),
+            admitted.selectExpr(*ROUND, "1L AS new_rows"),
+            *self._settled(*ROUND, "waiting_rows", "rejected_rows", "took_place"),
+        ]
+        if self.rejected is not None:
+            records = self.rejected.select(*ROUND, "response_id", "pos").distinct()
+            figures.append(records.selectExpr(*ROUND, "1L AS rejected_rows"))
+        return journal.entries(self.source, figures, failed)
+
+    @shared_property
+    def _stored(self) -> DataFrame:
+        return self.stored()
+
+    @shared_property
+    def _survey(self) -> DataFrame:
+        """Each pending round's `version` and `stored_rows` before the run."""
+        counts = self._stored.groupBy(*ROUND).agg(F.count("*").alias("stored_rows"))
+        return stage(self.versions().join(counts, list(ROUND), "left").fillna(0, "stored_rows"))
+
+    @shared_property
+    def _last_entries(self) -> DataFrame | None:
+        is_confined = self.baseline is not None or self.only_rounds is not None
+        return None if is_confined else journal.last_entries(self.warehouse, self.source)
+
+    @shared_property
+    def _settled_entries(self) -> DataFrame:
+        """The last journal's entries that still hold, of rounds that give this run no rows."""
+        holding = self._last_entries.join(self._survey, self._survey.columns, "left_semi")
+        return stage(budget.left_for_later(holding, self.row_cap))
+
+    def _settled(self, *columns: str) -> list[DataFrame]:
+        """Give some columns of the `_settled_entries`, or nothing on a first run."""
+        return [] if self._last_entries is None else [self._settled_entries.select(*columns)]
+
+    def _opened(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the rounds whose bodies this run has to read."""
+        if self._last_entries is None:
+            return rows
+        return rows.join(self._settled_entries, list(ROUND), "left_anti")
+
     @shared_property
     def _listed(self) -> Mapping[str, DataFrame]:
         if self.listings is not None:
             return self.listings
-        parsers = self.listing_parsers
-        responses = self.feeds.racing.at(*parsers)
-        current = responses.current_by_endpoint() if len(parsers) > 1 else responses.current()
-        return {endpoint: parse(current) for endpoint, parse in parsers.items()}
+        return self.feeds.at(*self.listing_parsers).flattened(self.listing_parsers)
 
     def _unlisted_seasons(self, endpoint: str) -> DataFrame:
         """Give the seasons, from the cursor's on, whose list was asked for but never readable."""
-        failed = (
-            self.feeds.racing.at(endpoint)
-            .checked()
-            .groupBy("series_id", "season", "endpoint")
-            .agg(F.expr("every(failure IS NOT NULL) AS failed"), F.lit(2**63 - 1).alias("round"))
-            .where("failed")
-        )
-        return self._pending(failed).where(self._in_season()).drop("failed", "round")
+        failed = self.feeds.at(endpoint).best_attempts().where("failure IS NOT NULL")
+        seasons = failed.select("series_id", "season", "endpoint", F.lit(2**63 - 1).alias("round"))
+        return self._pending(seasons).where(self._in_season()).drop("round")
 
     @property
     def _at_start(self) -> Warehouse:

@@ -1,23 +1,26 @@
 """The loads and their planning steps. Those that write work on a copy of the data folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.dates import key_as_text, weekend_window
 from pitwall.operators.relational import union_all
-from pitwall.plans import cursors
+from pitwall.plans import cursors, deliveries
 from pitwall.plans.budget import DEFAULT_ROW_CAP, spread_over_runs
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.refresh import LOADS, refresh
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
+from pitwall.quality.completeness import race_overview
 from pitwall.reports import lap_report, standings
 from pitwall.runtime.concurrency import map_together, run_together
 from pitwall.runtime.scratch import new_folder, scratch_scope, stage
 from pitwall.sources import results_feed, timing_feed
+from pitwall.sources.landing import write_landing
+from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_since, session_totals
 from pitwall.warehouse.lookups import with_driver_key
@@ -84,14 +87,14 @@ def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budgeted_batch(spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
     """Forecast, without loading, which capped runs will take the waiting rows of each round."""
-    warehouse, feeds = Warehouse.open(spark, data_dir), Feeds.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
+    feeds = TrackedFeeds.open(data_dir, Warehouse(spark, new_folder(spark, "trial")), warehouse)
 
-    def forecast(load: FeedLoad) -> DataFrame:
-        backlog = load.backlog(*run_together(spark, load.offered, load.stored))
-        runs = spread_over_runs(backlog, row_cap)
+    def forecast(load: type[FeedLoad]) -> DataFrame:
+        runs = spread_over_runs(load(warehouse, feeds, row_cap=0).backlog_counts(), row_cap)
         return stage(runs.selectExpr("series_id", f"'{load.source}' AS source", *runs.columns[1:]))
 
-    return union_all(map_together(spark, forecast, [load(warehouse, feeds) for load in LOADS]))
+    return union_all(map_together(spark, forecast, LOADS))
 
 
 def weekend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +203,45 @@ def refresh_reports(
     return refresh(spark, data_dir, warehouse.root, new_folder(spark, "published"), seasons).summary
 
 
+def refresh_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh, and return its account of every pending round.
+
+    A round is 'loaded', has 'nothing_new', is 'blocked' by requests without a readable answer, or
+    names why its weather is skipped. A season whose list never answered shows as round 0.
+    """
+    warehouse = Warehouse.open(spark, data_dir).working_copy()
+    entries = refresh(spark, data_dir, warehouse.root, new_folder(spark, "published")).journal
+    counts = ("new_rows", "rejected_rows", "failed_requests")
+    return entries.select("series_id", "source", "season", "round", "outcome", *counts)
+
+
+def refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new warehouse from the responses alone, landed as JSON, and show its races."""
+    stored = Warehouse.open(spark, data_dir)
+    landing, root, output = (new_folder(spark, x) for x in ("landing", "warehouse", "published"))
+    for table in deliveries.RESPONSE_TABLES:
+        write_landing(stored.read(table), landing)
+    refresh(spark, landing, root, output)
+    return race_overview(Warehouse(spark, root))
+
+
+def refresh_new_deliveries(
+    spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2024-01-01", "2024-07-01")
+) -> DataFrame:
+    """Land the responses in deliveries that end at the fetch times `cuts`, refreshing after each.
+
+    Returns per run, series and feed what was delivered, what was loaded and where the cursor stood.
+    """
+    stored = Warehouse.open(spark, data_dir)
+    root, landing = stored.working_copy().root, new_folder(spark, "landing")
+    output, reports = new_folder(spark, "published"), []
+    for run, delivery in enumerate(deliveries.by_fetch_time(stored, cuts), 1):
+        map_together(spark, lambda responses: write_landing(responses, landing), delivery)
+        report = stage(deliveries.refresh_and_report(spark, landing, root, output))
+        reports.append(report.selectExpr(f"{run}L AS run_number", "*"))
+    return union_all(reports)
+
+
 def refresh_capped_runs(
     spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_ROW_CAP, runs: int = 5
 ) -> DataFrame:
@@ -213,15 +255,21 @@ def refresh_capped_runs(
     )
 
 
-def _workspace(spark: SparkSession, data_dir: str, load: type[FeedLoad]) -> tuple[Warehouse, Feeds]:
-    return Warehouse.open(spark, data_dir).working_copy(load.tables), Feeds.open(spark, data_dir)
+def _workspace(
+    spark: SparkSession, data_dir: str, load: type[FeedLoad]
+) -> tuple[Warehouse, TrackedFeeds]:
+    """Copy the tables that a load needs, and meanwhile record the responses that it reads."""
+    stored, copy = Warehouse.open(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    feeds = TrackedFeeds.open(data_dir, copy, inherited=stored)
+    run_together(spark, lambda: stored.copy_to(copy.root, load.tables), load(copy, feeds).consulted)
+    return copy, feeds
 
 
 def _load(
-    load: type[FeedLoad], warehouse: Warehouse, feeds: Feeds, row_cap: int | None = None
+    load: type[FeedLoad], warehouse: Warehouse, feeds: TrackedFeeds, row_cap: int | None = None
 ) -> DataFrame:
     """Run a load and read back the facts that it added."""
     last_id = warehouse.highest_id(load.table)
     with scratch_scope(warehouse.spark):
-        load(warehouse, feeds).run(row_cap)
+        load(warehouse, feeds, row_cap=row_cap).run()
     return facts_since(warehouse, load.table, last_id)

@@ -9,7 +9,7 @@ from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources import rejects, results_feed
+from pitwall.sources import listings, rejects, results_feed
 from pitwall.sources.responses import Responses
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.lookups import with_driver_key, with_id, with_name_id
@@ -30,7 +30,7 @@ class ResultsLoad(FeedLoad):
     """Loads the calendar's pending races, with or without results, and the results they have.
 
     A round is blocked until its results request has a readable answer. An empty answer means that
-    the race has not been run. Results without a driver or team go to the reject table.
+    the race has not been run. Repeated results and those without a driver or team are rejected.
     """
 
     source = "results"
@@ -38,7 +38,7 @@ class ResultsLoad(FeedLoad):
     tables = (PROGRESS_LOG, LOOKUP_NAMES, CIRCUITS, DRIVERS, CONSTRUCTORS, RACES, RACE_RESULTS)
     row_key = (*ROUND, "api_driver_id")
     arrival = ("pos", "response_id")
-    listing_parsers = {"calendar": results_feed.calendar}
+    listing_parsers = listings.CALENDARS
     detail_endpoints = ("results",)
 
     def write_dimensions(self) -> None:
@@ -56,16 +56,22 @@ class ResultsLoad(FeedLoad):
         return first_per_key(rows, self.row_key, [*self.arrival, *self.table.parents])
 
     def unanswered(self) -> DataFrame:
-        answered = self._answers.where("pos IS NULL OR pos = 0")
-        rounds = self._rounds.join(answered, list(ROUND), "left_anti")
+        rounds = self._rounds.join(self._answered, list(ROUND), "left_anti")
         return rounds.selectExpr(*ROUND, "'results' AS endpoint")
 
     def unplanned(self) -> DataFrame:
         return self._unlisted_seasons("calendar")
 
-    @property
+    def consulted(self) -> list[Responses]:
+        return [self.feeds.at(*self.listing_parsers, *self.detail_endpoints)]
+
+    @shared_property
     def rejected(self) -> DataFrame:
-        return rejects.keyless_results(self._results)
+        return stage(rejects.unfit_results(self._results))
+
+    @property
+    def examined(self) -> DataFrame:
+        return self._results.where("pos = 0")
 
     @shared_property
     def members(self) -> dict[Table, DataFrame]:
@@ -80,8 +86,8 @@ class ResultsLoad(FeedLoad):
         merged = merged_circuits(self.warehouse.read(CIRCUITS), races)
         store_circuits(self.warehouse, merged.where("action != 'unchanged'"))
 
-    def _consulted(self) -> list[Responses]:
-        return [self.feeds.racing.at("calendar"), self._details]
+    def _inputs(self) -> DataFrame:
+        return self._rounds.drop("response_id").join(self._answered, list(ROUND), "left")
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
         races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
@@ -100,15 +106,13 @@ class ResultsLoad(FeedLoad):
     def _rounds(self) -> DataFrame:
         return self._calendar.where(self._in_season())
 
+    def _details(self, rounds: DataFrame) -> Responses:
+        return self.feeds.at(*self.detail_endpoints).only(rounds.select(*ROUND))
+
     @property
-    def _details(self) -> Responses:
-        return self.feeds.racing.at(*self.detail_endpoints).only(self._rounds.select(*ROUND))
+    def _answered(self) -> DataFrame:
+        return self._details(self._rounds).latest().select(*ROUND, "response_id")
 
     @shared_property
-    def _answers(self) -> DataFrame:
-        """The results of the rounds to load, and a row without `pos` for each empty answer."""
-        return stage(results_feed.results(self._details.current(), keep_empty=True))
-
-    @property
     def _results(self) -> DataFrame:
-        return self._answers.where("pos IS NOT NULL")
+        return stage(results_feed.results(self._details(self._opened(self._rounds)).current()))

@@ -1,59 +1,18 @@
--- The later loads are stated over stand-ins for the tables that the earlier ones changed.
-WITH listed AS (
-    SELECT * FROM {scan_race_calendar} JOIN {pending_rounds} USING (series_id, season, round)
-    WHERE source = 'results'
-), pairs AS (
-    SELECT circuit_name,
-           arg_max([latitude, longitude], [season, round, series_id, response_id, pos])
-               FILTER (latitude + longitude IS NOT NULL) AS pair
-    FROM listed GROUP BY ALL
-), added_races AS (
-    SELECT series_id, season, round, race_date, circuit_name
-    FROM (
-        SELECT * FROM listed
-        UNION ALL BY NAME
-        SELECT *, circuit_short_name AS circuit_name
-        FROM {meeting_rounds} JOIN {pending_rounds} USING (series_id, season, round)
-        WHERE source = 'timing'
-    ) ANTI JOIN races USING (series_id, season, round)
-    QUALIFY row_number() OVER (
-        PARTITION BY series_id, season, round ORDER BY source, response_id, pos
-    ) = 1
-), circuits_after AS (
-    SELECT coalesce(circuit_id, -row_number() OVER (ORDER BY circuit_name)) AS circuit_id,
-           circuit_name,
-           coalesce(pair[1], latitude) AS latitude, coalesce(pair[2], longitude) AS longitude
-    FROM circuits FULL JOIN (SELECT DISTINCT circuit_name FROM added_races) USING (circuit_name)
-    LEFT JOIN pairs USING (circuit_name)
-    WHERE circuit_name IS NOT NULL
-), races_after AS (
-    SELECT race_id, series_id, season, round, race_date, circuit_id FROM races
-    UNION ALL
-    SELECT -row_number() OVER (ORDER BY series_id, season, round),
-           series_id, season, round, race_date, circuit_id
-    FROM added_races LEFT JOIN circuits_after USING (circuit_name)
-), drivers_after AS (
-    SELECT * FROM drivers UNION ALL BY NAME SELECT * FROM {added_result_drivers}
-), facts(series_id, kind, added) AS (
-    SELECT series_id, 'race', false FROM races_after
-    UNION ALL SELECT series_id, 'result', false FROM race_results JOIN races USING (race_id)
-    UNION ALL SELECT series_id, 'hour', false FROM race_weather JOIN races USING (race_id)
-    UNION ALL SELECT series_id, 'lap', false
+WITH facts(series_id, kind, added) AS (
+    SELECT series_id, 'race', false FROM {refreshed_races}
+    UNION ALL SELECT series_id, 'results', false FROM race_results JOIN races USING (race_id)
+    UNION ALL SELECT series_id, 'weather', false FROM race_weather JOIN races USING (race_id)
+    UNION ALL SELECT series_id, 'timing', false
     FROM lap_times JOIN race_sessions USING (session_id) JOIN races USING (race_id)
-    UNION ALL SELECT series_id, 'result', true FROM {load_results}
-    UNION ALL SELECT series_id, 'lap', true
-    FROM (WITH drivers AS (FROM drivers_after) FROM {load_laps})
-    UNION ALL SELECT series_id, 'hour', true
-    FROM (WITH races AS (FROM races_after), circuits AS (FROM circuits_after) FROM {load_weather})
-    JOIN races_after USING (race_id)
+    UNION ALL SELECT series_id, feed, true FROM {refreshed_rows}
 )
 SELECT series_id,
-       count(*) FILTER (kind = 'result' AND added) AS new_results,
-       count(*) FILTER (kind = 'lap' AND added) AS new_laps,
-       count(*) FILTER (kind = 'hour' AND added) AS new_weather,
-       count(*) FILTER (kind = 'result') AS total_results,
-       count(*) FILTER (kind = 'lap') AS total_laps,
-       count(*) FILTER (kind = 'hour') AS total_weather,
+       count(*) FILTER (kind = 'results' AND added) AS new_results,
+       count(*) FILTER (kind = 'timing' AND added) AS new_laps,
+       count(*) FILTER (kind = 'weather' AND added) AS new_weather,
+       count(*) FILTER (kind = 'results') AS total_results,
+       count(*) FILTER (kind = 'timing') AS total_laps,
+       count(*) FILTER (kind = 'weather') AS total_weather,
        count(*) FILTER (kind = 'race') AS total_races
 FROM facts
 GROUP BY ALL

@@ -12,7 +12,7 @@ from pitwall.operators.relational import attach, first_per_key
 from pitwall.plans.load import FeedLoad
 from pitwall.runtime.concurrency import run_together, shared_property
 from pitwall.runtime.scratch import stage
-from pitwall.sources import results_feed, weather_feed
+from pitwall.sources import listings, weather_feed
 from pitwall.sources.responses import WEATHER_REQUEST, Responses
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.tables import (
@@ -27,6 +27,20 @@ from pitwall.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 
+def with_requests(races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Give each race's weather request, or the `skip_reason` why it has none."""
+    skip_reason = (
+        F.when(F.col("circuit_name").isNull(), "no_circuit")
+        .when(F.expr("latitude IS NULL OR longitude IS NULL"), "no_coordinates")
+        .when(F.col("start_date").isNull(), "no_date")
+    )
+    return (
+        races.join(circuits, "circuit_id", "left")
+        .withColumns(weekend_window("race_date"))
+        .select("race_id", *ROUND, *WEATHER_REQUEST, skip_reason.alias("skip_reason"))
+    )
+
+
 @dataclass
 class WeatherLoad(FeedLoad):
     """Loads the weather at each pending stored race's circuit, over the days around the race.
@@ -35,7 +49,7 @@ class WeatherLoad(FeedLoad):
     its round until its request has a readable answer.
 
     Attributes:
-        fixed_targets: The `targets` of an earlier load, for a stream that plans them only once.
+        fixed_targets: Races to load in place of the pending ones, as `with_requests` gives them.
     """
 
     fixed_targets: DataFrame | None = None
@@ -45,12 +59,12 @@ class WeatherLoad(FeedLoad):
     tables = (PROGRESS_LOG, CIRCUITS, RACES, RACE_WEATHER)
     row_key = ("race_id", "obs_time")
     arrival = ("race_id", "pos")
+    listing_parsers = listings.COORDINATES
 
     @shared_property
     def circuits(self) -> DataFrame:
         """The stored circuits, with missing coordinates taken from the results feed."""
-        races = self._races.where(self._in_season())
-        offers = results_feed.circuit_coordinates(self._about(races).current())
+        races, offers = self._races.where(self._in_season()), self._listed["race"]
         return stage(backfilled_circuits(self.warehouse.read(CIRCUITS), races, offers))
 
     @shared_property
@@ -58,16 +72,7 @@ class WeatherLoad(FeedLoad):
         """Each pending race's weather request, or the `skip_reason` why it has none."""
         if self.fixed_targets is not None:
             return self.fixed_targets
-        skip_reason = (
-            F.when(F.col("circuit_name").isNull(), "no_circuit")
-            .when(F.expr("latitude IS NULL OR longitude IS NULL"), "no_coordinates")
-            .when(F.col("start_date").isNull(), "no_date")
-        )
-        return stage(
-            self._races.join(self.circuits, "circuit_id", "left")
-            .withColumns(weekend_window("race_date"))
-            .select("race_id", *ROUND, *WEATHER_REQUEST, skip_reason.alias("skip_reason"))
-        )
+        return stage(with_requests(self._races, self.circuits))
 
     def write_coordinates(self) -> None:
         """Store the coordinates that were filled in."""
@@ -80,23 +85,24 @@ class WeatherLoad(FeedLoad):
         # A response is flattened once, however many races share it.
         hours = weather_feed.hours(self._answers).where("obs_time IS NOT NULL")
         distinct = first_per_key(hours, ["response_id", "obs_time"], ["pos"])
-        served = attach(self._requests, distinct, WEATHER_REQUEST)
+        served = attach(self._opened(self._requests), distinct, WEATHER_REQUEST)
         return served.withColumn("source", F.lit(self.source))
 
     def unanswered(self) -> DataFrame:
-        waiting = self._requests.join(self._answers, list(WEATHER_REQUEST), "left_anti")
+        waiting = self._requests.join(self._answered, list(WEATHER_REQUEST), "left_anti")
         return waiting.selectExpr(*ROUND, "'weather' AS endpoint", *WEATHER_REQUEST)
 
     def unplanned(self) -> DataFrame:
         unplaced = self._rounds.where("skip_reason = 'no_coordinates'")
-        waiting = unplaced.join(self._about(unplaced).current(), list(ROUND), "left_anti")
+        waiting = unplaced.join(self.feeds.at("race").latest(), list(ROUND), "left_anti")
         return waiting.selectExpr(*ROUND, "'race' AS endpoint")
 
-    def _consulted(self) -> list[Responses]:
-        return [self._about(self._rounds), self._attempts]
+    def consulted(self) -> list[Responses]:
+        spark, feeds = self.warehouse.spark, self.feeds
+        return run_together(spark, lambda: feeds.at("race"), lambda: feeds.weather)
 
-    def _about(self, races: DataFrame) -> Responses:
-        return self.feeds.racing.at("race").only(races.select(*ROUND))
+    def _inputs(self) -> DataFrame:
+        return attach(self._rounds, self._answered, WEATHER_REQUEST, "left")
 
     def _record_skipped(self) -> None:
         skipped = self._rounds.where("skip_reason IS NOT NULL")
@@ -104,11 +110,12 @@ class WeatherLoad(FeedLoad):
             log.info("%d races get no weather; %s has the reasons.", count, SKIPPED_RACES.name)
 
     def _stored_in(self, rounds: DataFrame) -> DataFrame:
-        races = self.warehouse.read(RACES).join(rounds, list(ROUND), "left_semi")
+        races = self.targets.join(rounds, list(ROUND), "left_semi")
         return facts_of(self.warehouse, RACE_WEATHER, races.select("race_id", *ROUND))
 
     def _round_states(self) -> DataFrame:
-        return self.targets.selectExpr(*ROUND, "true AS took_place", "string(NULL) AS event")
+        states = ("skip_reason", "true AS took_place", "string(NULL) AS event")
+        return self.targets.selectExpr(*ROUND, *states)
 
     @shared_property
     def _races(self) -> DataFrame:
@@ -122,10 +129,13 @@ class WeatherLoad(FeedLoad):
     def _requests(self) -> DataFrame:
         return self._rounds.where("skip_reason IS NULL")
 
+    def _attempts(self, requests: DataFrame) -> Responses:
+        return self.feeds.weather.only(requests.select(*WEATHER_REQUEST).distinct())
+
     @property
-    def _attempts(self) -> Responses:
-        return self.feeds.weather.only(self._requests.select(*WEATHER_REQUEST).distinct())
+    def _answered(self) -> DataFrame:
+        return self._attempts(self._requests).latest().select(*WEATHER_REQUEST, "response_id")
 
     @shared_property
     def _answers(self) -> DataFrame:
-        return stage(self._attempts.current())
+        return self._attempts(self._opened(self._requests)).current_by_endpoint()

@@ -13,6 +13,7 @@ from pitwall.sources import results_feed
 from pitwall.warehouse.lookups import with_driver_key, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
+    CIRCUITS,
     LAP_TIMES,
     PROGRESS_LOG,
     RACE_RESULTS,
@@ -25,42 +26,57 @@ from pitwall.warehouse.tables import (
 # The most days from the start of a race weekend to its race.
 DAYS_TO_RACE = 3
 
-_RESULT_VALUES = ("grid", "position", "points", "status")
+# The values in which a stored result can differ from the feed's.
+RESULT_VALUES = ("grid", "position", "points", "status")
 
 
-def reconcile_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
-    """Compare the feed's `results` with the stored ones in the rounds that the cursor has passed.
+def passed_races(warehouse: Warehouse) -> DataFrame:
+    """Give the stored races that the results load will not look at again."""
+    races = cursors.passed(warehouse.read(RACES), warehouse.read(PROGRESS_LOG), ResultsLoad.source)
+    return races.select("race_id", *ROUND)
+
+
+def disagreements(warehouse: Warehouse, results: DataFrame) -> DataFrame:
+    """Pair the `feed`'s and the `stored` results of the `passed_races` wherever they differ.
 
     The `finding` is 'missing' for a result that only the feed has, 'withdrawn' for one that only
-    the warehouse has, and 'changed' where they differ. Races without feed results are left out.
+    the warehouse has, and else 'changed'. Each pair names its race's `response_id`, and says if
+    that response `has_keyless` results. Races without feed results are left out.
     """
     key = ["race_id", "api_driver_id"]
-    races = cursors.passed(warehouse.read(RACES), warehouse.read(PROGRESS_LOG), ResultsLoad.source)
-    reported = stage(results.join(races.select("race_id", *ROUND), list(ROUND)))
-    feed = first_per_key(results_feed.keyed(reported), key, ResultsLoad.arrival).select(
-        *key, F.struct(*_RESULT_VALUES).alias("feed")
-    )
+    reported = stage(results.join(passed_races(warehouse), list(ROUND)))
+    feed = first_per_key(results_feed.keyed(reported), key, ResultsLoad.arrival)
     compared = warehouse.read(RACE_RESULTS).join(reported, "race_id", "left_semi")
-    stored = with_driver_key(with_name(compared, warehouse, "status"), warehouse).select(
-        *key, F.struct(*_RESULT_VALUES).alias("stored")
+    stored = with_driver_key(with_name(compared, warehouse, "status"), warehouse)
+    responses = reported.groupBy("race_id").agg(
+        F.expr("max(response_id) AS response_id"),
+        F.expr("any(api_driver_id IS NULL OR api_constructor_id IS NULL) AS has_keyless"),
     )
+    agree = " AND ".join(f"feed.{name} <=> stored.{name}" for name in RESULT_VALUES)
     finding = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("feed").isNull(), "withdrawn")
-        .otherwise("changed")
+        .when(~F.expr(agree), "changed")
     )
     return (
-        feed.join(stored, key, "full")
-        .where("NOT feed <=> stored")
+        feed.selectExpr(*key, "struct(*) AS feed")
+        .join(stored.selectExpr(*key, "struct(*) AS stored"), key, "full")
         .withColumn("finding", finding)
-        .selectExpr(
-            *key,
-            "finding",
-            "stored.position AS stored_position",
-            "feed.position AS feed_position",
-            "stored.points AS stored_points",
-            "feed.points AS feed_points",
-        )
+        .where("finding IS NOT NULL")
+        .join(responses, "race_id")
+    )
+
+
+def reconcile_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
+    """List the `disagreements` with the position and points that each side has."""
+    return disagreements(warehouse, results).selectExpr(
+        "race_id",
+        "api_driver_id",
+        "finding",
+        "stored.position AS stored_position",
+        "feed.position AS feed_position",
+        "stored.points AS stored_points",
+        "feed.points AS feed_points",
     )
 
 
@@ -125,3 +141,24 @@ def race_coverage(warehouse: Warehouse) -> DataFrame:
     )
     totals = parts.groupBy("race_id").agg(*(F.sum(name).alias(name) for name in counts))
     return races.select("race_id").join(totals, "race_id", "left").fillna(0)
+
+
+def race_overview(warehouse: Warehouse) -> DataFrame:
+    """Show each race with its circuit, its `race_coverage`, and a total of each kind of fact."""
+    sessions = warehouse.read(RACE_SESSIONS).select("session_id", "race_id")
+    laps = warehouse.read(LAP_TIMES).groupBy("session_id").agg(F.sum("lap_time_ms").alias("ms"))
+    totals = {
+        "sum(points) AS total_points": warehouse.read(RACE_RESULTS),
+        "sum(ms) AS total_lap_ms": laps.join(sessions, "session_id"),
+        "avg(temperature_c) AS avg_temperature_c": warehouse.read(RACE_WEATHER),
+    }
+    races = with_name(warehouse.read(RACES), warehouse, "race_name")
+    races = races.join(warehouse.read(CIRCUITS), "circuit_id", "left")
+    for total, facts in totals.items():
+        races = races.join(facts.groupBy("race_id").agg(F.expr(total)), "race_id", "left")
+    return races.join(race_coverage(warehouse), "race_id").select(
+        *ROUND,
+        *("race_name", "race_date", "circuit_name", "latitude", "longitude"),
+        *("result_count", "session_count", "lap_count", "weather_hours", "drivers_without_result"),
+        *("total_points", "total_lap_ms", "avg_temperature_c"),
+    )

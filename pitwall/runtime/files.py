@@ -27,6 +27,28 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [line.rpartition("/")[2] for line in listed.splitlines()]
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Say whether there is a file at or under a path that is not a marker or otherwise hidden."""
+    file_system, location = locate(spark, path)
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        if not found.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Total the bytes of all files at or under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """Give a path from the root of its file system, without scheme and host."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the paths that match a glob."""
     file_system, location = locate(spark, pattern)

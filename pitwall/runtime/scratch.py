@@ -76,10 +76,12 @@ def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return _stage_at(folder, compute())
 
 
-def stage_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_measured(
+    rows: DataFrame, *measures: Column, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, Any]]:
     """Stage `rows` and take the named aggregates of them in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *measures))
+    staged = stage(rows.observe(observation, *measures), partition_by)
     return staged, observation.get
 
 

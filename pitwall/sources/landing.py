@@ -4,18 +4,91 @@ Each line is one response with its body as a string. The subfolder `endpoint=wea
 the weather feed, and every endpoint of the other two feeds has a subfolder of the same form.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pitwall.operators.relational import first_per_key
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.runtime import files
 from pitwall.warehouse.store import no_rows
 from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES, Table
 
+# The results feed's endpoints, which answer with an object. The timing feed answers with lists.
+RESULTS_ENDPOINTS = ("calendar", "race", "results")
+
 _WEATHER = "endpoint=weather"
 # The default format stops at milliseconds, which would make ties of distinct fetch times.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
+@dataclass(frozen=True)
+class LandedFiles:
+    """The files that can hold a feed's responses: those of its subfolders and its Parquet table.
+
+    A file is named by its path below `folder`, so the folder may be mounted anywhere.
+    """
+
+    spark: SparkSession
+    folder: str
+    feed: str
+    roots: Sequence[str]
+
+    @classmethod
+    def by_feed(cls, spark: SparkSession, folder: str) -> list["LandedFiles"]:
+        """Find the three feeds in a folder. One that holds no file of any of them is an error."""
+        roots = {"results": [], "timing": [], "weather": []}
+        for name in files.names(spark, folder):
+            if name in (_WEATHER, f"{WEATHER_RESPONSES.name}.parquet"):
+                roots["weather"].append(name)
+            elif name == f"{FEED_RESPONSES.name}.parquet":
+                roots["results"].append(name)
+                roots["timing"].append(name)
+            elif name.startswith("endpoint="):
+                is_results = name.removeprefix("endpoint=") in RESULTS_ENDPOINTS
+                roots["results" if is_results else "timing"].append(name)
+        if not any(files.holds_data(spark, f"{folder}/{x}") for xs in roots.values() for x in xs):
+            raise FileNotFoundError(f"{folder} holds no response tables and no endpoint folders.")
+        return [cls(spark, folder, feed, names) for feed, names in roots.items()]
+
+    def listing(self) -> DataFrame:
+        """List each `file` unopened, with a `file_id` that changes with its size or its time."""
+        found = self._load(self.spark.read.format("binaryFile"), self.roots).selectExpr(
+            "file", "length AS bytes", "modificationTime AS modified_at"
+        )
+        return found.withColumn("file_id", F.xxhash64(*found.columns))
+
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """Read the feed's responses in some of the files, each with its `file`."""
+        table = WEATHER_RESPONSES if self.feed == "weather" else FEED_RESPONSES
+        parts = []
+        if lines := [name for name in names if name.startswith("endpoint=")]:
+            reader = self.spark.read.format("json").schema(table.schema).options(**_OPTIONS)
+            endpoint = F.regexp_extract("file", "=([^/]*)", 1)
+            parts.append(self._load(reader, lines).withColumn("endpoint", endpoint))
+        if tables := [name for name in names if not name.startswith("endpoint=")]:
+            rows = self._load(self.spark.read.format("parquet").schema(table.schema), tables)
+            is_results = F.col("endpoint").isin(*RESULTS_ENDPOINTS)
+            own = {"results": is_results, "timing": ~is_results, "weather": F.lit(True)}
+            parts.append(rows.where(own[self.feed]))
+        parts = parts or [no_rows(self.spark, table).withColumn("file", F.lit(""))]
+        return union_all(parts).selectExpr(*table.columns, "file")
+
+    def _load(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
+        # Spark would take brackets and stars in a name for a pattern.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{name}") for name in names]
+        return reader.option("recursiveFileLookup", True).load(paths).withColumn("file", self._name)
+
+    @cached_property
+    def _name(self) -> Column:
+        uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+        return F.substr(path, F.lit(len(files.absolute(self.spark, self.folder).rstrip("/")) + 2))
+
+
 def write_landing(responses: DataFrame, folder: str) -> None:
     """Add each distinct row of either response table to a landing folder."""
     distinct = first_per_key(responses, ["response_id"], ["fetched_at"])

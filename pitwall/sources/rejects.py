@@ -8,23 +8,13 @@ from pitwall.sources.timing_feed import CAR
 _RECORD = ("response_id", "pos", "series_id", "season", "round")
 
 
-def keyless_results(results: DataFrame) -> DataFrame:
-    """Reject the results that name no driver or no team."""
-    return _rejected(results, "results", _missing_key())
-
-
 def unfit_results(results: DataFrame) -> DataFrame:
-    """Reject the keyless results, and a driver's further results in one response."""
+    """Reject results that name no driver or no team, and a driver's further ones in a response."""
     return _rejected(results, "results", _or_repeat(_missing_key(), "api_driver_id"))
 
 
-def unusable_laps(laps: DataFrame) -> DataFrame:
-    """Reject the laps whose car is not `car_known`, that leave the pits, or that are incomplete."""
-    return _rejected(laps, "laps", _lap_fault())
-
-
 def unfit_laps(laps: DataFrame) -> DataFrame:
-    """Reject the unusable laps, and a car's further copies of a lap in one response."""
+    """Reject laps whose car is not `car_known`, that leave the pits, are incomplete or repeated."""
     return _rejected(laps, "laps", _or_repeat(_lap_fault(), *CAR, "lap_number"))
 
 
@@ -47,7 +37,7 @@ def _missing_key() -> Column:
 def _or_repeat(fault: Column, *key: str) -> Column:
     """Extend `fault` to the sound records that follow another with their key in one response."""
     alike = Window.partitionBy(*key, "response_id", fault).orderBy("pos")
-    return F.coalesce(fault, F.when(F.row_number().over(alike) > 1, "repeat"))
+    return F.coalesce(fault, F.when(F.rank().over(alike) > 1, "repeat"))
 
 
 def _rejected(records: DataFrame, endpoint: str, reason: Column) -> DataFrame:

@@ -5,6 +5,7 @@ versions that landed late. A response is *readable* if it has status 200 and its
 well-formed JSON value of the expected outer type. The latest readable response is *current*.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.json_text import is_json, opening_character
 from pitwall.operators.relational import attach, first_per_key, union_all
 from pitwall.runtime import files
-from pitwall.runtime.scratch import stage
+from pitwall.runtime.scratch import stage, stage_measured
 from pitwall.sources import landing
 from pitwall.warehouse.store import Warehouse, no_rows
 from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES
@@ -21,8 +22,8 @@ from pitwall.warehouse.tables import FEED_RESPONSES, WEATHER_RESPONSES
 RACING_REQUEST = ("series_id", "endpoint", "season", "round", "meeting_key", "session_key")
 WEATHER_REQUEST = ("latitude", "longitude", "start_date", "end_date")
 
-# The results feed's endpoints, which answer with an object. The timing feed answers with lists.
-RESULTS_ENDPOINTS = ("calendar", "race", "results")
+# Flattens the current responses of one endpoint.
+Parser = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Responses:
     @classmethod
     def of_racing(cls, landed: DataFrame) -> "Responses":
         """Take rows of the results and timing feeds."""
-        opening = F.when(F.col("endpoint").isin(*RESULTS_ENDPOINTS), "{").otherwise("[")
+        opening = F.when(F.col("endpoint").isin(*landing.RESULTS_ENDPOINTS), "{").otherwise("[")
         attempts = landed.select("*", "request.*").drop("request")
         return cls(attempts, RACING_REQUEST, _failure(opening))
 
@@ -58,16 +59,29 @@ class Responses:
         """Give every attempt its `failure`, which is null if it is readable."""
         return self.attempts.withColumn("failure", self.failure)
 
-    def current(self) -> DataFrame:
-        """Give the one current response of each request that has a readable one."""
+    def best_attempts(self) -> DataFrame:
+        """Give each request's current response, or without one its last attempt."""
         # Ranking the failures last, instead of filtering first, keeps the optimizer from moving
         # the JSON check below the join of `only`.
-        best_first = [F.col("failure").isNotNull(), F.desc("fetched_at"), F.desc("response_id")]
-        return first_per_key(self.checked(), self.request, best_first).where("failure IS NULL")
+        return first_per_key(self.checked(), self.request, best_first())
+
+    def latest(self) -> DataFrame:
+        """Give the current responses without their bodies."""
+        return self.best_attempts().where("failure IS NULL").drop("body")
+
+    def current(self) -> DataFrame:
+        """Give the one current response of each request that has a readable one."""
+        return self.best_attempts().where("failure IS NULL")
 
     def current_by_endpoint(self) -> DataFrame:
-        """Stage the current responses, so that scans of several endpoints share one pass."""
-        return stage(self.current(), partition_by=["endpoint"])
+        """Stage the current responses, so that several scans share one pass."""
+        return stage(self.current(), partition_by=self._endpoint_column)
+
+    def flattened(self, parsers: Mapping[str, Parser]) -> dict[str, DataFrame]:
+        """Give the rows of some endpoints' current responses, by endpoint."""
+        responses = self.at(*parsers)
+        current = responses.current_by_endpoint() if len(parsers) > 1 else responses.current()
+        return {endpoint: parse(current) for endpoint, parse in parsers.items()}
 
     def unreadable(self) -> DataFrame:
         """Give the attempts that failed, as rows of `unreadable_responses`."""
@@ -102,6 +116,46 @@ class Responses:
             "outcome", F.expr("coalesce(failure, verdict, 'superseded')")
         )
 
+    @property
+    def _endpoint_column(self) -> list[str]:
+        return [name for name in self.request if name == "endpoint"]
+
+
+@dataclass(frozen=True)
+class Indexed(Responses):
+    """Attempts that name their `file` in place of a body, which is fetched only if it is current.
+
+    The names of the files to open pass through the Spark driver, as they do for any scan.
+    """
+
+    read_files: Callable[[list[str]], DataFrame]
+
+    def current(self) -> DataFrame:
+        latest, wanted = stage_measured(
+            self.latest(),
+            F.collect_set("file").alias("files"),
+            F.min("response_id").alias("first"),
+            F.max("response_id").alias("last"),
+            F.count("*").alias("responses"),
+        )
+        if not wanted["files"]:
+            return latest.withColumnRenamed("file", "body")
+        current, found = stage_measured(
+            self.read_files(wanted["files"])
+            .where(F.col("response_id").between(wanted["first"], wanted["last"]))
+            .select("file", "response_id", "body")
+            .join(latest, ["file", "response_id"])
+            .dropDuplicates(list(self.request)),
+            F.count("*").alias("responses"),
+            partition_by=self._endpoint_column,
+        )
+        if lost := wanted["responses"] - found["responses"]:
+            raise OSError(f"{lost} responses are no longer in the files that they landed in.")
+        return current
+
+    def current_by_endpoint(self) -> DataFrame:
+        return self.current()
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -128,6 +182,15 @@ class Feeds:
         racing, weather = (union_all(landed[one] or [no_rows(spark, one)]) for one in landed)
         return cls(Responses.of_racing(racing), Responses.of_weather(weather))
 
+    def at(self, *endpoints: str) -> Responses:
+        """Give the responses of some endpoints of the results or the timing feed."""
+        return self.racing.at(*endpoints)
+
+
+def best_first() -> list[Column]:
+    """Order the attempts at a request: the readable ones first, and among equals the latest."""
+    return [F.col("failure").isNotNull(), F.desc("fetched_at"), F.desc("response_id")]
+
 
 def of_current(value: Column | str) -> Column:
     """Aggregate the responses to one request into the current one's `value`."""

@@ -212,21 +212,23 @@ def car_records(current: DataFrame) -> DataFrame:
 def _beside_cars(current: DataFrame, records: Column, cars: DataFrame) -> DataFrame:
     """Flatten laps into `element` and `car`. One body bounds the number of a session's cars."""
     car = F.struct(*(name for name in cars.columns if name not in SESSION))
-    by_number = """map_from_entries(transform(
-        array_distinct(cars.driver_number), n -> (n, filter(cars, car -> car.driver_number = n))
-    )) AS cars"""
-    fields = cars.dropna(subset=list(CAR)).groupBy(*SESSION).agg(F.collect_list(car).alias("cars"))
-    paired = F.transform(
-        records,
-        lambda lap: F.struct(
-            lap.alias("lap"), F.try_element_at("cars", lap["driver_number"]).alias("cars")
-        ),
+    fields = (
+        cars.dropna(subset=list(CAR))
+        .repartition(*SESSION)
+        .groupBy(*CAR)
+        .agg(F.collect_list(car).alias("cars"))
+        .groupBy(*SESSION)
+        .agg(F.expr("map_from_entries(collect_list((driver_number, cars))) AS cars"))
     )
-    responses = attach(current, fields.selectExpr(*SESSION, by_number), SESSION, "left")
+    responses = attach(current.where("endpoint = 'laps'"), fields, SESSION, "left")
+    # With the body parsed in a step of its own, the flattening runs as generated code, which looks
+    # a car up without copying the map into every lap. An inner explode would parse the body twice.
     return (
-        elements(responses, "laps", paired)
-        .withColumn("car", F.explode_outer("element.cars"))
-        .withColumn("element", F.col("element.lap"))
+        responses.select("response_id", *SESSION, "cars", records.alias("records"))
+        .selectExpr("*", "posexplode_outer(records) AS (pos, element)")
+        .where("pos IS NOT NULL")
+        .withColumn("pos", F.expr("bigint(pos)"))
+        .withColumn("car", F.expr("explode_outer(try_element_at(cars, element.driver_number))"))
     )
 
 

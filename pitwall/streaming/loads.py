@@ -7,11 +7,15 @@ Only the rounds whose version changed have their bodies read and are loaded agai
 load's own code. Whatever the stream wrote earlier and the feed no longer bears out is corrected or
 withdrawn: facts, races, sessions, drivers, teams and rejected records.
 
+What a stream remembers lies in journals that a batch reads by its own keys. They are compacted
+every few batches to the current responses and versions, so a batch costs no more as history grows.
+
 A stream decides what is pending by the cursors that it started with, and does not move them.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import ClassVar
 
@@ -20,23 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.dimensions.members import first_descriptions, reconcile_members
-from pitwall.matching.drivers import resolve_cars
-from pitwall.operators.relational import attach, first_per_key, union_all
+from pitwall.operators.relational import first_per_key
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
 from pitwall.runtime.concurrency import map_together, run_together
-from pitwall.runtime.scratch import scratch_scope, stage, stage_measured
-from pitwall.sources.responses import WEATHER_REQUEST, Feeds, Responses
-from pitwall.sources.timing_feed import CAR, MEETING, SESSION
+from pitwall.runtime.scratch import new_folder, scratch_scope, stage, stage_measured
+from pitwall.sources.responses import (
+    RACING_REQUEST,
+    WEATHER_REQUEST,
+    Feeds,
+    Indexed,
+    Responses,
+)
 from pitwall.streaming import streams
-from pitwall.streaming.state import Inbox, Journal
+from pitwall.streaming.state import Journal, Touched, receive, schema_of
 from pitwall.warehouse.facts import facts_of, facts_since
 from pitwall.warehouse.lookups import with_id
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
-    BY_SERIES,
     DRIVERS,
     FEED_RESPONSES,
     RACES,
@@ -46,21 +53,13 @@ from pitwall.warehouse.tables import (
     Table,
 )
 
-_BY_YEAR = "string(try_cast(left(start_date, 4) AS int))"
-
 _START_IDS = Table(
     "start_ids",
     {"table_name": "string", "last_id": "bigint"},
     natural_key=("table_name",),
     numbered=False,
 )
-# The last entry of a round says which version of it is loaded.
-_LOADED_VERSIONS = Table(
-    "loaded_versions",
-    dict.fromkeys(("entry_id", *ROUND, "version"), "bigint"),
-    natural_key=ROUND,
-    partition=BY_SERIES,
-)
+_VERSIONS = "series_id bigint, season bigint, round bigint, version bigint"
 
 
 @dataclass
@@ -73,10 +72,14 @@ class ContinuousLoad(ABC):
     warehouse: Warehouse
     feeds: Feeds
     state_dir: str
+    _journals: dict[str, Journal] = field(default_factory=dict, init=False)
 
     # The batch load that does the work, and the table whose rows are streamed.
     load: ClassVar[type[FeedLoad]]
     responses: ClassVar[Table]
+    # What makes a request, and the key within which one response can affect any round.
+    request: ClassVar[tuple[str, ...]]
+    scope: ClassVar[tuple[str, ...]]
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load `responses` every `interval`, or without one until the stream has caught up."""
@@ -89,15 +92,11 @@ class ContinuousLoad(ABC):
         return facts_since(self.warehouse, table, self._start_id(table))
 
     @abstractmethod
-    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
-        """Keep a batch. Return a load of the rounds that it may affect, and their journal."""
-
-    @abstractmethod
-    def _inputs(self, load: FeedLoad) -> DataFrame:
-        """List for each round everything that decides its rows, without reading a body."""
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Touched]:
+        """Keep a batch. Return a load of the rounds that it may affect, and their `scope`."""
 
     @abstractmethod
-    def _reload(self, load: FeedLoad, journal: Journal, versions: DataFrame) -> bool:
+    def _reload(self, load: FeedLoad, touched: Touched, versions: DataFrame) -> bool:
         """Load the changed rounds afresh. Return false if more rounds must be loaded with them."""
 
     def _prepare(self) -> None:
@@ -111,19 +110,37 @@ class ContinuousLoad(ABC):
     def _absorb(self, batch: DataFrame, _batch_id: int) -> None:
         """Bring the warehouse up to date with one more batch. Repeating a batch changes nothing."""
         with scratch_scope(self.warehouse.spark):
-            load, journal = self._receive(batch)
-            inputs = self._inputs(load).distinct()
-            digest = F.xxhash64(F.to_json(F.struct("*")))
-            versions = stage(inputs.groupBy(*ROUND).agg(F.bit_xor(digest).alias("version")))
-            while (changed := self._changed_rounds(journal, versions)) is not None:
-                if self._reload(replace(load, only_rounds=changed), journal, versions):
-                    self._state.insert(_LOADED_VERSIONS, changed)
-                    return
-
-    def _changed_rounds(self, journal: Journal, versions: DataFrame) -> DataFrame | None:
+            load, touched = self._receive(batch)
+            versions = stage(load.versions())
+            while (changed := self._changed_rounds(touched, versions)) is not None:
+                if self._reload(replace(load, only_rounds=changed), touched, versions):
+                    self._versions.append(changed.drop("loaded"))
+                    break
+            # The others find their live rows in these two, which must hold still meanwhile.
+            first = [self._versions, self._journals["index"]]
+            for journals in (first, set(self._journals.values()) - set(first)):
+                map_together(self.warehouse.spark, Journal.compact, journals)
+
+    def _extended(
+        self, name: str, rows: DataFrame, touched: Touched, live: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Add rows to the journal `name`, and read all that it has for the touched keys."""
+        spark, path, key = self.warehouse.spark, f"{self.state_dir}/{name}", touched.keys.columns
+        journal = self._journals.setdefault(name, Journal(spark, path, schema_of(rows), key, live))
+        journal.append(rows)
+        return journal.read(touched).drop("revision")
+
+    def _indexed(self, arrived: Indexed, touched: Touched) -> Indexed:
+        """Add responses to the index, and give the current ones of the touched keys."""
+        index = self._extended("index", arrived.attempts, touched, self._current)
+        return replace(arrived, attempts=stage(self._current(index)))
+
+    def _current(self, index: DataFrame) -> DataFrame:
+        return first_per_key(index, self.request, [F.desc("fetched_at"), F.desc("response_id")])
+
+    def _changed_rounds(self, touched: Touched, versions: DataFrame) -> DataFrame | None:
         """Give the rounds, if any, whose `version` is not the loaded one, or that have vanished."""
-        last_entry = F.max_by("version", "entry_id").alias("loaded")
-        loaded = journal.read(_LOADED_VERSIONS).groupBy(*ROUND).agg(last_entry)
+        loaded = _last_entries(self._versions.read(touched)).selectExpr(*ROUND, "version AS loaded")
         changed, counted = stage_measured(
             versions.join(loaded, list(ROUND), "full").where("NOT version <=> loaded"),
             F.count("*").alias("rounds"),
@@ -161,6 +178,12 @@ class ContinuousLoad(ABC):
     def _state(self) -> Warehouse:
         return Warehouse(self.warehouse.spark, self.state_dir)
 
+    @cached_property
+    def _versions(self) -> Journal:
+        """The last entry of a round says which version of it is loaded."""
+        path = f"{self.state_dir}/loaded_versions"
+        return Journal(self.warehouse.spark, path, _VERSIONS, self.scope, _last_entries)
+
     @cached_property
     def _baseline(self) -> Warehouse:
         return self.warehouse.as_of(dict(self._state.read(_START_IDS).collect()))
@@ -169,36 +192,48 @@ class ContinuousLoad(ABC):
 class _ContinuousRacingLoad(ContinuousLoad):
     """A load of results or laps, whose drivers and teams are judged over a whole series.
 
-    Every version of a round leaves *claims* in the journal: its descriptions of members, and the
+    Every version of a round leaves *claims* in journals: its descriptions of members, and the
     responses that it rejected records of. A claim is `upheld` while that version is the present
     one.
     """
 
     responses = FEED_RESPONSES
+    request = RACING_REQUEST
+    scope = ("series_id",)
 
-    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Touched]:
         spark, parsers = self.warehouse.spark, self.load.listing_parsers
         wanted = Responses.of_racing(batch).at(*parsers, *self.load.detail_endpoints)
-        arrived = Inbox.receive(wanted, f"{self.state_dir}/inbox")
-        journal = Journal.around(self._state, BY_SERIES, arrived.attempts.select("series_id"))
-        index, bodies = run_together(
-            spark, lambda: journal.extended("index", arrived.attempts), arrived.at(*parsers).current
+        arrived = receive(wanted, f"{self.state_dir}/inbox")
+        touched = Touched.by(arrived.attempts.select(*self.scope))
+        inbox, bodies = run_together(
+            spark, partial(self._indexed, arrived, touched), arrived.at(*parsers).current
         )
-        inbox = replace(arrived, attempts=stage(replace(arrived, attempts=index).latest()))
 
         def flatten(endpoint: str) -> tuple[str, DataFrame]:
-            rows = journal.extended(f"listed_{endpoint}", parsers[endpoint](bodies)).distinct()
-            return endpoint, rows.join(inbox.attempts, "response_id", "left_semi")
+            parsed = parsers[endpoint](bodies)
+            rows = self._extended(f"listed_{endpoint}", parsed, touched, self._live_listings)
+            return endpoint, rows.distinct().join(inbox.attempts, "response_id", "left_semi")
 
         listings = dict(map_together(spark, flatten, parsers))
         feeds = replace(self.feeds, racing=inbox)
-        return self.load(self.warehouse, feeds, baseline=self._baseline, listings=listings), journal
+        return self.load(self.warehouse, feeds, baseline=self._baseline, listings=listings), touched
+
+    def _live_listings(self, rows: DataFrame) -> DataFrame:
+        index = self._journals["index"].read(Touched.by(rows.select(*self.scope)))
+        return _once(rows.join(self._current(index), "response_id", "left_semi"))
+
+    def _live_claims(self, claims: DataFrame) -> DataFrame:
+        """Between batches, whatever a lapsed claim stood for has been withdrawn."""
+        loaded = _last_entries(self._versions.read(Touched.by(claims.select(*self.scope))))
+        return _once(claims.join(loaded, [*ROUND, "version"], "left_semi"))
 
-    def _reload(self, load: FeedLoad, journal: Journal, versions: DataFrame) -> bool:
+    def _reload(self, load: FeedLoad, touched: Touched, versions: DataFrame) -> bool:
         spark = self.warehouse.spark
 
         def claim(table: Table, rows: DataFrame) -> DataFrame:
-            claims = journal.extended(f"claimed_{table.name}", rows.join(versions, list(ROUND)))
+            rows = rows.join(versions, list(ROUND))
+            claims = self._extended(f"claimed_{table.name}", rows, touched, self._live_claims)
             present = versions.withColumnRenamed("version", "present")
             upheld = F.expr("version <=> present")
             return claims.join(present, list(ROUND), "left").withColumn("upheld", upheld)
@@ -253,7 +288,7 @@ class _ContinuousRacingLoad(ContinuousLoad):
         if counted["drivers"]:
             theirs = described.join(displaced, list(DRIVERS.natural_key), "left_semi")
             rounds = stage(theirs.selectExpr(*ROUND, "bigint(NULL) AS version").distinct())
-            self._state.insert(_LOADED_VERSIONS, rounds)
+            self._versions.append(rounds)
             facts = replace(load, only_rounds=rounds).stored()
             warehouse.delete(load.table, facts.join(displaced, "driver_id", "left_semi"))
             warehouse.delete(DRIVERS, displaced)
@@ -265,63 +300,52 @@ class ContinuousResultsLoad(_ContinuousRacingLoad):
 
     load = ResultsLoad
 
-    def _inputs(self, load: FeedLoad) -> DataFrame:
-        listed = load.listings["calendar"].drop("response_id")
-        answers = load.feeds.racing.at("results").attempts.select(*ROUND, "response_id")
-        return listed.dropna(subset=list(ROUND)).join(answers, list(ROUND), "left")
-
 
 class ContinuousLapLoad(_ContinuousRacingLoad):
     """Loads a session's laps once its meeting, roster and stints have landed too."""
 
     load = LapLoad
 
-    def _inputs(self, load: FeedLoad) -> DataFrame:
-        sessions = load.listings["sessions"].where("wanted").drop("response_id", "pos")
-        # Another session's roster can change a car's fallback key, so the matches are inputs too.
-        cars = resolve_cars(load.listings["drivers"], self._baseline.read(DRIVERS))
-        answers = load.feeds.racing.at("drivers", *load.detail_endpoints).attempts
-        parts = [cars.select(*CAR, "api_driver_id"), answers.select(*SESSION, "response_id")]
-        return (
-            load.listings["meetings"]
-            .drop("response_id")
-            .join(sessions, list(MEETING), "left")
-            .join(union_all(parts), list(SESSION), "left")
-        )
-
 
 class ContinuousWeatherLoad(ContinuousLoad):
     """Loads weather as it lands, for the races that are pending when the stream starts."""
 
     load = WeatherLoad
     responses = WEATHER_RESPONSES
+    request = WEATHER_REQUEST
+    scope = ROUND
 
     def _prepare(self) -> None:
         super()._prepare()
-        self._at_start.write_dimensions()
-
-    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Journal]:
-        arrived = Inbox.receive(Responses.of_weather(batch), f"{self.state_dir}/inbox")
-        asked = self._at_start.targets.join(arrived.attempts, list(WEATHER_REQUEST), "left_semi")
-        targets = stage(asked)
-        requests, rounds = run_together(
+        spark = self.warehouse.spark
+        plan = WeatherLoad(self.warehouse, self.feeds, baseline=self._baseline)
+        plan.write_dimensions()
+        folder = new_folder(spark, "targets")
+        self._targets = Journal(spark, folder, schema_of(plan.targets), WEATHER_REQUEST)
+        self._targets.append(plan.targets)
+
+    def _receive(self, batch: DataFrame) -> tuple[FeedLoad, Touched]:
+        arrived = receive(Responses.of_weather(batch), f"{self.state_dir}/inbox")
+        requests = Touched.by(arrived.attempts.select(*WEATHER_REQUEST))
+        inbox, targets = run_together(
             self.warehouse.spark,
-            lambda: Journal.around(self._state, _BY_YEAR, targets.select(*WEATHER_REQUEST)),
-            lambda: Journal.around(self._state, BY_SERIES, targets.select(*ROUND)),
+            partial(self._indexed, arrived, requests),
+            lambda: stage(self._targets.read(requests).drop("revision")),
         )
-        inbox = replace(arrived, attempts=requests.extended("index", arrived.attempts))
         feeds = replace(self.feeds, weather=inbox)
-        return WeatherLoad(self.warehouse, feeds, fixed_targets=targets), rounds
+        load = WeatherLoad(self.warehouse, feeds, fixed_targets=targets)
+        return load, Touched.by(targets.select(*ROUND))
 
-    def _inputs(self, load: WeatherLoad) -> DataFrame:
-        answers = load.feeds.weather.latest().select(*WEATHER_REQUEST, "response_id")
-        return attach(load.targets, answers, WEATHER_REQUEST)
-
-    def _reload(self, load: WeatherLoad, journal: Journal, versions: DataFrame) -> bool:
+    def _reload(self, load: WeatherLoad, touched: Touched, versions: DataFrame) -> bool:
         targets = load.targets.join(load.only_rounds, list(ROUND), "left_semi")
         self._correct_facts(replace(load, fixed_targets=targets), load.stored())
         return True
 
-    @cached_property
-    def _at_start(self) -> WeatherLoad:
-        return WeatherLoad(self.warehouse, self.feeds, baseline=self._baseline)
+
+def _last_entries(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ROUND, [F.desc("revision")])
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Drop the copies of journal rows that several batches added."""
+    return rows.dropDuplicates([name for name in rows.columns if name != "revision"])

@@ -1,83 +1,81 @@
 """What a continuous load remembers, laid out so that a batch reads only what it touches."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.runtime.scratch import stage_measured
-from pitwall.sources.responses import Responses
-from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import Table
+from pitwall.runtime.scratch import stage
+from pitwall.sources.responses import Indexed, Responses
+from pitwall.warehouse.folded_log import FoldedLog
+from pitwall.warehouse.key_ranges import covering
+
+# A lookup reads one page for each key in each segment, so pages are small.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 200}
 
 
 @dataclass(frozen=True)
+class Touched:
+    """The keys that one batch concerns, and the filter that finds their rows in a journal."""
+
+    keys: DataFrame
+    pages: Column
+
+    @classmethod
+    def by(cls, keys: DataFrame) -> "Touched":
+        """Take the rows of `keys`, whose columns are the key of the journals to be read."""
+        hashed = stage(keys.distinct().withColumn("key_hash", F.xxhash64(*keys.columns)))
+        return cls(hashed.drop("key_hash"), covering(hashed, "key_hash"))
+
+
 class Journal:
-    """Append-only tables of slim rows, seen through the keys that one batch touches.
+    """Slim rows that are added batch by batch and looked up by a hash of their `key`.
 
-    Readers pick the rows that count, so the copies that a repeated batch adds do no harm.
+    Readers pick the rows that count, so the copies that a repeated batch adds do no harm. `live`
+    picks from any part of the journal the rows that a reader may still need.
     """
 
-    state: Warehouse
-    partition: str
-    touched: DataFrame
-    partitions: list[str]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        live: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._key, self._live = list(key), live
+        self._log = FoldedLog(spark, path, f"{schema}, key_hash bigint", ["key_hash"], _PAGE_ROWS)
 
-    @classmethod
-    def around(cls, state: Warehouse, partition: str, keys: DataFrame) -> "Journal":
-        """See the tables through `keys`, whose columns the `partition` expression uses."""
-        names = F.expr(f"collect_set({partition}) AS names")
-        touched, found = stage_measured(keys.distinct(), names)
-        return cls(state, partition, touched, found["names"])
+    def append(self, rows: DataFrame) -> None:
+        """Add one batch's rows, in few files."""
+        self._log.append(rows.withColumn("key_hash", F.xxhash64(*self._key)).hint("rebalance"))
 
-    def read(self, table: Table) -> DataFrame:
-        """Read the rows of the touched keys."""
-        rows = self.state.read(table, self.partitions)
-        return rows.join(self.touched, self.touched.columns, "left_semi")
+    def read(self, touched: Touched) -> DataFrame:
+        """Read the rows of some keys, each with the number of the `revision` that added it."""
+        rows = self._log.read().where(touched.pages).drop("key_hash")
+        return rows.join(touched.keys, self._key, "left_semi")
 
-    def extended(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table `name`, and read all that it has for the touched keys."""
-        key = tuple(self.touched.columns)
-        table = Table(name, dict(rows.dtypes), key, numbered=False, partition=self.partition)
-        self.state.append(table, rows)
-        return self.read(table)
+    def compact(self) -> None:
+        """Fold the latest batches, if it is time to, and drop the rows that no longer count."""
+        self._log.fold(self._live)
 
 
-@dataclass(frozen=True)
-class Inbox(Responses):
-    """Readable responses as an index. A body is fetched only once its response is found current."""
+def schema_of(rows: DataFrame) -> str:
+    """Spell out a DataFrame's columns for a journal of such rows."""
+    return ", ".join(map(" ".join, rows.dtypes))
 
-    folder: str
 
-    @classmethod
-    def receive(cls, arrived: Responses, folder: str) -> "Inbox":
-        """Store the readable ones of some responses, in files of their own and in order of id."""
-        delivery = f"{folder}/{uuid4().hex}"
-        readable = arrived.checked().where("failure IS NULL").drop("failure")
-        readable.sortWithinPartitions("response_id").write.parquet(delivery)
-        stored = readable.sparkSession.read.schema(readable.schema).parquet(delivery)
-        index = stored.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
-        return cls(index.drop("body"), arrived.request, F.lit(None).cast("string"), folder)
-
-    def latest(self) -> DataFrame:
-        """Give the current response of each request, without its body."""
-        return super().current()
-
-    def current(self) -> DataFrame:
-        latest, wanted = stage_measured(
-            self.latest(),
-            F.collect_set("file").alias("files"),
-            F.min("response_id").alias("first"),
-            F.max("response_id").alias("last"),
-        )
-        if not wanted["files"]:
-            return latest.withColumnRenamed("file", "body")
-        bodies = (
-            latest.sparkSession.read.schema("response_id bigint, body string")
-            .parquet(*(f"{self.folder}/{name}" for name in wanted["files"]))
-            .where(F.col("response_id").between(wanted["first"], wanted["last"]))
-            .withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
-        )
-        # A batch may have held the same response twice.
-        return bodies.join(latest, ["file", "response_id"]).dropDuplicates(["response_id"])
+def receive(arrived: Responses, inbox: str) -> Indexed:
+    """Store the readable ones of some responses in files of their own, and give their index."""
+    readable = arrived.checked().where("failure IS NULL").drop("failure")
+
+    def read(names: list[str]) -> DataFrame:
+        reader = readable.sparkSession.read.schema(readable.schema)
+        rows = reader.parquet(*(f"{inbox}/{name}" for name in names))
+        return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+
+    delivery = uuid4().hex
+    readable.sortWithinPartitions("response_id").write.parquet(f"{inbox}/{delivery}")
+    return Indexed(read([delivery]).drop("body"), arrived.request, F.lit(None).cast("string"), read)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.runtime.scratch import stage_measured
+from pitwall.warehouse.key_ranges import covering
 from pitwall.warehouse.lookups import placed_sessions, with_driver_key, with_name
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import CONSTRUCTORS, LAP_TIMES, RACE_RESULTS, RACES, ROUND, Table
@@ -21,13 +22,15 @@ def clustered(table: Table, facts: DataFrame) -> DataFrame:
 def facts_of(warehouse: Warehouse, table: Table, parents: DataFrame) -> DataFrame:
     """Read the facts of a few races, sessions or responses, each beside its row in `parents`.
 
-    The parents' `series_id` and `season` decide which partitions are opened. Staging gives the
-    parents a true size, so that the facts are not shuffled when the parents are few.
+    The parents' `series_id` and `season` decide which partitions are opened, and the ranges of
+    their ids which files and pages of those are read. Staging gives the parents a true size, so
+    that the facts are not shuffled when the parents are few.
     """
     key = [name for name in table.natural_key if name in parents.columns]
     parents, found = stage_measured(parents, F.expr(f"collect_set({table.partition}) AS wanted"))
-    parents = parents.drop(*(name for name in table.columns if name not in key))
-    return warehouse.read(table, found["wanted"]).join(parents, key)
+    facts = warehouse.read(table, found["wanted"])
+    facts = facts.where(covering(parents, key[0])) if found["wanted"] else facts.limit(0)
+    return facts.join(parents.drop(*(name for name in table.columns if name not in key)), key)
 
 
 def facts_since(warehouse: Warehouse, table: Table, last_id: int) -> DataFrame:

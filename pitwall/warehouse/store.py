@@ -4,19 +4,20 @@ import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.relational import first_per_key, union_all
+from pitwall.operators.relational import first_per_key
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import map_together
 from pitwall.runtime.scratch import new_folder
+from pitwall.warehouse.folded_log import FoldedLog, Segment, appending
 from pitwall.warehouse.tables import RACE_SESSIONS, RACES, STORED_TABLES, Table
 
 # `monotonically_increasing_id` gives each task a block of this many numbers.
 _ID_BLOCK = 2**33
-# A log of revisions is folded whenever it has grown by this many.
-FOLD_EVERY = 8
+# Parquet skips whole pages, so these are kept to about the laps of one session.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 1000}
 
 _BEGUN, _WRITTEN = "_begun-", "_written-"
 _PART, _UNPLACED = "part", "unplaced"
@@ -27,7 +28,7 @@ class _Version:
     """What is known about a table for as long as its folder and its log hold the same."""
 
     names: frozenset[str]
-    revisions: int
+    revisions: list[Segment]
     rows: DataFrame | None = field(default=None, compare=False)
     highest_id: int | None = field(default=None, compare=False)
 
@@ -52,20 +53,22 @@ class _Version:
 class Warehouse:
     """The tables under one folder, each at `<name>.parquet`.
 
-    Files are only ever added. New rows are appended to the table, and the rare changes to stored
-    rows go to a log beside it, `<name>.revisions`, which `read` applies. So a failed write loses
-    nothing, and a DataFrame keeps showing the table as it was when it was read. `copy_to` folds
-    the logs in. A table must have one writer at a time.
+    A table's files are only ever added. New rows are appended, and the rare changes to stored rows
+    go to a `FoldedLog` beside it, which `read` applies. So a failed write loses nothing, and a
+    DataFrame keeps showing the table as it was when it was read, until the log is folded twice.
+    `copy_to` writes the changes in. A table must have one writer at a time.
 
-    Facts are written in partitions by season and series, so that a load opens only those of its
-    pending rounds. Each write also leaves a receipt with the highest id, so that the next one need
-    not search for it. Files that others put straight into a table's folder are always read.
+    Facts are written in partitions by season and series, and within those in ranges of their race
+    or session, so that a load reads little beyond its pending rounds. Each write also leaves a
+    receipt with the highest id, so that the next one need not search for it. Files that others put
+    straight into a table's folder are always read.
     """
 
     spark: SparkSession
     root: str
     id_limits: Mapping[str, int] = field(default_factory=dict)
     _versions: dict[Table, _Version] = field(default_factory=dict, repr=False)
+    _logs: dict[Table, FoldedLog] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -83,6 +86,11 @@ class Warehouse:
         version = self._version(table)
         return bool(version.contents or version.receipts)
 
+    def partitions(self, table: Table) -> list[str]:
+        """Name the partitions that a table has."""
+        parts = (name.partition("=") for name in self._version(table).contents)
+        return [value for column, _, value in parts if column == _PART]
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table with its declared schema. One that was never written is empty.
 
@@ -139,8 +147,9 @@ class Warehouse:
     def arranged(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """Lay out rows, by default the stored ones, by partition and natural key for writing.
 
-        Reports can then total a race or session before any shuffle. Rebalancing splits a large
-        partition over several files. Facts without a known race go to a partition of their own.
+        Reports can then total a race or session before any shuffle, and each file of facts covers
+        one range of them. A large session is split. Facts without a known race go to a partition of
+        their own.
         """
         rows = self.read(table) if rows is None else rows
         if table.partition is None or _PART in rows.columns:
@@ -148,6 +157,8 @@ class Warehouse:
         if table.parents and "season" not in rows.columns:
             rows = rows.join(self._places(table), table.natural_key[0], "left")
         placed = rows.withColumn(_PART, F.expr(f"coalesce({table.partition}, '{_UNPLACED}')"))
+        if table.parents:
+            return placed.orderBy(_PART, *table.natural_key)
         return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.natural_key)
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -161,10 +172,14 @@ class Warehouse:
             .observe(written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS highest"))
         )
         files.touch(self.spark, f"{folder}/{_BEGUN}{secrets.token_hex(8)}")
-        _appending(measured).partitionBy(*parts).parquet(folder)
+        writer = appending(measured).options(**(_PAGE_ROWS if parts else {}))
+        writer.partitionBy(*parts).parquet(folder)
         found = written.get
         receipt = f"{_WRITTEN}{self._version(table).stamp}-{found['highest']}"
         files.touch(self.spark, f"{folder}/{receipt}")
+        if not table.numbered and self._log(table).segments():
+            # The log would go on hiding a key that was once deleted.
+            self.upsert(table, rows.join(self._log(table).read(), table.key, "left_semi"))
         return found["rows"]
 
     def append_absent(self, table: Table, rows: DataFrame) -> int:
@@ -198,31 +213,25 @@ class Warehouse:
             races = self.read(RACE_SESSIONS).join(races, "race_id")
         return races.groupBy(parent).agg(*(F.min(x).alias(x) for x in ("series_id", "season")))
 
-    def _log_location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.revisions"
-
-    def _fold_location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.folded"
+    def _log(self, table: Table) -> FoldedLog:
+        log = FoldedLog(self.spark, f"{self.root}/{table.name}", f"{table.schema}, deleted boolean")
+        return self._logs.setdefault(table, log)
 
     def _version(self, table: Table) -> _Version:
-        logged = files.names(self.spark, self._log_location(table))
-        revisions = sum(name.startswith("revision=") for name in logged)
+        revisions = self._log(table).segments()
         found = _Version(frozenset(files.names(self.spark, self.location(table))), revisions)
         version = self._versions.get(table)
         if version != found:
             version = self._versions[table] = found
         return version
 
-    def _reader(self, schema: str, stamp: int) -> DataFrameReader:
+    def _scan(self, table: Table, version: _Version, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, table)
         # Spark takes two scans of one path for the same unless their options differ, and would
         # answer a plan that compares a table with its earlier self from only one of them.
-        return self.spark.read.schema(schema).option("snapshot", stamp)
-
-    def _scan(self, table: Table, version: _Version, paths: list[str]) -> DataFrame:
-        if paths:
-            reader = self._reader(table.schema, version.stamp).option("recursiveFileLookup", True)
-            return reader.parquet(*paths)
-        return no_rows(self.spark, table)
+        options = {"snapshot": version.stamp, "recursiveFileLookup": True}
+        return self.spark.read.schema(table.schema).options(**options).parquet(*paths)
 
     def _appended(self, table: Table, version: _Version) -> DataFrame:
         return self._scan(table, version, [self.location(table)] if version.contents else [])
@@ -238,37 +247,14 @@ class Warehouse:
     def _revised(self, table: Table, version: _Version, rows: DataFrame) -> DataFrame:
         if not version.revisions:
             return rows
-        log = self._log(table, version.revisions)
-        latest = first_per_key(log, table.key, [F.desc("revision")]).where("NOT deleted")
+        log = self._log(table).read(version.revisions)
+        latest = _last_revisions(table, log).where("NOT deleted")
         untouched = rows.join(log.selectExpr(*table.key), table.key, "left_anti")
         return latest.selectExpr(*table.columns).unionByName(untouched)
 
-    def _last_fold(self, table: Table) -> int:
-        """Give the revision up to which the log was last folded completely."""
-        folder = self._fold_location(table)
-        numbers = sorted(map(int, files.names(self.spark, folder)), reverse=True)
-        return next((n for n in numbers if files.exists(self.spark, f"{folder}/{n}/_whole")), 0)
-
-    def _log(self, table: Table, revisions: int) -> DataFrame:
-        """Read the last fold and the revisions since."""
-        schema = f"{table.schema}, deleted boolean, revision bigint"
-        folder, folded = self._log_location(table), self._last_fold(table)
-        parts = []
-        if folded:
-            parts += [self._reader(schema, 0).parquet(f"{self._fold_location(table)}/{folded}")]
-        if later := [f"{folder}/revision={n + 1}" for n in range(folded, revisions)]:
-            parts += [self._reader(schema, revisions).option("basePath", folder).parquet(*later)]
-        return union_all(parts)
-
     def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
-        number = self._version(table).revisions + 1
-        entries = rows.selectExpr(*table.columns, f"{deleted} AS deleted", f"{number} AS revision")
-        _appending(entries).partitionBy("revision").parquet(self._log_location(table))
-        if self._version(table).revisions == number >= self._last_fold(table) + FOLD_EVERY:
-            folder = f"{self._fold_location(table)}/{number}"
-            latest = first_per_key(self._log(table, number), table.key, [F.desc("revision")])
-            latest.write.parquet(folder)
-            files.touch(self.spark, f"{folder}/_whole")
+        self._log(table).append(rows.selectExpr(*table.columns, f"{deleted} AS deleted"))
+        self._log(table).fold(lambda log: _last_revisions(table, log))
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -277,11 +263,5 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _appending(rows: DataFrame) -> DataFrameWriter:
-    """Start an append that commits only its own files.
-
-    By default all jobs gather their finished tasks in one folder, so a commit would also publish
-    what a killed job left there. An attempt number gives this job a folder of its own.
-    """
-    attempt = 1 + secrets.randbelow(2**31 - 1)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+def _last_revisions(table: Table, log: DataFrame) -> DataFrame:
+    return first_per_key(log, table.key, [F.desc("revision")])

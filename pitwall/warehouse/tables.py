@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 ROUND = ("series_id", "season", "round")
 
 # Loads want the latest season of most series, and every season of the few that lag behind.
-BY_SERIES = "string(pmod(series_id, 4))"
-BY_SEASON_AND_SERIES = f"concat(season, '_', {BY_SERIES})"
+BY_SEASON_AND_SERIES = "concat(season, '_', pmod(series_id, 4))"
+BY_SOURCE_AND_RUN = "concat(source, '_', run_number)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -267,6 +267,73 @@ SKIPPED_RACES = Table(
     numbered=False,
 )
 
+# What the loads record about the landed files (see `sources.manifest`) and about their own runs.
+LANDED_FILES = Table(
+    "files",
+    {
+        "entry_id": "bigint",
+        "file_id": "bigint",
+        "file": "string",
+        "bytes": "bigint",
+        "modified_at": "timestamp",
+        "responses": "bigint",
+        "unreadable": "bigint",
+        "stray_lines": "bigint",
+    },
+    natural_key=("file_id",),
+)
+FIRST_APPEARANCES = Table(
+    "first_appearances",
+    {
+        "response_id": "bigint",
+        "pos": "bigint",
+        "series_id": "bigint",
+        "driver_code": "string",
+        "session_key": "bigint",
+        "driver_number": "bigint",
+    },
+    natural_key=("response_id", "pos"),
+    numbered=False,
+)
+LOAD_JOURNAL = Table(
+    "load_journal",
+    {
+        "run_number": "bigint",
+        "series_id": "bigint",
+        "source": "string",
+        "season": "bigint",
+        "round": "bigint",
+        "outcome": "string",
+        "new_rows": "bigint",
+        "rejected_rows": "bigint",
+        "failed_requests": "bigint",
+        "waiting_rows": "bigint",
+        "stored_rows": "bigint",
+        "took_place": "boolean",
+        "version": "bigint",
+    },
+    natural_key=("run_number", "source", *ROUND),
+    numbered=False,
+    partition=BY_SOURCE_AND_RUN,
+)
+FAILED_REQUESTS = Table(
+    "failed_requests",
+    {
+        "run_number": "bigint",
+        "series_id": "bigint",
+        "source": "string",
+        "season": "bigint",
+        "round": "bigint",
+        "endpoint": "string",
+        "request": "string",
+        "outcome": "string",
+        "blocks": "boolean",
+    },
+    natural_key=("run_number", "source", *ROUND, "request"),
+    numbered=False,
+    partition=BY_SOURCE_AND_RUN,
+)
+
 LAP_REPORT = Table(
     "lap_report",
     {
