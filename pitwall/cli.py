@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, load it continuously, or run a ready-made query."""
+"""The command line: refresh a warehouse, load it continuously, repair it, or run a query."""
 
 import argparse
 import logging
@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pitwall import catalog
 from pitwall.plans.refresh import refresh
+from pitwall.repairs import jobs
 from pitwall.runtime.session import build_session
+from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.streaming import loads
 from pitwall.streaming.streams import watch
+from pitwall.warehouse.folded_log import superseded_folders
 from pitwall.warehouse.store import Warehouse
 
 STREAMS = {
@@ -47,12 +50,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
     stream.set_defaults(run=_stream)
 
+    repair = commands.add_parser("repair", help="mend stored rows, and publish again")
+    repair.add_argument("rows", choices=("drivers", "results", "races"))
+    repair.add_argument("--feeds", help="folder of the landed responses (not needed for drivers)")
+    repair.add_argument("--warehouse", required=True, help="warehouse folder")
+    repair.add_argument("--output", required=True, help="folder for the reports")
+    repair.set_defaults(run=_repair)
+
     query = commands.add_parser("query", help="run a query on a data folder, which is only read")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("data_dir", metavar="DATA_DIR")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     query.set_defaults(run=_query)
 
+    unused = commands.add_parser("superseded", help="list the folders that compaction replaced")
+    unused.add_argument("folder", metavar="FOLDER", help="a warehouse or a stream's state")
+    unused.set_defaults(run=_superseded)
+
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
     return parser
 
@@ -80,6 +94,24 @@ def _stream(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _repair(arguments: argparse.Namespace) -> int:
+    if arguments.rows != "drivers" and not arguments.feeds:
+        raise SystemExit(f"Repairing {arguments.rows} needs --feeds.")
+    warehouse = Warehouse.open(build_session(), arguments.warehouse)
+    if arguments.rows == "drivers":
+        jobs.repair_drivers(warehouse, arguments.output).where("merged_drivers > 0").show()
+    else:
+        job = jobs.repair_results if arguments.rows == "results" else jobs.repair_races
+        job(warehouse, TrackedFeeds.open(arguments.feeds, warehouse), arguments.output).show()
+    return 0
+
+
+def _superseded(arguments: argparse.Namespace) -> int:
+    for folder in superseded_folders(build_session(), arguments.folder):
+        print(folder)
+    return 0
+
+
 def _query(arguments: argparse.Namespace) -> int:
     result = catalog.queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.save:

@@ -123,20 +123,16 @@ class FeedLoad(ABC):
         """Load what is pending and account for it in the journal; return the rows added."""
         spark, warehouse = self.warehouse.spark, self.warehouse
         run = F.lit(run_number or journal.next_run_number(warehouse)).cast("long")
-        _, survey, failed = run_together(
-            spark, self.write_dimensions, lambda: self._survey, lambda: self._report_failed(run)
-        )
-        backlog, _ = run_together(
-            spark, lambda: stage(self.backlog(self.offered(), self._stored)), lambda: self.rejected
+        backlog, survey, failed = run_together(
+            spark, self._prepare_backlog, lambda: self._survey, lambda: self._report_failed(run)
         )
         admitted = backlog
         if self.row_cap is not None:
             admitted = stage(budget.admitted(backlog, self.arrival, self.row_cap))
-        added, entries, _ = run_together(
+        added, entries = run_together(
             spark,
             lambda: self.write_facts(admitted),
             lambda: stage(self._journal_entries(survey, backlog, admitted, failed)),
-            self.write_rejects,
         )
         moves, _ = run_together(
             spark,
@@ -189,6 +185,13 @@ class FeedLoad(ABC):
         ]
         return cursors.plan_moves(union_all(states)).withColumn("source", F.lit(self.source))
 
+    def _prepare_backlog(self) -> DataFrame:
+        """Store the dimensions and the rejects, and stage the rows that are still to be added."""
+        self.write_dimensions()
+        needed = sorted({*ROUND, *self.arrival, *self.table.columns} - {self.table.id})
+        rows = self.backlog(self.offered(), self._stored).selectExpr(*needed)
+        return run_together(self.warehouse.spark, lambda: stage(rows), self.write_rejects)[0]
+
     def _report_failed(self, run: Column) -> DataFrame:
         """Record and give the requests that have no current response."""
         failed = journal.failed_requests(self.unanswered(), self.unplanned(), self.consulted())

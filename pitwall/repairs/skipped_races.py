@@ -137,11 +137,12 @@ def _take_offers(warehouse: Warehouse, repairs: DataFrame) -> None:
     circuits = warehouse.read(CIRCUITS).selectExpr("circuit_name", "circuit_id AS new_circuit_id")
     offers = offers.join(circuits, "circuit_name", "left")
     offers = offers.selectExpr("race_id", "race_date AS new_race_date", "new_circuit_id")
+    offered = ("race_date", "circuit_id")
     changed, found = stage_measured(
         warehouse.read(RACES)
         .join(first_per_key(offers, ["race_id"], ["new_circuit_id"]), "race_id")
-        .where("new_race_date IS NOT NULL OR new_circuit_id IS NOT NULL")
-        .withColumns({x: F.coalesce(f"new_{x}", x) for x in ("race_date", "circuit_id")}),
+        .where(" OR ".join(f"NOT coalesce(new_{name}, {name}) <=> {name}" for name in offered))
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in offered}),
         F.count("*").alias("races"),
     )
     if found["races"]:

@@ -86,5 +86,6 @@ def stage_measured(
 
 
 def _stage_at(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

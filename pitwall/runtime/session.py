@@ -21,6 +21,8 @@ SETTINGS = {
     # Recording the Python call site of every column slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Even without the UI, every adaptive step renders its plan for it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

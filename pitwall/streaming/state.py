@@ -49,8 +49,8 @@ class Journal:
         self._log = FoldedLog(spark, path, f"{schema}, key_hash bigint", ["key_hash"], _PAGE_ROWS)
 
     def append(self, rows: DataFrame) -> None:
-        """Add one batch's rows, in few files."""
-        self._log.append(rows.withColumn("key_hash", F.xxhash64(*self._key)).hint("rebalance"))
+        """Add one batch's rows."""
+        self._log.append(rows.withColumn("key_hash", F.xxhash64(*self._key)))
 
     def read(self, touched: Touched) -> DataFrame:
         """Read the rows of some keys, each with the number of the `revision` that added it."""

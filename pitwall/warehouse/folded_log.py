@@ -6,7 +6,6 @@ folds with it unless they are much larger, so their sizes fall geometrically: a
 them, they hold about twice the live rows at most, and a row is rewritten only a few times.
 """
 
-import re
 import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,8 +20,8 @@ from pitwall.runtime import files
 FOLD_EVERY = 8
 
 _REVISIONS, _FOLDED = ".revisions", ".folded"
-# A fold counts once this mark stands beside its folder.
-_WHOLE = re.compile(r"_whole-((\d+)-(\d+)-\w+)")
+# A fold counts once an empty file with its name and this ending stands beside it.
+_WHOLE = ".whole"
 
 
 class Segment(NamedTuple):
@@ -35,7 +34,7 @@ class Segment(NamedTuple):
 
 @dataclass
 class FoldedLog:
-    """Rows of `schema`, each with the number of its `revision`, sorted by `order` in every file.
+    """Rows of `schema`, each with the number of its `revision`, sorted by `order` per segment.
 
     The log removes the segments that it wrote itself once they are superseded, one fold later, so
     that readers have time to finish. Those of an earlier process are left; see `superseded`.
@@ -78,12 +77,11 @@ class FoldedLog:
     def append(self, rows: DataFrame) -> None:
         """Add rows as the next revision. Without rows there is none."""
         number = 1 + max((one.last for one in self._all_segments()), default=0)
-        rows = rows.withColumn("revision", F.lit(number))
-        if self.order:
-            rows = rows.sortWithinPartitions("revision", *self.order)
+        rows = self._sorted(rows).withColumn("revision", F.lit(number))
         folder = self.path + _REVISIONS
         appending(rows).options(**self.options).partitionBy("revision").parquet(folder)
-        self._written.add(f"{folder}/revision={number}")
+        if files.exists(self.spark, path := f"{folder}/revision={number}"):
+            self._written.add(path)
 
     def fold(self, live: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the latest revisions if there are enough of them. `live` picks the rows to keep."""
@@ -94,19 +92,21 @@ class FoldedLog:
         sizes = [files.size(self.spark, one.path) for one in segments]
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        rows = live(self.read(segments[start:]))
-        if self.order:
-            rows = rows.orderBy(*self.order)
+        rows = self._sorted(live(self.read(segments[start:])))
         name = f"{segments[start].first}-{segments[-1].last}-{secrets.token_hex(4)}"
-        folder = self.path + _FOLDED
-        rows.write.options(**self.options).parquet(f"{folder}/{name}")
-        files.touch(self.spark, f"{folder}/_whole-{name}")
+        folder = f"{self.path}{_FOLDED}/{name}"
+        rows.write.options(**self.options).parquet(folder)
+        files.touch(self.spark, folder + _WHOLE)
 
         for path in self._retired:
             file_system, location = files.locate(self.spark, path)
             file_system.delete(location, True)
-        self._retired = self._written & {one.path for one in segments[start:]}
-        self._written = self._written - self._retired | {f"{folder}/{name}"}
+        folded = {one.path + ending for one in segments[start:] for ending in ("", _WHOLE)}
+        self._retired = self._written & folded
+        self._written = (self._written - folded) | {folder, folder + _WHOLE}
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.order) if self.order else rows
 
     def _all_segments(self) -> list[Segment]:
         found = []
@@ -114,9 +114,10 @@ class FoldedLog:
             if name.startswith("revision="):
                 number = int(name.removeprefix("revision="))
                 found.append(Segment(number, number, f"{self.path}{_REVISIONS}/{name}"))
-        for name in files.names(self.spark, self.path + _FOLDED):
-            if mark := _WHOLE.fullmatch(name):
-                found.append(Segment(int(mark[2]), int(mark[3]), f"{self.path}{_FOLDED}/{mark[1]}"))
+        for name in (names := set(files.names(self.spark, self.path + _FOLDED))):
+            if name + _WHOLE in names:
+                first, last, _ = name.split("-")
+                found.append(Segment(int(first), int(last), f"{self.path}{_FOLDED}/{name}"))
         return found
 
 

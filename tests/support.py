@@ -1,14 +1,18 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 import re
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, STORED_TABLES, WEATHER_RESPONSES
 
 INPUT_TABLES = (FEED_RESPONSES, WEATHER_RESPONSES, *STORED_TABLES)
@@ -59,6 +63,48 @@ def duckdb_over(folder):
     return connection
 
 
+def exported(folder):
+    """Read the rows of a published CSV report."""
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            yield from csv.DictReader(file)
+
+
+def files_under(folder):
+    """List all Parquet files in a folder and below it."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def after_every_stop(job):
+    """Run a job until it finishes, each time stopping it after its first write that changes rows.
+
+    Yields the number of each stop, while the tables are as that left them.
+    """
+    append, revise = Warehouse.append, Warehouse._revise
+
+    def append_and_stop(*arguments):
+        if append(*arguments):
+            raise InterruptedError
+        return 0
+
+    def revise_and_stop(warehouse, *arguments, **options):
+        before = files_under(warehouse.root)
+        revise(warehouse, *arguments, **options)
+        if files_under(warehouse.root) != before:
+            raise InterruptedError
+
+    for stop in count(1):
+        assert stop < 20, "the job makes no progress"
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(Warehouse, "append", append_and_stop)
+                patch.setattr(Warehouse, "_revise", revise_and_stop)
+                job()
+            return
+        except InterruptedError:
+            yield stop
+
+
 def rows_of(result, *columns):
     """Collect a DataFrame, or some of its columns, as sorted tuples with nulls first."""
     return in_order((result.select(*columns) if columns else result).collect())

@@ -1,6 +1,7 @@
 """Championship and pace analyses on small tables with gaps, ties and repeats."""
 
 from pitwall.analysis import queries
+from tests import landed
 from tests.support import assert_same_rows, rows_of
 
 
@@ -48,3 +49,36 @@ def test_a_lap_at_exactly_107_percent_of_the_lower_median_is_representative(spar
         (1, 100, 3, 102.0),
         (2, 100, 0, None),
     ]
+
+
+def test_a_race_is_replayed_with_ties_missing_laps_and_its_pit_stops(spark, folder_of):
+    stopping = [(4, 1, 10, True), (4, 2, 12), (4, 3, 20, True), (4, 3, 1), (4, 4, 9), (4, 5, 11)]
+    steady = [(5, 1, 10), (5, 2, 13), (5, 3, 0), (5, 3, 13), (5, 0, 5), (None, 1, 1)]
+    data = folder_of(
+        drivers=[(1, 1, "ann", "ANN")],
+        feed_responses=[
+            landed.sessions(7, {1: "Race", 2: "Qualifying"}),
+            landed.sessions(8, {1: "Race"}),
+            landed.roster(1, (4, "ANN"), (5, None)),
+            landed.laps(1, *stopping, *steady, (6, 1, 14), (6, 3, 30, True)),
+            landed.laps(2, (4, 1, 8)),
+            landed.stints(1, (4, 1, 2, "soft"), (4, 2, 5, "hard")),
+        ],
+    )
+    order = queries.race_running_order(spark, data).drop("series_id", "session_key", "lap_time_ms")
+    assert rows_of(order) == [
+        (4, 1, "ann", 10_000, 1, 0, None, None),
+        (4, 2, "ann", 22_000, 1, 0, None, 0),
+        (4, 3, "ann", 42_000, 2, 6_000, 6_000, -1),
+        (4, 4, "ann", 51_000, 1, 0, None, 1),
+        (4, 5, "ann", 62_000, 1, 0, None, 0),
+        (5, 1, "timing_5", 10_000, 1, 0, None, None),
+        (5, 2, "timing_5", 23_000, 2, 1_000, 1_000, -1),
+        (5, 3, "timing_5", 36_000, 1, 0, None, 1),
+        (6, 1, None, 14_000, 3, 4_000, 4_000, None),
+        (6, 3, None, None, None, None, None, None),
+    ]
+    assert rows_of(queries.pit_stops(spark, data).drop("series_id", "session_key")) == [
+        (4, 3, "ann", 1, "SOFT", "HARD", 9_000, 14_000, 1),
+        (6, 3, None, 1, None, None, None, None, None),
+    ]

@@ -8,6 +8,7 @@ from pitwall.plans import cursors
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.results import ResultsLoad
 from pitwall.plans.weather import WeatherLoad
+from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_since
 from pitwall.warehouse.lookups import placed_sessions, with_name
@@ -33,7 +34,8 @@ def run(spark):
     """Run a load on a folder that holds both the responses and the warehouse."""
 
     def run_load(load, folder, row_cap=None, seasons=None):
-        return load(Warehouse(spark, folder), Feeds.open(spark, folder), seasons).run(row_cap)
+        warehouse = Warehouse(spark, folder)
+        return load(warehouse, TrackedFeeds.open(folder, warehouse), seasons, row_cap).run()
 
     return run_load
 
@@ -67,7 +69,8 @@ def test_a_missing_answer_holds_the_cursor_and_an_empty_one_is_asked_again(spark
         (3, "ann", 3),
     ]
     assert rows_of(warehouse.read(RACES), "round") == [(1,), (2,), (3,), (4,)]
-    assert rows_of(warehouse.read(REJECTED_RECORDS), "pos", "reason") == [(2, "no_driver")]
+    rejected = rows_of(warehouse.read(REJECTED_RECORDS), "pos", "reason")
+    assert rejected == [(1, "repeat"), (2, "no_driver")]
 
 
 def test_capped_runs_finish_a_race_that_was_cut_short(spark, folder_of, run):

@@ -1,8 +1,5 @@
 """The whole job, from landed responses to published reports, and its command line."""
 
-import csv
-from pathlib import Path
-
 import pytest
 
 from pitwall import cli
@@ -22,7 +19,7 @@ from pitwall.warehouse.tables import (
 )
 from tests import landed
 from tests.landed import car, race
-from tests.support import land, rows_of
+from tests.support import exported, land, rows_of
 
 
 @pytest.fixture
@@ -42,12 +39,6 @@ def feeds_dir(folder_of):
     )
 
 
-def exported(folder):
-    for path in sorted(Path(folder).glob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
-            yield from csv.DictReader(file)
-
-
 def test_the_command_builds_a_warehouse_and_its_reports_from_nothing(spark, feeds_dir, tmp_path):
     warehouse_dir, output_dir = tmp_path / "warehouse", tmp_path / "output"
     folders = [f"--feeds={feeds_dir}", f"--warehouse={warehouse_dir}", f"--output={output_dir}"]
@@ -126,6 +117,65 @@ def test_a_json_landing_folder_is_loaded_and_what_is_unfit_is_recorded(
     assert "1 results fetches failed" in caplog.text
 
 
+def test_the_journal_accounts_for_every_pending_round_run_after_run(
+    spark, folder_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("pitwall.plans.refresh.publish", lambda *_, **__: None)
+    listed_twice = [{"session_key": 1, "session_name": "Race"}] * 2
+    data = folder_of(
+        feed_responses=[
+            landed.calendar(race(1), race(2, date=None), race(3, circuit="Far", lat="5")),
+            landed.calendar(season=2025, status=None),
+            landed.results(1, status=500),
+            landed.results(2, car("ann"), car("ann"), car(None)),
+            landed.results(3),
+            landed.meetings(7),
+            landed.response("sessions", listed_twice, meeting_key=7),
+            landed.laps(1, (4, 1, 90), (4, 1, 91), (5, 1, 92)),
+            landed.response("stints", "[{", session_key=1),
+        ],
+        weather_responses=[landed.weather({"time": [*"abc"]})],
+    )
+    warehouse, folders = Warehouse(spark, data), (data, data, str(tmp_path / "output"))
+    figures = ("source", "round", "outcome", "new_rows", "rejected_rows", "failed_requests")
+    first = refresh(spark, *folders)
+    assert rows_of(first.journal, *figures) == [
+        ("calendar", 0, "blocked", 0, 0, 1),
+        ("results", 1, "blocked", 0, 0, 1),
+        ("results", 2, "loaded", 1, 2, 0),
+        ("results", 3, "nothing_new", 0, 0, 0),
+        ("timing", 1, "blocked", 0, 3, 2),
+        ("weather", 1, "loaded", 3, 0, 0),
+        ("weather", 2, "no_date", 0, 0, 0),
+        ("weather", 3, "blocked", 0, 0, 1),
+    ]
+    assert rows_of(first.failed_requests, "endpoint", "round", "outcome") == [
+        ("calendar", None, "no_answer"),
+        ("drivers", 1, "never_tried"),
+        ("results", 1, "http_error"),
+        ("stints", 1, "malformed"),
+        ("weather", 3, "never_tried"),
+    ]
+
+    late = [landed.roster(1, (4, "ANN")), landed.stints(1)]
+    land(warehouse.location(FEED_RESPONSES), FEED_RESPONSES, late)
+    assert rows_of(refresh(spark, *folders).journal, *figures) == [
+        ("calendar", 0, "blocked", 0, 0, 1),
+        ("results", 1, "blocked", 0, 0, 1),
+        ("results", 2, "nothing_new", 0, 2, 0),
+        ("results", 3, "nothing_new", 0, 0, 0),
+        ("timing", 1, "loaded", 1, 2, 0),
+        ("weather", 3, "blocked", 0, 0, 1),
+    ]
+    assert warehouse.read(UNREADABLE_RESPONSES).count() == 3
+    assert rows_of(warehouse.read(REJECTED_RECORDS), "endpoint", "pos", "reason") == [
+        ("laps", 1, "repeat"),
+        ("laps", 2, "off_roster"),
+        ("results", 1, "repeat"),
+        ("results", 2, "no_driver"),
+    ]
+
+
 def test_a_folder_without_responses_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no response tables"):
         refresh(spark, str(tmp_path), str(tmp_path / "warehouse"), str(tmp_path / "output"))

@@ -10,9 +10,11 @@ from pitwall.quality.queries import audit_constraints
 from pitwall.sources.responses import Feeds
 from pitwall.streaming import loads, monitors
 from pitwall.streaming.streams import watch
+from pitwall.warehouse import folded_log
 from pitwall.warehouse.facts import facts_since
+from pitwall.warehouse.folded_log import FOLD_EVERY
 from pitwall.warehouse.lookups import placed_sessions
-from pitwall.warehouse.store import FOLD_EVERY, Warehouse
+from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
     CONSTRUCTORS,
     DRIVERS,
@@ -29,8 +31,12 @@ from tests.support import land, rows_of
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Land some responses, start a load afresh on its saved state, and return all it has added."""
+def deliver(spark, tmp_path, monkeypatch):
+    """Land some responses, start a load afresh on its saved state, and return all it has added.
+
+    Its journals are compacted after every second batch, so that later ones depend on what is kept.
+    """
+    monkeypatch.setattr(folded_log, "FOLD_EVERY", 2)
 
     def run(continuous, data, *responses):
         table = FEED_RESPONSES if "endpoint" in responses[0] else WEATHER_RESPONSES
@@ -42,7 +48,9 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_results_wait_for_their_calendar_and_follow_the_current_response(folder_of, deliver):
+def test_results_wait_for_their_calendar_and_follow_the_current_response(
+    spark, folder_of, deliver, tmp_path
+):
     data = folder_of(races=[(1, 1, 2024, 1)], drivers=[(1, 1, "old")], race_results=[(1, 1, 1, 1)])
 
     def added_after(*responses):
@@ -61,6 +69,14 @@ def test_results_wait_for_their_calendar_and_follow_the_current_response(folder_
     assert added_after(*revisions) == [(1, "bob", 1)]
     assert added_after(outdated, first, landed.results(1, status=500)) == [(1, "bob", 1)]
 
+    def compacted(journal, *columns):
+        (fold,) = folded_log.FoldedLog(spark, f"{tmp_path}/state/{journal}").segments()
+        return rows_of(spark.read.parquet(fold.path), *columns)
+
+    assert compacted("index", "round") == [(None,), (1,), (2,)]
+    assert compacted("listed_calendar", "round") == [(1,)]
+    assert compacted("claimed_drivers", "api_driver_id") == [("bob",)]
+
 
 def test_laps_wait_for_their_stints_and_move_with_rosters_and_meetings(spark, folder_of, deliver):
     data = folder_of()

@@ -5,7 +5,8 @@ import pytest
 
 from pitwall.quality.queries import audit_constraints
 from pitwall.warehouse import maintenance, queries
-from pitwall.warehouse.store import FOLD_EVERY, Warehouse
+from pitwall.warehouse.folded_log import FOLD_EVERY
+from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import CIRCUITS, LAP_TIMES, LOOKUP_NAMES
 from tests.support import frame, land, rows_of
 
