@@ -2,8 +2,9 @@
 
 Each host has its own tree. Variable segments are first reduced to shapes, so that `/post/123.html`
 reads `/post/{n}.html`. Then, level by level, the branches that are rare or that behave like their
-siblings merge into one wildcard branch `{*}`, and their subtrees are pooled. A template is rejected
-when its smoothed share of bad pages, its purity, is high.
+siblings as a whole merge into one wildcard branch `{*}`. Of the others, those that behave like each
+other merge into a branch such as `{ads,...}`. The subtrees of merged branches are pooled. A
+template is rejected when its smoothed share of bad pages, its purity, is high.
 
 The tree is a table. It is grown and walked on distinct shapes, so a large host costs no more than
 the variety of its paths.
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.columns import ascii_lower, let, text_or_empty
@@ -26,6 +27,8 @@ WILDCARD = "{*}"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Each level adds two joins to a walk, so a deep walk is staged to keep its plan small.
 _LEVELS_PER_PLAN = 4
+# Siblings are compared in this many grades of their bad share, however many they are.
+_GRADES = 20
 # Words that mark gambling, drug, adult and advertising spam.
 _SPAM_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
 
@@ -40,7 +43,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The staged nodes (host, depth, template, pages, labelled, bad, purity) and their depth."""
+    """The staged nodes (host, depth, template, pages, labelled, bad, purity) and their depth.
+
+    A node has a row for each `route` into it: its parent's template and one segment or `{*}`.
+    """
 
     nodes: DataFrame
     depth: int
@@ -76,11 +82,13 @@ def fit_templates(
     """Grow the trees from every row of `urls`; a row for which `bad` is null is unlabelled.
 
     A branch keeps its name if it has `min_pages` pages and its bad share differs from that of its
-    siblings by `min_z` standard errors. Purity is smoothed by `prior_pages` imagined pages that
-    behave like the rest of the parent, or for a host like the whole corpus.
+    siblings by `min_z` standard errors; such branches merge unless they differ as much from each
+    other. Purity is smoothed by `prior_pages` imagined pages that behave like the rest of the
+    parent, or for a host like the whole corpus.
 
-    The depth has no limit. The trees end with the first level whose parents are all too small, of
-    one label or of one shape, since no branch below those can earn a name.
+    The depth has no limit. A node is a leaf if its own parent is too small, of one label or of one
+    shape, since no branch below that can earn a name. Repeated rows all count, and an empty table
+    gives an empty tree.
     """
     label = bad.cast("boolean").cast("int")
     shapes, corpus = stage_measured(
@@ -98,14 +106,19 @@ def fit_templates(
     overall = F.lit(corpus["bad_share"] or 0.0)
     roots = _totals(shapes, "host", "template").withColumn("prior", overall)
     levels = [roots.withColumn("depth", F.lit(0))]
+    routes = [roots.selectExpr("host", "template", "template AS route")]
     for level in range(corpus["depth"] or 0):
         shapes = stage(_descend(shapes, level, min_pages, min_z))
         nodes = _children(shapes, levels[-1], prior_pages)
         levels.append(stage(nodes.withColumn("depth", F.lit(level + 1))))
-        if not _has_divisible_parent(shapes, min_pages):
+        routes.append(shapes.select("host", "template", "route"))
+        divisible, found = stage_measured(_divisible(shapes, min_pages), F.expr("count(*) parents"))
+        if not found["parents"]:
             break
+        shapes = shapes.join(divisible, ["host", "parent"], "left_semi")
     purity = _smoothed(F.col("bad"), F.col("labelled"), F.col("prior"), prior_pages)
-    nodes = stage(union_all(levels).withColumn("purity", purity).drop("prior"))
+    nodes = union_all(levels).withColumn("purity", purity).drop("prior")
+    nodes = stage(attach(union_all(routes).distinct(), nodes, ["host", "template"]))
     return TemplateTree(nodes, len(levels) - 1)
 
 
@@ -117,8 +130,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Without one, the URL
     takes the deepest template that it reaches and is blocked if that has labelled pages and a
     purity above `max_purity`. A URL of an unknown host has no template and is allowed. Null and
-    malformed URLs share the empty host. Repeated rows all stay, and columns named like an added one
-    are replaced.
+    malformed URLs share the empty host. A very long URL is read whole. Repeated rows all stay, an
+    empty table stays empty, and columns named like an added one are replaced.
     """
     located = urls.select(
         host("url").alias("host"), path("url").alias("path"), F.struct("*").alias("row")
@@ -163,9 +176,10 @@ def _descend(shapes: DataFrame, level: int, min_pages: int, min_z: float) -> Dat
     distinct = (
         attach(branches, families, ["host", "template"])
         .where((variance > 0) & (excess * excess >= min_z**2 * variance))
-        .selectExpr("host", "template", "segment", "segment AS name")
+        .withColumn("is_worse", excess > 0)
     )
-    return attach(going_on, distinct, ["host", "template", "segment"], "left").select(
+    names = _merged_names(distinct, min_z)
+    return attach(going_on, names, ["host", "template", "segment"], "left").select(
         "host",
         "shape",
         "pages",
@@ -173,15 +187,43 @@ def _descend(shapes: DataFrame, level: int, min_pages: int, min_z: float) -> Dat
         "bad",
         F.col("template").alias("parent"),
         F.concat_ws("/", "template", F.coalesce("name", F.lit(WILDCARD))).alias("template"),
+        F.concat_ws("/", "template", F.nvl2("name", "segment", F.lit(WILDCARD))).alias("route"),
+    )
+
+
+def _merged_names(branches: DataFrame, min_z: float) -> DataFrame:
+    """Give one `name` to the siblings on one side of their mean that no test tells apart.
+
+    Each grade is tested against the next lower one, so the windows see only the few grades.
+    """
+    side = ["host", "template", "is_worse"]
+    graded = branches.withColumn("grade", F.expr(f"{_GRADES} * bad DIV greatest(labelled, 1)"))
+    rising, merged = Window.partitionBy(*side).orderBy("grade"), Window.partitionBy(*side, "group")
+    bad, labelled = F.col("bad"), F.col("labelled")
+    bad_below, labelled_below = F.lag(bad).over(rising), F.lag(labelled).over(rising)
+    pooled = (bad + bad_below) / (labelled + labelled_below)
+    variance = pooled * (1 - pooled) * (1 / labelled + 1 / labelled_below)
+    differs = (bad / labelled - bad_below / labelled_below) ** 2 >= min_z**2 * variance
+    first, is_alone = F.min("first").over(merged), F.sum("branches").over(merged) == 1
+    names = (
+        graded.groupBy(*side, "grade")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("bad", "labelled")),
+            F.min("segment").alias("first"),
+            F.count("*").alias("branches"),
+        )
+        .withColumn("differs", differs)
+        .withColumn("group", F.count_if("differs").over(rising))
+        .withColumn("name", F.when(is_alone, first).otherwise(F.format_string("{%s,...}", first)))
     )
+    return attach(graded, names, [*side, "grade"]).select("host", "template", "segment", "name")
 
 
-def _has_divisible_parent(shapes: DataFrame, min_pages: int) -> bool:
-    """Tell whether some parent passes on `min_pages` pages of several shapes and both labels."""
+def _divisible(shapes: DataFrame, min_pages: int) -> DataFrame:
+    """List the parents that pass on `min_pages` pages of several shapes and both labels."""
     mixed = F.sum("bad").between(1, F.sum("labelled") - 1)
     divisible = mixed & (F.sum("pages") >= min_pages) & (F.count("*") > 1)
-    parents = shapes.groupBy("host", "parent").agg(divisible.alias("divisible"))
-    return not parents.where("divisible").isEmpty()
+    return shapes.groupBy("host", "parent").agg(divisible.alias("divisible")).where("divisible")
 
 
 def _children(shapes: DataFrame, parents: DataFrame, prior_pages: float) -> DataFrame:
@@ -200,7 +242,7 @@ def _walk(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def step(walkers: DataFrame, depth: int, template: Column, name: str) -> DataFrame:
         nodes = tree.nodes.where(F.col("depth") == depth).selectExpr(
-            "host", "template AS wanted", f"(depth, template, labelled, purity) AS {name}"
+            "host", "route AS wanted", f"(depth, template, labelled, purity) AS {name}"
         )
         return walkers.withColumn("wanted", template).join(nodes, ["host", "wanted"], "left")
 

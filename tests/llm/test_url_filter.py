@@ -1,12 +1,15 @@
 """URL rules and path templates. All URLs and pages are made up."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.queries import URL_RULES
-from pitwall.llm.url_filter import fit_templates, judge_urls, looks_bad
+from pitwall.llm.url_filter import Rule, fit_templates, judge_urls, looks_bad
 from tests.llm.corpora import assert_untouched, with_clashing_columns
-from tests.support import frame, in_order
+from tests.support import assert_same_rows, frame, in_order
 
 SCHEMA = "url string, bad boolean"
 
@@ -76,6 +79,74 @@ def test_long_paths_that_cannot_be_told_apart_do_not_deepen_the_tree(spark):
     assert fit_templates(frame(spark, SCHEMA, labelled), F.col("bad")).depth == 1
 
 
+def plain_templates(pages, prior, template="", depth=0, grows=True):
+    """Give each of a host's (segments, bad) pages its template and purity, by recursion."""
+
+    def tally(some):
+        return sum(bad for _, bad in some), len(some)
+
+    def smoothed(bad, labelled):
+        return (bad + 4 * prior) / (labelled + 4)
+
+    going_on, branches = [page for page in pages if grows and page[0][depth:]], defaultdict(list)
+    for page in pages:
+        if page in going_on:
+            branches[page[0][depth]].append(page)
+        else:
+            yield page[0], template, smoothed(*tally(pages))
+    all_bad, total = tally(going_on)
+    rest, grades, groups = [], defaultdict(list), []
+    for branch in branches.values():
+        (bad, n), share = tally(branch), all_bad / total
+        variance = n * share * (1 - share) * (1 - n / total)
+        is_distinct = n >= 5 and variance > 0 and (bad - n * share) ** 2 >= 9 * variance
+        (grades[bad > n * share, 20 * bad // n] if is_distinct else rest).extend(branch)
+    for below, grade in zip([None, *sorted(grades)], sorted(grades)):
+        if below and below[0] == grade[0]:
+            (a, n), (b, m) = tally(grades[below]), tally(grades[grade])
+            if (a / n - b / m) ** 2 < 9 * (a + b) * (n + m - a - b) / (n + m) / n / m:
+                groups[-1] += grades[grade]
+                continue
+        groups.append(list(grades[grade]))
+    for child in filter(None, [rest, *groups]):
+        first, *more = sorted({segments[depth] for segments, _ in child})
+        name = "{*}" if child is rest else f"{{{first},...}}" if more else first
+        others = smoothed(*(whole - own for whole, own in zip(tally(pages), tally(child))))
+        divisible = 0 < all_bad < total >= 5 and len({segments for segments, _ in going_on}) > 1
+        yield from plain_templates(child, others, f"{template}/{name}", depth + 1, divisible)
+
+
+def test_templates_and_purities_equal_those_of_plain_recursion(spark):
+    chance, hosts = random.Random(3), {}
+    risks = {"ads": 1, "promo": 0.95, "spon": 1, "mixed": 0.7, "news": 0, "blog": 0.05, "x": 0.4}
+    for name, size in (("large", 1500), ("middling", 150), ("small", 4)):
+        paths = [tuple(chance.choices([*risks], k=chance.randrange(4))) for _ in range(size)]
+        hosts[name] = [(x, chance.random() < sum(map(risks.get, x[:2])) / 1.5) for x in paths]
+    rows = [(f"x://{name}/{'/'.join(x)}", bad) for name in hosts for x, bad in hosts[name]]
+    overall = sum(bad for _, bad in rows) / len(rows)
+    expected = [
+        (f"x://{name}/{'/'.join(segments)}", template, purity)
+        for name, pages in hosts.items()
+        for segments, template, purity in plain_templates(pages, overall)
+    ]
+    urls = frame(spark, SCHEMA, rows)
+    judged = judge_urls(urls, fit_templates(urls, F.col("bad")))
+    assert_same_rows(judged.select("url", "template", "purity").collect(), expected)
+    assert any(template.startswith("/{ads,...}/") for _, template, _ in expected)
+
+
+def test_another_hosts_paths_change_no_verdict_and_the_first_of_equal_rules_wins(spark):
+    own = [("http://t.org/a", False), *[(f"http://t.org/a/b/{end}", True) for end in "xyz"]]
+    rules, verdicts = [Rule("block", "t.org", "/a/b/x"), Rule("allow", "t.org", "/a/b/x")], []
+    for stem in ("", "/p/q/r/s"):
+        others = [(f"http://u.org{stem}/{'vw'[n % 2] if stem else ''}", n < 5) for n in range(10)]
+        tree = fit_templates(frame(spark, SCHEMA, own + others), F.col("bad"))
+        judged = judge_urls(frame(spark, SCHEMA, own), tree, rules)
+        verdicts.append(in_order(judged.select("url", "verdict", "template", "purity").collect()))
+    assert verdicts[0] == verdicts[1]
+    assert [verdict for _, verdict, *_ in verdicts[0]] == ["allow", "block", "allow", "allow"]
+
+
 def test_an_empty_table_gives_an_empty_tree_and_no_rows(spark):
     urls = frame(spark, SCHEMA, [])
     assert judge_urls(urls, fit_templates(urls, F.col("bad")), URL_RULES).count() == 0
