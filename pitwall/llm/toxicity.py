@@ -41,13 +41,9 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_stems: int = 20_000,
-    n_trees: int = 20,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_trees: int = 20
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` labelled ids, chosen by hash, and keep `max_stems` stems.
+    """Learn from at most `max_examples` labelled ids, chosen by hash; every telling stem is kept.
 
     `labels` has `doc_id` and `toxic`. Null labels and ids are ignored. Equal texts are one example,
     which is toxic if any of its labels says so. Without examples of both kinds there are no trees.
@@ -73,7 +69,7 @@ def fit_toxicity(
         )
         if not counted["mixed"]:
             return ToxicityModel(counted["base_rate"], {})
-        lexicons = _learn_lexicons(examples, max_stems)
+        lexicons = _learn_lexicons(examples)
         table = stage(
             examples.select(
                 "fold",
@@ -93,8 +89,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row `score`, the chance that its text is toxic, and `predicted` (1 from 0.5 up).
 
-    Only `text` is read, and a null one scores as the empty one. Each row is scored alone, with no
-    shuffle. Columns named like an added one are replaced.
+    Only `text` is read, and a null one scores as the empty one. A very long one is read whole.
+    Each row is scored alone, with no shuffle, so repeated rows score alike and an empty table stays
+    empty. Columns named like an added one are replaced.
     """
     rows = documents.select(F.struct("*").alias("row"), "text")
     if model.trees is None:
@@ -106,7 +103,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(rows, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
-def _learn_lexicons(examples: DataFrame, max_stems: int) -> list[dict[str, float]]:
+def _learn_lexicons(examples: DataFrame) -> list[dict[str, float]]:
     """Weigh stems by their log odds of being toxic: once without each fold, and last with all."""
 
     def weight(left_out: int) -> Column:
@@ -122,8 +119,6 @@ def _learn_lexicons(examples: DataFrame, max_stems: int) -> list[dict[str, float
         .groupBy("stem")
         .agg(F.array(*map(weight, range(_FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights").isNotNull())
-        .orderBy(F.array_max("weights").desc(), "stem")
-        .limit(max_stems)
         .collect()
     )
     return [

@@ -1,12 +1,14 @@
 """Toxicity features and the calibrated trees. The insults and their disguises are made up."""
 
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from pitwall.llm.toxic_features import FEATURES, dense_features
-from pitwall.llm.toxicity import fit_toxicity, score_toxicity
+from pitwall.llm.toxicity import _learn_lexicons, fit_toxicity, score_toxicity
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_untouched,
@@ -60,6 +62,26 @@ def test_the_features_of_a_worked_example():
     assert not dense_features(pa.array([""]), {}).any()
 
 
+def test_the_lexicon_holds_every_telling_stem_with_its_plain_log_odds(spark):
+    chance = random.Random(0)
+    insults = " ".join("".join(chance.choices("cfghjqvwxyz", k=8)) for _ in range(9000))
+    examples = [(f"{insults} {prose(n, 50)}", n, True) for n in range(3)]
+    examples += [(f"{insults[:900]} {prose(n, 50)}", n, False) for n in range(2)]
+    texts = {True: Counter(), False: Counter()}
+    for text, _, toxic in examples:
+        beginnings = {word[:n] for word in text.split() for n in (3, 4, 5, 7) if len(word) >= n}
+        texts[toxic].update(beginnings | {f"{word} " for word in text.split()})
+    expected = {
+        stem: math.log((toxic + 1) / (texts[False][stem] + 1) * toxic)
+        for stem, toxic in texts[True].items()
+        if toxic >= 3 and toxic >= 0.7 * (toxic + texts[False][stem])
+    }
+    lexicons = _learn_lexicons(frame(spark, "text string, fold bigint, toxic boolean", examples))
+    assert len(expected) > 25_000
+    assert lexicons[-1] == pytest.approx(expected)
+    assert lexicons[0] == {}
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rows = [(doc_id, text_of(doc_id)) for doc_id in range(1000, 1300)]
     rows += [(2000, f"{prose(1, 50)} gl0rb1x s.n.a.r.f.o.i.d")]
