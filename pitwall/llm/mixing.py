@@ -22,6 +22,8 @@ from pitwall.runtime.scratch import stage, stage_measured, stage_outcome
 
 _log = logging.getLogger(__name__)
 
+_ROUNDING = 1e-13
+
 # Lower-case phrases that mark a text's topic. The first topic with a match is taken.
 TOPIC_CUES = {
     "legal": ("license", "copyright", "rights reserved"),
@@ -64,27 +66,35 @@ def mix(
     keep_share: float = 0.6,
     seed: int = 0,
     tolerance: float = 1e-3,
-    max_passes: int = 50,
+    strict: bool = False,
 ) -> DataFrame:
     """Add to every row its `cell`, `n_tokens`, `probability` and whether it is `sampled`.
 
     Tokens are words. In expectation the sample holds `keep_share` of them, spread as the marginals
     ask. Nothing is repeated: a value with too few tokens for its share is kept whole, and the
-    others make up the difference. Marginals that contradict each other cannot all be met within
-    `tolerance`; then a warning is logged, and the last marginal is the one met most closely.
+    others make up the difference. Raking goes on until all marginals are met within `tolerance`, or
+    are proven to contradict each other. That is an error if `strict`. Otherwise a warning is logged
+    and the last marginal is met most closely. Either way, `target_share` and `achieved_share` show
+    per marginal how the row's own value has fared.
 
     Null is a value like any other. A document without tokens is drawn like the rest of its cell,
     and never if the whole cell has none. The draw is a hash of `doc_id`, `text` and `seed`, so it
-    survives retries and is the same for repeated rows. Columns named like an added one are
-    replaced.
+    survives retries and is the same for repeated rows. A very long text counts all its tokens. An
+    empty table stays empty, and columns named like an added one are replaced.
     """
-    drawn = _draw(documents, marginals, keep_share, seed, tolerance, max_passes)
+    drawn = _draw(documents, marginals, keep_share, seed, tolerance, strict)
+
+    def by_marginal(values: str) -> Column:
+        return F.struct(*(F.col(values)[at].alias(name) for at, name in enumerate(marginals)))
+
     return unpacked(
         drawn,
-        cell=F.struct(*(F.col("cell")[at].alias(name) for at, name in enumerate(marginals))),
+        cell=by_marginal("cell"),
         n_tokens=F.col("tokens"),
         probability=F.col("probability"),
         sampled=F.col("sampled"),
+        target_share=by_marginal("target_shares"),
+        achieved_share=by_marginal("achieved_shares"),
     )
 
 
@@ -94,10 +104,10 @@ def sample_mix(
     keep_share: float = 0.6,
     seed: int = 0,
     tolerance: float = 1e-3,
-    max_passes: int = 50,
+    strict: bool = False,
 ) -> DataFrame:
     """Keep the rows that `mix` samples, with their columns unchanged."""
-    drawn = _draw(documents, marginals, keep_share, seed, tolerance, max_passes)
+    drawn = _draw(documents, marginals, keep_share, seed, tolerance, strict)
     return unpacked(drawn.where("sampled"))
 
 
@@ -107,7 +117,7 @@ def _draw(
     keep_share: float,
     seed: int,
     tolerance: float,
-    max_passes: int,
+    strict: bool,
 ) -> DataFrame:
     if not marginals or not 0 < keep_share <= 1:
         raise ValueError("Mixing needs a marginal, and a keep_share above 0 and at most 1.")
@@ -124,8 +134,9 @@ def _draw(
             placed.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"),
             F.sum("tokens").alias("tokens"),
         )
-        quotas = _quotas(cells, axes, keep_share * (totals["tokens"] or 0))
-        return _rake(cells, quotas, len(axes), keep_share, tolerance, max_passes)
+        budget = keep_share * (totals["tokens"] or 0)
+        raked = _rake(cells, _quotas(cells, axes, budget), len(axes), keep_share, tolerance, strict)
+        return _with_shares(raked, len(axes), budget)
 
     return (
         placed.join(stage_outcome(documents.sparkSession, calibrate), "cell", "left")
@@ -162,9 +173,14 @@ def _share(axis: Marginal) -> Column:
 
 
 def _rake(
-    cells: DataFrame, quotas: DataFrame, n_axes: int, start: float, tolerance: float, passes: int
+    cells: DataFrame, quotas: DataFrame, n_axes: int, start: float, tolerance: float, strict: bool
 ) -> DataFrame:
-    """Scale the cells' weights to each axis in turn. A probability is a weight cut off at 1."""
+    """Scale the cells' weights to each axis in turn. A probability is a weight cut off at 1.
+
+    Take the logarithms of one pass's factors as prices per token of each value. If the quotas are
+    then worth more than any choice of tokens, no probabilities can meet them (Farkas' lemma). This
+    proof comes in time for all contradicting marginals, and never for ones that converge slowly.
+    """
     cells = (
         cells.select("cell", "tokens", F.posexplode("cell").alias("axis", "value"))
         .select("cell", "tokens", F.struct("axis", "value").alias("slice"))
@@ -177,18 +193,45 @@ def _rake(
         .withColumn("weight", F.lit(float(start)))
     )
     probability = F.when(F.col("whole"), 1.0).otherwise(F.least("weight", F.lit(1.0)))
-    cells, miss = stage(cells), float("inf")
-    for _ in range(passes):
-        cells = cells.withColumn("miss", F.lit(0.0))
+    price = F.when(F.col("whole"), F.col("price")).otherwise(F.greatest("price", F.lit(0.0)))
+    best_worth = F.when(F.array_min("quotas") > 0, price * F.col("tokens")).otherwise(0.0)
+    fresh = {**dict.fromkeys(("miss", "stuck", "price", "worth"), F.lit(0.0)), "was": probability}
+    cells, impossible = stage(cells), False
+    while True:
+        cells = cells.withColumns(fresh)
         for axis in range(n_axes):
             cells = _rake_axis(cells, axis, probability)
-        cells, worst = stage_measured(cells, F.max("miss").alias("miss"))
-        before, miss = miss, worst["miss"] or 0.0
-        if miss <= tolerance or abs(before - miss) <= tolerance / 10:
+        cells, found = stage_measured(
+            cells,
+            *(F.max(name).alias(name) for name in ("miss", "stuck")),
+            F.max(F.abs(probability - F.col("was"))).alias("moved"),
+            F.try_divide(F.sum(F.col("worth") - best_worth), F.sum("tokens")).alias("excess"),
+        )
+        if (found["miss"] or 0.0) <= tolerance:
             break
-    if miss > tolerance:
-        _log.warning("The marginals cannot all be met: one is missed by %.2f%%.", 100 * miss)
-    return cells.select("cell", probability.alias("probability"))
+        impossible = impossible or found["excess"] > _ROUNDING or found["stuck"] > tolerance
+        if impossible and (strict or found["moved"] <= tolerance):
+            message = f"The marginals cannot all be met: one is missed by {found['miss']:.2%}."
+            if strict:
+                raise ValueError(message)
+            _log.warning(message)
+            break
+    return cells.select("cell", "tokens", "quotas", probability.alias("probability"))
+
+
+def _with_shares(cells: DataFrame, n_axes: int, budget: float) -> DataFrame:
+    """List per axis the shares of the budget that each cell's value should get, and gets."""
+    for axis in range(n_axes):
+        cells = cells.withColumn("slice", F.slice("cell", axis + 1, 1))
+        sums = cells.groupBy("slice").agg(F.expr(f"sum(probability * tokens) AS kept_{axis}"))
+        cells = attach(cells, sums, ["slice"])
+    kept = F.array(*(f"kept_{axis}" for axis in range(n_axes)))
+    return cells.select(
+        "cell",
+        "probability",
+        F.transform("quotas", lambda tokens: tokens / budget).alias("target_shares"),
+        F.transform(kept, lambda tokens: tokens / budget).alias("achieved_shares"),
+    )
 
 
 def _rake_axis(cells: DataFrame, axis: int, probability: Column) -> DataFrame:
@@ -196,16 +239,20 @@ def _rake_axis(cells: DataFrame, axis: int, probability: Column) -> DataFrame:
     cells = cells.withColumn("slice", F.slice("cell", axis + 1, 1))
     kept = probability * F.col("tokens")
     sums = cells.groupBy("slice").agg(
-        F.sum(kept).alias("kept"), F.sum(F.when(probability < 1, kept)).alias("growable")
+        F.sum(kept).alias("kept"),
+        F.sum(F.when(probability < 1, kept)).alias("growable"),
+        F.count("*").alias("cells"),
     )
     quota = F.col("quotas")[axis]
     lacking = quota - F.col("kept")
     change = F.try_divide(lacking, F.when(lacking > 0, F.col("growable")).otherwise(F.col("kept")))
+    factor = 1 + F.zeroifnull(change)
+    price, miss = F.zeroifnull(F.log(factor)), F.try_divide(lacking, F.greatest(quota, "kept"))
     return attach(cells, sums, ["slice"]).select(
-        "cell",
-        "tokens",
-        "quotas",
-        "whole",
-        (F.col("weight") * (1 + F.coalesce(change, F.lit(0.0)))).alias("weight"),
-        F.greatest("miss", F.try_divide(F.abs(lacking), F.greatest(quota, "kept"))).alias("miss"),
+        *("cell", "tokens", "quotas", "whole", "was"),
+        (F.col("weight") * factor).alias("weight"),
+        F.greatest("miss", F.abs(miss)).alias("miss"),
+        F.greatest("stuck", F.when(change.isNull(), miss)).alias("stuck"),
+        (F.col("price") + price).alias("price"),
+        (F.col("worth") + price * quota / F.col("cells")).alias("worth"),
     )

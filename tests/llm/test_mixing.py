@@ -95,3 +95,18 @@ def test_contradicting_marginals_are_reported(spark, caplog):
     mixed = mix(frame(spark, SCHEMA, rows), marginals, keep_share=0.4).collect()
     assert token_shares(mixed, "lang", "probability") == pytest.approx({"x": 0.25, "y": 0.75})
     assert "cannot all be met" in caplog.text
+    assert mixed[0].target_share.source == pytest.approx(1 - mixed[0].achieved_share.source)
+    assert mixed[0].target_share.lang == pytest.approx(mixed[0].achieved_share.lang)
+    with pytest.raises(ValueError, match="cannot all be met"):
+        sample_mix(frame(spark, SCHEMA, rows), marginals, keep_share=0.4, strict=True)
+
+
+def test_marginals_that_converge_slowly_are_met(spark):
+    rows = [(0, "word", "a", "x"), (1, "word", "a", "y"), (2, "word", "b", "y")]
+    marginals = {
+        "source": Marginal(F.col("source"), {"a": 0.52, "b": 0.48}),
+        "lang": Marginal(F.col("lang")),
+    }
+    mixed = mix(frame(spark, SCHEMA, rows), marginals, keep_share=0.5, strict=True).collect()
+    shares = token_shares(mixed, "source", "probability")
+    assert shares == pytest.approx({"a": 0.52, "b": 0.48}, rel=1e-3)
