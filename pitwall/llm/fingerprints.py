@@ -40,7 +40,10 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
-    """Add or replace the column `fingerprint`. Every row gets one, from its `text` alone."""
+    """Add or replace the column `fingerprint`. Every row gets one, from its whole `text` alone.
+
+    Null and empty texts give all zeros, repeated rows all stay, and an empty table stays empty.
+    """
     return documents.withColumn("fingerprint", fingerprint("text"))
 
 

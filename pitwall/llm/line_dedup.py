@@ -26,14 +26,15 @@ _CUT = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed_li
 def dedup_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:
     """Cut from `text` each run of lines that also starts earlier; add `n_lines`, `n_removed_lines`.
 
-    Earlier means in a document with a lower `doc_id`, or higher up in the same one. Every later copy
-    goes, down to a single short line, unless the caller asks to spare runs of under `min_chars`
-    characters. Lines are compared by a 64-bit hash, without the white space at their ends. Blank
-    lines are neither compared nor counted, and go with the line above them.
+    Earlier means in a document with a lower `doc_id`, or higher up in the same one. Every later
+    copy goes, down to a single short line, unless the caller asks to spare runs of under
+    `min_chars` characters. Lines are compared by a 64-bit hash, without the white space at their
+    ends. Blank lines are neither compared nor counted, and go with the line above them.
 
     A null text stays null. Documents without an id come last, and those with the same id are
     ordered by a hash of their text. Rows that agree in id and text are one document and are cut
-    alike. Columns named like an added one are replaced.
+    alike. A very long text is read whole, and an empty table stays empty. Columns named like an
+    added one are replaced.
     """
     cut = _cut(documents, min_chars)
     return unpacked(cut, **{field.name: F.col("cut")[field.name] for field in _CUT})

@@ -95,8 +95,9 @@ def judge_quality(documents: DataFrame, ratios: NgramRatios, threshold: float =
     `log_ratio`. `base_failed` marks texts of under 10 words or with over 20% repeated words. The
     others are kept if their log ratio reaches `threshold`, in nats per n-gram.
 
-    Null and empty texts have all counts 0 and are not kept. Each row is judged alone, so repeated
-    rows all get the same verdict. Input columns named like an added one are replaced.
+    Null and empty texts have all counts 0 and are not kept. A very long one is read whole. Each row
+    is judged alone, so repeated rows get the same verdict and an empty table stays empty. Input
+    columns named like an added one are replaced.
     """
     return with_fields(documents, _verdict(ratios, threshold))
 

@@ -1,7 +1,10 @@
 """Fingerprints as sums of paragraphs."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pitwall.llm import fingerprints
 from pitwall.llm.fingerprints import fingerprint
@@ -27,6 +30,19 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark)
     assert_native(result)
 
 
+def test_a_fingerprint_is_the_plain_sum_of_its_paragraphs_vectors(spark):
+    def component(paragraph, lane):
+        seed = xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+        bits = xxh64_intdigest(hashlib.sha256(paragraph.encode()).digest(), seed) >> 48
+        return bits - 2**16 * (bits >= 2**15)
+
+    documents = documents_of(spark, [*ODD_TEXTS, "a\nb\n\na\né"])
+    for row in fingerprints.with_fingerprints(documents).collect():
+        paragraphs = [line for line in (row.text or "").split("\n") if line]
+        sums = (sum(component(one, lane) for one in paragraphs) % 2**32 for lane in range(64))
+        assert row.fingerprint == "".join(f"{total:08x}" for total in sums)
+
+
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     cases = [("a\nb", "c", "a\nc\nb"), (None, "x\ny", "y\nx"), ("a", "a", "a\na"), ("a", None, "a")]
     edits = frame(spark, "before string, part string, after string", cases)

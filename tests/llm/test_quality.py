@@ -53,6 +53,25 @@ def test_the_ratio_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert scores == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_ratio_counts_words_punctuation_and_their_pairs(spark):
+    def ngrams(text):
+        tokens = text.replace(",", " , ").split()
+        return [*tokens, *zip(tokens, [*tokens[1:], None])]
+
+    texts, buckets = ["a b a", "b a, b", "b b c", "a b"], 1 << 14
+    raw, trusted = (Counter(sum(map(ngrams, some), [])) for some in (texts, texts[:2]))
+
+    def log_ratio(ngram):
+        in_raw = (raw[ngram] + 1) / (raw.total() + buckets)
+        return math.log(0.01 + 0.99 * (trusted[ngram] / in_raw + 3) / (trusted.total() + 3))
+
+    documents = documents_of(spark, texts)
+    ratios = quality.fit_ratios(documents, documents.where("doc_id < 2"), buckets, prior_ngrams=3)
+    scores = dict(quality.judge_quality(documents, ratios).select("text", "log_ratio").collect())
+    expected = {text: sum(map(log_ratio, ngrams(text))) / len(ngrams(text)) for text in texts}
+    assert scores == pytest.approx(expected, abs=1e-4)
+
+
 def test_junk_goes_and_unlabelled_prose_stays(spark):
     clean = [prose(seed, 400) for seed in range(300)]
     junk = [prose(seed, 400).replace(" ", mark) for seed in range(15) for mark in ("$$$ ", " | ")]

@@ -6,7 +6,8 @@ import duckdb
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pitwall.llm import definitions, queries, sentence_pieces
+from pitwall.llm import definitions, quality, queries, sentence_pieces
+from pitwall.llm.columns import held_out
 from pitwall.runtime.scratch import stage
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -36,6 +37,14 @@ def test_the_quality_verdicts_follow_the_labels(spark, sample_dir):
     assert judged.agg(F.expr("avg(int(int(kept) = quality))")).first()[0] > 0.99
 
 
+def test_the_quality_verdicts_follow_labels_that_were_held_out(spark, sample_dir):
+    documents, labels = (queries.read_table(spark, sample_dir, x) for x in ("documents", "labels"))
+    trusted = quality.trusted_documents(documents, labels.where(~held_out(3)))
+    judged = quality.judge_quality(documents, quality.fit_ratios(documents, trusted))
+    unseen = judged.where("NOT base_failed").join(labels.where(held_out(3)), "doc_id")
+    assert unseen.agg(F.expr("avg(int(int(kept) = quality))")).first()[0] > 0.97
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
     text, header = prose(0, 200), "a header line that is long enough to be cut"
     planted = [(-5, f"{header}\n{text}"), (-4, f"{header}\n{text}"), (-3, f"{text} more")]
