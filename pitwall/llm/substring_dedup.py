@@ -4,7 +4,8 @@
    so a window whose anchor is in no other document cannot repeat and stays out of the tree. The
    same pass samples the prefixes, which decides how the tree is split and nothing else.
 2. The other suffixes are dealt into groups by prefixes of variable length, and each group's
-   subtrees yield the windows that repeat an earlier document.
+   subtrees yield the windows that repeat an earlier document. A window too frequent for one group
+   is scattered over all, and only the earliest of each group meet again in a further pass.
 3. Overlapping windows are merged into maximal repeated passages, which are cut from the texts.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pitwall.llm import suffix_tree
@@ -31,15 +32,18 @@ from pitwall.llm.batches import (
     sliced_batches,
     text_udf,
 )
+from pitwall.llm.bitmaps import Bitmap
 from pitwall.llm.tables import KEY, keyed, matching, sift, unpacked, with_findings
+from pitwall.operators.relational import union_all
 from pitwall.runtime.scratch import stage, stage_measured, stage_outcome
 
 _ANCHOR_WORDS = 10
 _SAMPLE_STEP = 512
 _MIN_SIGHTINGS = 4
-_MAX_CROWDED_PREFIXES = 1 << 22
+# The groups whose earliest suffixes of a crowded window meet in one group of the next pass.
+_FAN_IN = 4096
 _STRETCHES = "array<struct<first: int, count: int>>"
-_PARCEL = "bin bigint, records binary"
+_PARCEL = "bin int, records binary"
 
 
 def dedup_substrings(
@@ -52,8 +56,8 @@ def dedup_substrings(
     `group_suffixes` is the size that a group of subtrees aims at and changes no result.
 
     A null text stays null. Documents with the same id do not count as earlier than each other, and
-    those without an id come last. Repeated rows are cut alike. Columns named like an added one are
-    replaced.
+    those without an id come last. A very long text is read whole. Repeated rows are cut alike, an
+    empty table stays empty, and columns named like an added one are replaced.
     """
     packed = keyed(documents)
     texts = packed.select(*KEY, "row.text")
@@ -70,50 +74,69 @@ def dedup_substrings(
 
 def _passages(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     """List per document the maximal passages to remove."""
-    outlines, sightings = stage_measured(
+    outlines = stage(
         texts.mapInArrow(
             lambda batches: (_outline(batch, window) for batch in sliced_batches(batches)),
             "doc_order bigint, doc_digest bigint, prefixes array<bigint>, "
             "anchors array<struct<anchor: bigint, first: int, count: int>>",
-        ),
-        F.sum(F.size("prefixes")).alias("all"),
+        )
     )
     suspects, counted = stage_measured(_suspect_windows(outlines), F.sum("suffixes").alias("all"))
     suffixes = counted["all"] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     groups = max(math.ceil(suffixes / group_suffixes), 2 * cores)
-    limit = max(
-        suffixes / groups / _SAMPLE_STEP / 8,
-        (sightings["all"] or 0) / _MAX_CROWDED_PREFIXES,
-        _MIN_SIGHTINGS,
-    )
+    limit = max(suffixes / groups / _SAMPLE_STEP / 8, _MIN_SIGHTINGS)
     crowded = share(texts.sparkSession, _crowded_prefixes(outlines, limit))
-    leaf = suffix_tree.leaf_type(window)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes = crowded()
         for batch in sliced_batches(batches):
-            yield _parcels(*_suffixes(batch, window, prefixes), groups)
+            leaves, keys = _suffixes(batch, window, crowded())
+            keys[leaves["is_crowded"]] = suffix_tree.scattered(leaves[leaves["is_crowded"]], groups)
+            yield _parcels(leaves, keys, groups)
 
-    def search(parcels: pa.Table) -> pa.Table:
-        copies = suffix_tree.later_copies(_records(parcels, leaf))
-        places = copies[[*KEY, "word"]].astype(suffix_tree.PLACE)
-        owners = scramble((places["doc_order"] ^ places["doc_digest"]).view(np.uint64))
-        return pa.table(_parcels(places, owners, groups))
-
-    return (
+    parcels = (
         sift(texts, suspects, KEY)[0]
         .dropDuplicates(list(KEY))
         .join(suspects.drop("suffixes"), list(KEY))
         .mapInArrow(deal, _PARCEL)
-        .groupBy("bin")
-        .applyInArrow(search, _PARCEL)
-        .groupBy("bin")
-        .applyInArrow(
-            lambda parcels: _merge_windows(_records(parcels, suffix_tree.PLACE), window),
-            f"doc_order bigint, doc_digest bigint, removed {_STRETCHES}",
-        )
     )
+    copies, spread = [], groups
+    while spread:
+        spread = math.ceil(spread / _FAN_IN) if spread > 1 else 0
+        searched = stage(_search(parcels, window, groups, spread))
+        copies.append(searched.where("settled").drop("settled"))
+        parcels = searched.where("NOT settled").drop("settled")
+    return _by_bin(union_all(copies), groups).applyInArrow(
+        lambda parcels: _merge_windows(_records(parcels, suffix_tree.PLACE), window),
+        f"doc_order bigint, doc_digest bigint, removed {_STRETCHES}",
+    )
+
+
+def _search(parcels: DataFrame, window: int, groups: int, spread: int) -> DataFrame:
+    """Give the `settled` places of each group's copies, and the crowded suffixes that are not.
+
+    Those are dealt to `spread` groups per window. A spread of 0 says that all have met already.
+    """
+
+    def search(group: pa.Table) -> pa.Table:
+        leaves = _records(group, suffix_tree.leaf_type(window))
+        is_copy = suffix_tree.later_copies(leaves)
+        places = leaves[is_copy][[*KEY, "word"]].astype(suffix_tree.PLACE)
+        found = {True: _parcels(places, suffix_tree.owners(places), groups)}
+        if spread:
+            earliest = leaves[leaves["is_crowded"] & ~is_copy]
+            found[False] = _parcels(earliest, suffix_tree.scattered(earliest, spread), groups)
+        return pa.Table.from_batches(
+            rows.append_column("settled", pa.repeat(settled, len(rows)))
+            for settled, rows in found.items()
+        )
+
+    return _by_bin(parcels, groups).applyInArrow(search, f"{_PARCEL}, settled boolean")
+
+
+def _by_bin(parcels: DataFrame, bins: int) -> GroupedData:
+    """Give every bin a task of its own."""
+    return parcels.repartitionById(bins, "bin").groupBy("bin")
 
 
 def _outline(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -167,23 +190,13 @@ def _suspect_windows(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_prefixes(outlines: DataFrame, limit: float) -> suffix_tree.CrowdedPrefixes:
-    """Collect the prefixes seen over `limit` times; `limit` is set so that they are few."""
-    crowded = (
-        outlines.select("doc_order", F.explode("prefixes").alias("prefix"))
-        .groupBy("prefix")
-        .agg(F.min("doc_order").alias("seen_in"), F.count("*").alias("sightings"))
-        .where(F.col("sightings") > limit)
-        .toArrow()
-    )
-    hashes = crowded["prefix"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return suffix_tree.CrowdedPrefixes(hashes[order], crowded["seen_in"].to_numpy()[order])
+def _crowded_prefixes(outlines: DataFrame, limit: float) -> Bitmap:
+    """Mark the prefixes seen over `limit` times. Others marked by chance are only split further."""
+    sightings = outlines.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
+    return Bitmap.of(sightings.where(F.col("count") > limit).select("prefix"))
 
 
-def _suffixes(
-    batch: pa.RecordBatch, window: int, crowded: suffix_tree.CrowdedPrefixes
-) -> tuple[np.ndarray, np.ndarray]:
+def _suffixes(batch: pa.RecordBatch, window: int, crowded: Bitmap) -> tuple[np.ndarray, np.ndarray]:
     """Make a leaf for each suspect window, and give the prefix that decides its group."""
     words = Words(batch["text"])
     phrases = PhraseHashes(words)
@@ -213,7 +226,7 @@ def _parcels(records: np.ndarray, keys: np.ndarray, bins: int) -> pa.RecordBatch
     offsets = np.append(starts, len(order)) * records.itemsize
     return pa.record_batch(
         {
-            "bin": chosen[order[starts]].astype(np.int64),
+            "bin": chosen[order[starts]].astype(np.int32),
             "records": as_binaries(offsets, np.take(records, order).view(np.uint8)),
         }
     )

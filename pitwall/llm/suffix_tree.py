@@ -7,31 +7,23 @@ it is alone. No task has the texts at hand, so a suffix brings a fingerprint of
 those depths: 16 bits on the way, where a collision only delays a branching, and 64 at the bottom.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
-from pitwall.llm.batches import PhraseHashes, run_starts
+from pitwall.llm.batches import PhraseHashes, run_starts, scramble
+from pitwall.llm.bitmaps import Bitmap
 
 PLACE = [("doc_order", "<i8"), ("doc_digest", "<i8"), ("word", "<i4")]
 
 
-class CrowdedPrefixes(NamedTuple):
-    """The sorted hashes of the prefixes to lengthen, and for each a document known to have it."""
-
-    hashes: np.ndarray
-    seen_in: np.ndarray
-
-
 def depths(window: int) -> list[int]:
     """List the depths at which the tree branches: the powers of two below `window`, and itself."""
     return [*(1 << power for power in range((window - 1).bit_length())), window]
 
 
 def leaf_type(window: int) -> np.dtype:
-    """Describe a suffix: where it starts, whether it is already known as a copy, and its path."""
+    """Describe a suffix: where it starts, whether its whole window is crowded, and its path."""
     path = [("path", "<u2", (len(depths(window)) - 1,)), ("bottom", "<u8")]
-    return np.dtype([*PLACE, ("is_copy", "?"), *path])
+    return np.dtype([*PLACE, ("is_crowded", "?"), *path])
 
 
 def trace(leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int) -> None:
@@ -42,45 +34,43 @@ def trace(leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window:
 
 
 def partition(
-    leaves: np.ndarray,
-    phrases: PhraseHashes,
-    firsts: np.ndarray,
-    window: int,
-    crowded: CrowdedPrefixes,
+    leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int, crowded: Bitmap
 ) -> np.ndarray:
     """Give each suffix the hash of its shortest prefix that is not crowded.
 
-    A whole window can be crowded too. Its suffixes in documents after the one known to have it are
-    copies for certain, so they are marked and scattered, and only the few others stay together.
+    A whole window can be crowded too. Its suffixes are marked, and must be `scattered`.
     """
-    prefixes = np.zeros(len(firsts), np.uint64)
-    open_, seen_in = np.arange(len(firsts)), None
+    prefixes, open_ = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
     for depth in depths(window):
-        found = prefixes[open_] = phrases(firsts[open_], depth)
-        at = np.searchsorted(crowded.hashes, found)
-        is_crowded = at < len(crowded.hashes)
-        is_crowded[is_crowded] = crowded.hashes[at[is_crowded]] == found[is_crowded]
-        open_, seen_in = open_[is_crowded], crowded.seen_in[at[is_crowded]]
-    copies = open_[leaves["doc_order"][open_] > seen_in]
-    leaves["is_copy"][copies] = True
-    prefixes[copies] += leaves["doc_order"][copies].view(np.uint64)
+        prefixes[open_] = phrases(firsts[open_], depth)
+        open_ = open_[crowded.holds(prefixes[open_])]
+    leaves["is_crowded"][open_] = True
     return prefixes
 
 
+def scattered(leaves: np.ndarray, spread: int) -> np.ndarray:
+    """Give the suffixes of each window one of `spread` keys, by their document."""
+    return scramble(leaves["bottom"] + owners(leaves) % np.uint64(spread))
+
+
+def owners(places: np.ndarray) -> np.ndarray:
+    """Hash the document of each suffix."""
+    return scramble((places["doc_order"] ^ places["doc_digest"]).view(np.uint64))
+
+
 def later_copies(leaves: np.ndarray) -> np.ndarray:
-    """Grow the subtrees of one group, and give the suffixes that repeat an earlier document's.
+    """Grow the subtrees of one group, and mark the suffixes that repeat an earlier document's.
 
     Those are the leaves under an internal node at full depth, except the leaves of the node's first
     document. A node whose leaves all lie in one document is not grown further.
     """
-    growing = np.flatnonzero(~leaves["is_copy"])
-    nodes = np.zeros(len(growing), np.uint64)
+    growing, nodes = np.arange(len(leaves)), np.zeros(len(leaves), np.uint64)
     for label in leaves["path"].T:
         growing, nodes, _ = _branch(leaves, growing, nodes << np.uint64(16) | label[growing])
     growing, _, first_document = _branch(leaves, growing, leaves["bottom"][growing] + nodes)
-    is_copy = leaves["is_copy"].copy()
+    is_copy = np.zeros(len(leaves), bool)
     is_copy[growing] = leaves["doc_order"][growing] > first_document
-    return leaves[is_copy]
+    return is_copy
 
 
 def _branch(leaves: np.ndarray, growing: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pitwall.llm import suffix_tree
+from pitwall.llm import substring_dedup, suffix_tree
 from pitwall.llm.batches import PhraseHashes, Words
+from pitwall.llm.bitmaps import Bitmap
 from pitwall.llm.substring_dedup import dedup_substrings
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -73,13 +74,23 @@ def test_a_table_without_windows(spark, texts):
     assert [row.n_removed for row in cut] == [0] * len(texts)
 
 
-def test_crowded_prefixes_grow_and_a_crowded_window_is_scattered():
+def test_crowded_prefixes_grow_and_a_crowded_window_is_scattered(spark):
     phrases = PhraseHashes(Words(pa.array(["b x", "b y", "a x", "a y", *["a z"] * 4])))
     firsts = np.arange(0, 16, 2)
     leaves = np.zeros(8, suffix_tree.leaf_type(2))
     leaves["doc_order"] = range(8)
-    hashes = np.sort([phrases(firsts, 1)[2], phrases(firsts, 2)[4]])
-    crowded = suffix_tree.CrowdedPrefixes(hashes, np.array([5, 5]))
+    hashes = np.array([phrases(firsts, 1)[2], phrases(firsts, 2)[4]]).view(np.int64)
+    crowded = Bitmap.of(spark.createDataFrame(pa.table({"prefix": hashes})))
     prefixes = suffix_tree.partition(leaves, phrases, firsts, 2, crowded).tolist()
-    assert [prefixes.index(prefix) for prefix in prefixes] == [0, 0, 2, 3, 4, 4, 6, 7]
-    assert np.flatnonzero(leaves["is_copy"]).tolist() == [6, 7]
+    assert [prefixes.index(prefix) for prefix in prefixes] == [0, 0, 2, 3, 4, 4, 4, 4]
+    assert np.flatnonzero(leaves["is_crowded"]).tolist() == [4, 5, 6, 7]
+    assert [len(set(suffix_tree.scattered(leaves[4:], n))) for n in (10**6, 1)] == [4, 1]
+
+
+def test_a_full_set_of_crowded_prefixes_and_further_passes_change_no_result(spark, monkeypatch):
+    full = Bitmap(np.full(1, 2**64 - 1, np.uint64))
+    monkeypatch.setattr(substring_dedup, "_crowded_prefixes", lambda *_: full)
+    monkeypatch.setattr(substring_dedup, "_FAN_IN", 5)
+    rows = [(200 - n, f"{prose(n, 5)} {prose(n % 3, 55)}") for n in range(200)]
+    cut = dedup_substrings(documents_of(spark, rows))
+    assert summary(cut.collect()) == in_order(cut_by_dictionary(rows, 50))
