@@ -8,7 +8,8 @@ No list of candidate pairs is ever made:
 2. Each node is checked against the most central node of its buckets. That settles a large group of
    copies with one check per member.
 3. Buckets that still hold several components are searched exhaustively, in tiles of bounded size.
-   A tile skips pairs that are already connected and returns only a spanning forest.
+   A tile skips pairs that are already connected and returns only a spanning forest. Where that
+   would take many tiles, the texts that have too much of their own to match any are left out first.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import as_lists, text_udf
-from pitwall.llm.prob_minhash import Comparer, band_keys, signatures, weighted_shingles
+from pitwall.llm.prob_minhash import Comparer, band_keys, may_reach, signatures, weighted_shingles
 from pitwall.llm.tables import KEY, keyed, matching, sift, unpacked
 from pitwall.operators.components import with_component
 from pitwall.operators.relational import attach, first_per_key
@@ -50,8 +51,9 @@ def near_duplicate_classes(
 
     Words are compared as they are; only the white space between them does not count. A text of
     under five words is similar only to one with the same words, so null, empty and blank texts form
-    one class. Repeated rows each get a row and each count. A class without any id has a null
-    `class_id`.
+    one class. A very long text is compared whole. Repeated rows each get a row and each count. A
+    class without any id has a null `class_id`. Other columns are ignored, and an empty table gives
+    no rows.
     """
 
     def label() -> DataFrame:
@@ -157,9 +159,46 @@ def _links(nodes: DataFrame, packed: DataFrame, similarity: Similarity) -> DataF
         .selectExpr("site", "node", "component", "component != site AS probes")
         .distinct()
     )
+    rest = _hopeful(rest, suspects, similarity)
     return first_links.unionByName(_verify(rest, suspects, similarity))
 
 
+def _hopeful(guests: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop from the sites of several blocks the guests that provably match no other guest there.
+
+    Weight on shingles that nobody else in the site has is shared with nobody. So pages that fill
+    one template with too much text of their own cost a count of their shingles, and no comparison.
+    """
+    guests = stage(guests.join(suspects.select("node", "bytes"), "node"))
+    sizes = guests.groupBy("site").agg(F.sum("bytes").alias("all"))
+    large = sizes.where(F.col("all") > similarity.block_bytes)
+    crowd = stage(attach(guests, large, ["site"], "left_semi").select("site", "node"))
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        offsets, hashes, weights = weighted_shingles(texts, similarity.shingle_words)
+        pairs = pa.StructArray.from_arrays([hashes.view(np.int64), weights], ["hash", "weight"])
+        return as_lists(offsets, pairs)
+
+    shingles = text_udf(shingle, "array<struct<hash: bigint, weight: double>>", limit=1 << 19)
+    own = (
+        matching(suspects.select("node", "text"), crowd, ["node"])
+        .select("site", "node", shingles("text").alias("shingles"))
+        .select("site", "node", F.inline("shingles"))
+        .groupBy("site", "hash")
+        .agg(F.count("*").alias("holders"), *(F.max(x).alias(x) for x in ("node", "weight")))
+        .where("holders = 1")
+    )
+    shared = stage(
+        crowd.unionByName(own, allowMissingColumns=True)
+        .groupBy("site", "node")
+        .agg((1 - F.zeroifnull(F.sum("weight"))).alias("shared"))
+    )
+    best = shared.groupBy("site").agg(F.max("shared").alias("best"))
+    is_hopeful = may_reach(F.col("shared"), F.col("best"), similarity.threshold)
+    hopeless = attach(shared, best, ["site"]).where(~is_hopeful)
+    return guests.join(hopeless, ["site", "node"], "left_anti").drop("bytes")
+
+
 def _verify(guests: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Within each site, check the nodes that probe against each other and against the rest.
 
@@ -174,7 +213,7 @@ def _verify(guests: DataFrame, suspects: DataFrame, similarity: Similarity) -> D
         )
     )
     return (
-        attach(guests, blocks, ["site"])
+        attach(guests, blocks.where("up > 0"), ["site"])
         .join(suspects.select("node", "text", "bands"), "node")
         .withColumn("block", F.expr("if(probes, pmod(hash(node), up), ~pmod(hash(node), down))"))
         .withColumn("partner", F.expr("explode(sequence(if(probes, -down, 0), up - 1))"))

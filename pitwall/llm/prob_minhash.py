@@ -94,6 +94,14 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.sum(1 / ((1 - np.cumsum(x)) / x + (1 - y.sum() + np.cumsum(y)) / y)))
 
 
+def may_reach(x, y, threshold: float):
+    """Say whether texts with at most the shares `x` and `y` of their weights in common can match.
+
+    The shares are arrays or columns. The bound is explained at `Comparer`.
+    """
+    return x * y >= (threshold - _ROUNDING) * (x + y - x * y)
+
+
 class Comparer:
     """Exact comparisons among some texts, behind cheap bounds that reject no similar pair.
 
@@ -108,7 +116,7 @@ class Comparer:
         weights = np.concatenate([part.weights for part in parts])
         ids, is_shared = _number_repeated(np.concatenate([part.hashes for part in parts]))
 
-        self._needed = threshold - _ROUNDING
+        self._threshold, self._needed = threshold, threshold - _ROUNDING
         self._shared = np.add.reduceat(weights * is_shared, offsets[:-1])
         self._lightest = np.minimum.reduceat(weights, offsets[:-1])
         self._ids, self._weights = ids[is_shared], weights[is_shared]
@@ -123,13 +131,13 @@ class Comparer:
 
     def within_reach(self, one: int, others: np.ndarray) -> np.ndarray:
         """Keep those of the other texts that the bounds cannot rule out as similar to `one`."""
-        others = others[self._may_reach(self._shared[one], self._shared[others])]
+        others = others[may_reach(self._shared[one], self._shared[others], self._threshold)]
         own, theirs = self._bitmaps[one], self._bitmaps[others]
         common = (
             self._shared[side] - self._lightest[side] * np.bitwise_count(alone).sum(axis=1)
             for side, alone in ((one, own & ~theirs), (others, theirs & ~own))
         )
-        return others[self._may_reach(*common)]
+        return others[may_reach(*common, self._threshold)]
 
     def are_similar(self, one: int, other: int) -> bool:
         """Say whether the exact similarity of two texts reaches the threshold."""
@@ -139,9 +147,6 @@ class Comparer:
         self._spread[self._ids[own]] = 0
         return probability_jaccard(x[x > 0], y[x > 0]) >= self._needed
 
-    def _may_reach(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return x * y >= self._needed * (x + y - x * y)
-
 
 def _number_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the hashes that occur more than once, and say which those are."""

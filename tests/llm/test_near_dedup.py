@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pitwall.llm import near_dedup
 from pitwall.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from pitwall.llm.prob_minhash import Comparer, signatures, weighted_shingles
 from tests.llm.corpora import (
@@ -87,5 +88,23 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert_untouched(kept)
 
 
+def test_templated_pages_just_under_the_threshold_never_reach_the_tiles(spark, monkeypatch):
+    sent, verify = [], near_dedup._verify
+
+    def count_and_verify(guests, *others):
+        sent.append(guests.count())
+        return verify(guests, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
+    template = prose(0, 92, 10**5)
+    rows = [(n, " ".join([template, *(f"own{n}.{k}" for k in range(12))])) for n in range(600)]
+    rows += [*enumerate(ODD_TEXTS, 600), (None, "no id"), (None, "no id")]
+    search = Similarity(block_bytes=20_000)
+    classes = near_duplicate_classes(with_clashing_columns(documents_of(spark, rows)), search)
+    shared = [(None, None, 2)] * 2 + [(n, 600, 3) for n in (600, 601, 602)]
+    assert rows_of(classes.where("class_size > 1")) == shared
+    assert sent[1] < 100
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents_of(spark, [])).collect() == []
