@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.phrase_counts import Sizes, count_phrases
-from pitwall.operators.relational import attach, first_per_key
-from pitwall.runtime.scratch import stage_measured
-
-# The lists of best phrases that one task combines.
-_LISTS_PER_TASK = 256
+from pitwall.operators.relational import attach
+from pitwall.runtime.scratch import stage
 
 
 def mine_collocations(
@@ -34,14 +31,12 @@ def mine_collocations(
     nothing, very long ones are read whole, repeated rows all count, and other columns are ignored.
     An empty table gives no rows.
     """
-    counts, found = stage_measured(
-        count_phrases(documents, longest, min_count, sizes), F.count("*").alias("phrases")
-    )
+    counts = stage(count_phrases(documents, longest, min_count, sizes))
     candidates = counts.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")
     scored = _weakest_cuts(_not_nested(candidates, nested_percent), counts)
     totals = counts.where("phrase = ''").selectExpr("lang", "count AS word_count")
     return (
-        _ranked(scored, top, found["phrases"])
+        _ranked(scored, top)
         .join(totals, "lang")
         .select(
             "lang", "rank", "phrase", "count", "left_count", "right_count", "word_count", "score"
@@ -86,12 +81,20 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(scored: DataFrame, top: int, most_rows: int) -> DataFrame:
-    """Find the best in heats of bounded size, since one language can hold most of the phrases."""
-    best_first = [F.desc("score"), F.desc("count"), "phrase"]
-    heats = most_rows // max(top, 1)
-    while (heats := -(-heats // _LISTS_PER_TASK)) > 1:
-        heat = F.pmod(F.xxhash64("phrase"), F.lit(heats))
-        scored = first_per_key(scored, ["lang", heat], best_first, keep=top)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best_first))
-    return scored.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+def _ranked(scored: DataFrame, top: int) -> DataFrame:
+    """Rank by a sort over all tasks, since one language can hold most of the phrases."""
+    best_first = scored.orderBy("lang", F.desc("score"), F.desc("count"), "phrase")
+    places = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = stage(best_first.withColumns(places))
+    so_far = F.sum("phrases").over(Window.partitionBy("lang").orderBy("task"))
+    leading = (
+        ordered.groupBy("lang", "task")
+        .agg(F.count("*").alias("phrases"), F.min("serial").alias("first"))
+        .withColumn("before", so_far - F.col("phrases"))
+        .where(F.col("before") < top)
+    )
+    return (
+        attach(ordered, leading, ["lang", "task"])
+        .withColumn("rank", F.expr("before + serial - first + 1"))
+        .where(F.col("rank") <= top)
+    )

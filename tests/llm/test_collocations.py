@@ -104,11 +104,12 @@ def test_a_prefix_that_starts_a_quarter_of_the_paths_is_spread_over_partitions(s
     assert max(len(counts) // 8 for counts in runs["counts"].to_pylist()) < 400
 
 
-def test_collocations_equal_those_of_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "_LISTS_PER_TASK", 4)
+def test_collocations_equal_those_of_plain_counting(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     documents = with_clashing_columns(frame(spark, DOCUMENTS, corpus()).repartition(3))
-    mined = mine_collocations(documents, min_count=3, top=12, sizes=TINY)
-    assert rows_of(mined) == sorted(plain_collocations(plain_counts(corpus()), 3, 12))
+    mined = mine_collocations(documents, min_count=3, top=60, sizes=TINY)
+    assert rows_of(mined) == sorted(plain_collocations(plain_counts(corpus()), 3, 60))
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
