@@ -59,7 +59,7 @@ _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Thai, kana and ideographs are written without spaces, so two of them count as a word.
-_UNSPACED = re.compile("[฀-๿぀-ヿ一-鿿]{2}")
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]{2}")
 # Python refuses to read very long numbers, and eight digits are already beyond every character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Furniture that holds the title and this share of a page's words is only a wrapper around it.
