@@ -123,8 +123,8 @@ class FeedLoad(ABC):
         """Load what is pending and account for it in the journal; return the rows added."""
         spark, warehouse = self.warehouse.spark, self.warehouse
         run = F.lit(run_number or journal.next_run_number(warehouse)).cast("long")
-        backlog, survey, failed = run_together(
-            spark, self._prepare_backlog, lambda: self._survey, lambda: self._report_failed(run)
+        backlog, standing, failed = run_together(
+            spark, self._prepare_backlog, lambda: self._standing, lambda: self._report_failed(run)
         )
         admitted = backlog
         if self.row_cap is not None:
@@ -132,7 +132,7 @@ class FeedLoad(ABC):
         added, entries = run_together(
             spark,
             lambda: self.write_facts(admitted),
-            lambda: stage(self._journal_entries(survey, backlog, admitted, failed)),
+            lambda: stage(self._journal_entries(standing, backlog, admitted, failed)),
         )
         moves, _ = run_together(
             spark,
@@ -202,10 +202,10 @@ class FeedLoad(ABC):
         return failed
 
     def _journal_entries(
-        self, survey: DataFrame, backlog: DataFrame, admitted: DataFrame, failed: DataFrame
+        self, standing: DataFrame, backlog: DataFrame, admitted: DataFrame, failed: DataFrame
     ) -> DataFrame:
         figures = [
-            survey,
+            standing,
             self._round_states().where(self._in_season()),
             backlog.selectExpr(*ROUND, "1L AS waiting_rows"),
             admitted.selectExpr(*ROUND, "1L AS new_rows"),
@@ -221,7 +221,7 @@ class FeedLoad(ABC):
         return self.stored()
 
     @shared_property
-    def _survey(self) -> DataFrame:
+    def _standing(self) -> DataFrame:
         """Each pending round's `version` and `stored_rows` before the run."""
         counts = self._stored.groupBy(*ROUND).agg(F.count("*").alias("stored_rows"))
         return stage(self.versions().join(counts, list(ROUND), "left").fillna(0, "stored_rows"))
@@ -234,7 +234,7 @@ class FeedLoad(ABC):
     @shared_property
     def _settled_entries(self) -> DataFrame:
         """The last journal's entries that still hold, of rounds that give this run no rows."""
-        holding = self._last_entries.join(self._survey, self._survey.columns, "left_semi")
+        holding = self._last_entries.join(self._standing, self._standing.columns, "left_semi")
         return stage(budget.left_for_later(holding, self.row_cap))
 
     def _settled(self, *columns: str) -> list[DataFrame]:

@@ -146,6 +146,14 @@ def test_a_grown_file_is_read_again_and_an_archived_one_is_asked_for_again(wareh
     ]
 
 
+def test_an_empty_delivery_and_a_feed_without_files_hold_no_responses(warehouse):
+    Path(warehouse.root, "endpoint=weather").mkdir(parents=True)
+    Path(warehouse.root, "endpoint=weather", "empty.json").touch()
+    feeds = feeds_of(warehouse)
+    assert feeds.weather.current().isEmpty()
+    assert feeds.at("drivers").flattened(listings.SCHEDULES)["drivers"].isEmpty()
+
+
 def test_endpoint_folders_without_files_are_an_error(warehouse):
     Path(warehouse.root, "endpoint=laps").mkdir(parents=True)
     Path(warehouse.root, "endpoint=laps", "_SUCCESS").touch()
