@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return the columns that they were given. Each operator's docstring says what becomes of
-null, empty and repeated rows; an empty table passes through every stage.
+but the last return the columns that they were given. Every stage reads long texts whole, treats
+repeated rows alike, leaves further columns alone, and passes an empty table through.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -19,27 +19,42 @@ from pitwall.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the rules or are unlike those that the labels call good."""
+    """Drop the documents that fail the rules or are unlike those that the labels call good.
+
+    Null and empty texts fail the rules.
+    """
     return quality.drop_low_quality(docs, queries.quality_ratios(docs, sf_dir))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occur earlier, recount `n_chars`, and drop emptied documents."""
+    """Cut the runs of lines that occur earlier, recount `n_chars`, and drop emptied documents.
+
+    A null or blank text has no line to lose, and stays.
+    """
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the lowest id."""
+    """Of each class of exact and near copies, keep the document with the lowest id.
+
+    Repeated rows are one class, and so are all null and blank texts. Null ids come last.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def draw_training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their target shares of tokens."""
+    """Sample documents so that sources, languages and topics have their target shares of tokens.
+
+    A null source or language is a value like any other, and a null text has no tokens.
+    """
     return mixing.sample_mix(docs, queries.training_mix())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece `ids`, their number, and whether they decode to the text."""
+    """Add each text's SentencePiece `ids`, their number, and whether they decode to the text.
+
+    A null text counts as decoding to itself.
+    """
     return sentence_pieces.encode_checked(docs, queries.default_vocabulary())
 
 
