@@ -10,7 +10,7 @@ from pitwall.llm import definitions, quality, queries, sentence_pieces
 from pitwall.llm.columns import held_out
 from pitwall.runtime.scratch import stage
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, in_order
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -67,6 +67,20 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
     assert_untouched(kept[5])
 
 
+def test_every_later_stage_takes_odd_rows_as_it_says(spark, sample_dir):
+    rows = [*enumerate(ODD_TEXTS), (None, prose(0, 20_000), "en", "web"), *[(9, "twice")] * 2]
+    documents = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    cut, distinct, drawn, encoded = (
+        apply(spark, documents, sample_dir).collect() for _, apply in corpus_pipeline.STAGES[1:]
+    )
+    assert in_order(row[:2] for row in cut) == in_order(row[:2] for row in rows)
+    assert in_order(row[:1] for row in distinct) == [(None,), (0,), (3,), (4,), (5,), (9,)]
+    assert set(drawn) <= set(documents.collect())
+    assert sum(row.doc_id == 9 for row in drawn) in (0, 2)
+    assert [row.round_trip for row in encoded] == [True] * len(rows)
+    assert_untouched([*cut, *distinct, *drawn, *encoded])
+
+
 def test_the_pipeline_runs_on_when_nothing_is_left(spark, tmp_path):
     rows = [(1, "too short to be kept")]
     frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
