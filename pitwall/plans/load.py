@@ -3,7 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,7 @@ class FeedLoad(ABC):
     only_rounds: DataFrame | None = None
     baseline: Warehouse | None = None
     listings: Mapping[str, DataFrame] | None = None
+    _has_begun: bool = field(default=False, init=False)
 
     # The cursor's name, the fact table, and all the stored tables that the load uses.
     source: ClassVar[str]
@@ -119,6 +120,12 @@ class FeedLoad(ABC):
         """Read what does not depend on the other loads, so that it can overlap with them."""
         self.consulted()
 
+    def begin(self) -> None:
+        """Do the part of the `run` that later loads depend on, which is to store the dimensions."""
+        if not self._has_begun:
+            run_together(self.warehouse.spark, self.write_dimensions, lambda: self._stored)
+            self._has_begun = True
+
     def run(self, run_number: int | None = None) -> int:
         """Load what is pending and account for it in the journal; return the rows added."""
         spark, warehouse = self.warehouse.spark, self.warehouse
@@ -187,7 +194,7 @@ class FeedLoad(ABC):
 
     def _prepare_backlog(self) -> DataFrame:
         """Store the dimensions and the rejects, and stage the rows that are still to be added."""
-        self.write_dimensions()
+        self.begin()
         needed = sorted({*ROUND, *self.arrival, *self.table.columns} - {self.table.id})
         rows = self.backlog(self.offered(), self._stored).selectExpr(*needed)
         return run_together(self.warehouse.spark, lambda: stage(rows), self.write_rejects)[0]

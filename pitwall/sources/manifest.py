@@ -14,9 +14,8 @@ last, so a run after a stop checks the same files again and doubles nothing.
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +64,11 @@ class Manifest:
 
     Attributes:
         inherited: A warehouse whose record is continued without being changed, for trial runs.
-        quarantine: Held while failed attempts are written to the table that all feeds share.
     """
 
     landed: LandedFiles
     warehouse: Warehouse
     inherited: Warehouse | None = None
-    quarantine: Lock = field(default_factory=Lock)
 
     def files(self) -> DataFrame:
         """Read the files recorded so far. One that has changed since is there once per version."""
@@ -176,9 +173,7 @@ class Manifest:
     def _quarantine(self, checked: DataFrame) -> None:
         responses = replace(self._blank, attempts=checked, failure=F.col("failure"))
         failed = responses.unreadable().dropDuplicates(UNREADABLE_RESPONSES.key)
-        with self.quarantine:
-            count = self.warehouse.append_absent(UNREADABLE_RESPONSES, failed)
-        if count:
+        if count := self.warehouse.append_absent(UNREADABLE_RESPONSES, failed):
             feed, table = self.landed.feed, UNREADABLE_RESPONSES.name
             log.warning("%d %s fetches failed; see %s.", count, feed, table)
 
@@ -236,9 +231,8 @@ class TrackedFeeds:
         cls, folder: str, warehouse: Warehouse, inherited: Warehouse | None = None
     ) -> "TrackedFeeds":
         """Follow the responses in `folder`. As in `Feeds.open`, one without any is an error."""
-        quarantine = Lock()
         landed = LandedFiles.by_feed(warehouse.spark, folder)
-        return cls({one.feed: Manifest(one, warehouse, inherited, quarantine) for one in landed})
+        return cls({one.feed: Manifest(one, warehouse, inherited) for one in landed})
 
     def at(self, *endpoints: str) -> Responses:
         """Give the responses of some endpoints, which must all belong to one feed."""

@@ -1,8 +1,10 @@
 """Reading and writing a folder of Parquet tables."""
 
 import secrets
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import wraps
+from threading import RLock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,24 @@ from pitwall.warehouse.tables import RACE_SESSIONS, RACES, STORED_TABLES, Table
 
 # `monotonically_increasing_id` gives each task a block of this many numbers.
 _ID_BLOCK = 2**33
-# Parquet skips whole pages, so these are kept to about the laps of one session.
-_PAGE_ROWS = {"parquet.page.row.count.limit": 1000}
+# Parquet skips whole pages, so these are kept below the laps of one race.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 500}
 
 _BEGUN, _WRITTEN = "_begun-", "_written-"
 _PART, _UNPLACED = "part", "unplaced"
 
 
+def _in_turn(write: Callable) -> Callable:
+    """Make the threads that share a warehouse take turns at writing to one table."""
+
+    @wraps(write)
+    def locked(warehouse: "Warehouse", table: Table, *arguments, **options):
+        with warehouse._writers.setdefault(table, RLock()):
+            return write(warehouse, table, *arguments, **options)
+
+    return locked
+
+
 @dataclass
 class _Version:
     """What is known about a table for as long as its folder and its log hold the same."""
@@ -56,7 +69,7 @@ class Warehouse:
     A table's files are only ever added. New rows are appended, and the rare changes to stored rows
     go to a `FoldedLog` beside it, which `read` applies. So a failed write loses nothing, and a
     DataFrame keeps showing the table as it was when it was read, until the log is folded twice.
-    `copy_to` writes the changes in. A table must have one writer at a time.
+    `copy_to` writes the changes in. Only one `Warehouse` may write to a table at a time.
 
     Facts are written in partitions by season and series, and within those in ranges of their race
     or session, so that a load reads little beyond its pending rounds. Each write also leaves a
@@ -69,6 +82,7 @@ class Warehouse:
     id_limits: Mapping[str, int] = field(default_factory=dict)
     _versions: dict[Table, _Version] = field(default_factory=dict, repr=False)
     _logs: dict[Table, FoldedLog] = field(default_factory=dict, repr=False)
+    _writers: dict[Table, RLock] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -161,6 +175,7 @@ class Warehouse:
             return placed.orderBy(_PART, *table.natural_key)
         return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.natural_key)
 
+    @_in_turn
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows and return how many there were."""
         highest = f"greatest(max({table.id}), {self.highest_id(table)})" if table.numbered else "0"
@@ -182,10 +197,12 @@ class Warehouse:
             self.upsert(table, rows.join(self._log(table).read(), table.key, "left_semi"))
         return found["rows"]
 
+    @_in_turn
     def append_absent(self, table: Table, rows: DataFrame) -> int:
         """Add the complete rows that are not stored yet, so that a retry repeats none."""
         return self.append(table, self.absent(table, rows))
 
+    @_in_turn
     def insert(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Add rows under new ids, rising in `order`, and return how many there were.
 
@@ -252,6 +269,7 @@ class Warehouse:
         untouched = rows.join(log.selectExpr(*table.key), table.key, "left_anti")
         return latest.selectExpr(*table.columns).unionByName(untouched)
 
+    @_in_turn
     def _revise(self, table: Table, rows: DataFrame, deleted: bool) -> None:
         self._log(table).append(rows.selectExpr(*table.columns, f"{deleted} AS deleted"))
         self._log(table).fold(lambda log: _last_revisions(table, log))
