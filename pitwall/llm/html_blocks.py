@@ -46,6 +46,16 @@ _FURNITURE_WORDS = {
     *"tags toolbar topbar widget".split(),
 }
 _MAIN_WORDS = set("article content entry main post story".split())
+# Headings above readers' comments in English, German, French and Spanish. A `bare` word could also
+# head a section of the article.
+_REMARKS = "comments?|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(
+    rf"""(?: (?P<bare> {_REMARKS})
+           | (?: [0-9]+ | no | one | readers?['’]? | user) [ ] (?: {_REMARKS} | reply | replies)
+           | (?: {_REMARKS} | replies) [ ]? \([0-9]+\)
+           | (?: leave | add | post | write) [ ] a [ ] (?: comment | reply) ) :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--(?: -?> | .*?(?: --!?> | \Z))
@@ -110,13 +120,17 @@ class _Region:
 
 
 class _Element(NamedTuple):
-    """An open element and what its text inherits. `block` is the place of the innermost block."""
+    """An open element and what its text inherits. `block` is the place of the innermost block.
+
+    `comments_under` names the heading, if any, that gave the rest of the element over to comments.
+    """
 
     name: str
     block: int
     region: _Region
     linked: bool = False
     unseen: bool = False
+    comments_under: str = ""
 
 
 class _Page:
@@ -140,6 +154,8 @@ class _Page:
             self._close_innermost("p")
             if _KINDS.get(name) == ITEM:
                 self._close_innermost(name)
+            elif _KINDS.get(name, OTHER) >= HEADING:
+                self._end_comments(name)
         elif name == "a":
             self.close("a")
         if name in _VOID or (attributes.endswith("/") and name != "a" and name not in _BREAKING):
@@ -159,6 +175,7 @@ class _Page:
         self._open.append(_Element(name, block, region, linked, parent.unseen or unseen))
 
     def close(self, name: str) -> None:
+        blocks_before = len(self._found)
         if name in _BREAKING:
             self._end_block()
         if not self._places[name]:
@@ -171,12 +188,29 @@ class _Page:
                 self._end_block()
             while len(self._open) > place:
                 self._places[self._open.pop().name].pop()
+            if _KINDS.get(name) == HEADING and len(self._found) > blocks_before:
+                self._begin_comments(name, self._found[-1][0])
 
     def blocks(self) -> list[Block]:
         self._end_block()
         _settle_zones(self._regions)
         return [Block(*facts, region.zone) for *facts, region in self._found]
 
+    def _begin_comments(self, heading: str, text: str) -> None:
+        """Make furniture of what follows a heading that announces comments, within its parent."""
+        parent, match = self._open[-1], _COMMENTS_HEADING.fullmatch(text)
+        if not match or parent.comments_under or (match["bare"] and self._places["article"]):
+            return
+        self._regions.append(region := _Region(FURNITURE, parent.region))
+        self._open[-1] = parent._replace(region=region, comments_under=heading)
+        self._found[-1] = (*self._found[-1][:-1], region)
+
+    def _end_comments(self, heading: str) -> None:
+        """End the comments at a heading that ranks at least as high as their own."""
+        parent = self._open[-1]
+        if heading <= parent.comments_under:
+            self._open[-1] = parent._replace(region=parent.region.parent, comments_under="")
+
     def _close_innermost(self, name: str) -> None:
         if self._open[self._open[-1].block].name == name:
             self.close(name)
@@ -201,7 +235,9 @@ def _word_count(text: str) -> int:
 def _read_markup(name: str, attributes: str) -> tuple[int, bool]:
     """Give the zone that an element claims, and say whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    unseen = name in _UNSEEN or "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    # A whole page is hidden only until its scripts have run.
+    unseen = name in _UNSEEN or (hidden and name not in ("html", "body"))
     words = set()
     if values and name not in ("html", "body", "main", "a"):
         names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))

@@ -34,6 +34,9 @@ LAYOUTS = [
     f"""<div class="ad">Never closed<article>{STORY}</article><p>{CHATTER}</p>""",
     f"""<div>Site</div><div><ul>{MENU}</ul></div><div>{STORY}</div><div><ul>{MENU}</ul></div>
     <div>Written in 2020 by us</div>""",
+    f"""<ul>{MENU}</ul><div>{STORY}</div><div><h3>Comments</h3><p>{CHATTER}<p>{CHATTER}</div>""",
+    f"""<article>{STORY}<h2>2 replies</h2><h4>Ann</h4><p>{CHATTER}<h2>Leave a reply</h2>Log in""",
+    f"""<html hidden><body style="display: none"><nav>{MENU}</nav><article>{STORY}</article>""",
 ]
 
 
@@ -88,6 +91,20 @@ def test_a_block_knows_its_words_links_and_place():
     ]
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<div>a<h3>3 Kommentare</h3>b<h4>c</h4>d</div>e", ["a", "e"]),
+        ("a<h3>Comments (2)</h3>b<h3>c</h3>d<h3>Comments:</h3>e<h2>f</h2>", ["a", "c", "d", "f"]),
+        ("<article>a<h2>Comments</h2>b</article>", ["a", "Comments", "b"]),
+        ("<h2>Comments in C</h2>a<p>3 comments<p>b", ["Comments in C", "a", "3 comments", "b"]),
+    ],
+    ids=range(4),
+)
+def test_comments_reach_from_their_heading_to_the_next_or_to_their_parents_end(html, expected):
+    assert [one.text for one in cut_blocks(html) if one.zone != html_blocks.FURNITURE] == expected
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.from_regex(ANY_TAG, fullmatch=True) | st.sampled_from(["x", "y z", " "])))
 def test_no_nesting_of_tags_loses_or_reorders_text(parts):
