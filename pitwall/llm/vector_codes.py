@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import as_binaries, as_lists, slices, text_udf
@@ -38,6 +38,18 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the codebooks to a new folder, as one row of Parquet."""
+        shape, components = list(self.entries.shape), self.entries.ravel()
+        row = pa.table({"shape": [shape], "components": [components], "scale": [self.scale]})
+        spark.createDataFrame(row).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Codebooks":
+        """Read the codebooks that `save` wrote."""
+        row = spark.read.parquet(folder).first()
+        return cls(np.array(row.components, np.int64).reshape(row.shape), row.scale)
+
     def decode(self, code: Column | str) -> Column:
         """Give the vector that a code stands for."""
         books = F.from_json(F.lit(json.dumps(self.entries.tolist())), "array<array<array<long>>>")
@@ -91,6 +103,28 @@ def compress_vectors(
     )
 
 
+def encode_vectors(
+    rows: DataFrame, codebooks: Codebooks, vector_column: str = "embedding", n_pivots: int = 5
+) -> DataFrame:
+    """Give further rows their `code` and `error` by learned codebooks, in one pass with no shuffle.
+
+    Rows are dropped, tied and repeated as in `compress_vectors`, but the codebooks decide how long
+    a vector must be. An empty table stays empty, and empty codebooks are an error.
+    """
+    if not codebooks.entries.size:
+        raise ValueError("These codebooks were learned from no vectors.")
+    n_parts, _, width = codebooks.entries.shape
+    entries = codebooks.entries.transpose(1, 0, 2)
+    pivots = choose_pivots(entries, n_pivots)
+    coded = (
+        _quantized(rows, vector_column, vector_column, n_parts, codebooks.scale)
+        .where(F.size("components") == n_parts * width)
+        .withColumn("to_pivots", _to_pivots(pivots))
+        .select("row", _coded(_Search.among(entries, pivots)).alias("coded"))
+    )
+    return unpacked(coded, code=F.col("coded.code"), error=F.col("coded.error"))
+
+
 @dataclass(frozen=True)
 class _Search:
     """One pass's entries, with the axes (entry, part position, component), and their distances."""
