@@ -17,6 +17,7 @@ PACKAGES = (
     "warehouse",
     "quality",
     "repairs",
+    "upkeep",
     "reports",
     "analysis",
     "models",

@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, load it continuously, repair it, or run a query."""
+"""The command line: refresh a warehouse, load it continuously, mend or compact it, or query it."""
 
 import argparse
 import logging
@@ -12,6 +12,8 @@ from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.streaming import loads
 from pitwall.streaming.streams import watch
+from pitwall.upkeep.compaction import compact
+from pitwall.upkeep.retention import file_states
 from pitwall.warehouse.folded_log import superseded_folders
 from pitwall.warehouse.store import Warehouse
 
@@ -57,6 +59,18 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--output", required=True, help="folder for the reports")
     repair.set_defaults(run=_repair)
 
+    rewrite = commands.add_parser("compact", help="rewrite a warehouse into few files")
+    rewrite.add_argument("--warehouse", required=True, help="warehouse folder, which is only read")
+    rewrite.add_argument("--into", required=True, help="new folder for the compacted warehouse")
+    rewrite.add_argument("--keep-runs", type=int, help="runs whose history stays (default: all)")
+    rewrite.set_defaults(run=_compact)
+
+    spent = commands.add_parser("archivable", help="say which landed files no load needs any more")
+    spent.add_argument("--feeds", required=True, help="folder of the landed responses")
+    spent.add_argument("--warehouse", required=True, help="warehouse folder, which is only read")
+    spent.add_argument("--save", metavar="FOLDER", required=True, help="new folder for the list")
+    spent.set_defaults(run=_archivable)
+
     query = commands.add_parser("query", help="run a query on a data folder, which is only read")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("data_dir", metavar="DATA_DIR")
@@ -106,6 +120,20 @@ def _repair(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse.open(build_session(), arguments.warehouse)
+    report = compact(warehouse, arguments.into, arguments.keep_runs)
+    report.show(report.count(), truncate=False)
+    return 0
+
+
+def _archivable(arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse.open(build_session(), arguments.warehouse)
+    states = file_states(warehouse, TrackedFeeds.on_trial(arguments.feeds, warehouse))
+    states.write.csv(arguments.save, header=True, escape='"')
+    return 0
+
+
 def _superseded(arguments: argparse.Namespace) -> int:
     for folder in superseded_folders(build_session(), arguments.folder):
         print(folder)

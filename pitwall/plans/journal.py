@@ -5,6 +5,7 @@ the number of its `stored_rows`. While both stay the same, its other figures do
 takes them from the entry and leaves the round's responses unread.
 """
 
+from collections import defaultdict, deque
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,15 @@ def of_run(warehouse: Warehouse, table: Table, run_number: int) -> DataFrame:
     return warehouse.read(table, names)
 
 
+def of_last_runs(warehouse: Warehouse, table: Table, runs: int) -> DataFrame:
+    """Read what each source wrote to either table in and after its last `runs` with entries."""
+    last = defaultdict(lambda: deque([0], maxlen=runs))
+    for source, number in sorted(_runs(warehouse, LOAD_JOURNAL)):
+        last[source].append(number)
+    names = [f"{source}_{n}" for source, n in _runs(warehouse, table) if n >= last[source][0]]
+    return warehouse.read(table, names)
+
+
 def last_entries(warehouse: Warehouse, source: str) -> DataFrame | None:
     """Read the entries of a source's last run, if it has had one."""
     numbers = [number for name, number in _runs(warehouse, LOAD_JOURNAL) if name == source]

@@ -88,7 +88,7 @@ def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def budgeted_batch(spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
     """Forecast, without loading, which capped runs will take the waiting rows of each round."""
     warehouse = Warehouse.open(spark, data_dir)
-    feeds = TrackedFeeds.open(data_dir, Warehouse(spark, new_folder(spark, "trial")), warehouse)
+    feeds = TrackedFeeds.on_trial(data_dir, warehouse)
 
     def forecast(load: type[FeedLoad]) -> DataFrame:
         runs = spread_over_runs(load(warehouse, feeds, row_cap=0).backlog_counts(), row_cap)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.relational import first_per_key, union_all
 from pitwall.runtime.concurrency import run_together, shared_property
-from pitwall.runtime.scratch import stage, stage_measured
+from pitwall.runtime.scratch import new_folder, stage, stage_measured
 from pitwall.sources import listings
 from pitwall.sources.landing import RESULTS_ENDPOINTS, LandedFiles
 from pitwall.sources.responses import Indexed, Parser, Responses, best_first
@@ -70,6 +70,22 @@ class Manifest:
     warehouse: Warehouse
     inherited: Warehouse | None = None
 
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> list["Manifest"]:
+        """Open every feed's record as it stands, without a landing folder to update it from."""
+        spark, root = warehouse.spark, warehouse.root
+        return [cls(LandedFiles(spark, root, feed, ()), warehouse) for feed in _LISTINGS]
+
+    @property
+    def store(self) -> Warehouse:
+        """The folder of the tables that this record writes."""
+        return self._stores[0]
+
+    @property
+    def is_listing(self) -> Column:
+        """Whether a response is one whose rows are kept here, so that its file is not needed."""
+        return F.col("endpoint").isin(*self._parsers) if self._parsers else F.lit(False)
+
     def files(self) -> DataFrame:
         """Read the files recorded so far. One that has changed since is there once per version."""
         return self._read(LANDED_FILES)
@@ -78,6 +94,19 @@ class Manifest:
         """Read the responses recorded so far, once for each file that holds them."""
         return self._read(self._index)
 
+    def live_rows(self) -> dict[Table, DataFrame]:
+        """Give each written table without the responses that a better attempt has replaced.
+
+        The files of a run that stopped replace nothing yet, since the next run records them again.
+        """
+        recorded = self.attempts().join(self.files(), "file_id", "left_semi")
+        best = first_per_key(recorded, self._blank.request, best_first()).select("response_id")
+        replaced = recorded.select("response_id").join(best, "response_id", "left_anti")
+        live = {LANDED_FILES: self.files()}
+        for table in (self._index, *self._listing_tables.values(), FIRST_APPEARANCES):
+            live[table] = self._read(table).join(replaced, "response_id", "left_anti")
+        return {table: rows for table, rows in live.items() if self.store.has(table)}
+
     @shared_property
     def responses(self) -> Recorded:
         """Record the files that are new, and give what all files hold.
@@ -101,7 +130,7 @@ class Manifest:
 
     def _record(self, arrived: Responses, present: DataFrame) -> DataFrame:
         """Check new responses in one pass, write all tables from that, and give the `_best`."""
-        needs_body = F.col("failure").isNotNull() | self._is_listing
+        needs_body = F.col("failure").isNotNull() | self.is_listing
         checked, counted = stage_measured(
             arrived.checked()
             .withColumn("body", F.when(needs_body, F.col("body")))
@@ -133,14 +162,14 @@ class Manifest:
             F.expr("count_if(response_id IS NULL) AS stray_lines"),
         )
         new_files = present.where("known IS NULL").join(counts, "file_id", "left")
-        self._stores[0].insert(LANDED_FILES, new_files.fillna(0))
+        self.store.insert(LANDED_FILES, new_files.fillna(0))
         return best
 
     def _best(self, attempts: DataFrame, present: DataFrame) -> DataFrame:
         """Give each request's current response, or else its last failure."""
         placed = attempts.join(present.select("file_id", "file"), "file_id", "left").drop("file_id")
         order = [*best_first(), F.asc_nulls_last("file")]
-        is_gone = F.col("file").isNull() & ~self._is_listing
+        is_gone = F.col("file").isNull() & ~self.is_listing
         return first_per_key(placed, self._blank.request, order).withColumn(
             "failure", F.coalesce("failure", F.when(is_gone, "file_missing"))
         )
@@ -149,7 +178,7 @@ class Manifest:
         """Add the rows, which all come from some `responses`, that a table does not have yet."""
         held = self._read(table).join(responses.select("response_id"), "response_id", "left_semi")
         lacking = rows.select(*table.columns).subtract(held.select(*table.columns))
-        self._stores[0].append(table, lacking)
+        self.store.append(table, lacking)
 
     def _add_first_appearances(self, entries: DataFrame, new: DataFrame, best: DataFrame) -> None:
         """Add the new roster `entries`, or the older ones, that are now the first of their code.
@@ -168,7 +197,7 @@ class Manifest:
         current = best.where("endpoint = 'drivers' AND failure IS NULL")
         valid = union_all(one.select(*FIRST_APPEARANCES.columns) for one in candidates)
         firsts = listings.first_appearances(valid.join(current, "response_id", "left_semi"))
-        self._stores[0].append(FIRST_APPEARANCES, firsts.join(held, FIRST_APPEARANCES.key, "anti"))
+        self.store.append(FIRST_APPEARANCES, firsts.join(held, FIRST_APPEARANCES.key, "anti"))
 
     def _quarantine(self, checked: DataFrame) -> None:
         responses = replace(self._blank, attempts=checked, failure=F.col("failure"))
@@ -189,10 +218,6 @@ class Manifest:
     def _parsers(self) -> Mapping[str, Parser]:
         return _LISTINGS[self.landed.feed]
 
-    @property
-    def _is_listing(self) -> Column:
-        return F.col("endpoint").isin(*self._parsers) if self._parsers else F.lit(False)
-
     @shared_property
     def _stores(self) -> list[Warehouse]:
         homes = filter(None, (self.warehouse, self.inherited))
@@ -234,6 +259,12 @@ class TrackedFeeds:
         landed = LandedFiles.by_feed(warehouse.spark, folder)
         return cls({one.feed: Manifest(one, warehouse, inherited) for one in landed})
 
+    @classmethod
+    def on_trial(cls, folder: str, warehouse: Warehouse) -> "TrackedFeeds":
+        """Continue a warehouse's manifests in scratch space, which leaves it unchanged."""
+        spark = warehouse.spark
+        return cls.open(folder, Warehouse(spark, new_folder(spark, "trial")), warehouse)
+
     def at(self, *endpoints: str) -> Responses:
         """Give the responses of some endpoints, which must all belong to one feed."""
         feed = "results" if endpoints[0] in RESULTS_ENDPOINTS else "timing"

@@ -176,9 +176,11 @@ class Warehouse:
         return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.natural_key)
 
     @_in_turn
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add complete rows and return how many there were."""
-        highest = f"greatest(max({table.id}), {self.highest_id(table)})" if table.numbered else "0"
+    def append(self, table: Table, rows: DataFrame, used_up: int = 0) -> int:
+        """Add complete rows and return how many there were. Later ids will lie above `used_up`."""
+        highest = "0"
+        if table.numbered:
+            highest = f"greatest(max({table.id}), {max(self.highest_id(table), used_up)})"
         folder, written = self.location(table), Observation()
         parts = [_PART] if table.partition else []
         measured = (

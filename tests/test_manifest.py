@@ -1,9 +1,6 @@
 """The manifest of landed files: what later runs leave unopened, and recovery."""
 
-import json
-import os
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 
@@ -12,7 +9,6 @@ from pitwall.plans.laps import LapLoad
 from pitwall.plans.queries import budgeted_batch
 from pitwall.plans.results import ResultsLoad
 from pitwall.sources import listings
-from pitwall.sources.manifest import TrackedFeeds
 from pitwall.warehouse.facts import facts_since
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
@@ -24,6 +20,7 @@ from pitwall.warehouse.tables import (
     UNREADABLE_RESPONSES,
 )
 from tests import landed
+from tests.delivering import deliver, feeds_of, run, spoil
 from tests.landed import car, race
 from tests.support import after_every_stop, rows_of
 
@@ -34,34 +31,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "odd name+"))
 
 
-def deliver(warehouse, *responses, name=None):
-    """Land each response as a line of JSON, by default in a file of its own; list the files."""
-    paths = []
-    for response in responses:
-        folder = Path(warehouse.root, f"endpoint={response['endpoint']}")
-        paths.append(folder / (name or f"{uuid4().hex}.json"))
-        paths[-1].parent.mkdir(parents=True, exist_ok=True)
-        with paths[-1].open("a") as file:
-            print(json.dumps(response, default=lambda time: time.isoformat()), file=file)
-    return paths
-
-
-def spoil(*paths):
-    """Deliberately corrupt files for the test, in a way that no listing shows."""
-    for path in paths:
-        before = path.stat()
-        path.write_bytes(b"?" * before.st_size)
-        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
-def feeds_of(warehouse):
-    return TrackedFeeds.open(warehouse.root, warehouse)
-
-
-def run(load, warehouse, row_cap=None):
-    return load(warehouse, feeds_of(warehouse), row_cap=row_cap).run()
-
-
 def test_a_later_run_opens_neither_passed_rounds_nor_unchanged_pending_ones(warehouse):
     first = [landed.results(1, car("ann")), landed.results(3, car("ann"), car(None))]
     old_files = deliver(warehouse, landed.calendar(*map(race, (1, 2, 3))), *first)
