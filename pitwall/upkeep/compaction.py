@@ -20,6 +20,7 @@ from pitwall.repairs.split_drivers import DRIVER_MERGES
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import map_together
 from pitwall.sources.manifest import Manifest
+from pitwall.streaming.monitors import FEED_HEALTH, TIMING_BOARD
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import (
     FAILED_REQUESTS,
@@ -36,7 +37,8 @@ from pitwall.warehouse.tables import (
 _ACCOUNTS = (LOAD_JOURNAL, FAILED_REQUESTS)
 _SET_ASIDE = (UNREADABLE_RESPONSES, REJECTED_RECORDS, SKIPPED_RACES)
 _REPAIRS = (DRIVER_MERGES, RESULT_HISTORY, RACE_REPAIRS)
-_TABLES = (*STORED_TABLES, LAP_REPORT, *_ACCOUNTS, *_SET_ASIDE, *_REPAIRS)
+_REPORTS = (LAP_REPORT, FEED_HEALTH, TIMING_BOARD)
+_TABLES = (*STORED_TABLES, *_REPORTS, *_ACCOUNTS, *_SET_ASIDE, *_REPAIRS)
 
 _BEGUN, _FINISHED = "_compacting-", "_compacted"
 
@@ -46,7 +48,7 @@ def compact(source: Warehouse, root: str, keep_runs: int | None = None) -> DataF
 
     Revisions are written in, facts are sorted into their partitions, and the manifests lose the
     responses that can never count again. Ids stay, and those of deleted rows stay used up. Every
-    table is read back and held to a checksum of its rows.
+    table is read back and held to a checksum of its rows. Landed responses stay where they are.
 
     No load may run meanwhile. After a stop, the same call completes the folder. A folder that is
     complete, or that holds anything else, is refused.
@@ -112,7 +114,8 @@ def _claim(source: Warehouse, root: str) -> None:
 
 def _rewrites(source: Warehouse, target: Warehouse, keep_runs: int | None) -> Iterator[_Rewrite]:
     for table in _TABLES:
-        if table in STORED_TABLES or source.has(table):
+        # A table can consist of revisions alone.
+        if table in STORED_TABLES or source.has(table) or source.read(table).inputFiles():
             yield _Rewrite(table.name, table, _retained(source, table, keep_runs), source, target)
     for old, new in zip(Manifest.stored_in(source), Manifest.stored_in(target), strict=True):
         for table, rows in old.live_rows().items():

@@ -75,10 +75,8 @@ def _states(warehouse: Warehouse, manifest: Manifest) -> DataFrame:
         .when(~F.col("is_pending"), "passed")
         .otherwise("unplaced")
     )
-    # Listings have no key, and would all meet in one task of the join.
     attempts = manifest.attempts().join(best, "response_id", "left")
-    placed = attach(attempts.where(~manifest.is_listing), asked, key, "left")
-    return union_all([placed, attempts.where(manifest.is_listing)]).select(
+    return attach(attempts, asked, key, "left").select(
         F.lit(feed).alias("feed"), "response_id", "file_id", state.alias("state")
     )
 

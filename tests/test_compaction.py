@@ -7,6 +7,7 @@ from pitwall.plans import cursors
 from pitwall.plans.results import ResultsLoad
 from pitwall.sources import listings
 from pitwall.sources.manifest import Manifest, TrackedFeeds
+from pitwall.streaming.monitors import TIMING_BOARD
 from pitwall.upkeep.compaction import compact
 from pitwall.upkeep.queries import compact_warehouse
 from pitwall.warehouse.store import Warehouse
@@ -68,6 +69,7 @@ def test_fifty_files_become_one_and_a_deleted_id_is_not_given_out_again(spark, f
         land(old.location(RACE_RESULTS), RACE_RESULTS, [(number, 1, number, 1)])
     old.delete(DRIVERS, old.read(DRIVERS).where("driver_id > 1"))
     old.upsert(RACE_RESULTS, rows_for(spark, RACE_RESULTS, [(7, 1, 7, 2)]))
+    old.upsert(TIMING_BOARD, rows_for(spark, TIMING_BOARD, [(1, 2, 3)]))
     before = files_under(old.root)
 
     assert cli.main(["compact", f"--warehouse={old.root}", f"--into={new.root}"]) == 0
@@ -75,6 +77,7 @@ def test_fifty_files_become_one_and_a_deleted_id_is_not_given_out_again(spark, f
     assert len(new.read(RACE_RESULTS).inputFiles()) == 1
     teams = rows_of(new.read(RACE_RESULTS), "result_id", "constructor_id")
     assert teams == [(number, 2 if number == 7 else 1) for number in range(50)]
+    assert rows_of(new.read(TIMING_BOARD), *TIMING_BOARD.key, "lap_count") == [(1, 2, 3)]
     new.insert(DRIVERS, rows_for(spark, DRIVERS, [(None, 1, "b")]))
     (first,), (added,) = rows_of(new.read(DRIVERS), "driver_id")
     assert first == 1 and added > 2**40
