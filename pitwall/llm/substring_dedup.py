@@ -3,14 +3,16 @@
 1. One pass takes each window's anchor, its lowest short phrase. Equal windows have equal anchors,
    so a window whose anchor is in no other document cannot repeat and stays out of the tree. The
    same pass samples the prefixes, which decides how the tree is split and nothing else.
-2. The other suffixes are dealt into groups by prefixes of variable length, and each group's
-   subtrees yield the windows that repeat an earlier document. A window too frequent for one group
-   is scattered over all, and only the earliest of each group meet again in a further pass.
-3. Overlapping windows are merged into maximal repeated passages, which are cut from the texts.
+2. The other suffixes are dealt into groups by prefixes of variable length, at first without their
+   words. Each group finds the roots, the windows under which maximal repeats lie.
+3. The suffixes under those are dealt again, with their words. Each group builds its subtrees, and
+   every leaf takes the deepest node that it shares with an earlier document. A window too frequent
+   for one group is scattered over all, and only the earliest of each group meet in a further pass.
+4. These repeats are cut from the texts, those that overlap as one passage.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,8 @@ _MIN_SIGHTINGS = 4
 # The groups whose earliest suffixes of a crowded window meet in one group of the next pass.
 _FAN_IN = 4096
 _STRETCHES = "array<struct<first: int, count: int>>"
-_PARCEL = "bin int, records binary"
+_PARCEL = "bin int, records binary, labels binary"
+_DOCUMENT = "doc_order bigint, doc_digest bigint"
 
 
 def dedup_substrings(
@@ -77,7 +80,7 @@ def _passages(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     outlines = stage(
         texts.mapInArrow(
             lambda batches: (_outline(batch, window) for batch in sliced_batches(batches)),
-            "doc_order bigint, doc_digest bigint, prefixes array<bigint>, "
+            f"{_DOCUMENT}, prefixes array<bigint>, "
             "anchors array<struct<anchor: bigint, first: int, count: int>>",
         )
     )
@@ -88,43 +91,56 @@ def _passages(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     limit = max(suffixes / groups / _SAMPLE_STEP / 8, _MIN_SIGHTINGS)
     crowded = share(texts.sparkSession, _crowded_prefixes(outlines, limit))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            leaves, keys = _suffixes(batch, window, crowded())
-            keys[leaves["is_crowded"]] = suffix_tree.scattered(leaves[leaves["is_crowded"]], groups)
-            yield _parcels(leaves, keys, groups)
-
-    parcels = (
-        sift(texts, suspects, KEY)[0]
-        .dropDuplicates(list(KEY))
-        .join(suspects.drop("suffixes"), list(KEY))
-        .mapInArrow(deal, _PARCEL)
-    )
-    copies, spread = [], groups
+    def dealt(stretches: DataFrame, pack: Callable[..., pa.RecordBatch]) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pack(batch, window, crowded(), groups) for batch in sliced_batches(batches))
+
+        concerned = sift(texts, stretches, KEY)[0].dropDuplicates(list(KEY))
+        return concerned.join(stretches, list(KEY)).mapInArrow(deal, _PARCEL)
+
+    heads = dealt(suspects.drop("suffixes"), _heads)
+    parcels = dealt(stage(_leaf_stretches(heads, groups, group_suffixes // 4)), _leaves)
+    repeats, spread = [], groups
     while spread:
         spread = math.ceil(spread / _FAN_IN) if spread > 1 else 0
         searched = stage(_search(parcels, window, groups, spread))
-        copies.append(searched.where("settled").drop("settled"))
+        repeats.append(searched.where("settled").drop("settled"))
         parcels = searched.where("NOT settled").drop("settled")
-    return _by_bin(union_all(copies), groups).applyInArrow(
-        lambda parcels: _merge_windows(_records(parcels, suffix_tree.PLACE), window),
-        f"doc_order bigint, doc_digest bigint, removed {_STRETCHES}",
+    return _by_bin(union_all(repeats), groups).applyInArrow(
+        lambda parcels: _merge_repeats(_records(parcels, suffix_tree.REPEAT)),
+        f"{_DOCUMENT}, removed {_STRETCHES}",
     )
 
 
+def _leaf_stretches(heads: DataFrame, groups: int, subtree_words: int) -> DataFrame:
+    """List per document the suffixes under a root, each as the stretch of `windows` to spell."""
+
+    def find_roots(group: pa.Table) -> pa.Table:
+        shared = suffix_tree.shared_windows(_records(group, suffix_tree.HEAD))
+        return pa.table(_parcels(shared, suffix_tree.owners(shared), groups))
+
+    def divide(parcels: pa.Table) -> pa.Table:
+        shared = _in_text_order(_records(parcels, suffix_tree.SHARED))
+        opens = suffix_tree.leaf_starts(shared, subtree_words)
+        return _per_document(shared[opens], np.diff(opens, append=len(shared)), "windows")
+
+    found = _by_bin(heads, groups).applyInArrow(find_roots, _PARCEL)
+    return _by_bin(found, groups).applyInArrow(divide, f"{_DOCUMENT}, windows {_STRETCHES}")
+
+
 def _search(parcels: DataFrame, window: int, groups: int, spread: int) -> DataFrame:
-    """Give the `settled` places of each group's copies, and the crowded suffixes that are not.
+    """Give the `settled` repeats from each group's subtrees, and the crowded leaves that are not.
 
     Those are dealt to `spread` groups per window. A spread of 0 says that all have met already.
     """
 
     def search(group: pa.Table) -> pa.Table:
-        leaves = _records(group, suffix_tree.leaf_type(window))
-        is_copy = suffix_tree.later_copies(leaves)
-        places = leaves[is_copy][[*KEY, "word"]].astype(suffix_tree.PLACE)
-        found = {True: _parcels(places, suffix_tree.owners(places), groups)}
+        leaves, labels = _records(group, suffix_tree.LEAF), _records(group, np.uint64, "labels")
+        lengths = suffix_tree.Subtrees.build(leaves, labels, window).earlier_repeats(leaves)
+        repeats = suffix_tree.at_places(leaves, suffix_tree.REPEAT, length=lengths)[lengths > 0]
+        found = {True: _parcels(repeats, suffix_tree.owners(repeats), groups)}
         if spread:
-            earliest = leaves[leaves["is_crowded"] & ~is_copy]
+            earliest = leaves[leaves["is_crowded"] & (lengths == 0)]
             found[False] = _parcels(earliest, suffix_tree.scattered(earliest, spread), groups)
         return pa.Table.from_batches(
             rows.append_column("settled", pa.repeat(settled, len(rows)))
@@ -165,7 +181,8 @@ def _outline(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     salts = scramble(np.bitwise_xor(*(batch[name].to_numpy() for name in KEY)).view(np.uint64))
     lots = scramble((salts - starts.view(np.uint64))[owners] + firsts.view(np.uint64))
     drawn = np.flatnonzero(lots < np.uint64(2**64 // _SAMPLE_STEP))
-    paths = np.column_stack([phrases(firsts[drawn], depth) for depth in suffix_tree.depths(window)])
+    lengths = suffix_tree.prefix_lengths(window)
+    paths = np.column_stack([phrases(firsts[drawn], length) for length in lengths])
     bounds = offsets_of(counts)
     return pa.record_batch(
         {
@@ -196,19 +213,45 @@ def _crowded_prefixes(outlines: DataFrame, limit: float) -> Bitmap:
     return Bitmap.of(sightings.where(F.col("count") > limit).select("prefix"))
 
 
-def _suffixes(batch: pa.RecordBatch, window: int, crowded: Bitmap) -> tuple[np.ndarray, np.ndarray]:
-    """Make a leaf for each suspect window, and give the prefix that decides its group."""
+def _heads(batch: pa.RecordBatch, window: int, crowded: Bitmap, groups: int) -> pa.RecordBatch:
+    """Deal every suspect window to its group, with the word before it."""
     words = Words(batch["text"])
     phrases = PhraseHashes(words)
     owners, starts, counts = _stretches(batch["windows"])
     owners = np.repeat(owners, counts)
-    leaves = np.zeros(len(owners), suffix_tree.leaf_type(window))
+    heads = _suffixes(batch, owners, ranges(starts, counts), suffix_tree.HEAD)
+    firsts = words.offsets[owners] + heads["word"]
+    heads["window"] = phrases(firsts, window)
+    heads["before"] = phrases(firsts - (heads["word"] > 0), 1)
+    prefixes = suffix_tree.partition(heads, phrases, firsts, window, crowded)
+    return _parcels(heads, _group_keys(heads, prefixes, groups), groups)
+
+
+def _leaves(batch: pa.RecordBatch, window: int, crowded: Bitmap, groups: int) -> pa.RecordBatch:
+    """Deal the suffix that starts each stretch to its group, with the words past its window."""
+    words = Words(batch["text"])
+    phrases = PhraseHashes(words)
+    owners, starts, counts = _stretches(batch["windows"])
+    leaves = _suffixes(batch, owners, starts, suffix_tree.LEAF)
+    firsts = words.offsets[owners] + starts
+    leaves["window"], leaves["extra"] = phrases(firsts, window), counts - 1
+    labels = phrases(ranges(firsts + window, counts - 1), 1)
+    prefixes = suffix_tree.partition(leaves, phrases, firsts, window, crowded)
+    return _parcels(leaves, _group_keys(leaves, prefixes, groups), groups, labels)
+
+
+def _suffixes(
+    batch: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, dtype: np.dtype
+) -> np.ndarray:
+    suffixes = np.zeros(len(owners), dtype)
     for name in KEY:
-        leaves[name] = batch[name].to_numpy()[owners]
-    leaves["word"] = ranges(starts, counts)
-    firsts = words.offsets[owners] + leaves["word"]
-    suffix_tree.trace(leaves, phrases, firsts, window)
-    return leaves, suffix_tree.partition(leaves, phrases, firsts, window, crowded)
+        suffixes[name] = batch[name].to_numpy()[owners]
+    suffixes["word"] = starts
+    return suffixes
+
+
+def _group_keys(suffixes: np.ndarray, prefixes: np.ndarray, groups: int) -> np.ndarray:
+    return np.where(suffixes["is_crowded"], suffix_tree.scattered(suffixes, groups), prefixes)
 
 
 def _stretches(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,34 +261,50 @@ def _stretches(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return owners, flat.field("first").to_numpy(), flat.field("count").to_numpy()
 
 
-def _parcels(records: np.ndarray, keys: np.ndarray, bins: int) -> pa.RecordBatch:
+def _parcels(
+    records: np.ndarray, keys: np.ndarray, bins: int, labels: np.ndarray | None = None
+) -> pa.RecordBatch:
     """Pack the records into one row per bin, which shuffles far better than a row each."""
     chosen = (keys % np.uint64(bins)).astype(np.min_scalar_type(bins))
     order = np.argsort(chosen, kind="stable")
     starts = run_starts(chosen[order])
-    offsets = np.append(starts, len(order)) * records.itemsize
+    bounds = np.append(starts, len(order))
+    spelled = pa.repeat(b"", len(starts))
+    if labels is not None:
+        sizes = records["extra"][order]
+        labels = labels[ranges(offsets_of(records["extra"])[order], sizes)]
+        spelled = as_binaries(offsets_of(sizes)[bounds] * labels.itemsize, labels.view(np.uint8))
+    packed = as_binaries(bounds * records.itemsize, np.take(records, order).view(np.uint8))
     return pa.record_batch(
-        {
-            "bin": chosen[order[starts]].astype(np.int32),
-            "records": as_binaries(offsets, np.take(records, order).view(np.uint8)),
-        }
+        {"bin": chosen[order[starts]].astype(np.int32), "records": packed, "labels": spelled}
     )
 
 
-def _records(parcels: pa.Table, dtype: np.dtype | list) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["records"].to_pylist()), dtype)
+def _records(parcels: pa.Table, dtype: np.dtype | type, column: str = "records") -> np.ndarray:
+    return np.frombuffer(b"".join(parcels[column].to_pylist()), dtype)
+
+
+def _in_text_order(places: np.ndarray) -> np.ndarray:
+    return np.take(places, np.lexsort([places[name] for name in ("word", *KEY)]))
 
 
-def _merge_windows(places: np.ndarray, window: int) -> pa.Table:
-    """Join the repeated windows that touch or overlap into passages, one list per document."""
-    places = np.take(places, np.lexsort([places[name] for name in ("word", *KEY)]))
-    starts = places["word"]
+def _per_document(places: np.ndarray, counts: np.ndarray, column: str) -> pa.Table:
+    """Gather stretches that start at `places`, which are in text order, into a list each."""
     documents = run_starts(*(places[name] for name in KEY))
-    opens = np.union1d(documents, np.flatnonzero(np.diff(starts) > window) + 1)
-    counts = np.maximum.reduceat(starts, opens) - starts[opens] + window
-    passages = pa.StructArray.from_arrays([starts[opens], counts], ["first", "count"])
-    removed = as_lists(np.append(np.searchsorted(opens, documents), len(opens)), passages)
-    return pa.table({**{name: places[name][documents] for name in KEY}, "removed": removed})
+    fields = [places["word"].copy(), counts.astype(np.int32)]
+    stretches = pa.StructArray.from_arrays(fields, ["first", "count"])
+    lists = as_lists(np.append(documents, len(places)), stretches)
+    return pa.table({**{name: places[name][documents] for name in KEY}, column: lists})
+
+
+def _merge_repeats(repeats: np.ndarray) -> pa.Table:
+    """Join the repeats that touch or overlap into passages. A later one never ends sooner."""
+    repeats = _in_text_order(repeats)
+    starts, ends = repeats["word"], repeats["word"] + repeats["length"]
+    documents = run_starts(*(repeats[name] for name in KEY))
+    opens = np.union1d(documents, np.flatnonzero(starts[1:] > ends[:-1]) + 1)
+    counts = np.maximum.reduceat(ends, opens) - starts[opens]
+    return _per_document(repeats[opens], counts, "removed")
 
 
 def _without_passages(texts: pa.Array, removed: pa.ListArray) -> pa.Array:

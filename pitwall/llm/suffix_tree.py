@@ -1,56 +1,119 @@
-"""A suffix tree over words, cut at one depth and split by prefixes into memory-sized subtrees.
+"""The deep part of a suffix tree over words, split by prefixes into memory-sized subtrees.
 
-The scheme follows Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for
-Very Long Strings" (2011). A prefix that begins too many suffixes is lengthened until it does not.
-Each subtree is then grown from the top in ranges of 1, 2, 4, ... words, and a suffix drops out once
-it is alone. No task has the texts at hand, so a suffix brings a fingerprint of its path at each of
-those depths: 16 bits on the way, where a collision only delays a branching, and 64 at the bottom.
-"""
+The split follows Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for
+Very Long Strings" (2011): a prefix that begins too many suffixes is lengthened until it does not.
 
-import numpy as np
+Maximal repeats are the internal nodes whose leaves do not all follow the same word (Gusfield,
+"Algorithms on Strings, Trees and Sequences", 1997). So only the subtrees under such windows, the
+*roots*, are built. The edge down to a root is a 64-bit fingerprint of its window. Below it the tree
+is compacted and branches on single words, so every node has its true depth in words.
 
-from pitwall.llm.batches import PhraseHashes, run_starts, scramble
-from pitwall.llm.bitmaps import Bitmap
+A suffix is spelled out up to the next root in its text, which carries on from there. Each word thus
+travels once, where whole suffixes would be quadratic in a text's length. The price is that a repeat
+with another root inside it is found as overlapping pieces.
+"""
 
-PLACE = [("doc_order", "<i8"), ("doc_digest", "<i8"), ("word", "<i4")]
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from pitwall.llm.batches import (
+    PhraseHashes,
+    as_binaries,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+)
+from pitwall.llm.bitmaps import Bitmap
 
-def depths(window: int) -> list[int]:
-    """List the depths at which the tree branches: the powers of two below `window`, and itself."""
-    return [*(1 << power for power in range((window - 1).bit_length())), window]
+_PLACE = [("doc_order", "<i8"), ("doc_digest", "<i8"), ("word", "<i4")]
+# A suffix's first window, with the word before it.
+HEAD = np.dtype([*_PLACE, ("is_crowded", "?"), ("window", "<u8"), ("before", "<u8")])
+# A window that several documents have. The copies of a crowded one are not counted, and given as 0.
+SHARED = np.dtype([*_PLACE, ("is_root", "?"), ("copies", "<i4")])
+# A suffix under a root. The `extra` words after its window are its label, and are kept apart.
+LEAF = np.dtype([*_PLACE, ("is_crowded", "?"), ("window", "<u8"), ("extra", "<i4")])
+REPEAT = np.dtype([*_PLACE, ("length", "<i4")])
 
 
-def leaf_type(window: int) -> np.dtype:
-    """Describe a suffix: where it starts, whether its whole window is crowded, and its path."""
-    path = [("path", "<u2", (len(depths(window)) - 1,)), ("bottom", "<u8")]
-    return np.dtype([*PLACE, ("is_crowded", "?"), *path])
+class Subtrees(NamedTuple):
+    """One group's compacted tree. Node 0 is the top, and the others are its internal nodes.
 
+    Attributes:
+        depths: The number of words on the path to each node.
+        parents: The node above each node.
+        first_documents: The lowest `doc_order` under each node.
+        leaf_parents: The node above each leaf.
+    """
 
-def trace(leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int) -> None:
-    """Fill in the paths of the suffixes that start at the words `firsts`."""
-    for level, depth in enumerate(depths(window)[:-1]):
-        leaves["path"][:, level] = phrases(firsts, depth) >> np.uint64(48)
-    leaves["bottom"] = phrases(firsts, window)
+    depths: np.ndarray
+    parents: np.ndarray
+    first_documents: np.ndarray
+    leaf_parents: np.ndarray
+
+    @classmethod
+    def build(cls, leaves: np.ndarray, labels: np.ndarray, window: int) -> "Subtrees":
+        """Add the leaves in sorted order, each where it leaves the path of the one before."""
+        order, common = _sorted_with_common_prefixes(leaves, labels, window)
+        depths, parents, firsts, above, path = [0], [0], [2**63 - 1], [], [0]
+
+        def open_node(depth: int, first: int) -> None:
+            path.append(len(depths))
+            depths.append(depth)
+            parents.append(0)
+            firsts.append(first)
+
+        for document, onward in zip(leaves["doc_order"][order].tolist(), [*common.tolist(), 0]):
+            if onward > depths[path[-1]]:
+                open_node(onward, document)
+            above.append(path[-1])
+            firsts[path[-1]] = min(firsts[path[-1]], document)
+            while onward < depths[path[-1]]:
+                closed = path.pop()
+                if onward > depths[path[-1]]:
+                    open_node(onward, firsts[closed])
+                parents[closed] = path[-1]
+                firsts[path[-1]] = min(firsts[path[-1]], firsts[closed])
+        leaf_parents = np.empty(len(leaves), np.int64)
+        leaf_parents[order] = above
+        return cls(np.array(depths), np.array(parents), np.array(firsts), leaf_parents)
+
+    def earlier_repeats(self, leaves: np.ndarray) -> np.ndarray:
+        """Give each leaf the depth of its lowest ancestor that an earlier document has, or 0."""
+        nodes, climbing = self.leaf_parents.copy(), np.arange(len(leaves))
+        while len(climbing):
+            is_first = self.first_documents[nodes[climbing]] == leaves["doc_order"][climbing]
+            climbing = climbing[is_first & (nodes[climbing] > 0)]
+            nodes[climbing] = self.parents[nodes[climbing]]
+        return self.depths[nodes]
+
+
+def prefix_lengths(window: int) -> list[int]:
+    """List the lengths that a prefix can have: the powers of two below `window`, and itself."""
+    return [*(1 << power for power in range((window - 1).bit_length())), window]
 
 
 def partition(
-    leaves: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int, crowded: Bitmap
+    suffixes: np.ndarray, phrases: PhraseHashes, firsts: np.ndarray, window: int, crowded: Bitmap
 ) -> np.ndarray:
     """Give each suffix the hash of its shortest prefix that is not crowded.
 
     A whole window can be crowded too. Its suffixes are marked, and must be `scattered`.
     """
     prefixes, open_ = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
-    for depth in depths(window):
-        prefixes[open_] = phrases(firsts[open_], depth)
+    for length in prefix_lengths(window):
+        prefixes[open_] = phrases(firsts[open_], length)
         open_ = open_[crowded.holds(prefixes[open_])]
-    leaves["is_crowded"][open_] = True
+    suffixes["is_crowded"][open_] = True
     return prefixes
 
 
-def scattered(leaves: np.ndarray, spread: int) -> np.ndarray:
+def scattered(suffixes: np.ndarray, spread: int) -> np.ndarray:
     """Give the suffixes of each window one of `spread` keys, by their document."""
-    return scramble(leaves["bottom"] + owners(leaves) % np.uint64(spread))
+    return scramble(suffixes["window"] + owners(suffixes) % np.uint64(spread))
 
 
 def owners(places: np.ndarray) -> np.ndarray:
@@ -58,27 +121,64 @@ def owners(places: np.ndarray) -> np.ndarray:
     return scramble((places["doc_order"] ^ places["doc_digest"]).view(np.uint64))
 
 
-def later_copies(leaves: np.ndarray) -> np.ndarray:
-    """Grow the subtrees of one group, and mark the suffixes that repeat an earlier document's.
+def at_places(suffixes: np.ndarray, dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Make records of another kind for the same places."""
+    records = np.empty(len(suffixes), dtype)
+    for name in dtype.names:
+        records[name] = fields[name] if name in fields else suffixes[name]
+    return records
+
+
+def shared_windows(heads: np.ndarray) -> np.ndarray:
+    """Keep the windows of a group that lie in several documents, and say which are roots.
+
+    A group has only some copies of a crowded window, so that is taken for a shared root.
+    """
+    heads = np.take(heads, np.argsort(heads["window"]))
+    starts = run_starts(heads["window"])
+    sizes = np.diff(starts, append=len(heads))
+
+    def varies(name: str) -> np.ndarray:
+        return np.minimum.reduceat(heads[name], starts) < np.maximum.reduceat(heads[name], starts)
+
+    is_crowded = heads["is_crowded"][starts]
+    is_root = is_crowded | varies("before") | (np.minimum.reduceat(heads["word"], starts) == 0)
+    copies = np.where(is_crowded, 0, sizes)
+    shared = at_places(heads, SHARED, is_root=is_root.repeat(sizes), copies=copies.repeat(sizes))
+    return np.compress((is_crowded | varies("doc_order")).repeat(sizes), shared)
+
+
+def leaf_starts(shared: np.ndarray, subtree_words: int) -> np.ndarray:
+    """Pick from the shared windows of whole documents, in text order, those that start a leaf.
 
-    Those are the leaves under an internal node at full depth, except the leaves of the node's first
-    document. A node whose leaves all lie in one document is not grown further.
+    These are the roots and the windows after a crowded one. Where the labels under a root would
+    total over `subtree_words`, further roots are set at even steps. All copies of a window that is
+    no root lie equally far behind the same root, so every document makes the same choice.
     """
-    growing, nodes = np.arange(len(leaves)), np.zeros(len(leaves), np.uint64)
-    for label in leaves["path"].T:
-        growing, nodes, _ = _branch(leaves, growing, nodes << np.uint64(16) | label[growing])
-    growing, _, first_document = _branch(leaves, growing, leaves["bottom"][growing] + nodes)
-    is_copy = np.zeros(len(leaves), bool)
-    is_copy[growing] = leaves["doc_order"][growing] > first_document
-    return is_copy
-
-
-def _branch(leaves: np.ndarray, growing: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Follow the edges. Give the leaves that still share a node, that node, and its first text."""
-    order = np.argsort(edges)
-    growing, starts = growing[order], run_starts(edges[order])
-    documents = leaves["doc_order"][growing]
-    nodes = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(growing)))
-    first = np.minimum.reduceat(documents, starts)
-    internal = (first < np.maximum.reduceat(documents, starts))[nodes]
-    return growing[internal], nodes[internal].view(np.uint64), first[nodes[internal]]
+    opens = shared["is_root"].copy()
+    opens[1:] |= shared["copies"][:-1] == 0
+    roots = np.flatnonzero(opens)
+    steps = np.maximum(subtree_words // np.maximum(shared["copies"][roots], 1), 1)
+    pieces = -(-np.diff(roots, append=len(shared)) // steps)
+    return roots.repeat(pieces) + steps.repeat(pieces) * ranges(np.zeros_like(pieces), pieces)
+
+
+def _sorted_with_common_prefixes(
+    leaves: np.ndarray, labels: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Order the leaves by their paths, and count the words that each shares with the next."""
+    offsets = offsets_of(leaves["extra"])
+    spelled = as_binaries(offsets * labels.itemsize, labels.view(np.uint8))
+    paths = pa.table({"window": leaves["window"].copy(), "label": spelled})
+    keys = [(name, "ascending") for name in paths.column_names]
+    order = pc.sort_indices(paths, keys).to_numpy().astype(np.int64)
+
+    siblings = np.flatnonzero(np.diff(leaves["window"][order]) == 0)
+    left, right = order[siblings], order[siblings + 1]
+    sizes = np.minimum(leaves["extra"][left], leaves["extra"][right])
+    differs = labels[ranges(offsets[left], sizes)] != labels[ranges(offsets[right], sizes)]
+    differences, begins = np.append(np.flatnonzero(differs), len(differs)), offsets_of(sizes)[:-1]
+    agreed = np.minimum(differences[np.searchsorted(differences, begins)] - begins, sizes)
+    common = np.zeros(len(leaves) - 1, np.int64)
+    common[siblings] = window + agreed
+    return order, common

@@ -1,6 +1,8 @@
 """Removing repeated passages with partitioned suffix trees."""
 
 import random
+from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +79,7 @@ def test_a_table_without_windows(spark, texts):
 def test_crowded_prefixes_grow_and_a_crowded_window_is_scattered(spark):
     phrases = PhraseHashes(Words(pa.array(["b x", "b y", "a x", "a y", *["a z"] * 4])))
     firsts = np.arange(0, 16, 2)
-    leaves = np.zeros(8, suffix_tree.leaf_type(2))
+    leaves = np.zeros(8, suffix_tree.LEAF)
     leaves["doc_order"] = range(8)
     hashes = np.array([phrases(firsts, 1)[2], phrases(firsts, 2)[4]]).view(np.int64)
     crowded = Bitmap.of(spark.createDataFrame(pa.table({"prefix": hashes})))
@@ -94,3 +96,56 @@ def test_a_full_set_of_crowded_prefixes_and_further_passes_change_no_result(spar
     rows = [(200 - n, f"{prose(n, 5)} {prose(n % 3, 55)}") for n in range(200)]
     cut = dedup_substrings(documents_of(spark, rows))
     assert summary(cut.collect()) == in_order(cut_by_dictionary(rows, 50))
+
+
+@pytest.mark.parametrize("window", [2, 5])
+def test_removal_is_exact_where_repeats_branch_and_nest_all_over(spark, window):
+    chance = random.Random(window)
+    texts = [chance.choices("abcdefgh", k=40)]
+    for _ in range(80):
+        text = list(chance.choice(texts))
+        text[chance.randrange(len(text))] = chance.choice("abcdefgh")
+        texts.append(text[chance.randrange(2) :] + chance.choices("abcdefgh", k=2))
+    rows = [(chance.randrange(60), " ".join(text)) for text in texts]
+    cut = dedup_substrings(documents_of(spark, rows), window, group_suffixes=200)
+    assert summary(cut.collect()) == in_order(cut_by_dictionary(rows, window))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_internal_nodes_are_the_common_prefixes_of_all_pairs_of_leaves(seed):
+    chance, window = random.Random(seed), 50
+    paths = [tuple(chance.choices(range(3), k=chance.randint(1, 6))) for _ in range(1 + 3 * seed)]
+    leaves = np.zeros(len(paths), suffix_tree.LEAF)
+    leaves["doc_order"] = documents = [chance.randrange(8) for _ in paths]
+    leaves["window"], leaves["extra"] = zip(*((path[0], len(path) - 1) for path in paths))
+    labels = np.array([word for path in paths for word in path[1:]], np.uint64)
+    tree = suffix_tree.Subtrees.build(leaves, labels, window)
+
+    def depth(prefix):
+        return len(prefix) and window - 1 + len(prefix)
+
+    branchings = {(), *map(commonprefix, combinations(paths, 2))}
+    assert sorted(tree.depths) == sorted(map(depth, branchings))
+    for path, document, found in zip(paths, documents, tree.earlier_repeats(leaves)):
+        earlier = [other for other, its in zip(paths, documents) if its < document]
+        assert found == max((depth(commonprefix([path, other])) for other in earlier), default=0)
+
+
+def test_a_maximal_repeat_is_one_node_of_its_true_length(spark, monkeypatch):
+    def unmerged(repeats):
+        repeats = substring_dedup._in_text_order(repeats)
+        return substring_dedup._per_document(repeats, repeats["length"], "removed")
+
+    monkeypatch.setattr(substring_dedup, "_merge_repeats", unmerged)
+    passage = [f"w{n}" for n in range(900)]
+    sizes = (300, 900, 120, 700, 49)
+    texts = [" ".join([f"a{n}", *passage[:size], f"z{n}"]) for n, size in enumerate(sizes)]
+    cut = dedup_substrings(documents_of(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed for row in cut] == [[], [(1, 300)], [(1, 120)], [(1, 700)], []]
+
+
+def test_labels_are_shortened_so_that_a_subtree_of_many_copies_stays_small():
+    shared = np.zeros(20, suffix_tree.SHARED)
+    shared["is_root"][[0, 10, 11]] = True
+    shared["copies"] = [*[25] * 10, 0, 0, *[2] * 8]
+    assert suffix_tree.leaf_starts(shared, 100).tolist() == [0, 4, 8, 10, 11, 12]
