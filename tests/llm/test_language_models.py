@@ -40,6 +40,47 @@ def events_by_hand(text):
         place = 0 if byte <= 32 else place + 1
 
 
+def slot_by_hand(event, mask, prefix, slots):
+    value = (event & mask) + mask * 0x9E3779B97F4A7C15
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * multiplier
+    return ((value >> 33) * (slots - 256) >> 31) + prefix
+
+
+def bits_by_hand(text, slots):
+    """Yield each bit of a text with its place in the byte, the bits before it, and its slots."""
+    masks = bit_mixer._CONTEXTS.tolist()
+    for event in events_by_hand(text):
+        for place in range(8):
+            prefix, bit = divmod((event & 255 | 256) >> 7 - place, 2)
+            yield bit, place, prefix, [slot_by_hand(event, mask, prefix, slots) for mask in masks]
+
+
+def test_a_score_matches_plain_counting_and_mixing_bit_by_bit(spark):
+    training, slots = [None, *(prose(seed, 60) for seed in range(8))], 1 << 18
+    model = fit_context_model(documents_of(spark, training, 1), table_bits=18)
+    counts = Counter(
+        (slot, bit)
+        for text in training
+        for bit, _, _, found in bits_by_hand(text, slots)
+        for slot in found
+    )
+
+    def log10_chances(text):
+        for bit, place, prefix, found in bits_by_hand(text, slots):
+            odds = [math.log((counts[slot, 1] + 0.05) / (counts[slot, 0] + 0.05)) for slot in found]
+            evidence = min((counts[found[4], 0] + counts[found[4], 1]).bit_length(), 9)
+            mixed = np.clip(np.dot(model.mixer.weights[8 * evidence + place], odds), -12, 12)
+            corrections = model.mixer.corrections.reshape(256, -1)[prefix]
+            refined = mixed + np.interp(mixed, range(-12, 13), corrections)
+            yield -math.log10(1 + math.exp(-refined if bit else refined))
+
+    texts = ["", "Never SEEN é", prose(3, 60), prose(99, 60)]
+    for row in score_texts(documents_of(spark, texts, 1), model).collect():
+        assert row.score == pytest.approx(sum(log10_chances(row.text)), rel=1e-4)
+
+
 def test_events_do_not_depend_on_where_chunks_end(monkeypatch):
     texts = [*ODD_TEXTS[:5], "Some  Words\nand averyveryverylongwordindeed", prose(0, 50)]
     monkeypatch.setattr(bit_mixer, "_CHUNK_BYTES", 7)
