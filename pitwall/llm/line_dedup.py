@@ -31,13 +31,21 @@ def dedup_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:
     `min_chars` characters. Lines are compared by a 64-bit hash, without the white space at their
     ends. Blank lines are neither compared nor counted, and go with the line above them.
 
+    Also adds `n_runs`, the number of a text's maximal repeated runs, which may overlap, and the
+    lines in the `longest_run`. Both count spared runs too, and are 0 where nothing repeats.
+
     A null text stays null. Documents without an id come last, and those with the same id are
     ordered by a hash of their text. Rows that agree in id and text are one document and are cut
     alike. A very long text is read whole, and an empty table stays empty. Columns named like an
     added one are replaced.
     """
     cut = _cut(documents, min_chars)
-    return unpacked(cut, **{field.name: F.col("cut")[field.name] for field in _CUT})
+    return unpacked(
+        cut,
+        **{field.name: F.col("cut")[field.name] for field in _CUT},
+        n_runs=F.expr("coalesce(array_size(runs), 0L)"),
+        longest_run=F.expr("coalesce(array_max(runs.matched), 0L)"),
+    )
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:

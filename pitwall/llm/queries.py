@@ -115,7 +115,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text without the runs of lines that occur earlier, and count the lines."""
+    """Give every text without the runs of lines that occur earlier; count lines and runs."""
     return line_dedup.dedup_lines(_texts(spark, data_dir))
 
 

@@ -59,6 +59,13 @@ def test_runs_of_enough_characters_are_cut_as_a_full_search_cuts_them(spark):
     assert rows_of(cut) == [(number, text) for number, text in kept.items() if text]
 
 
+def test_maximal_runs_are_counted_and_measured(spark):
+    texts = ["\n".join(lines) for lines in ("abcde", "xabcyde", "edcba", "bcydea", "")]
+    cut = dedup_lines(documents_of(spark, [*texts, None]))
+    expected = [(0, 0, 0), (1, 2, 3), (2, 5, 1), (3, 2, 5), (4, 0, 0), (5, 0, 0)]
+    assert rows_of(cut, "doc_id", "n_runs", "longest_run") == expected
+
+
 def test_a_short_line_stays_only_where_it_first_occurs(spark):
     # Made-up pages: all share a footer, and the last two also a line of one character.
     bodies = [f"page {number}" for number in range(20)]
