@@ -23,7 +23,8 @@ from pitwall.sources.landing import write_landing
 from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_since, session_totals
-from pitwall.warehouse.lookups import with_driver_key
+from pitwall.warehouse.lookups import placed_sessions, with_driver_key
+from pitwall.warehouse.rollups import LAP_ROLLUP
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import CIRCUITS, LAP_REPORT, LAP_TIMES, PROGRESS_LOG, RACES, ROUND
 
@@ -195,6 +196,29 @@ def update_lap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_lap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the laps, load the pending ones, total only those, and show each session's figures.
+
+    The counts include laps without a time.
+    """
+    warehouse, feeds = _workspace(spark, data_dir, LapLoad)
+    before = LAP_ROLLUP.update(warehouse).selectExpr("session_id", "row_count AS laps_before")
+    with scratch_scope(spark):
+        LapLoad(warehouse, feeds).run()
+    return (
+        union_all([LAP_ROLLUP.update(warehouse), before])
+        .join(placed_sessions(warehouse), "session_id")
+        .groupBy(*ROUND, "session_type")
+        .agg(
+            F.expr("sum(row_count) - coalesce(sum(laps_before), 0) AS added_laps"),
+            F.expr("sum(row_count) AS lap_count"),
+            F.expr("try_divide(sum(total), sum(laps)) AS avg_lap_time_ms"),
+            F.expr("min(fastest) AS fastest_lap_ms"),
+            F.expr("max(slowest) AS slowest_lap_ms"),
+        )
+    )
+
+
 def refresh_reports(
     spark: SparkSession, data_dir: str, seasons: Collection[int] | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from pitwall.reports import charts, pace, standings, temperature
 from pitwall.runtime.concurrency import map_together, run_together
 from pitwall.runtime.scratch import scratch_scope, stage
+from pitwall.warehouse.rollups import Totals
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import ROUND
 
@@ -22,7 +23,6 @@ REPORTS: Mapping[str, Callable[[Warehouse], DataFrame]] = {
     "constructor_standings": standings.constructor_standings,
 }
 CHARTED_REPORTS = ("avg_lap_times", "grid_vs_finish", "temp_vs_lap")
-_LAP_REPORTS = ("avg_lap_times", "tyre_performance", "temp_vs_lap")
 
 # RFC 4180 quoting with all white space kept. A fixed line ending stops the reader from rewriting
 # the line breaks inside quoted fields.
@@ -37,13 +37,16 @@ _CSV = {
 _NEVER_TEXT = chr(0xFFFF)
 
 
-def publish(warehouse: Warehouse, output_dir: str, with_charts: bool = True) -> None:
+def publish(
+    warehouse: Warehouse, output_dir: str, with_charts: bool = True, kept: Totals | None = None
+) -> None:
     """Replace the reports in `output_dir`/reports, and the chart tables in `output_dir`/charts.
 
     The laps are read twice: all of them to be totalled, and a few for the chart of single laps.
+    Given the totals that are `kept` between runs, only those few are read, and no weather.
     """
     with scratch_scope(warehouse.spark):
-        reports, totals = compute_reports(warehouse)
+        reports, totals = compute_reports(warehouse, kept=kept)
         exports = [partial(write_reports, warehouse, reports, f"{output_dir}/reports")]
         if with_charts:
             exports += [partial(write_charts, warehouse, reports, totals, f"{output_dir}/charts")]
@@ -51,14 +54,18 @@ def publish(warehouse: Warehouse, output_dir: str, with_charts: bool = True) ->
 
 
 def compute_reports(
-    warehouse: Warehouse, names: Iterable[str] = REPORTS
+    warehouse: Warehouse, names: Iterable[str] = REPORTS, kept: Totals | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Stage the named reports and the lap totals, so that nothing after them rescans the facts."""
-    totals = stage(pace.lap_totals(warehouse))
+    totals = kept.laps.where("laps > 0") if kept else stage(pace.lap_totals(warehouse))
+    totalled = {
+        "avg_lap_times": [totals],
+        "tyre_performance": [totals],
+        "temp_vs_lap": [totals, kept and kept.weather],
+    }
 
     def compute(name: str) -> tuple[str, DataFrame]:
-        sources = (warehouse, totals) if name in _LAP_REPORTS else (warehouse,)
-        return name, stage(REPORTS[name](*sources))
+        return name, stage(REPORTS[name](warehouse, *totalled.get(name, [])))
 
     return dict(map_together(warehouse.spark, compute, names)), totals
 

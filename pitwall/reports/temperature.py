@@ -4,25 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.labels import QUALIFYING, RACE
-from pitwall.functions.statistics import correlation, fitted_line, steady_mean
+from pitwall.functions.statistics import correlation, fitted_line
 from pitwall.operators.relational import attach
 from pitwall.reports.pace import lap_totals, timed_laps
 from pitwall.warehouse.lookups import typed_sessions, with_name
+from pitwall.warehouse.rollups import WEATHER_ROLLUP
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import RACE_SESSIONS, RACE_WEATHER, RACES
 
 
-def temp_vs_lap(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
+def temp_vs_lap(
+    warehouse: Warehouse, totals: DataFrame | None = None, weather: DataFrame | None = None
+) -> DataFrame:
     """Set each race's mean air temperature beside its mean race and qualifying lap time.
 
     `lap_count` is the number of pairs of an hour and a lap that the two means stand for. Each side
-    is aggregated alone, so those pairs are counted but never formed.
+    is aggregated alone, so those pairs are counted but never formed. `totals` and `weather` stand
+    for the laps and the hours, for a caller that has them totalled already.
     """
+    weather = WEATHER_ROLLUP.of(warehouse.read(RACE_WEATHER)) if weather is None else weather
+    # Rounding must not push the mean outside the readings, or a constant would seem to vary.
+    mean = F.expr("least(greatest(sum(degrees) / sum(hours), min(coldest)), max(warmest))")
     hours = (
-        warehouse.read(RACE_WEATHER)
-        .where("temperature_c IS NOT NULL")
+        weather.where("hours > 0")
         .groupBy("race_id")
-        .agg(steady_mean("temperature_c").alias("avg_temperature_c"), F.count("*").alias("hours"))
+        .agg(mean.alias("avg_temperature_c"), F.sum("hours").alias("hours"))
     )
     laps = (
         lap_totals(warehouse, ["session_id"], totals)

@@ -132,6 +132,10 @@ class Warehouse:
         """Give the `highest_id` of several tables, by name."""
         return dict(map_together(self.spark, lambda one: (one.name, self.highest_id(one)), tables))
 
+    def last_revision(self, table: Table) -> int:
+        """Give a number that rises whenever stored rows are changed or withdrawn."""
+        return max((segment.last for segment in self._log(table).segments()), default=0)
+
     def as_of(self, id_limits: Mapping[str, int]) -> "Warehouse":
         """View the warehouse without the rows inserted after `highest_ids` gave these values."""
         return replace(self, id_limits=id_limits)
