@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.fixed_point import solve
 from pitwall.operators.ranking import cumulative_counts
-from pitwall.operators.relational import attach
+from pitwall.operators.relational import attach, union_all
 from pitwall.runtime.scratch import stage, stage_measured
 
+# Up to this size, a field's own strengths take less room than the sums that would stand for them.
+_SMALL_FIELD = 100
+_BLOCK_RACES = 128
+
 
 def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Fit Bradley-Terry strengths to who finished ahead of whom, to a relative `tolerance`.
@@ -22,26 +26,36 @@ def strengths(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     duels of one race together weigh 1 for each entrant. One win and one loss against a rival of
     strength 1 keep the unbeaten finite and put all series on one scale.
     """
-    entries = stage(_shares_won(results))
+    entries, widest = stage_measured(_shares_won(results), F.max("rivals").alias("rivals"))
     drivers, most = stage_measured(
-        entries.groupBy("driver_id").agg(F.count("*").alias("race_count")),
+        entries.groupBy("driver_id").agg(
+            F.count("*").alias("race_count"), F.sum("share_won").alias("share_won")
+        ),
         F.max("race_count").alias("races"),
     )
+    blocks = stage(_blocks(entries.where(f"rivals < {_SMALL_FIELD}")))
 
-    def correct(log_strengths: DataFrame) -> DataFrame:
+    def in_large_fields(log_strengths: DataFrame) -> DataFrame:
         # Rounding the extent up lets the passes share their generated code.
         largest = log_strengths.agg(F.max(F.abs("value"))).first()[0] or 0
         extent = 3 * (math.floor(largest / 3) + 1)
         # An error of e**-precision per duel, summed over a career and divided by the least
         # curvature, stays far below the tolerance. Doubles carry no more than e**-35.
-        precision = min(math.log(100 * (most["races"] or 1) / tolerance) + extent, 35)
-        expected = _with_expected_share(entries.join(log_strengths, "driver_id"), extent, precision)
-        careers = expected.groupBy("driver_id").agg(
+        precision = min(math.log(100 * most["races"] / tolerance) + extent, 35)
+        rated = entries.where(f"rivals >= {_SMALL_FIELD}").join(log_strengths, "driver_id")
+        return _with_expected_share(rated, extent, precision).select("driver_id", "expected_share")
+
+    def correct(log_strengths: DataFrame) -> DataFrame:
+        parts = [drivers, log_strengths, _expected_in_blocks(blocks, log_strengths)]
+        if (widest["rivals"] or 0) >= _SMALL_FIELD:
+            parts.append(in_large_fields(log_strengths))
+        figures = union_all(parts).where("driver_id IS NOT NULL")
+        careers = figures.groupBy("driver_id").agg(
             F.expr("1 / (1 + exp(-max(value))) AS against_rival"),
             F.expr("sum(share_won) + 1 AS won"),
-            F.expr("sum(1 - share_won) + 1 AS lost"),
+            F.expr("sum(race_count) + 2 - won AS lost"),
             F.expr("sum(expected_share) + 2 * against_rival AS should_win"),
-            F.expr("sum(1 - expected_share) + 2 * (1 - against_rival) AS should_lose"),
+            F.expr("sum(race_count) + 2 - should_win AS should_lose"),
         )
         # The rival's duels bound the curvature from below, which turns a shortfall into an error.
         return careers.selectExpr(
@@ -98,6 +112,46 @@ def _shares_won(results: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(entries: DataFrame) -> DataFrame:
+    """Pack small races into blocks that list their `drivers` once, and their `races` by seat.
+
+    Sorting by line-up brings together the races that share drivers, so a pass moves one strength
+    per block and driver instead of one per entry.
+    """
+    seats = "transform(race.field, id -> int(array_position(drivers, id)) - 1)"
+    return (
+        entries.groupBy("race_id", "rivals")
+        .agg(F.sort_array(F.collect_list("driver_id")).alias("field"))
+        .orderBy(F.get("field", 0), "race_id")
+        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {_BLOCK_RACES}"))
+        .transform(stage)
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("rivals", "field")).alias("races"))
+        .withColumn("drivers", F.array_distinct(F.flatten("races.field")))
+        .withColumn("races", F.expr(f"transform(races, race -> (race.rivals, {seats} AS seats))"))
+    )
+
+
+def _expected_in_blocks(blocks: DataFrame, log_strengths: DataFrame) -> DataFrame:
+    """Give the share of duels that each entrant of the `_blocks` should win, within one row."""
+    guesses = (
+        blocks.select("block", F.posexplode("drivers").alias("seat", "driver_id"))
+        .join(log_strengths, "driver_id")
+        .repartition("block")
+        .groupBy("block")
+        .agg(F.expr("sort_array(collect_list((seat, driver_id, value))) AS seated"))
+    )
+    field = "transform(race.seats, seat -> seated[seat])"
+    edge = "aggregate(others, 0D, (edge, other) -> edge + 1 / (1 + exp(other - value)) - 0.5)"
+    return (
+        blocks.join(guesses, "block")
+        .selectExpr(f"inline_outer(transform(races, race -> (race.rivals, {field} AS field)))")
+        .selectExpr("rivals", "field", "field.value AS others")
+        .selectExpr("rivals", "others", "inline(field)")
+        .selectExpr("driver_id", f"0.5 + {edge} / rivals AS expected_share")
+    )
+
+
 def _with_expected_share(entries: DataFrame, extent: float, precision: float) -> DataFrame:
     """Add the share of duels that each entrant should win. No log strength is beyond ±`extent`.
 
@@ -114,7 +168,9 @@ def _with_expected_share(entries: DataFrame, extent: float, precision: float) ->
         angle = f"{frequency}D * value"
         sums += [f"sum(sin({angle})) AS sin_{k}", f"sum(cos({angle})) AS cos_{k}"]
         edges.append(f"{weight}D * (sin({angle}) * field.cos_{k} - cos({angle}) * field.sin_{k})")
-    fields = entries.groupBy("race_id").agg(F.expr(f"struct({', '.join(sums)}) AS field"))
+    # Scattered entrants would each be shuffled as a whole row of sums, so they are gathered first.
+    gathered = entries.repartition("race_id", F.expr("pmod(hash(driver_id), rivals DIV 10000 + 1)"))
+    fields = gathered.groupBy("race_id").agg(F.expr(f"struct({', '.join(sums)}) AS field"))
     return attach(entries, fields, ["race_id"]).selectExpr(
         *entries.columns, f"0.5 + ({' + '.join(edges)}) / rivals AS expected_share"
     )

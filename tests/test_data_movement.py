@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pitwall.models.ratings import strengths
 from pitwall.plans.refresh import refresh
 from pitwall.runtime.session import refresh_session, with_settings
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import RACES
 from tests import landed
+from tests.support import frame, rows_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -50,3 +52,10 @@ def test_a_refresh_keeps_the_callers_settings_and_a_lower_broadcast_limit(spark,
     settings = refresh_session(caller).conf
     assert settings.get(BROADCAST_LIMIT) == used
     assert settings.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_rating_small_fields_shuffles_no_rows_of_fourier_sums(spark, written):
+    rows = [(race, driver, (race + driver) % 3) for race in range(300) for driver in range(3)]
+    rated = strengths(frame(spark, "race_id bigint, driver_id bigint, position bigint", rows))
+    assert rows_of(rated) == [(driver, 300, pytest.approx(1)) for driver in range(3)]
+    assert not any("partial_sum(SIN(" in plan_of(one) for one in written)
