@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import as_lists, text_udf
 from pitwall.llm.prob_minhash import Comparer, band_keys, may_reach, signatures, weighted_shingles
-from pitwall.llm.tables import KEY, keyed, matching, sift, unpacked
+from pitwall.llm.tables import KEY, keyed, matching, unpacked
 from pitwall.operators.components import with_component
-from pitwall.operators.relational import attach, first_per_key
+from pitwall.operators.relational import attach, first_per_key, sift
 from pitwall.runtime.scratch import stage, stage_outcome
 
 _NODE_BYTES = 512

@@ -35,8 +35,8 @@ from pitwall.llm.batches import (
     text_udf,
 )
 from pitwall.llm.bitmaps import Bitmap
-from pitwall.llm.tables import KEY, keyed, matching, sift, unpacked, with_findings
-from pitwall.operators.relational import union_all
+from pitwall.llm.tables import KEY, keyed, matching, unpacked, with_findings
+from pitwall.operators.relational import sift, union_all
 from pitwall.runtime.scratch import stage, stage_measured, stage_outcome
 
 _ANCHOR_WORDS = 10

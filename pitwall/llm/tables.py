@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.relational import sift
+
 KEY = ("doc_order", "doc_digest")
 LAST_ORDER = 2**63 - 1
 
-_SIEVE_BITS = 1 << 25
-
 
 def keyed(documents: DataFrame) -> DataFrame:
     """Pack each row into the struct `row`, out of reach of any working column, beside its `KEY`.
@@ -32,21 +32,6 @@ def unpacked(packed: DataFrame, **columns: Column) -> DataFrame:
     return packed.select(*fields.values())
 
 
-def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` without a shuffle into those that may match `wanted` and those that cannot.
-
-    The sieve is a bitmap of the wanted keys' hashes. It has at most 524,288 words whatever the
-    number of keys, so it is safe to broadcast; more keys only let more rows through.
-    """
-    bit = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_BITS))
-    word = F.shiftright(bit, 6)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
-    is_set = (word == F.col("sieve_word")) & (mask.bitwiseAND(F.col("sieve_bits")) != 0)
-    sieve = F.broadcast(sieve)
-    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
-
-
 def matching(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

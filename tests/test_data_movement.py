@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameWriter
 from pitwall.models.ratings import strengths
 from pitwall.plans.refresh import refresh
 from pitwall.runtime.session import refresh_session, with_settings
+from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import RACES
+from pitwall.warehouse.tables import LAP_TIMES, RACES
 from tests import landed
 from tests.support import frame, rows_of
 
@@ -59,3 +60,21 @@ def test_rating_small_fields_shuffles_no_rows_of_fourier_sums(spark, written):
     rated = strengths(frame(spark, "race_id bigint, driver_id bigint, position bigint", rows))
     assert rows_of(rated) == [(driver, 300, pytest.approx(1)) for driver in range(3)]
     assert not any("partial_sum(SIN(" in plan_of(one) for one in written)
+
+
+def test_a_working_copy_has_all_facts_and_shuffles_none(large_session, folder_of, written):
+    stored = Warehouse(large_session, folder_of(lap_times=[(n, n % 3, 1, n) for n in range(9)]))
+    copy = stored.working_copy([LAP_TIMES])
+    assert rows_of(copy.read(LAP_TIMES)) == rows_of(stored.read(LAP_TIMES))
+    assert copy.highest_id(LAP_TIMES) == 8
+    assert not any(step in plan_of(one) for one in written for step in ("Exchange", "Sort"))
+
+
+def test_facts_of_many_parents_are_sifted_before_the_shuffle(large_session, folder_of):
+    warehouse = Warehouse(large_session, folder_of(lap_times=[(n, n, 1) for n in range(50_000)]))
+    sessions = large_session.range(0, 50_000, 10).selectExpr(
+        "int(id) AS session_id", "1L AS series_id", "2024L AS season"
+    )
+    theirs = facts_of(warehouse, LAP_TIMES, sessions)
+    assert "sieve_bits" in plan_of(theirs)
+    assert rows_of(theirs, "lap_id") == [(n,) for n in range(0, 50_000, 10)]
