@@ -89,6 +89,8 @@ def _with_common_prefixes(array: DataFrame, levels: list[DataFrame]) -> DataFram
     pairs = array.selectExpr("index", "symbol", "name AS b", "0L AS lcp")
     pairs = pairs.join(previous, ["index", "symbol"])
     for level, names in reversed(list(enumerate(levels))):
+        # Name tables are small on disk. Were they broadcast, each task would hold them all at once.
+        names = names.hint("merge")
         for side in "ab":
             # A suffix that has ended has no name to open, and matches nothing from there on.
             pairs = pairs.join(names.toDF(f"{side}_head", f"{side}_tail", side), side, "left")

@@ -1,7 +1,9 @@
 """The suffix array over lines, and the cutting of repeated runs."""
 
 import random
+import re
 
+from pitwall.llm import suffix_array
 from pitwall.llm.line_dedup import dedup_lines, drop_repeated_lines
 from pitwall.llm.suffix_array import earlier_matches
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, documents_of, with_clashing_columns
@@ -94,3 +96,17 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(documents_of(spark, [])).collect() == []
+
+
+def test_no_task_holds_the_name_tables_of_all_levels(spark, monkeypatch, capsys):
+    fold = suffix_array._fold_intervals
+
+    def explain_and_fold(array, *sizes):
+        array.explain()
+        return fold(array, *sizes)
+
+    monkeypatch.setattr(suffix_array, "_fold_intervals", explain_and_fold)
+    symbols = spark.range(8).selectExpr("0L sequence", "id place", "7L symbol", "8 - id room")
+    assert rows_of(earlier_matches(symbols)) == [(0, place, 8 - place) for place in range(1, 8)]
+    lookups = re.findall(r"(\w+Join) \[[ab]#", capsys.readouterr().out)
+    assert lookups == ["SortMergeJoin"] * 6
