@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.dimensions.members import first_descriptions, reconcile_members
-from pitwall.operators.relational import first_per_key
+from pitwall.operators.relational import first_per_key, union_all
 from pitwall.plans.laps import LapLoad
 from pitwall.plans.load import FeedLoad
 from pitwall.plans.results import ResultsLoad
@@ -113,7 +113,7 @@ class ContinuousLoad(ABC):
             load, touched = self._receive(batch)
             versions = stage(load.versions())
             while (changed := self._changed_rounds(touched, versions)) is not None:
-                if self._reload(replace(load, only_rounds=changed), touched, versions):
+                if self._reload(load.confined_to(changed), touched, versions):
                     self._versions.append(changed.drop("loaded"))
                     break
             # The others find their live rows in these two, which must hold still meanwhile.
@@ -155,9 +155,11 @@ class ContinuousLoad(ABC):
             return
         content = f"struct({', '.join(name for name in table.columns if name != table.id)})"
         offered = load.offered().selectExpr(*key, f"{content} AS offered")
+        offered, new = load.apart(offered, stored)
         stored = first_per_key(stored, key, [table.id])
+        stored = stored.selectExpr(*key, table.id, f"{content} AS stored")
         differences, found = stage_measured(
-            offered.join(stored.selectExpr(*key, table.id, f"{content} AS stored"), key, "full")
+            union_all([offered.join(stored, key, "full"), new])
             .where(f"stored IS NULL OR {table.id} > {self._start_id(table)}")
             .where("NOT offered <=> stored"),
             F.count("stored").alias("stale"),

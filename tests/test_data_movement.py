@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pitwall.models.ratings import strengths
+from pitwall.plans import laps
 from pitwall.plans.refresh import refresh
 from pitwall.runtime.session import refresh_session, with_settings
+from pitwall.sources.manifest import TrackedFeeds
+from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import LAP_TIMES, RACES
@@ -38,6 +41,22 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def weekend(folder_of):
+    """Two rounds. In the first, a lap is repeated and one driver has two cars."""
+    return folder_of(
+        feed_responses=[
+            landed.meetings(1, 2),
+            *(landed.sessions(key, {key: "Race"}) for key in (1, 2)),
+            landed.roster(1, (4, "AAA"), (5, "BBB"), (6, "BBB")),
+            landed.roster(2, (4, "AAA")),
+            landed.laps(1, (4, 1, 90), (4, 1, 91), (6, 1, 92), (5, 1, 93), (5, 2, 94), (9, 1, 95)),
+            landed.laps(2, (4, 1, 96)),
+            *(landed.stints(key) for key in (1, 2)),
+        ]
+    )
+
+
 def test_a_refresh_broadcasts_no_table_of_megabytes(spark, folder_of, tmp_path):
     data, settings = folder_of(feed_responses=[landed.calendar()]), spark.conf.getAll
     used = refresh(spark, data, data, str(tmp_path / "output")).summary.sparkSession
@@ -78,3 +97,16 @@ def test_facts_of_many_parents_are_sifted_before_the_shuffle(large_session, fold
     theirs = facts_of(warehouse, LAP_TIMES, sessions)
     assert "sieve_bits" in plan_of(theirs)
     assert rows_of(theirs, "lap_id") == [(n,) for n in range(0, 50_000, 10)]
+
+
+def test_current_bodies_are_shuffled_once(large_session, folder_of, written):
+    data = folder_of(weather_responses=[landed.weather({})] * 2)
+    assert TrackedFeeds.open(data, Warehouse(large_session, data)).weather.current().count() == 1
+    assert "Exchange" not in plan_of(written[-1]).partition("SortMergeJoin")[0]
+
+
+def test_a_confined_lap_load_does_not_match_its_cars_again(spark, weekend, monkeypatch):
+    load = laps.LapLoad(Warehouse(spark, weekend), Feeds.open(spark, weekend))
+    changed = load.versions().where("round = 2")
+    monkeypatch.setattr(laps, "resolve_cars", lambda *_: pytest.fail("matched again"))
+    assert rows_of(load.confined_to(changed).offered(), "round", "lap_time_ms") == [(2, 96_000)]
