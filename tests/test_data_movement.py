@@ -7,11 +7,12 @@ from pitwall.models.ratings import strengths
 from pitwall.plans import laps
 from pitwall.plans.refresh import refresh
 from pitwall.runtime.session import refresh_session, with_settings
+from pitwall.sources.landing import read_landing, write_landing
 from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
-from pitwall.warehouse.tables import LAP_TIMES, RACES
+from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, RACES
 from tests import landed
 from tests.support import frame, rows_of
 
@@ -110,3 +111,12 @@ def test_a_confined_lap_load_does_not_match_its_cars_again(spark, weekend, monke
     changed = load.versions().where("round = 2")
     monkeypatch.setattr(laps, "resolve_cars", lambda *_: pytest.fail("matched again"))
     assert rows_of(load.confined_to(changed).offered(), "round", "lap_time_ms") == [(2, 96_000)]
+
+
+def test_landed_files_take_a_fraction_of_their_bodies(spark, folder_of, tmp_path):
+    response = landed.laps(1, *((4, number, 90) for number in range(2000)))
+    responses = Warehouse(spark, folder_of(feed_responses=[response])).read(FEED_RESPONSES)
+    write_landing(responses, str(tmp_path / "landing"))
+    assert rows_of(read_landing(spark, str(tmp_path / "landing"))) == rows_of(responses)
+    sizes = [path.stat().st_size for path in tmp_path.glob("landing/*/part-*")]
+    assert sum(sizes) < len(response["body"]) / 5
