@@ -120,3 +120,12 @@ def test_landed_files_take_a_fraction_of_their_bodies(spark, folder_of, tmp_path
     assert rows_of(read_landing(spark, str(tmp_path / "landing"))) == rows_of(responses)
     sizes = [path.stat().st_size for path in tmp_path.glob("landing/*/part-*")]
     assert sum(sizes) < len(response["body"]) / 5
+
+
+def test_only_contested_laps_are_shuffled_to_find_the_first(large_session, weekend):
+    load = laps.LapLoad(Warehouse(large_session, weekend), Feeds.open(large_session, weekend))
+    offered = load.offered()
+    assert rows_of(offered, "lap_time_ms") == [(90_000,), (92_000,), (94_000,), (96_000,)]
+    assert "FileScan" in plan_of(offered).partition("Exchange")[0]
+    backlog = load.backlog(offered, offered.where("lap_time_ms = 92000"))
+    assert rows_of(backlog, "lap_time_ms") == [(90_000,), (94_000,), (96_000,)]
