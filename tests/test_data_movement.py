@@ -1,5 +1,6 @@
 """What the jobs that write may broadcast, shuffle, sort and store, to hold up on large tables."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,7 +15,7 @@ from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, RACES
 from tests import landed
-from tests.support import frame, rows_of
+from tests.support import files_under, frame, rows_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -129,3 +130,12 @@ def test_only_contested_laps_are_shuffled_to_find_the_first(large_session, weeke
     assert "FileScan" in plan_of(offered).partition("Exchange")[0]
     backlog = load.backlog(offered, offered.where("lap_time_ms = 92000"))
     assert rows_of(backlog, "lap_time_ms") == [(90_000,), (94_000,), (96_000,)]
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_a_refresh_writes_zstd_unless_told_otherwise(spark, tmp_path, settings, codec):
+    refresh_session(with_settings(spark, settings)).range(0, 9, 1, 1).write.parquet(f"{tmp_path}/t")
+    (path,) = files_under(tmp_path)
+    assert pq.read_metadata(path).row_group(0).column(0).compression == codec
