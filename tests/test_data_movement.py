@@ -139,3 +139,12 @@ def test_a_refresh_writes_zstd_unless_told_otherwise(spark, tmp_path, settings,
     refresh_session(with_settings(spark, settings)).range(0, 9, 1, 1).write.parquet(f"{tmp_path}/t")
     (path,) = files_under(tmp_path)
     assert pq.read_metadata(path).row_group(0).column(0).compression == codec
+
+
+def test_only_unfit_laps_are_shuffled_to_be_rejected(large_session, weekend, written):
+    load = laps.LapLoad(Warehouse(large_session, weekend), Feeds.open(large_session, weekend))
+    assert rows_of(load.rejected, "pos", "reason") == [(1, "repeat"), (5, "off_roster")]
+    assert not any("reason" in record for (record,) in rows_of(load.rejected, "record"))
+    above_the_join, _, below = plan_of(written[-1]).partition("SortMergeJoin")
+    assert "Window" not in above_the_join
+    assert "isnotnull(reason" in below
