@@ -7,6 +7,8 @@ from pitwall.runtime.concurrency import map_together
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import DICTIONARIES, LAP_TIMES, LOOKUP_NAMES, STORED_TABLES, Table
 
+_LAPS_PER_TASK = 250_000
+
 
 def normalize(source: Warehouse, target: Warehouse) -> list[Table]:
     """Fill `target` with the stored tables, each dictionary as its own table, and list them.
@@ -34,13 +36,18 @@ def migrate(source: Warehouse, target: Warehouse, table: Table) -> None:
 def first_copies(laps: DataFrame) -> DataFrame:
     """Keep the first stored copy of each lap, and say how many `copies` it had and if they differ.
 
-    A lap without a number cannot be recognized again, so it is always kept. The aggregates have a
-    fixed size, so any number of copies shrinks to one row per partition before the shuffle.
+    A lap without a number cannot be recognized again, so it is always kept. Most laps have no
+    copy, so grouping before the shuffle would only hold a whole input split in memory. The laps are
+    counted and dealt out first, so that a task holds a bounded number of groups of a fixed size.
     """
+    tasks = max(laps.count() // _LAPS_PER_TASK, laps.sparkSession.sparkContext.defaultParallelism)
+    key = [*LAP_TIMES.natural_key, "unnumbered"]
     unnumbered = F.when(F.col("lap_number").isNull(), F.col("lap_id"))
     values = [name for name in LAP_TIMES.columns if name not in ("lap_id", *LAP_TIMES.natural_key)]
     return (
-        laps.groupBy(*LAP_TIMES.natural_key, unnumbered)
+        laps.withColumn("unnumbered", unnumbered)
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.min("lap_id").alias("lap_id"),
             *(F.min_by(name, "lap_id").alias(name) for name in values),

@@ -11,6 +11,7 @@ from pitwall.runtime.session import refresh_session, with_settings
 from pitwall.sources.landing import read_landing, write_landing
 from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
+from pitwall.warehouse import maintenance
 from pitwall.warehouse.facts import facts_of
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, RACES
@@ -148,3 +149,17 @@ def test_only_unfit_laps_are_shuffled_to_be_rejected(large_session, weekend, wri
     above_the_join, _, below = plan_of(written[-1]).partition("SortMergeJoin")
     assert "Window" not in above_the_join
     assert "isnotnull(reason" in below
+
+
+def test_copies_of_laps_are_not_grouped_per_input_split(spark, folder_of):
+    rows = [(2, 1, 1, 1, 91), (1, 1, 1, 1, 90), (3, 1, 1, None, 92), (4, 1, 1, None, 92)]
+    kept = maintenance.first_copies(Warehouse(spark, folder_of(lap_times=rows)).read(LAP_TIMES))
+    _, before_the_shuffle = plan_of(kept).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert rows_of(kept, "lap_id", "lap_time_ms", "copies") == [(1, 90, 2), (3, 92, 1), (4, 92, 1)]
+
+
+def test_more_laps_are_grouped_by_more_tasks(spark, folder_of, monkeypatch):
+    monkeypatch.setattr(maintenance, "_LAPS_PER_TASK", 2)
+    stored = Warehouse(spark, folder_of(lap_times=[(n, 1, 1, n) for n in range(2000)]))
+    assert ", 1000), REPARTITION" in plan_of(maintenance.first_copies(stored.read(LAP_TIMES)))
