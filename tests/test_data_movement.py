@@ -11,8 +11,10 @@ from pitwall.runtime.session import refresh_session, with_settings
 from pitwall.sources.landing import read_landing, write_landing
 from pitwall.sources.manifest import TrackedFeeds
 from pitwall.sources.responses import Feeds
+from pitwall.streaming.streams import replay
 from pitwall.warehouse import maintenance
 from pitwall.warehouse.facts import facts_of
+from pitwall.warehouse.key_ranges import covering
 from pitwall.warehouse.store import Warehouse
 from pitwall.warehouse.tables import FEED_RESPONSES, LAP_TIMES, RACES
 from tests import landed
@@ -163,3 +165,18 @@ def test_more_laps_are_grouped_by_more_tasks(spark, folder_of, monkeypatch):
     monkeypatch.setattr(maintenance, "_LAPS_PER_TASK", 2)
     stored = Warehouse(spark, folder_of(lap_times=[(n, 1, 1, n) for n in range(2000)]))
     assert ", 1000), REPARTITION" in plan_of(maintenance.first_copies(stored.read(LAP_TIMES)))
+
+
+def test_a_replay_deals_out_its_rows_without_sorting_them(spark, weekend, written):
+    assert replay(Warehouse(spark, weekend), FEED_RESPONSES, 3).isStreaming
+    (dealt,) = written
+    assert int(dealt.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 3
+    assert rows_of(dealt.groupBy("hand").count()) == [(0, 3), (1, 3), (2, 3)]
+
+
+def test_ranges_of_hashed_keys_are_found_without_trying_every_grid(spark, monkeypatch):
+    keys, tries = spark.range(6000).selectExpr("xxhash64(id) AS id"), []
+    take = type(keys).take
+    monkeypatch.setattr(type(keys), "take", lambda rows, n: tries.append(n) or take(rows, n))
+    assert keys.where(covering(keys, "id")).count() == 6000
+    assert len(tries) <= 3
